@@ -39,3 +39,14 @@ def value_tier(lifetime_value: Column, policy: Policy = DEFAULT_POLICY) -> Colum
     for label, bound in sorted(policy.upper_tiers, key=lambda upper: upper[1]):
         tier = F.when(lifetime_value >= bound, label).otherwise(tier)
     return tier
+
+
+def order_status(created: Column, dispatched: Column, delivered: Column) -> Column:
+    """How far an order has come, or `inconsistent` if a step lacks or precedes the one before it."""
+    skips_a_step = created.isNull() | (delivered.isNotNull() & dispatched.isNull())
+    return (
+        F.when(skips_a_step | (dispatched < created) | (delivered < dispatched), "inconsistent")
+        .when(delivered.isNotNull(), "delivered")
+        .when(dispatched.isNotNull(), "in_transit")
+        .otherwise("awaiting_dispatch")
+    )

@@ -31,7 +31,8 @@ class UpsertCounts(NamedTuple):
 class Upsert:
     """The effect of a load on stored rows, of which only the key columns are read.
 
-    Columns of the load that the stored rows lack are ignored.
+    Columns of the load that the stored rows lack are ignored. Inside a `with` block the stored keys that the load
+    matches are cached, so that checking the load and then applying it scans the stored rows once.
 
     Raises:
         IncompatibleSchemaError: The load lacks a stored column, or has it with a type that does not fit.
@@ -45,6 +46,13 @@ class Upsert:
         self._load = evolve(load, stored.schema).select(*map(column, stored.columns))
         self._matched = lookup(stored.select(*keys), self._load.select(*keys).distinct(), keys, "left_semi")
 
+    def __enter__(self) -> Upsert:
+        self._matched.persist()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._matched.unpersist()
+
     def counts(self) -> UpsertCounts:
         """Check the load and count its effect, in one Spark action."""
         sent, stored = F.col("sent_rows"), F.col("stored_rows")

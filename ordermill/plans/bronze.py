@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.concurrency import run_together
-from ordermill.operators.frames import stack
+from ordermill.operators.frames import empty_frame, stack, union_all
 from ordermill.operators.loads import FIRST_LOAD, LOAD_NO
 from ordermill.operators.profiling import key_census
 from ordermill.operators.upsert import Upsert
@@ -22,66 +23,83 @@ from ordermill.sources.table import Table
 logger = logging.getLogger(__name__)
 
 CREATED, MERGED, REFUSED, REPLACED = "created", "merged", "refused", "replaced"
+_REPORT_SCHEMA = (
+    f"{LOAD_NO} int, table_name string, outcome string, rows_updated bigint, rows_inserted bigint, rows_after bigint"
+)
+
+
+class LoadReport(NamedTuple):
+    """What a load did to a table. `rows_inserted` is None if the load became the table's whole content."""
+
+    load_no: int
+    outcome: str
+    rows_updated: int = 0
+    rows_inserted: int | None = None
 
 
 class LoadedTable:
     """A table that is fed by numbered loads, each of which takes effect at most once.
 
-    A load is finished when it is in the log. Each step before that is skipped if it was already written, so a run
-    that stopped anywhere is completed by running it again.
+    A load ends in a single write, to the rows or to the conflicts, so a run that stops leaves it done or not begun.
 
     Attributes:
         rows: The table itself.
-        log: One row per load: `outcome`, `rows_updated`, `rows_inserted` and `rows_after`.
         conflicts: The ambiguous keys of refused loads, to be fixed at the source.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows = Table(spark, location)
-        self.log = Table(spark, child(location, "log"))
         self.conflicts = Table(spark, child(location, "conflicts"))
 
-    def upsert(self, load: DataFrame, load_no: int) -> str | None:
+    def has_load(self, load_no: int) -> bool:
+        """Whether this load, or a later one, has been applied or refused."""
+        return self.rows.has_batch(load_no) or self.conflicts.has_batch(load_no)
+
+    def upsert(self, load: DataFrame, load_no: int) -> LoadReport | None:
         """Create the table from a load, or merge the load into it. An ambiguous load is refused and changes no row.
 
         Returns:
-            The outcome, or None if the load was already finished.
+            What happened, or None if the table already had the load.
         """
-        if self.log.has_batch(load_no):
+        if self.has_load(load_no):
             return None
-        if not self.rows.exists(as_of=load_no - 1):
-            self.rows.overwrite(load, batch=load_no)
-            return self._finish(load_no, CREATED)
-
-        upsert = Upsert(self.rows.read(as_of=load_no - 1), load, self.keys)
-        counts = upsert.counts()
-        if counts.ambiguous_keys:
-            self.conflicts.append(upsert.conflicts().select(F.lit(load_no).alias(LOAD_NO), "*"), batch=load_no)
-            return self._finish(load_no, REFUSED, inserted=0)
-        self.rows.merge(upsert.changes(), self.keys, batch=load_no)
-        return self._finish(load_no, MERGED, counts.rows_updated, counts.rows_inserted)
-
-    def replace(self, load: DataFrame, load_no: int) -> str | None:
+        if not self.rows.exists():
+            return self.replace(load, load_no)
+        # An upsert never changes how many rows a stored key has, so earlier updates need not be applied to match keys.
+        with Upsert(self.rows.read_inserted(), load, self.keys) as upsert:
+            counts = upsert.counts()
+            if counts.ambiguous_keys:
+                self.conflicts.append(upsert.conflicts().select(F.lit(load_no).alias(LOAD_NO), "*"), batch=load_no)
+                return self._logged(LoadReport(load_no, REFUSED, rows_inserted=0))
+            self.rows.merge(upsert.changes(), self.keys, batch=load_no)
+        return self._logged(LoadReport(load_no, MERGED, counts.rows_updated, counts.rows_inserted))
+
+    def replace(self, load: DataFrame, load_no: int) -> LoadReport | None:
         """Make a load the table's whole content. Returns as `upsert` does."""
-        if self.log.has_batch(load_no):
+        if self.has_load(load_no):
             return None
+        outcome = REPLACED if self.rows.exists() else CREATED
         self.rows.overwrite(load, batch=load_no)
-        return self._finish(load_no, REPLACED if self.rows.exists(as_of=load_no - 1) else CREATED)
-
-    def _finish(self, load_no: int, outcome: str, updated: int = 0, inserted: int | None = None) -> str:
-        """Log a load. Without `inserted`, every stored row is new."""
-        entry = self.rows.read().select(
-            F.lit(load_no).alias(LOAD_NO),
-            F.lit(outcome).alias("outcome"),
-            F.lit(updated).cast("bigint").alias("rows_updated"),
-            (F.count("*") if inserted is None else F.lit(inserted).cast("bigint")).alias("rows_inserted"),
+        return self._logged(LoadReport(load_no, outcome))
+
+    def report(self, load: LoadReport) -> DataFrame:
+        """A load's report as one row, with the `rows_after` it counted from storage."""
+        inserted = F.count("*") if load.rows_inserted is None else F.lit(load.rows_inserted).cast("bigint")
+        return self.rows.read_inserted(as_of=load.load_no).select(
+            F.lit(load.load_no).alias(LOAD_NO),
+            F.lit(load.outcome).alias("outcome"),
+            F.lit(load.rows_updated).cast("bigint").alias("rows_updated"),
+            inserted.alias("rows_inserted"),
             F.count("*").alias("rows_after"),
         )
-        self.log.append(entry, batch=load_no)
-        level = logging.WARNING if outcome == REFUSED else logging.INFO
-        logger.log(level, "load %d of %s: %s", load_no, self.rows.location, outcome)
-        return outcome
+
+    def _logged(self, load: LoadReport) -> LoadReport:
+        if load.outcome == REFUSED:
+            logger.warning("refused load %d; its ambiguous keys are in %s", load.load_no, self.conflicts.location)
+        else:
+            logger.info("%s %s with load %d", load.outcome, self.rows.location, load.load_no)
+        return load
 
 
 class Bronze:
@@ -100,10 +118,10 @@ class Bronze:
         """A dataset's rows now, or after the load `as_of`."""
         return self.table(dataset).rows.read(as_of)
 
-    def load_log(self) -> DataFrame:
-        """What each load did to each table."""
-        logs = stack({dataset.name: self.table(dataset).log.read() for dataset in DATASETS}, "table_name")
-        return logs.select(LOAD_NO, "table_name", "outcome", "rows_updated", "rows_inserted", "rows_after")
+    def report(self, loads: Sequence[tuple[Dataset, LoadReport]]) -> DataFrame:
+        """The result of `ingest` as a table with one row per dataset and load."""
+        reports = [self.table(d).report(load).withColumn("table_name", F.lit(d.name)) for d, load in loads]
+        return union_all([empty_frame(self.spark, _REPORT_SCHEMA), *reports])
 
     def census(self) -> DataFrame:
         """Each table's rows, distinct keys and rows without a key."""
@@ -117,7 +135,7 @@ def ingest(
     loads: Sequence[int] = (FIRST_LOAD,),
     datasets: Sequence[Dataset] = DATASETS,
     full_extract: bool = False,
-) -> dict[tuple[str, int], str]:
+) -> list[tuple[Dataset, LoadReport]]:
     """Apply loads to the bronze tables, creating those that are absent. The datasets are loaded side by side.
 
     Customers, addresses, items and orders are upserted on their id, and a refusal affects only that table and load.
@@ -132,21 +150,37 @@ def ingest(
         full_extract: Take the five raw datasets as the load, for a source that exports everything each time.
 
     Returns:
-        The outcome for each table name and load that was not finished before.
+        A report for each dataset and load that was still to do.
     """
     extract, bronze = Extract(spark, source_dir), Bronze(spark, bronze_root)
     loads = sorted(loads)
 
-    def ingest_dataset(dataset: Dataset) -> dict[tuple[str, int], str | None]:
+    def ingest_dataset(dataset: Dataset) -> list[LoadReport]:
         table = bronze.table(dataset)
         apply, due = (table.replace, loads[-1:]) if dataset.comes_whole else (table.upsert, loads)
-        return {
-            (dataset.name, load_no): apply(extract.load(dataset, FIRST_LOAD if full_extract else load_no), load_no)
+        return [
+            apply(extract.load(dataset, FIRST_LOAD if full_extract else load_no), load_no)
             for load_no in due
-        }
+            if not table.has_load(load_no)
+        ]
 
     results = run_together(spark, [partial(ingest_dataset, dataset) for dataset in datasets])
-    return {step: outcome for result in results for step, outcome in result.items() if outcome}
+    return [(dataset, report) for dataset, reports in zip(datasets, results) for report in reports]
+
+
+def ingest_load_by_load(
+    spark: SparkSession, source_dir: str, bronze_root: str, after_each: Callable[[int], object] | None = None
+) -> list[tuple[Dataset, LoadReport]]:
+    """Run `ingest` once for every load in the source, and call `after_each` with each load's number in turn.
+
+    The call overlaps with the ingest of the next load, so it must read bronze as of the number that it is given.
+    """
+    reports, follow_up = [], []
+    for load_no in Extract(spark, source_dir).all_loads():
+        reports += run_together(spark, [partial(ingest, spark, source_dir, bronze_root, [load_no]), *follow_up])[0]
+        follow_up = [partial(after_each, load_no)] if after_each else []
+    run_together(spark, follow_up)
+    return reports
 
 
 def register_bronze(spark: SparkSession, bronze_root: str, namespace: str) -> dict[str, str]:

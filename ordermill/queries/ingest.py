@@ -12,7 +12,7 @@ from ordermill.operators.frames import stack
 from ordermill.operators.loads import FIRST_LOAD, LOAD_NO, LoadHistory
 from ordermill.operators.profiling import column_fill
 from ordermill.plans import audit
-from ordermill.plans.bronze import ingest, register_bronze
+from ordermill.plans.bronze import ingest, ingest_load_by_load, register_bronze
 from ordermill.queries.locations import export_zip_csv, new_namespace, new_warehouse
 from ordermill.sources.extract import CUSTOMERS, KEYED_DATASETS, ORDERS, Extract
 from ordermill.sources.scratch import new_folder
@@ -30,9 +30,8 @@ def bronze_first_load(spark: SparkSession, extract_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Run the ingest job once per load, and return what each later load did to each table."""
     bronze = new_warehouse(spark).bronze
-    for load_no in Extract(spark, extract_dir).all_loads():
-        ingest(spark, extract_dir, bronze.root, [load_no])
-    return bronze.load_log().where(F.col(LOAD_NO) > FIRST_LOAD)
+    loads = ingest_load_by_load(spark, extract_dir, bronze.root)
+    return bronze.report([(dataset, load) for dataset, load in loads if load.load_no != FIRST_LOAD])
 
 
 def upsert_orders(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -66,9 +65,8 @@ def register_bronze_tables(spark: SparkSession, extract_dir: str) -> DataFrame:
 def audit_completeness(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The audit log after source and bronze row counts have been compared following every load."""
     bronze = new_warehouse(spark).bronze
-    for load_no in Extract(spark, extract_dir).all_loads():
-        ingest(spark, extract_dir, bronze.root, [load_no])
-        audit.audit_completeness(spark, extract_dir, bronze.root, load_no)
+    audit_load = partial(audit.audit_completeness, spark, extract_dir, bronze.root)
+    ingest_load_by_load(spark, extract_dir, bronze.root, after_each=audit_load)
     return bronze.audit_log.read()
 
 

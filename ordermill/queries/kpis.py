@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.loads import FIRST_LOAD
-from ordermill.plans.bronze import ingest
+from ordermill.plans.bronze import ingest, ingest_load_by_load
 from ordermill.plans.gold import CUSTOMER_KPIS, MONTHLY_KPIS, PRODUCT_KPIS, REGIONAL_KPIS, build_gold
 from ordermill.plans.kpi_changes import update_customer_kpis
 from ordermill.plans.silver import build_silver
 from ordermill.plans.warehouse import refresh_warehouse
-from ordermill.queries.locations import export_zip_csv, new_namespace, new_warehouse
+from ordermill.queries.locations import export_zip_csv, new_namespace, new_warehouse, stored
 from ordermill.sources.extract import Extract
 from ordermill.transforms.views import SalesViews
 
@@ -24,22 +24,22 @@ def order_revenue(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def customer_kpis(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Store and return each customer's lifetime orders, value, coupons and value tier."""
-    return _stored(CUSTOMER_KPIS, SalesViews.of_extract(spark, extract_dir).customer_kpis)
+    return stored(SalesViews.of_extract(spark, extract_dir).customer_kpis, CUSTOMER_KPIS)
 
 
 def regional_kpis(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Store and return each state's orders shipped and mean days from dispatch to delivery."""
-    return _stored(REGIONAL_KPIS, SalesViews.of_extract(spark, extract_dir).regional_kpis)
+    return stored(SalesViews.of_extract(spark, extract_dir).regional_kpis, REGIONAL_KPIS)
 
 
 def product_kpis(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Store and return each item's units, revenue and number of orders."""
-    return _stored(PRODUCT_KPIS, SalesViews.of_extract(spark, extract_dir).product_kpis)
+    return stored(SalesViews.of_extract(spark, extract_dir).product_kpis, PRODUCT_KPIS)
 
 
 def monthly_kpis(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Store and return each month's orders, revenue and coupons issued."""
-    return _stored(MONTHLY_KPIS, SalesViews.of_extract(spark, extract_dir).monthly_kpis)
+    return stored(SalesViews.of_extract(spark, extract_dir).monthly_kpis, MONTHLY_KPIS)
 
 
 def gold_build(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -71,18 +71,11 @@ def customer_kpi_changes(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The log of customers that each later load added to, changed in or removed from the stored KPI table."""
     warehouse = new_warehouse(spark)
     kpis, log = warehouse.gold[CUSTOMER_KPIS], warehouse.gold["customer_kpi_changes"]
-    for load_no in Extract(spark, extract_dir).all_loads():
-        ingest(spark, extract_dir, warehouse.bronze.root, [load_no])
-        update_customer_kpis(spark, warehouse.bronze.root, kpis.location, log.location, load_no)
+    update = partial(update_customer_kpis, spark, warehouse.bronze.root, kpis.location, log.location)
+    ingest_load_by_load(spark, extract_dir, warehouse.bronze.root, after_each=update)
     return log.read()
 
 
-def _stored(name: str, rows: DataFrame) -> DataFrame:
-    table = new_warehouse(rows.sparkSession).gold[name]
-    table.overwrite(rows)
-    return table.read()
-
-
 def _refresher(spark: SparkSession, extract_dir: str) -> partial:
     zip_csv = export_zip_csv(spark, extract_dir)
     return partial(refresh_warehouse, spark, extract_dir, zip_csv, new_warehouse(spark).root, new_namespace())

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans.warehouse import Warehouse
 from ordermill.sources.extract import Extract
 from ordermill.sources.scratch import new_folder
+from ordermill.sources.table import Table
 from ordermill.sources.zip_directory import write_zip_csv
 
 
@@ -17,6 +19,13 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def stored(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as a table in the shared folder, and return the table as it reads back."""
+    table = Table(rows.sparkSession, new_folder(rows.sparkSession, name))
+    table.overwrite(rows, partition_by=partition_by)
+    return table.read()
+
+
 def new_namespace() -> str:
     """An unused catalog namespace."""
     return f"ordermill_{uuid.uuid4().hex}"

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.changes import BATCH_ORDER, CHANGE, DELETE, apply_changes
+from ordermill.operators.changes import BATCH_ORDER, CHANGE, DELETE, INSERT, apply_changes
 from ordermill.operators.conform import evolve
+from ordermill.operators.frames import column
 from ordermill.sources.files import Files, child
 
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
@@ -62,20 +63,15 @@ class Table:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they stood after the batch `as_of`. Later writes do not affect the result."""
-        writes = self._live_writes(as_of)
-        schema, keys = self._marker(writes[-1])
-        appended = [write.folder for write in writes if write.kind == _APPEND]
-        merged = [write.folder for write in writes if write.kind == _MERGE]
+        rows, changes, keys = self._scan(as_of)
+        return rows if changes is None else apply_changes(rows, changes, keys)
 
-        rows = self.spark.read.schema(schema).parquet(writes[0].folder)
-        if rows.columns != schema.names:
-            rows = rows.select(*schema.names)
-        if appended:
-            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*appended))
-        if merged:
-            change_schema = StructType(list(schema.fields)).add(CHANGE, "string").add(BATCH_ORDER, "integer")
-            rows = apply_changes(rows, self.spark.read.schema(change_schema).parquet(*merged), keys)
-        return rows
+    def read_inserted(self, as_of: int | None = None) -> DataFrame:
+        """Like `read`, but without pending updates and deletes, which saves the join that applies them."""
+        rows, changes, _ = self._scan(as_of)
+        if changes is None:
+            return rows
+        return rows.unionByName(changes.where(F.col(CHANGE) == INSERT).drop(CHANGE, BATCH_ORDER))
 
     def overwrite(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Create the table or replace all its rows, which may be computed from the table itself.
@@ -96,7 +92,7 @@ class Table:
         self._write(_APPEND if self.exists() else _FULL, self._evolved(rows), batch)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """Apply a change set of `ordermill.operators.changes`. Only the changes are written, however large the table."""
+        """Apply a change set of `operators.changes`. Only the changes are written, however large the table."""
         if self.has_batch(batch):
             return
         if not self.exists():
@@ -119,6 +115,23 @@ class Table:
         oldest_needed = self._live_writes()[0].number
         return [write.folder for write in self._writes() if write.number < oldest_needed]
 
+    def _scan(self, as_of: int | None) -> tuple[DataFrame, DataFrame | None, list[str]]:
+        """The plain rows, the change sets that are still to be applied to them, and the keys of those."""
+        copy, *later = writes = self._live_writes(as_of)
+        schema, keys = self._marker(writes[-1])
+        appended = [write.folder for write in later if write.kind == _APPEND]
+        merged = [write.folder for write in later if write.kind == _MERGE]
+
+        rows = self.spark.read.schema(schema).parquet(copy.folder)
+        if rows.columns != schema.names:
+            rows = rows.select(*map(column, schema.names))
+        if appended:
+            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*appended))
+        if not merged:
+            return rows, None, keys
+        change_schema = StructType(list(schema.fields)).add(CHANGE, "string").add(BATCH_ORDER, "integer")
+        return rows, self.spark.read.schema(change_schema).parquet(*merged), keys
+
     def _evolved(self, rows: DataFrame) -> DataFrame:
         writes = self._writes()
         return evolve(rows, self._marker(writes[-1])[0]) if writes else rows

@@ -7,7 +7,7 @@ so that no join here multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import business
@@ -49,13 +49,12 @@ def with_value_tier(totals: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return totals.withColumn("value_tier", business.value_tier(F.col("total_lifetime_value"), policy))
 
 
-def monthly_kpis(priced_orders: DataFrame, *further: Column) -> DataFrame:
-    """Orders, revenue, coupons and any `further` aggregates per month, from silver orders `with_revenue`."""
+def monthly_kpis(priced_orders: DataFrame) -> DataFrame:
+    """Orders, revenue and coupons per month, from silver orders `with_revenue`."""
     totals = priced_orders.groupBy(month_number("order_date").alias("order_month")).agg(
         F.count("id").alias("total_monthly_orders"),
         F.sum("order_revenue").alias("total_monthly_revenue"),
         F.sum("coupon_amount").alias("total_monthly_coupons_issued"),
-        *further,
     )
     return totals.withColumn("order_month", label_of_month_number(F.col("order_month")))
 

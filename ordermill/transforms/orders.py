@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import business
+from ordermill.operators.conform import conform
 from ordermill.operators.joins import lookup
 from ordermill.operators.validation import Rules
 from ordermill.policy import DEFAULT_POLICY, Policy
@@ -39,9 +40,9 @@ def conform_orders(raw: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def valid_orders(raw: DataFrame) -> DataFrame:
+def valid_orders(raw: DataFrame, *carried: str) -> DataFrame:
     """The conformed orders that were created, dispatched and delivered in that order. Nothing is joined."""
-    return ORDER_RULES.accepted(conform_orders(raw))
+    return ORDER_RULES.accepted(conform_orders(raw, *carried))
 
 
 def classify_orders(orders: DataFrame, addresses: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -62,17 +63,14 @@ def enrich_orders(
         F.col("id").alias("address_id"), business.is_metropolitan("city", policy).alias("metropolitan")
     )
     buyers = customers.select(F.col("id").alias("customer_id"), business.is_vip("customer_type").alias("vip"))
-    return lookup(lookup(orders, destinations, "address_id"), buyers, "customer_id").select(
-        "id",
-        "customer_id",
-        "address_id",
-        business.order_type(F.col("metropolitan")).alias("order_type"),
-        "order_date",
-        "dispatch_time",
-        "delivery_time",
-        business.coupon_amount(F.col("vip"), F.col("metropolitan"), policy).alias("coupon_amount"),
-        "created_on",
-    )
+    columns = {
+        **{name: F.col(name) for name in ("id", "customer_id", "address_id")},
+        "order_type": business.order_type(F.col("metropolitan")),
+        **{name: F.col(name) for name in ("order_date", "dispatch_time", "delivery_time")},
+        "coupon_amount": business.coupon_amount(F.col("vip"), F.col("metropolitan"), policy),
+    }
+    flagged = lookup(lookup(orders, destinations, "address_id"), buyers, "customer_id")
+    return conform(flagged, columns, replaces=["metropolitan", "vip"])
 
 
 def route_orders(

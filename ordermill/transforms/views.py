@@ -93,6 +93,11 @@ class SalesViews:
         """The gold product table."""
         return kpis.product_kpis(self.order_details, self.items)
 
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        """`product_kpis` without the count of orders, which is all that needs the lines to be consolidated."""
+        return kpis.product_kpis(self.lines, self.items).drop("unique_orders_containing_item")
+
     @cached_property
     def regional_kpis(self) -> DataFrame:
         """The gold regional table."""
