@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.queries import cleansing, customers, ingest, items, kpis, logistics, quality, sales, streams
+from ordermill.queries import cleansing, customers, ingest, items, kpis, logistics, models, quality, sales, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (ingest, cleansing, kpis, quality, customers, items, sales, logistics, streams)
+    for module in (ingest, cleansing, kpis, quality, customers, items, sales, logistics, streams, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

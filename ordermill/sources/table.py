@@ -145,7 +145,9 @@ class Table:
             batch = earlier[-1].batch if earlier else _NO_BATCH
         folder = child(self.location, f"{number:08d}_{kind}_{batch}_{uuid.uuid4().hex[:8]}")
         rows.write.partitionBy(*partition_by).parquet(folder)
-        schema = StructType([field for field in rows.schema if field.name not in (CHANGE, BATCH_ORDER)])
+        self._mark_finished(folder, StructType([f for f in rows.schema if f.name not in (CHANGE, BATCH_ORDER)]), keys)
+
+    def _mark_finished(self, folder: str, schema: StructType, keys: Sequence[str]) -> None:
         self._files.create_text(child(folder, _MARKER), json.dumps({"schema": schema.jsonValue(), "keys": list(keys)}))
 
     def _marker(self, write: _Write) -> tuple[StructType, list[str]]:
