@@ -95,7 +95,8 @@ def append_evolving_schema(spark: SparkSession, extract_dir: str) -> DataFrame:
     """A table of every customer row ever sent, appended load by load while the source gains columns."""
     extract, history = Extract(spark, extract_dir), Table(spark, new_folder(spark, "customer-history"))
     history.append(extract.first(CUSTOMERS), FIRST_LOAD)
-    for load_no in extract.later_loads([CUSTOMERS]):
+    # Even an update file without rows brings its new columns.
+    for load_no in extract.later_loads([CUSTOMERS]) or [FIRST_LOAD + 1]:
         history.append(extract.updates(CUSTOMERS).where(F.col(LOAD_NO) == load_no), load_no)
     return history.read()
 

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.queries.statements import statement
+from ordermill.sources.files import Files
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -60,3 +64,31 @@ def assert_matches_sql(result: DataFrame, sql: str, extract_dir: str | Path) ->
     found = bag(result)
     missing, surplus = list(wanted - found), list(found - wanted)
     assert not missing and not surplus, f"{len(missing)} missing: {missing[:3]}; {len(surplus)} surplus: {surplus[:3]}"
+
+
+def run_ahead(request: pytest.FixtureRequest, check: Callable[..., object]) -> Iterator[Callable[..., object]]:
+    """The body of a fixture that runs `check` for all selected cases of a parametrised test side by side.
+
+    On small inputs Spark mostly plans, which keeps one core busy. The test calls what this yields with its own
+    parameters, and so gets its own result or failure.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: running[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def fail_once(monkeypatch: pytest.MonkeyPatch, writing_to: str) -> Iterator[None]:
+    """Expect the block to fail, because a write to a matching location dies just before it would count."""
+    create_text = Files.create_text
+
+    def dying(files: Files, location: str, text: str) -> None:
+        if writing_to in location:
+            raise OSError("power cut")
+        create_text(files, location, text)
+
+    with monkeypatch.context() as patches, pytest.raises(Exception, match="power cut"):
+        patches.setattr(Files, "create_text", dying)
+        yield
