@@ -16,7 +16,8 @@ def assign_segments(points: DataFrame, key: str, kmeans: KMeans) -> DataFrame:
     try:
         if laid_out.isEmpty():
             return points.selectExpr("* EXCEPT (features)", "0 AS segment")
-        model = kmeans.setPredictionCol("segment").fit(laid_out)
+        # The block solver fails when there are fewer distinct points than clusters.
+        model = kmeans.setSolver("row").setPredictionCol("segment").fit(laid_out)
     finally:
         laid_out.unpersist()
     return model.transform(points).drop("features")

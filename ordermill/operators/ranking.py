@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import column
 from ordermill.operators.joins import lookup
 from ordermill.sources.scratch import materialize
 
@@ -42,9 +43,11 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, b
         )
     )
     so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = lookup(ranged.withColumn("_within", F.sum(amount).over(so_far)), offsets, [*by, "_range"], nulls_match=True)
+    within = ranged.withColumn("_within", F.sum(amount).over(so_far))
     running = F.coalesce(F.col("_earlier") + F.col("_within"), "_earlier", "_within")
-    return summed.withColumn("running_total", running).drop("_range", "_earlier", "_within")
+    return lookup(within, offsets, [*by, "_range"], nulls_match=True).select(
+        *map(column, rows.columns), running.alias("running_total"), "grand_total"
+    )
 
 
 def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:

@@ -86,6 +86,13 @@ def purchases_before_and_after(extract_dir):
     return past, future
 
 
+def delayed_from(cutoff, order):
+    """The order with a delivery from the cutoff on put off by nine days, unless that would make a bad order valid."""
+    *head, dispatched, delivered = order
+    is_delayed = dispatched and delivered and delivered >= max(cutoff, dispatched)
+    return (*head, dispatched, delivered + timedelta(9)) if is_delayed else order
+
+
 def area_under_roc(scores, outcomes):
     margins = scores[outcomes == 1][:, None] - scores[outcomes == 0][None, :]
     return (np.sign(margins).mean() + 1) / 2
@@ -176,8 +183,7 @@ def test_a_different_future_changes_no_prediction(spark, results, tmp_path, name
     cutoff = datetime(2024, 1 if starts_in_january else 7, 1)
     tables = messy_tables(seed=7)
     if name == "delivery_time_prediction":
-        delayed = [(*row[:5], row[5] + timedelta(9)) if row[5] and row[5] >= cutoff else row for row in tables["raw_orders"]]
-        tables["raw_orders"] = delayed[::-1]
+        tables["raw_orders"] = [delayed_from(cutoff, row) for row in reversed(tables["raw_orders"])]
     else:
         tables["raw_orders"] = [row for row in reversed(tables["raw_orders"]) if not row[3] or row[3] < cutoff]
 
