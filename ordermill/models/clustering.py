@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
+from ordermill.operators.frames import shuffle_partitions
+
 
 def assign_segments(points: DataFrame, key: str, kmeans: KMeans) -> DataFrame:
     """Fit `kmeans` to the `features` of the points, and replace that column by each point's `segment`.
 
     Spark draws the starting centres by position in each partition, so the points are first laid out by their key.
     """
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(points.sparkSession)
     laid_out = points.select(key, "features").repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
         if laid_out.isEmpty():

@@ -31,7 +31,7 @@ def lookup(
 
     Args:
         facts: The large, possibly skewed side.
-        dimension: The other side. A key that it holds twice doubles the fact.
+        dimension: The other side. Unless the join is `inner`, it must hold each key only a few times.
         keys: Columns that both sides have. The result holds those of `facts`.
         how: `left`, `inner`, `left_semi` or `left_anti`.
         where: A further condition for a match.

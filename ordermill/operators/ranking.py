@@ -7,10 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.copies import COPIES
 from ordermill.operators.frames import column
 from ordermill.operators.joins import lookup
 from ordermill.sources.scratch import materialize
 
+# A sketch is off by at most one part in `_SKETCH_ACCURACY` in rank, and is read out at `_SKETCH_POINTS` even steps.
+_SKETCH_ACCURACY = 2000
+_SKETCH_POINTS = 500
+
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows overall or of each group, numbered from 1 in the column `rank`.
@@ -67,17 +72,32 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels
     return rows.withColumns(scores)
 
 
-def with_percentiles(
-    histogram: DataFrame, by: Sequence[str], value: str, count: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Add to each histogram row the smallest values that at least the given percents of its group do not exceed.
+def with_percentiles(histogram: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Add to each row the smallest values that at least the given percents of its group's `copies` do not exceed.
 
     This is exact, and meant for values with a small range, such as whole days, which keeps each group small.
     """
     group = Window.partitionBy(*by)
-    counted = histogram.withColumns({"_up_to": F.sum(count).over(group.orderBy(value)), "_all": F.sum(count).over(group)})
+    summed = histogram.withColumns({"_up_to": F.sum(COPIES).over(group.orderBy(value)), "_all": F.sum(COPIES).over(group)})
+    up_to, everything = (F.col(name).cast("decimal(20,0)") for name in ("_up_to", "_all"))
     percentiles = {
-        name: F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col(value))).over(group)
+        name: F.min(F.when(up_to * 100 >= everything * percent, F.col(value))).over(group)
         for name, percent in percents.items()
     }
-    return counted.withColumns(percentiles).drop("_up_to", "_all")
+    return summed.withColumns(percentiles).drop("_up_to", "_all")
+
+
+def estimate_percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per group, its exact `copies` and percentiles of a non-null value that are off by at most 0.15% in rank.
+
+    Spark's sketch takes no weights, so rows with the same number of `copies` share one. Each sketch is then replaced
+    by a fixed number of points that stand for equal parts of it, and the percentiles are read from those.
+    """
+    steps = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
+    sketches = rows.groupBy(*by, F.col(COPIES).alias("_weight")).agg(
+        F.sum(COPIES).alias(COPIES), F.percentile_approx(value, F.expr(f"array({steps})"), _SKETCH_ACCURACY).alias(value)
+    )
+    points = sketches.select(*by, COPIES, F.posexplode(value).alias("_point", value))
+    return with_percentiles(points, by, value, percents).groupBy(*by).agg(
+        F.sum(F.when(F.col("_point") == 0, F.col(COPIES))).alias(COPIES), *[F.min(name).alias(name) for name in percents]
+    )

@@ -23,15 +23,11 @@ def order_line_facts(spark: SparkSession, extract_dir: str) -> DataFrame:
 
 def dashboard_totals(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Revenue, units, orders and customers for every combination of month, state and order type, with subtotals."""
-    return sales.dashboard_totals(_facts_to_sum(spark, extract_dir))
+    views = SalesViews.of_extract(spark, extract_dir)
+    return sales.dashboard_totals(views.orders, views.lines, views.items, views.addresses)
 
 
 def top_items_by_state(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The five items that earn the most in each state."""
-    return sales.top_items_by_state(_facts_to_sum(spark, extract_dir))
-
-
-def _facts_to_sum(spark: SparkSession, extract_dir: str) -> DataFrame:
-    """Facts over the lines as entered. Their totals are those of the stored facts, without the consolidating shuffle."""
     views = SalesViews.of_extract(spark, extract_dir)
-    return sales.order_line_facts(views.orders, views.lines, views.items, views.addresses)
+    return sales.top_items_by_state(views.orders, views.lines, views.items, views.addresses)

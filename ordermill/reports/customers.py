@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import label_of_month_number, month_number
-from ordermill.functions.numbers import money_total, ratio
+from ordermill.functions.numbers import money_or_zero, money_total, ratio
 from ordermill.operators.components import connected_groups
+from ordermill.operators.copies import count_of, sum_of
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_k, with_quantile_scores
 from ordermill.operators.series import trailing_distinct
@@ -35,7 +36,7 @@ def tier_upgrade_dates(priced_orders: DataFrame, policy: Policy = DEFAULT_POLICY
     Orders are summed per day first, so the window over even the busiest account holds one row per calendar day.
     """
     days = _of_customers(priced_orders).groupBy("customer_id", "order_date").agg(
-        money_total("order_revenue").alias("revenue"), F.count("*").alias("orders")
+        money_or_zero(sum_of(priced_orders, "order_revenue")).alias("revenue"), count_of(priced_orders).alias("orders")
     )
     so_far = Window.partitionBy("customer_id").orderBy("order_date")
     tiers = [F.struct(F.lit(label).alias("value_tier"), F.lit(at).alias("bound")) for label, at in policy.upper_tiers]
@@ -55,7 +56,9 @@ def tier_upgrade_dates(priced_orders: DataFrame, policy: Policy = DEFAULT_POLICY
 def coupon_effect(priced_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order value and coupon cost per year and order type, for VIPs and for everyone else."""
     per_customer = priced_orders.groupBy(F.year("order_date").alias("order_year"), "order_type", "customer_id").agg(
-        F.count("*").alias("orders"), F.sum("order_revenue").alias("revenue"), F.sum("coupon_amount").alias("coupons")
+        count_of(priced_orders).alias("orders"),
+        sum_of(priced_orders, "order_revenue").alias("revenue"),
+        sum_of(priced_orders, "coupon_amount").alias("coupons"),
     )
     flagged = lookup(per_customer, vip_ids(customers).withColumn("is_vip", F.lit(True)), "customer_id")
     groups = flagged.fillna({"is_vip": False}).groupBy("order_year", "order_type", "is_vip").agg(
@@ -72,8 +75,8 @@ def rfm_measures(priced_orders: DataFrame) -> DataFrame:
     totals = materialize(
         _of_customers(priced_orders).groupBy("customer_id").agg(
             F.max("order_date").alias("last_order_date"),
-            F.count("*").alias("frequency"),
-            money_total("order_revenue").alias("monetary"),
+            count_of(priced_orders).alias("frequency"),
+            money_or_zero(sum_of(priced_orders, "order_revenue")).alias("monetary"),
         )
     )
     today = totals.agg(F.unix_date(F.max("last_order_date"))).first()[0]
@@ -146,7 +149,7 @@ def linked_accounts(orders: DataFrame) -> DataFrame:
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:
     """Per day, the `order_rows` and a fixed-size sketch of the `customers`, from which any span can be estimated."""
     return orders.groupBy("order_date").agg(
-        F.count("*").alias("order_rows"), F.hll_sketch_agg("customer_id", _DAILY_SKETCH_BITS).alias("customers")
+        count_of(orders).alias("order_rows"), F.hll_sketch_agg("customer_id", _DAILY_SKETCH_BITS).alias("customers")
     )
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import text
 from ordermill.functions.dates import hours_between, label_of_month_number, month_number
 from ordermill.functions.numbers import ratio, total
+from ordermill.operators.copies import COPIES, counted
 from ordermill.operators.joins import lookup
-from ordermill.operators.ranking import with_percentiles
+from ordermill.operators.ranking import estimate_percentiles, with_percentiles
 from ordermill.operators.series import fill_gaps
 from ordermill.transforms.addresses import clean_zips
 from ordermill.transforms.kpis import shipments
@@ -23,18 +26,15 @@ def shipping_bottlenecks(
     A month is a bottleneck if it has at least `min_shipments` and its median is more than `slowdown` times the
     state's usual one. Shipments are reduced to a histogram of whole days first, so no state's rows are gathered.
     """
-    histogram = (
-        shipments(orders, addresses.where(text.has_text("state")))
-        .groupBy("state", month_number("dispatch_time").alias("month"), "delivery_days")
-        .agg(F.sum("copies").alias("copies"))
-    )
-    usual = with_percentiles(histogram, ["state"], "delivery_days", "copies", {"usual_days": 50})
-    monthly = with_percentiles(usual, ["state", "month"], "delivery_days", "copies", {"median_days": 50, "p90_days": 90})
+    shipped = shipments(orders, addresses.where(text.has_text("state")))
+    histogram = counted(shipped.withColumn("month", month_number("dispatch_time")), "state", "month", "delivery_days")
+    usual = with_percentiles(histogram, ["state"], "delivery_days", {"usual_days": 50})
+    monthly = with_percentiles(usual, ["state", "month"], "delivery_days", {"median_days": 50, "p90_days": 90})
     days = ("median_days", "p90_days", "usual_days")
     is_slow = (F.col("shipments") >= min_shipments) & (F.col("median_days") > F.col("usual_days") * slowdown)
     return (
         monthly.groupBy("state", "month", *days)
-        .agg(F.sum("copies").alias("shipments"))
+        .agg(F.sum(COPIES).alias("shipments"))
         .select(
             "state",
             label_of_month_number(F.col("month")).alias("dispatch_month"),
@@ -45,14 +45,11 @@ def shipping_bottlenecks(
     )
 
 
-def delivery_percentiles(orders: DataFrame, addresses: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Estimated median and tail hours from dispatch to delivery per state, off by at most 1/`accuracy` in rank."""
-    shipped = lookup(orders, addresses.select(F.col("id").alias("address_id"), "state"), "address_id", "inner")
-    percents = (50, 90, 99)
-    hours = F.percentile_approx(hours_between("dispatch_time", "delivery_time"), [p / 100 for p in percents], accuracy)
-    return shipped.groupBy("state").agg(
-        F.count("*").alias("shipments"), *[hours[index].alias(f"p{p}_hours") for index, p in enumerate(percents)]
-    )
+def delivery_percentiles(orders: DataFrame, addresses: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per state, the exact `shipments` and estimated percentiles of the hours from dispatch to delivery."""
+    shipped = shipments(orders, addresses).withColumn("hours", hours_between("dispatch_time", "delivery_time"))
+    estimates = estimate_percentiles(shipped, ["state"], "hours", {f"p{percent}_hours": percent for percent in percents})
+    return estimates.withColumnRenamed(COPIES, "shipments")
 
 
 def market_penetration(orders: DataFrame, addresses: DataFrame, zips: DataFrame) -> DataFrame:

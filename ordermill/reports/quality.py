@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import label_of_month_number, month_number
-from ordermill.functions.numbers import money_total, ratio
+from ordermill.functions.numbers import money_total, ratio, total
+from ordermill.operators.copies import COPIES, counted
 from ordermill.operators.frames import stack, union_all
 from ordermill.operators.validation import Rules
 
@@ -52,14 +53,14 @@ def revenue_reconciliation(priced_lines: DataFrame, silver_orders: DataFrame, al
     sightings = union_all(
         [
             priced_lines.select(F.col("order_id").alias("id"), "line_revenue", F.lit(True).alias("is_line")),
-            silver_orders.select("id", F.col("id").isNotNull().alias("is_silver")),
-            all_orders.select("id", F.col("id").isNotNull().alias("is_raw")),
+            counted(silver_orders, "id").dropna(),
+            all_orders.select("id", F.lit(True).alias("is_raw")).dropna(),
         ]
     )
     per_order = sightings.groupBy("id").agg(
         F.sum("line_revenue").alias("revenue"),
         F.count_if("is_line").alias("lines"),
-        F.count_if("is_silver").alias("silver_rows"),
+        total(COPIES).alias("silver_rows"),
         F.count_if("is_raw").alias("raw_rows"),
     )
     silver_rows, raw_rows = F.col("silver_rows"), F.col("raw_rows")

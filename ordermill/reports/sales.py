@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import text
 from ordermill.functions.dates import label_of_month_number, month_label, month_number
-from ordermill.functions.numbers import MONEY, money_total, ratio, total
+from ordermill.functions.numbers import MONEY, money_or_zero, money_total, or_zero, ratio, total
+from ordermill.operators.copies import counted, expanded, sum_of
 from ordermill.operators.frames import union_all
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_k
 from ordermill.operators.series import fill_gaps
 from ordermill.sources.scratch import materialize
+from ordermill.transforms.kpis import price_lines
 
 DASHBOARD_DIMENSIONS = ("order_month", "state", "order_type")
 ALL_VALUES = "(all)"
 
 
 def monthly_growth(monthly_kpis: DataFrame) -> DataFrame:
-    """Growth over the month before and the year before, with empty months filled in. The window holds one row a month."""
+    """Growth over the month and the year before, with empty months filled in. The window holds one row a month."""
     months = monthly_kpis.select(
         month_number(F.col("order_month").cast("date")).alias("month"),
         F.col("total_monthly_orders").alias("order_count"),
@@ -44,21 +46,14 @@ def monthly_growth(monthly_kpis: DataFrame) -> DataFrame:
     )
 
 
-def order_line_facts(orders: DataFrame, lines: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
+def order_line_facts(orders: DataFrame, order_details: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
     """One wide row per silver order, line and catalog entry, with the month, the state and the `line_revenue`."""
-    states = addresses.groupBy(F.col("id").alias("address_id")).agg(F.min("state").alias("state"))
-    headers = lookup(orders, states, "address_id").select(
-        month_label("order_date").alias("order_month"),
-        "order_date",
-        F.col("id").alias("order_id"),
-        "customer_id",
-        "order_type",
-        "state",
-    )
+    header = ("order_month", "order_date", "order_id", "customer_id", "order_type", "state")
+    headers = expanded(_placed(orders, addresses)).select(*header)
     catalog = items.select(F.col("id").alias("item_id"), "item_name", "price")
-    placed = lookup(lines.select("order_id", "item_id", "quantity"), headers, "order_id", "inner")
-    return lookup(placed, catalog, "item_id", "inner").select(
-        *headers.columns,
+    lines = lookup(order_details.select("order_id", "item_id", "quantity"), headers, "order_id", "inner")
+    return lookup(lines, catalog, "item_id", "inner").select(
+        *header,
         "item_id",
         "item_name",
         "quantity",
@@ -67,12 +62,20 @@ def order_line_facts(orders: DataFrame, lines: DataFrame, items: DataFrame, addr
     )
 
 
-def top_items_by_state(facts: DataFrame, count: int = 5) -> DataFrame:
-    """The items of `order_line_facts` that earn the most in each state, with their share of the state's revenue."""
+def top_items_by_state(
+    orders: DataFrame, lines: DataFrame, items: DataFrame, addresses: DataFrame, count: int = 5
+) -> DataFrame:
+    """The items that earn the most in each state by `order_line_facts`, with their share of the state's revenue.
+
+    The facts are not built. Units are summed per state and item, and only those sums are priced.
+    """
+    destinations = counted(_placed(orders, addresses).where(text.has_text("state")), "order_id", "state")
+    shipped = lookup(lines, destinations, "order_id", "inner")
+    sold = shipped.groupBy("state", "item_id").agg(sum_of(shipped, "quantity").alias("quantity"))
     sales = materialize(
-        facts.where(text.has_text("state"))
-        .groupBy("state", "item_id")
-        .agg(money_total("line_revenue").alias("revenue"), total("quantity").alias("units"))
+        price_lines(sold, items).select(
+            "state", "item_id", money_or_zero("line_revenue").alias("revenue"), or_zero("line_units").alias("units")
+        )
     )
     states = sales.groupBy("state").agg(F.sum("revenue").alias("state_revenue"))
     best = top_k(sales, [F.desc("revenue"), "item_id"], count, "item_rank", ["state"]).join(states, "state")
@@ -81,21 +84,25 @@ def top_items_by_state(facts: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def dashboard_totals(facts: DataFrame) -> DataFrame:
-    """Revenue, units and exact distinct orders and customers for every subset of month, state and order type.
+def dashboard_totals(orders: DataFrame, lines: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Totals of `order_line_facts`, with exact distinct orders and customers, for every subset of the dimensions.
 
     A plain cube would copy every line eight times, and three times more for the two distinct counts. Here all that
-    adds up is summed per finest cell first. That includes nearly all orders, because an order that lies in a single
-    cell counts once in every subtotal above it. Only customers and the other orders are carried into the cube by id.
+    adds up is summed per order and then per finest cell first. That includes nearly all orders, because one that lies
+    in a single cell counts once in every subtotal above it. Only customers and the other orders enter the cube by id.
     """
     dimensions = DASHBOARD_DIMENSIONS
-    orders = materialize(
-        facts.groupBy(*dimensions, "order_id", "customer_id").agg(
-            F.sum("line_revenue").alias("revenue"), F.sum("quantity").alias("units")
+    contents = price_lines(lines, items).groupBy("order_id").agg(
+        F.sum("line_revenue").alias("revenue"), F.sum("line_units").alias("units")
+    )
+    sold = lookup(_placed(orders, addresses), contents, "order_id", "inner")
+    sales = materialize(
+        sold.groupBy(*dimensions, "order_id", "customer_id").agg(
+            sum_of(sold, "revenue").alias("revenue"), sum_of(sold, "units").alias("units")
         )
     )
-    scattered_ids = orders.groupBy("order_id").agg((F.count("*") > 1).alias("scattered")).where("scattered")
-    flagged = lookup(orders, scattered_ids, "order_id")
+    scattered_ids = sales.groupBy("order_id").agg((F.count("*") > 1).alias("scattered")).where("scattered")
+    flagged = lookup(sales, scattered_ids, "order_id")
     ingredients = union_all(
         [
             flagged.groupBy(*dimensions, F.when(F.col("scattered"), F.col("order_id")).alias("scattered_id")).agg(
@@ -103,7 +110,7 @@ def dashboard_totals(facts: DataFrame) -> DataFrame:
                 F.sum("units").alias("units"),
                 F.count(F.when(F.col("scattered").isNull(), F.col("order_id"))).alias("plain_orders"),
             ),
-            orders.select(*dimensions, "customer_id").distinct(),
+            sales.select(*dimensions, "customer_id").distinct(),
         ]
     )
 
@@ -121,3 +128,10 @@ def dashboard_totals(facts: DataFrame) -> DataFrame:
     )
     labels = [F.when(F.col(f"any_{name}"), ALL_VALUES).otherwise(F.col(name)).alias(name) for name in dimensions]
     return totals.select(*labels, "revenue", "units", "order_count", "customer_count")
+
+
+def _placed(orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Silver orders under `order_id`, with their `order_month` and the first `state` that their address id has."""
+    states = addresses.groupBy(F.col("id").alias("address_id")).agg(F.min("state").alias("state"))
+    located = lookup(orders.withColumnRenamed("id", "order_id"), states, "address_id")
+    return located.withColumn("order_month", month_label("order_date"))

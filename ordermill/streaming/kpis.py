@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
-from ordermill.functions.numbers import MONEY
 from ordermill.operators.changes import UPDATE, marked
+from ordermill.operators.copies import COPIES, count_of, sum_of
 from ordermill.operators.frames import union_all
 from ordermill.operators.joins import lookup
 from ordermill.policy import DEFAULT_POLICY, Policy
 from ordermill.sources.extract import ORDER_DETAILS, ORDERS
 from ordermill.streaming.bronze import BronzeUpsert
+from ordermill.streaming.dedup import first_sightings
 from ordermill.streaming.job import AggregateJob, StreamJob
 from ordermill.transforms import kpis
 from ordermill.transforms.items import conform_lines
@@ -80,9 +81,9 @@ class ProductKpis(AggregateJob):
 
     def stream(self) -> DataFrame:
         lines = conform_lines(self.arrivals(self._inbox, ORDER_DETAILS.schema)).dropna(subset="item_id")
-        first_sightings = lines.select("item_id", "order_id").dropna().dropDuplicates()
+        new_pairs = first_sightings(lines.select("item_id", "order_id").dropna())
         return (
-            union_all([lines.drop("order_id"), first_sightings])
+            union_all([lines.drop("order_id"), new_pairs])
             .groupBy("item_id")
             .agg(F.sum("quantity").alias("units"), F.count("order_id").alias("orders"))
         )
@@ -118,23 +119,22 @@ class MonthlyKpis(BronzeUpsert):
         self.kpis.overwrite(self._published(), load_no)
 
     def _signed_orders(self, load: DataFrame, load_no: int) -> DataFrame:
-        """The rows of the load's ids, with `sign` 1 as they are after the load and -1 as they were before it."""
+        """The rows of the load's ids, with 1 as `copies` as they are after the load and -1 as they were before it."""
         orders = self.table.rows
-        after = orders.read(as_of=load_no).withColumn("sign", F.lit(1))
+        after = orders.read(as_of=load_no).withColumn(COPIES, F.lit(1))
         if not orders.exists(as_of=load_no - 1):
             return after
-        before = orders.read(as_of=load_no - 1).withColumn("sign", F.lit(-1))
+        before = orders.read(as_of=load_no - 1).withColumn(COPIES, F.lit(-1))
         return lookup(after.unionByName(before), load.select("id").distinct(), "id", "left_semi", nulls_match=True)
 
     def _entries(self, signed_orders: DataFrame) -> DataFrame:
-        sign = F.col("sign").cast("bigint")
-        return self._lookups.priced_orders(signed_orders, "sign").select(
-            month_label("order_date").alias("order_month"),
-            sign.alias("rows"),
-            F.when(F.col("id").isNotNull(), sign).otherwise(0).alias("orders"),
-            F.when(F.col("order_revenue").isNotNull(), sign).otherwise(0).alias("priced_rows"),
-            (sign * F.col("order_revenue")).cast(MONEY).alias("revenue"),
-            (sign * F.col("coupon_amount")).alias("coupons"),
+        priced = self._lookups.priced_orders(signed_orders, COPIES)
+        return priced.groupBy(month_label("order_date").alias("order_month")).agg(
+            count_of(priced).alias("rows"),
+            count_of(priced, "id").alias("orders"),
+            count_of(priced, "order_revenue").alias("priced_rows"),
+            sum_of(priced, "order_revenue").alias("revenue"),
+            sum_of(priced, "coupon_amount").alias("coupons"),
         )
 
     def _published(self) -> DataFrame:

@@ -10,6 +10,7 @@ from ordermill.functions.numbers import MONEY
 from ordermill.operators.frames import union_all
 from ordermill.operators.loads import LOAD_NO
 from ordermill.sources.extract import ORDER_DETAILS, ORDERS
+from ordermill.streaming.dedup import first_sightings
 from ordermill.streaming.job import AggregateJob
 from ordermill.transforms.items import conform_lines
 from ordermill.transforms.kpis import price_lines
@@ -26,7 +27,7 @@ class DailyOrders(AggregateJob):
     def stream(self) -> DataFrame:
         orders = conform_orders(self.arrivals(self._inbox, ORDERS.schema)).dropna(subset="order_date")
         return (
-            orders.dropDuplicates()
+            first_sightings(orders)
             .groupBy("order_date")
             .agg(F.count("*").alias("order_count"), F.count_if(~ORDER_RULES.is_broken()).alias("valid_count"))
         )

@@ -1,27 +1,28 @@
 """Order revenue and the four gold tables.
 
 Revenue is quantity times the current catalog price, with coupons not deducted. Sums skip nulls and stay null when
-nothing is left. Repeated rows count each time, but repeats in the catalog and the addresses are carried as weights,
-so that no join here multiplies rows.
+nothing is left. Repeated rows count each time, but are carried as `copies`, so that no join here multiplies rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import business
 from ordermill.functions.dates import label_of_month_number, month_number
 from ordermill.functions.numbers import MONEY
+from ordermill.operators.copies import count_of, lookup_copies, sum_of
 from ordermill.operators.joins import lookup
 from ordermill.policy import DEFAULT_POLICY, Policy
 
 
 def price_lines(lines: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `line_revenue`. An item that the catalog holds twice is charged at both prices."""
-    prices = items.groupBy(F.col("id").alias("item_id")).agg(F.sum("price").alias("unit_revenue"))
-    priced = lookup(lines, prices, "item_id", how)
-    return priced.withColumn("line_revenue", F.col("quantity") * F.col("unit_revenue")).drop("unit_revenue")
+    """Add `line_revenue` and `line_units`. An item that the catalog holds twice is sold twice, once at each price."""
+    catalog = items.groupBy(F.col("id").alias("item_id")).agg(*_catalog_totals())
+    quantity = F.col("quantity")
+    priced = {"line_revenue": quantity * F.col("unit_revenue"), "line_units": quantity * F.col("entries")}
+    return lookup(lines, catalog, "item_id", how).withColumns(priced).drop("unit_revenue", "entries")
 
 
 def order_revenue(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -37,9 +38,9 @@ def with_revenue(orders: DataFrame, revenue: DataFrame) -> DataFrame:
 def customer_kpis(priced_orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Lifetime orders, value, coupons and value tier per customer, from silver orders `with_revenue`."""
     totals = priced_orders.groupBy("customer_id").agg(
-        F.count("id").alias("total_lifetime_orders"),
-        F.sum("order_revenue").alias("total_lifetime_value"),
-        F.sum("coupon_amount").alias("total_coupons_received"),
+        count_of(priced_orders, "id").alias("total_lifetime_orders"),
+        sum_of(priced_orders, "order_revenue").alias("total_lifetime_value"),
+        sum_of(priced_orders, "coupon_amount").alias("total_coupons_received"),
     )
     return with_value_tier(totals, policy)
 
@@ -52,9 +53,9 @@ def with_value_tier(totals: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 def monthly_kpis(priced_orders: DataFrame) -> DataFrame:
     """Orders, revenue and coupons per month, from silver orders `with_revenue`."""
     totals = priced_orders.groupBy(month_number("order_date").alias("order_month")).agg(
-        F.count("id").alias("total_monthly_orders"),
-        F.sum("order_revenue").alias("total_monthly_revenue"),
-        F.sum("coupon_amount").alias("total_monthly_coupons_issued"),
+        count_of(priced_orders, "id").alias("total_monthly_orders"),
+        sum_of(priced_orders, "order_revenue").alias("total_monthly_revenue"),
+        sum_of(priced_orders, "coupon_amount").alias("total_monthly_coupons_issued"),
     )
     return totals.withColumn("order_month", label_of_month_number(F.col("order_month")))
 
@@ -70,11 +71,11 @@ def product_kpis(order_details: DataFrame, items: DataFrame) -> DataFrame:
 
 def value_item_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Turn `units` and `orders` per `item_id` into product KPIs, so that prices are applied per item, not per line."""
-    catalog = items.groupBy("id", "item_name").agg(F.count("*").alias("copies"), F.sum("price").alias("unit_revenue"))
+    catalog = items.groupBy("id", "item_name").agg(*_catalog_totals())
     return lookup(catalog, sales.withColumnRenamed("item_id", "id"), "id", "inner").select(
         "id",
         "item_name",
-        (F.col("units") * F.col("copies")).alias("total_units_sold"),
+        (F.col("units") * F.col("entries")).alias("total_units_sold"),
         (F.col("units") * F.col("unit_revenue")).cast(MONEY).alias("total_item_revenue"),
         F.col("orders").alias("unique_orders_containing_item"),
     )
@@ -83,18 +84,21 @@ def value_item_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
 def shipments(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """The silver orders that have a silver address, with its `state` and their `delivery_days`.
 
-    A row stands for `copies` shipments: one for each address row with that id and state. Delivery days are counted
-    in midnights passed between dispatch and delivery.
+    Each address row with the order's id makes one shipment, and these are counted in `copies`. Delivery days are the
+    midnights passed between dispatch and delivery.
     """
-    states = addresses.groupBy(F.col("id").alias("address_id"), "state").agg(F.count("*").alias("copies"))
-    shipped = lookup(orders, states, "address_id", "inner")
+    shipped = lookup_copies(orders, addresses.select(F.col("id").alias("address_id"), "state"), "address_id", "inner")
     return shipped.withColumn("delivery_days", F.datediff("delivery_time", "dispatch_time"))
 
 
 def regional_kpis(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """Orders shipped and mean delivery days per state. Orders without a valid address are left out."""
-    copies = F.col("copies")
-    return shipments(orders, addresses).groupBy("state").agg(
-        F.sum(F.when(F.col("id").isNotNull(), copies).otherwise(0)).alias("total_orders_shipped"),
-        F.round(F.sum(F.col("delivery_days") * copies) / F.sum(copies), 1).alias("avg_delivery_time_days"),
+    shipped = shipments(orders, addresses)
+    return shipped.groupBy("state").agg(
+        count_of(shipped, "id").alias("total_orders_shipped"),
+        F.round(sum_of(shipped, "delivery_days") / count_of(shipped), 1).alias("avg_delivery_time_days"),
     )
+
+
+def _catalog_totals() -> list[Column]:
+    return [F.count("*").alias("entries"), F.sum("price").alias("unit_revenue")]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import business
 from ordermill.operators.conform import conform
-from ordermill.operators.joins import lookup
+from ordermill.operators.copies import expanded, lookup_copies
 from ordermill.operators.validation import Rules
 from ordermill.policy import DEFAULT_POLICY, Policy
 
@@ -47,7 +47,7 @@ def valid_orders(raw: DataFrame, *carried: str) -> DataFrame:
 
 def classify_orders(orders: DataFrame, addresses: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add the `city` that each conformed order ships to, and the `order_type` that follows from it."""
-    with_city = lookup(orders, addresses.select(F.col("id").alias("address_id"), "city"), "address_id")
+    with_city = expanded(lookup_copies(orders, addresses.select(F.col("id").alias("address_id"), "city"), "address_id"))
     return with_city.withColumn("order_type", business.order_type(business.is_metropolitan("city", policy)))
 
 
@@ -57,7 +57,8 @@ def enrich_orders(
     """Give conformed orders their type and coupon, from silver addresses and customers.
 
     An order with an unknown address or customer is kept, without a coupon. An id that the addresses or customers
-    hold twice doubles the order. Both rules are decided before the joins, so each lookup carries an id and one flag.
+    hold twice doubles the order, which the result records in `copies`. Both rules are decided before the joins, so
+    however often an id is repeated, it brings one row for each value of one flag.
     """
     destinations = addresses.select(
         F.col("id").alias("address_id"), business.is_metropolitan("city", policy).alias("metropolitan")
@@ -69,7 +70,7 @@ def enrich_orders(
         **{name: F.col(name) for name in ("order_date", "dispatch_time", "delivery_time")},
         "coupon_amount": business.coupon_amount(F.col("vip"), F.col("metropolitan"), policy),
     }
-    flagged = lookup(lookup(orders, destinations, "address_id"), buyers, "customer_id")
+    flagged = lookup_copies(lookup_copies(orders, destinations, "address_id"), buyers, "customer_id")
     return conform(flagged, columns, replaces=["metropolitan", "vip"])
 
 
@@ -80,5 +81,5 @@ def route_orders(
 
     The split is pushed below the joins, so writing both sides joins each order only once.
     """
-    enriched = enrich_orders(conform_orders(raw), addresses, customers, policy)
+    enriched = expanded(enrich_orders(conform_orders(raw), addresses, customers, policy))
     return ORDER_RULES.accepted(enriched), ORDER_RULES.rejected(enriched)

@@ -60,7 +60,7 @@ class SalesViews:
 
     @cached_property
     def orders(self) -> DataFrame:
-        """The silver orders."""
+        """The silver orders, with those that a repeated address or customer multiplies counted in `copies`."""
         return enrich_orders(self.valid_orders, self.addresses, self.customers, self._policy)
 
     @cached_property

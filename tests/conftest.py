@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from ordermill.session import build_session
 from tests.extracts import messy_tables, write_extract
 
+# The tests run thousands of tiny jobs, which gain nothing from a large heap or from the optimising compiler.
+QUICK_JVM = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         settings={
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn512m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.driver.memory": "3g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
