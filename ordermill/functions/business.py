@@ -20,7 +20,7 @@ def is_vip(type_of_customer: Column | str) -> Column:
 
 def is_metropolitan(city: Column | str, policy: Policy = DEFAULT_POLICY) -> Column:
     """Whether a cleaned city has the name of a capital; null for null."""
-    return F.lower(city).isin(*policy.metropolitan_cities)
+    return F.lower(city).isin([name.lower() for name in policy.metropolitan_cities])
 
 
 def order_type(metropolitan: Column) -> Column:

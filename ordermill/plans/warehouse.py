@@ -21,11 +21,21 @@ class Warehouse:
     """The standard layout of all layers under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = str(root)
         self.bronze = Bronze(spark, child(root, "bronze"))
         self.silver = Silver(spark, child(root, "silver"), child(root, "dlq"))
         self.gold = Gold(spark, child(root, "gold"))
 
+    def build_silver(self, zip_csv: str, policy: Policy = DEFAULT_POLICY, load_no: int | None = None) -> DataFrame:
+        """Run the silver job on these layers, and return its routing counts."""
+        roots = self.bronze.root, self.silver.tables.root, self.silver.quarantines.root
+        return build_silver(self.spark, *roots, zip_csv, policy, load_no)
+
+    def build_gold(self, policy: Policy = DEFAULT_POLICY, load_no: int | None = None) -> Gold:
+        """Run the gold job on these layers."""
+        return build_gold(self.spark, self.silver.tables.root, self.gold.root, policy, load_no)
+
 
 def refresh_warehouse(
     spark: SparkSession,
@@ -56,7 +66,7 @@ def refresh_warehouse(
     later = [] if through_load == FIRST_LOAD else Extract(spark, source_dir).later_loads()
     loads = [FIRST_LOAD, *(number for number in later if through_load is None or number <= through_load)]
     warehouse = Warehouse(spark, root)
-    bronze_root, silver_root = warehouse.bronze.root, warehouse.silver.tables.root
+    bronze_root = warehouse.bronze.root
 
     ingest(spark, source_dir, bronze_root, loads)
     if namespace:
@@ -64,9 +74,9 @@ def refresh_warehouse(
 
     def build_upper_layers() -> None:
         if "silver" in layers:
-            build_silver(spark, bronze_root, silver_root, warehouse.silver.quarantines.root, zip_csv, policy, loads[-1])
+            warehouse.build_silver(zip_csv, policy, loads[-1])
         if "gold" in layers:
-            build_gold(spark, silver_root, warehouse.gold.root, policy, loads[-1])
+            warehouse.build_gold(policy, loads[-1])
 
     # The audit only warns, so nothing has to wait for its verdict.
     run_together(spark, [build_upper_layers, lambda: audit_completeness(spark, source_dir, bronze_root, loads[-1])])

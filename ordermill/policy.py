@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # The 50 US state capitals and Washington, lower-cased as they read after address cleaning.
@@ -28,16 +30,21 @@ class Policy:
     """Rules that the business may change without a change of code.
 
     Attributes:
-        metropolitan_cities: Lower-case city names whose orders are Metropolitan, in whichever state.
+        metropolitan_cities: Cleaned city names, in any case, whose orders are Metropolitan, in whichever state.
         vip_coupon: Dollars granted to a VIP for each Metropolitan order.
         base_tier: Label of customers below every bound.
         upper_tiers: Labels with their inclusive lower bounds.
     """
 
-    metropolitan_cities: tuple[str, ...] = US_CAPITALS
+    metropolitan_cities: Sequence[str] = US_CAPITALS
     vip_coupon: int = 5
     base_tier: str = BASE_TIER
-    upper_tiers: tuple[tuple[str, int], ...] = UPPER_TIERS
+    upper_tiers: Sequence[tuple[str, int]] = UPPER_TIERS
+
+    @classmethod
+    def from_json(cls, text: str) -> Policy:
+        """The defaults, overridden by a JSON object with any of the attributes."""
+        return cls(**json.loads(text))
 
 
 DEFAULT_POLICY = Policy()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans.bronze import ingest
-from ordermill.plans.silver import Silver, build_silver
+from ordermill.plans.silver import Silver
 from ordermill.queries.locations import export_zip_csv, new_warehouse
 from ordermill.sources.extract import ADDRESSES, CUSTOMERS, ITEMS, ORDER_DETAILS, ORDERS, Extract
 from ordermill.transforms import addresses, orders
@@ -87,8 +87,7 @@ def silver_build(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load bronze, run the whole silver job, and count the rows processed, accepted and quarantined."""
     warehouse = new_warehouse(spark)
     ingest(spark, extract_dir, warehouse.bronze.root)
-    silver, zip_csv = warehouse.silver, export_zip_csv(spark, extract_dir)
-    return build_silver(spark, warehouse.bronze.root, silver.tables.root, silver.quarantines.root, zip_csv)
+    return warehouse.build_silver(export_zip_csv(spark, extract_dir))
 
 
 def _run_address_job(spark: SparkSession, extract_dir: str) -> Silver:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.loads import FIRST_LOAD
 from ordermill.plans.bronze import ingest, ingest_load_by_load
-from ordermill.plans.gold import CUSTOMER_KPIS, MONTHLY_KPIS, PRODUCT_KPIS, REGIONAL_KPIS, build_gold
+from ordermill.plans.gold import CUSTOMER_KPIS, MONTHLY_KPIS, PRODUCT_KPIS, REGIONAL_KPIS
 from ordermill.plans.kpi_changes import update_customer_kpis
-from ordermill.plans.silver import build_silver
 from ordermill.plans.warehouse import refresh_warehouse
 from ordermill.queries.locations import export_zip_csv, new_namespace, new_warehouse, stored
 from ordermill.sources.extract import Extract
@@ -45,10 +44,9 @@ def monthly_kpis(spark: SparkSession, extract_dir: str) -> DataFrame:
 def gold_build(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build bronze and silver, run the whole gold job, and return the control totals of its four tables."""
     warehouse = new_warehouse(spark)
-    silver, zip_csv = warehouse.silver, export_zip_csv(spark, extract_dir)
     ingest(spark, extract_dir, warehouse.bronze.root)
-    build_silver(spark, warehouse.bronze.root, silver.tables.root, silver.quarantines.root, zip_csv)
-    return build_gold(spark, silver.tables.root, warehouse.gold.root).control_totals()
+    warehouse.build_silver(export_zip_csv(spark, extract_dir))
+    return warehouse.build_gold().control_totals()
 
 
 def raw_to_gold_run(spark: SparkSession, extract_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +31,18 @@ _FOLDER_NAME = re.compile(rf"(\d+)_({_FULL}|{_APPEND}|{_MERGE})_(-?\d+)_[0-9a-f]
 MAX_PENDING_MERGES = 32
 
 
-@dataclass(frozen=True)
-class _Write:
+class _Write(NamedTuple):
     number: int
     kind: str
     batch: int
     folder: str
 
 
+class _Marker(NamedTuple):
+    schema: StructType
+    merge_keys: list[str]
+
+
 class Table:
     """A stored table at a location.
 
@@ -51,15 +55,15 @@ class Table:
         self.spark = spark
         self.location = str(location)
         self._files = Files(spark)
-        self._finished: set[str] = set()
 
     def exists(self, as_of: int | None = None) -> bool:
         """Whether any write has finished, up to the batch `as_of` if one is given."""
-        return bool(self._writes(as_of))
+        return self._newest(as_of) is not None
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether this batch, or a later one, has been written."""
-        return batch is not None and any(write.batch >= batch for write in self._writes())
+        newest = None if batch is None else self._newest()
+        return newest is not None and newest.batch >= batch
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows now, or as they stood after the batch `as_of`. Later writes do not affect the result."""
@@ -80,16 +84,16 @@ class Table:
         by many tasks and a small one does not scatter into tiny files.
         """
         if not self.has_batch(batch):
-            rows = self._evolved(rows)
             self._write(_FULL, rows.hint("rebalance", *partition_by) if partition_by else rows, batch, partition_by)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows and leave the earlier ones as they are."""
         if self.has_batch(batch):
             return
-        if self._pending_merges():
+        newest = self._newest()
+        if newest and newest.kind == _MERGE:
             self.compact()
-        self._write(_APPEND if self.exists() else _FULL, self._evolved(rows), batch)
+        self._write(_APPEND if newest else _FULL, rows, batch)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Apply a change set of `operators.changes`. Only the changes are written, however large the table."""
@@ -98,22 +102,21 @@ class Table:
         if not self.exists():
             self._write(_FULL, changes.where(F.col(CHANGE) != DELETE).drop(CHANGE), batch)
             return
-        pending = self._pending_merges()
-        if len(pending) >= MAX_PENDING_MERGES or (pending and self._marker(pending[-1])[1] != list(keys)):
+        pending = [write for write in self._live_writes() if write.kind == _MERGE]
+        if len(pending) >= MAX_PENDING_MERGES or (pending and self._marker(pending[-1]).merge_keys != list(keys)):
             self.compact()
-        ordered = self._evolved(changes).withColumn(BATCH_ORDER, F.lit(self._writes()[-1].number + 1))
-        self._write(_MERGE, ordered, batch, keys=keys)
+        self._write(_MERGE, changes, batch, merge_keys=keys)
 
     def compact(self) -> str:
         """Return one plain Parquet folder that holds all current rows, writing it first if there is none."""
         if len(self._live_writes()) > 1:
             self._write(_FULL, self.read(), batch=None)
-        return self._live_writes()[0].folder
+        return self._newest().folder
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current rows no longer need, for a retention policy to expire."""
+        """Folders that the current rows no longer need, oldest first, for a retention policy to expire."""
         oldest_needed = self._live_writes()[0].number
-        return [write.folder for write in self._writes() if write.number < oldest_needed]
+        return sorted(write.folder for write in self._history() if write.number < oldest_needed)
 
     def _scan(self, as_of: int | None) -> tuple[DataFrame, DataFrame | None, list[str]]:
         """The plain rows, the change sets that are still to be applied to them, and the keys of those."""
@@ -132,48 +135,53 @@ class Table:
         change_schema = StructType(list(schema.fields)).add(CHANGE, "string").add(BATCH_ORDER, "integer")
         return rows, self.spark.read.schema(change_schema).parquet(*merged), keys
 
-    def _evolved(self, rows: DataFrame) -> DataFrame:
-        writes = self._writes()
-        return evolve(rows, self._marker(writes[-1])[0]) if writes else rows
-
     def _write(
-        self, kind: str, rows: DataFrame, batch: int | None, partition_by: Sequence[str] = (), keys: Sequence[str] = ()
+        self,
+        kind: str,
+        rows: DataFrame,
+        batch: int | None,
+        partition_by: Sequence[str] = (),
+        merge_keys: Sequence[str] = (),
     ) -> None:
-        earlier = self._writes()
-        number = earlier[-1].number + 1 if earlier else 0
-        if batch is None:
-            batch = earlier[-1].batch if earlier else _NO_BATCH
-        folder = child(self.location, f"{number:08d}_{kind}_{batch}_{uuid.uuid4().hex[:8]}")
+        number, last_batch = 0, _NO_BATCH
+        if newest := self._newest():
+            number, last_batch = newest.number + 1, newest.batch
+            rows = evolve(rows, self._marker(newest).schema)
+        marker = _Marker(StructType([field for field in rows.schema if field.name != CHANGE]), list(merge_keys))
+        if kind == _MERGE:
+            rows = rows.withColumn(BATCH_ORDER, F.lit(number))
+
+        name = f"{number:08d}_{kind}_{last_batch if batch is None else batch}_{uuid.uuid4().hex[:8]}"
+        folder = child(self.location, name)
         rows.write.partitionBy(*partition_by).parquet(folder)
-        self._mark_finished(folder, StructType([f for f in rows.schema if f.name not in (CHANGE, BATCH_ORDER)]), keys)
+        self._mark_finished(folder, marker)
 
-    def _mark_finished(self, folder: str, schema: StructType, keys: Sequence[str]) -> None:
-        self._files.create_text(child(folder, _MARKER), json.dumps({"schema": schema.jsonValue(), "keys": list(keys)}))
+    def _mark_finished(self, folder: str, marker: _Marker) -> None:
+        content = {"schema": marker.schema.jsonValue(), "keys": marker.merge_keys}
+        self._files.create_text(child(folder, _MARKER), json.dumps(content))
 
-    def _marker(self, write: _Write) -> tuple[StructType, list[str]]:
-        marker = json.loads(self._files.read_text(child(write.folder, _MARKER)))
-        return StructType.fromJson(marker["schema"]), marker["keys"]
+    def _marker(self, write: _Write) -> _Marker:
+        content = json.loads(self._files.read_text(child(write.folder, _MARKER)))
+        return _Marker(StructType.fromJson(content["schema"]), content["keys"])
 
-    def _writes(self, as_of: int | None = None) -> list[_Write]:
-        """The finished writes, oldest first."""
-        writes = []
-        for name in filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.location))):
+    def _history(self, as_of: int | None = None) -> Iterator[_Write]:
+        """The finished writes, newest first. Markers are checked only as far back as the caller reads."""
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, reversed(self._files.names(self.location)))):
             write = _Write(int(name[1]), name[2], int(name[3]), child(self.location, name[0]))
-            if write.folder in self._finished or self._files.exists(child(write.folder, _MARKER)):
-                self._finished.add(write.folder)
-                writes.append(write)
-        return [write for write in writes if as_of is None or write.batch <= as_of]
+            if (as_of is None or write.batch <= as_of) and self._files.exists(child(write.folder, _MARKER)):
+                yield write
+
+    def _newest(self, as_of: int | None = None) -> _Write | None:
+        return next(self._history(as_of), None)
 
     def _live_writes(self, as_of: int | None = None) -> list[_Write]:
-        """The newest full copy and the writes after it."""
-        writes = self._writes(as_of)
-        copies = [position for position, write in enumerate(writes) if write.kind == _FULL]
-        if not copies:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return writes[copies[-1] :]
-
-    def _pending_merges(self) -> list[_Write]:
-        return [write for write in self._live_writes() if write.kind == _MERGE] if self.exists() else []
+        """The newest full copy and the writes after it, oldest first."""
+        writes = []
+        for write in self._history(as_of):
+            writes.append(write)
+            if write.kind == _FULL:
+                return writes[::-1]
+        raise FileNotFoundError(f"there is no table at {self.location}")
 
 
 class Layer:

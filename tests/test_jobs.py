@@ -46,6 +46,10 @@ def test_bronze_holds_the_upserted_rows(bronze, messy_extract, dataset, stated):
     assert_matches_sql(bronze.read(dataset), statement(stated), messy_extract)
 
 
+def test_the_census_counts_rows_and_keys_after_all_loads(bronze, messy_extract):
+    assert_matches_sql(bronze.census(), statement("final_bronze_census"), messy_extract)
+
+
 def test_the_audit_logs_each_load_once(spark, bronze, messy_extract):
     before = bag(bronze.audit_log.read())
     audit_completeness(spark, messy_extract, bronze.root, LOADS[-1])
