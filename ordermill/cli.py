@@ -67,7 +67,8 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _register(spark: SparkSession, options: Namespace) -> None:
     """Give the bronze tables catalog names."""
-    print(*register_bronze(spark, Warehouse(spark, options.warehouse).bronze.root, options.namespace).values(), sep="\n")
+    names = register_bronze(spark, Warehouse(spark, options.warehouse).bronze.root, options.namespace)
+    print(*names.values(), sep="\n")
 
 
 def _silver(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -1,10 +1,21 @@
-"""Cleaning and parsing of hand-typed text. Null gives null throughout."""
+"""Cleaning and parsing of hand-typed text. Null gives null throughout.
+
+The named character classes, such as `Alpha`, cover ASCII only. Java matches them several times faster than a union of
+ranges, and every query that needs valid addresses pays for these patterns.
+"""
 
 from __future__ import annotations
 
+import unicodedata
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+# The Unicode blocks that hold accented Latin letters.
+_LATIN_RANGE = range(0x00C0, 0x2150)
+
 
 def squeeze(text: Column | str) -> Column:
     """Turn each run of ASCII white space into one space and remove outer spaces."""
@@ -13,7 +24,7 @@ def squeeze(text: Column | str) -> Column:
 
 def place_name(text: Column | str) -> Column:
     """Spell a city or state with ASCII letters and hyphens only, in title case: `st. paul` gives `St Paul`."""
-    return F.initcap(F.trim(F.regexp_replace(text, "[^a-zA-Z-]+", " ")))
+    return F.initcap(F.trim(F.regexp_replace(text, r"[^\p{Alpha}-]+", " ")))
 
 
 def country_name(text: Column | str) -> Column:
@@ -33,12 +44,23 @@ def street_name(line: Column | str) -> Column:
 
 def place_key(text: Column | str) -> Column:
     """A join key for a city or state that ignores case and everything but ASCII letters."""
-    return F.regexp_replace(F.lower(text), "[^a-z]+", "")
+    return F.regexp_replace(F.lower(text), r"\P{Alpha}+", "")
 
 
 def street_key(text: Column | str) -> Column:
     """A join key for a street that ignores case and everything but ASCII letters and digits."""
-    return F.regexp_replace(F.lower(text), "[^a-z0-9]+", "")
+    return F.regexp_replace(F.lower(text), r"\P{Alnum}+", "")
+
+
+def plain_spelling(line: Column | str) -> Column:
+    """An address line in the characters that a street may hold: `８ O'Héra St #2` gives `8 OHera St 2`.
+
+    Accents and apostrophes go, full-width digits become ASCII, and every other symbol becomes a space.
+    """
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _LATIN_RANGE)}
+    accented = {letter: base for letter, base in bases.items() if base in ascii_letters}
+    folded = F.translate(line, "".join(accented) + _FULL_WIDTH_DIGITS, "".join(accented.values()) + digits)
+    return F.trim(F.regexp_replace(F.regexp_replace(folded, r"[\p{M}'’]", ""), r"[^\p{Alnum}.,-]+", " "))
 
 
 def has_text(text: Column | str) -> Column:

@@ -80,7 +80,8 @@ def _forecast_total(totals: Mapping[int, int], start: int, target: int) -> float
         return median([totals[m] / totals[m - 12 * years] for m in last_year if m - 12 * years in totals] or [1.0])
 
     latest = start - 12 + (target - start) % 12
-    votes = [totals[latest - 12 * age] * growth_over(age) for age in range(_VOTING_YEARS) if latest - 12 * age in totals]
+    ages = [age for age in range(_VOTING_YEARS) if latest - 12 * age in totals]
+    votes = [totals[latest - 12 * age] * growth_over(age) for age in ages]
     if not votes:
         return float(mean([totals[month] for month in last_year] or [0]))
     return median(votes) * growth_over(1) ** _GROWTH_DAMPING

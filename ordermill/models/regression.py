@@ -32,7 +32,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: Colum
 
 
 def _linear_predictor(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
-    vectors = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    vectors = examples.select(array_to_vector(F.array(*features)), label.cast("double")).toDF("features", "label")
     vectors.persist()
     try:
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(vectors)

@@ -1,10 +1,9 @@
-"""Exact counts of items that occur together. Every basket counts, however large.
-
-`members` are distinct, non-null rows of `basket` and `item`. They are read several times, so store them first.
-"""
+"""Exact counts of items that occur together. Every basket counts, however large."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +11,37 @@ from ordermill.operators.frames import union_all
 from ordermill.operators.joins import lookup
 from ordermill.sources.scratch import materialize
 
-# A basket with more frequent items than this is cut into chunks of about this size.
+# A basket with more items than this is cut into chunks of about this size.
 CHUNK_SIZE = 64
 # At most this many of the largest baskets are looked up instead of being expanded into pairs.
 MAX_SET_ASIDE = 64
 
 
-def frequent_items(members: DataFrame, min_count: int) -> DataFrame:
+class Baskets(NamedTuple):
+    """Stored baskets, which the counts read several times.
+
+    Attributes:
+        members: Distinct, non-null rows of `basket` and `item`.
+        sizes: Each `basket` with its `size`.
+    """
+
+    members: DataFrame
+    sizes: DataFrame
+
+    @classmethod
+    def of(cls, members: DataFrame) -> Baskets:
+        """Store distinct, non-null rows of two columns: the basket and the item."""
+        stored = materialize(members.toDF("basket", "item"))
+        return cls(stored, materialize(stored.groupBy("basket").agg(F.count("*").alias("size"))))
+
+
+def frequent_items(baskets: Baskets, min_count: int) -> DataFrame:
     """Each `item` that is in at least `min_count` baskets, with its `basket_count`."""
-    return members.groupBy("item").agg(F.count("*").alias("basket_count")).where(F.col("basket_count") >= min_count)
+    counts = baskets.members.groupBy("item").agg(F.count("*").alias("basket_count"))
+    return counts.where(F.col("basket_count") >= min_count)
 
 
-def frequent_pairs(members: DataFrame, items: DataFrame, min_count: int) -> DataFrame:
+def frequent_pairs(baskets: Baskets, items: DataFrame, min_count: int) -> DataFrame:
     """Each `item_a` < `item_b` together in at least `min_count` baskets, given the `frequent_items`.
 
     Three exact steps keep large baskets from costing their size squared in one task:
@@ -35,12 +53,12 @@ def frequent_pairs(members: DataFrame, items: DataFrame, min_count: int) -> Data
 
     Pairs are added up inside each task, so only their counts are shuffled.
     """
-    kept = lookup(members, items.select("item"), "item", "left_semi")
-    large = materialize(kept.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > CHUNK_SIZE))
+    kept = lookup(baskets.members, items.select("item"), "item", "left_semi")
+    large = materialize(baskets.sizes.where(F.col("size") > CHUNK_SIZE))
     largest = large.orderBy(F.desc("size"), "basket").limit(min(min_count - 1, MAX_SET_ASIDE)).collect()
     is_set_aside = F.col("basket").isin([row.basket for row in largest])
 
-    counted = _count_pairs(kept.where(~is_set_aside), large)
+    counted = _count_pairs(kept.where(~is_set_aside), large).where(F.col("basket_count") >= min_count - len(largest))
     holders = kept.where(is_set_aside).groupBy("item").agg(F.collect_list("basket"))
     for side in ("a", "b"):
         counted = lookup(counted, holders.toDF(f"item_{side}", f"holders_{side}"), f"item_{side}")
@@ -49,22 +67,22 @@ def frequent_pairs(members: DataFrame, items: DataFrame, min_count: int) -> Data
     return pairs.where(F.col("basket_count") >= min_count)
 
 
-def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
+def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
     """Every set of `items`, as a sorted array, that is in at least `min_count` baskets, with its `basket_count`.
 
     Sets grow by one item per pass. Each basket is carried as its frequent prefixes, each with the tail of items that
     could still extend it, and a tail is cut down to the extensions that were frequent in the pass before. So a large
     basket costs no more than the number of candidates, and baskets drop out as the sets grow.
     """
-    singles = materialize(frequent_items(members, min_count))
-    pairs = frequent_pairs(members, singles, min_count)
+    singles = materialize(frequent_items(baskets, min_count))
+    pairs = frequent_pairs(baskets, singles, min_count)
     level = materialize(pairs.select(F.array("item_a", "item_b").alias("items"), "basket_count"))
     found = [singles.select(F.array("item").alias("items"), "basket_count"), level]
 
     # Only items of frequent pairs are gathered, so the result's size bounds these arrays, not the input's.
-    paired = lookup(members, level.select(F.explode("items").alias("item")).distinct(), "item", "left_semi")
-    baskets = paired.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    frontier = _grow(baskets.where(F.size("tail") > 2).select(F.slice("tail", 1, 0).alias("prefix"), "tail"))
+    paired = lookup(baskets.members, level.select(F.explode("items").alias("item")).distinct(), "item", "left_semi")
+    contents = paired.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
+    frontier = _grow(contents.where(F.size("tail") > 2).select(F.slice("tail", 1, 0).alias("prefix"), "tail"))
 
     while not (extensions := _extensions(level)).isEmpty():
         viable = lookup(frontier, extensions, "prefix", "inner")
@@ -87,21 +105,11 @@ def _count_pairs(members: DataFrame, large: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("item"), chunks).alias("chunk"),
         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("partner"),
     )
-    is_low = F.col("chunk") <= F.col("partner")
-    tiles = placed.groupBy(
-        "basket", F.least("chunk", "partner").alias("low"), F.greatest("chunk", "partner").alias("high")
-    ).agg(
-        F.collect_list(F.when(is_low, F.col("item"))).alias("low_items"),
-        F.collect_list(F.when(~is_low, F.col("item"))).alias("high_items"),
-    )
-    on_diagonal = F.col("low") == F.col("high")
-    return (
-        tiles.withColumn("x", F.explode("low_items"))
-        .withColumn("y", F.explode(F.when(on_diagonal, F.col("low_items")).otherwise(F.col("high_items"))))
-        .where(~on_diagonal | (F.col("x") < F.col("y")))
-        .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
-        .agg(F.count("*").alias("basket_count"))
-    )
+    first = placed.toDF("basket", "item_a", "chunk_a", "chunk_b")
+    second = placed.toDF("basket", "item_b", "chunk_b", "chunk_a")
+    # The planner does not see how much the explosion adds, so it must not choose a broadcast by its estimate.
+    tiled = first.join(second.hint("merge"), ["basket", "chunk_a", "chunk_b"]).where(F.col("item_a") < F.col("item_b"))
+    return tiled.groupBy("item_a", "item_b").agg(F.count("*").alias("basket_count"))
 
 
 def _extensions(level: DataFrame) -> DataFrame:

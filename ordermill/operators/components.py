@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.sources.scratch import materialize
 
+# A task connects the edges of this many Arrow batches at a time, which by default are two million.
+BATCHES_AT_A_TIME = 200
+
 
 def connected_groups(nodes: DataFrame, node: str, edges: DataFrame, *aggregates: Column) -> DataFrame:
     """Give each node the `aggregates` of all nodes that it is connected with, through any number of edges.
@@ -27,10 +35,10 @@ def connected_groups(nodes: DataFrame, node: str, edges: DataFrame, *aggregates:
 def _component_labels(edges: DataFrame) -> DataFrame:
     """For each node with an edge, one node of its component, the same for the whole component.
 
-    In each pass every node joins the neighbour, or itself, that comes first in a fresh random order, and the graph is
-    contracted along those choices. It shrinks by a constant factor whatever its shape, so even a long chain takes
-    logarithmically many passes, and all passes together cost a small multiple of the first. A hub is just an
-    aggregate and a `lookup`; its neighbours are never gathered.
+    In each pass every node joins the first, in a fresh random order, of the nodes that it is known to be connected
+    with, and the graph is contracted along those choices. It shrinks by a constant factor whatever its shape, so even
+    a long chain takes logarithmically many passes. A hub is just an aggregate and a `lookup`; its neighbours are never
+    gathered.
     """
     graph = materialize(_simple(edges))
     passes = []
@@ -53,9 +61,26 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
+    """Each node's `leader`. Tasks follow the edges that they happen to hold, so a small graph is done in one pass."""
+
     def place(name: str) -> Column:
+        # On integers this hash is one-to-one, so a place also identifies its node.
         return F.xxhash64(F.lit(seed), name)
 
-    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_AT_A_TIME)):
+            a, b, place_a, place_b = (values.to_numpy() for values in pa.Table.from_batches(held).columns)
+            _, positions, ends = np.unique(np.concatenate([place_a, place_b]), return_index=True, return_inverse=True)
+            nodes, ends, roots = np.concatenate([a, b])[positions], ends.reshape(2, -1), np.arange(len(positions))
+            # Hook the later end of every edge under the earlier one, until no edge joins two different roots.
+            while ends.size:
+                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch({"a": nodes, "b": nodes[roots]})
+
+    placed = graph.select("a", "b", place("a").alias("place_a"), place("b").alias("place_b"))
+    offers = placed.mapInArrow(offer_leaders, graph.schema).toDF("node", "offer")
     return offers.groupBy("node").agg(F.min_by("offer", place("offer")).alias("leader"))

@@ -78,10 +78,10 @@ def with_percentiles(histogram: DataFrame, by: Sequence[str], value: str, percen
     This is exact, and meant for values with a small range, such as whole days, which keeps each group small.
     """
     group = Window.partitionBy(*by)
-    summed = histogram.withColumns({"_up_to": F.sum(COPIES).over(group.orderBy(value)), "_all": F.sum(COPIES).over(group)})
-    up_to, everything = (F.col(name).cast("decimal(20,0)") for name in ("_up_to", "_all"))
+    copies = F.sum(F.col(COPIES).cast("decimal(20,0)"))
+    summed = histogram.withColumns({"_up_to": copies.over(group.orderBy(value)), "_all": copies.over(group)})
     percentiles = {
-        name: F.min(F.when(up_to * 100 >= everything * percent, F.col(value))).over(group)
+        name: F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col(value))).over(group)
         for name, percent in percents.items()
     }
     return summed.withColumns(percentiles).drop("_up_to", "_all")
@@ -95,9 +95,11 @@ def estimate_percentiles(rows: DataFrame, by: Sequence[str], value: str, percent
     """
     steps = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
     sketches = rows.groupBy(*by, F.col(COPIES).alias("_weight")).agg(
-        F.sum(COPIES).alias(COPIES), F.percentile_approx(value, F.expr(f"array({steps})"), _SKETCH_ACCURACY).alias(value)
+        F.sum(COPIES).alias(COPIES),
+        F.percentile_approx(value, F.expr(f"array({steps})"), _SKETCH_ACCURACY).alias(value),
     )
     points = sketches.select(*by, COPIES, F.posexplode(value).alias("_point", value))
     return with_percentiles(points, by, value, percents).groupBy(*by).agg(
-        F.sum(F.when(F.col("_point") == 0, F.col(COPIES))).alias(COPIES), *[F.min(name).alias(name) for name in percents]
+        F.sum(F.when(F.col("_point") == 0, F.col(COPIES))).alias(COPIES),
+        *[F.min(name).alias(name) for name in percents],
     )

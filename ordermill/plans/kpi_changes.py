@@ -41,8 +41,8 @@ def update_customer_kpis(
 
     is_first_run = not kpis.exists()
     before, after = (current.limit(0),) * 2 if is_first_run else (kpis.read(), current)
-    changes = diff(before, after, _KEY).replace(_KIND_OF_CHANGE, subset=CHANGE)
-    log.append(changes.select(F.lit(load_no).alias(LOAD_NO), *_KEY, F.col(CHANGE).alias("change_kind"), *values), load_no)
+    changes = diff(before, after, _KEY).replace(_KIND_OF_CHANGE, subset=CHANGE).withColumnRenamed(CHANGE, "change_kind")
+    log.append(changes.select(F.lit(load_no).alias(LOAD_NO), *_KEY, "change_kind", *values), load_no)
 
     if is_first_run:
         kpis.overwrite(current, load_no)

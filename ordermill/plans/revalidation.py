@@ -29,7 +29,7 @@ class OrderQuarantine:
         run_together(self.spark, [partial(table.overwrite, rows, batch) for table, rows in routes])
 
     def revalidate(self, corrections: DataFrame, batch: int) -> None:
-        """Judge corrected and new orders afresh, and touch no others.
+        """Validate corrected and new orders afresh, and touch no others.
 
         `corrections` holds all current raw rows of each id that has changed. The id leaves both tables, and each of
         its rows enters the one where it now belongs. Rows without an id replace nothing.

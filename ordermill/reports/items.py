@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import label_of_month_number, month_number
 from ordermill.functions.numbers import MONEY, or_zero, ratio, total
-from ordermill.operators import baskets
+from ordermill.operators.baskets import Baskets, frequent_items, frequent_itemsets, frequent_pairs
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import running_total, top_k
 from ordermill.operators.series import fill_gaps
@@ -22,7 +22,8 @@ def best_selling_items(product_kpis: DataFrame, count: int = 20) -> DataFrame:
     """The top items by revenue and the top items by units. Ties go to the smaller id, then to the smaller name."""
     measures = F.create_map(F.lit("revenue"), "total_item_revenue", F.lit("units"), "total_units_sold")
     measured = product_kpis.select("*", F.explode(measures).alias("ranked_by", "measure")).dropna(subset="measure")
-    ranked = top_k(measured, [F.desc("measure"), "id", F.asc_nulls_last("item_name")], count, "item_rank", ["ranked_by"])
+    best_first = [F.desc("measure"), "id", F.asc_nulls_last("item_name")]
+    ranked = top_k(measured, best_first, count, "item_rank", by=["ranked_by"])
     return ranked.select("ranked_by", "item_rank", "id", "item_name", "total_units_sold", "total_item_revenue")
 
 
@@ -75,6 +76,31 @@ def monthly_demand(units: DataFrame) -> DataFrame:
     )
 
 
+def reorder_points(
+    lines: DataFrame, orders: DataFrame, lead_days: int = 14, periods: int = 26, service_percent: int = 90
+) -> DataFrame:
+    """The stock at which to reorder each item that sold in the last `periods` lead times before the latest order.
+
+    It is the least that would have met the net demand in `service_percent` of those periods. Unlike a mean plus
+    standard deviations, this is not blown up by one mistyped quantity. An order counts on its earliest date.
+    """
+    dates = orders.groupBy(F.col("id").alias("order_id")).agg(F.min("order_date").alias("order_date"))
+    age = F.datediff(orders.agg(F.max("order_date")).scalar(), "order_date")
+    recent = dates.select("order_id", F.floor(age / lead_days).alias("period")).where(F.col("period") < periods)
+    sold = (
+        lookup(lines.where(F.col("item_id").isNotNull()), recent, "order_id", "inner")
+        .groupBy("item_id", "period")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    stockouts_allowed = periods * (100 - service_percent) // 100
+    return sold.where(F.col("units") > 0).groupBy("item_id").agg(
+        F.count("*").alias("selling_periods"),
+        F.sum("units").alias("total_units"),
+        F.max("units").alias("peak_units"),
+        or_zero(F.get(F.sort_array(F.collect_list("units"), asc=False), stockouts_allowed)).alias("reorder_point"),
+    )
+
+
 def price_change_impact(old_items: DataFrame, new_items: DataFrame, lines: DataFrame) -> DataFrame:
     """For each item whose price differs between two catalogs, by how much that restates its past revenue."""
     old, new = (
@@ -111,29 +137,24 @@ def product_reach(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def bought_together(order_details: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of items that at least `min_orders` orders hold, with their `lift`: how much more often than by chance."""
-    members, basket_total = _baskets(order_details)
-    items = materialize(baskets.frequent_items(members, min_orders))
-    pairs = baskets.frequent_pairs(members, items, min_orders).withColumnRenamed("basket_count", "pair_orders")
+    baskets = Baskets.of(purchases(order_details))
+    items = materialize(frequent_items(baskets, min_orders))
+    pairs = frequent_pairs(baskets, items, min_orders).withColumnRenamed("basket_count", "pair_orders")
     for side in ("a", "b"):
         pairs = lookup(pairs, items.toDF(f"item_{side}", f"orders_{side}"), f"item_{side}")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return pairs.withColumn("lift", ratio(F.col("pair_orders").cast("double") * basket_total, by_chance))
+    return pairs.withColumn("lift", ratio(F.col("pair_orders").cast("double") * baskets.sizes.count(), by_chance))
 
 
 def frequent_item_sets(
     order_details: DataFrame, min_orders: int = 10, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """All sets of items, of any size, that are in at least `min_orders` orders and `min_share` of all orders."""
-    members, basket_total = _baskets(order_details)
-    return baskets.frequent_itemsets(members, max(min_orders, math.ceil(basket_total * min_share))).select(
+    baskets = Baskets.of(purchases(order_details))
+    basket_total = baskets.sizes.count()
+    return frequent_itemsets(baskets, max(min_orders, math.ceil(basket_total * min_share))).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("item_ids"),
         F.size("items").alias("set_size"),
         "basket_count",
         ratio("basket_count", F.lit(basket_total)).alias("support"),
     )
-
-
-def _baskets(order_details: DataFrame) -> tuple[DataFrame, int]:
-    """What each order bought, and how many orders bought anything."""
-    members = materialize(purchases(order_details).toDF("basket", "item"))
-    return members, members.select("basket").distinct().count()

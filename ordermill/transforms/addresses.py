@@ -17,7 +17,7 @@ PLACE = ("city_key", "state_key")
 ADDRESS_RULES = Rules(
     {
         "no_house_number": "house_number IS NULL",
-        "bad_street_character": r"street NOT RLIKE r'^[a-zA-Z0-9 .,-]*\z'",
+        "bad_street_character": r"street NOT RLIKE r'^[\p{Alnum} .,-]*\z'",
         "no_city": "city IS NULL",
     }
 )

@@ -17,7 +17,6 @@ from ordermill.operators.ranking import running_total, top_k, with_quantile_scor
 from ordermill.operators.sampling import stratified_sample
 from ordermill.operators.series import fill_gaps, trailing_distinct
 from ordermill.operators.similarity import FEW_TARGETS, SHORT_TEXT, near_matches
-from ordermill.sources.scratch import materialize
 from tests.support import bag, frame
 
 
@@ -45,7 +44,8 @@ def test_top_k_per_group_and_overall(spark):
 
 def test_running_totals_carry_across_ranges(scattering_spark):
     rng = random.Random(0)
-    amounts = {group: [rng.randint(-5, 9) for _ in range(size)] for group, size in {"hot": 500, "x": 7, None: 40}.items()}
+    sizes = {"hot": 500, "x": 7, None: 40}
+    amounts = {group: [rng.randint(-5, 9) for _ in range(size)] for group, size in sizes.items()}
     rows = [(group, at, amount) for group, values in amounts.items() for at, amount in enumerate(values)]
     result = running_total(frame(scattering_spark, "g string, at int, v int", rows), ["at"], "v", by=["g"])
     expected = [(g, at, so_far, sum(vs)) for g, vs in amounts.items() for at, so_far in enumerate(accumulate(vs))]
@@ -97,11 +97,14 @@ def test_every_copy_of_a_row_has_the_same_chance_as_any_other_row(spark):
     assert shares == pytest.approx({0: 0.6, 1: 0.2, 2: 0.1, 3: 0.1}, abs=0.015)
 
 
-def test_components_of_a_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("session", ["spark", "scattering_spark"])
+def test_components_of_a_chain_a_hub_and_loners(request, session):
+    spark = request.getfixturevalue(session)
     chain = random.Random(0).sample(range(100, 1000), 150)
     hub = [2**63 - 1, *range(2000, 2300)]
     groups = [chain, hub, [-5, 6, 7], [8], [9]]
-    edges = [*zip(chain, chain[1:]), *[(leaf, hub[0]) for leaf in hub], (6, -5), (6, 7), (7, -5), (7, 6), (8, 8), (9, None)]
+    edges = [*zip(chain, chain[1:]), *[(leaf, hub[0]) for leaf in hub]]
+    edges += [(6, -5), (6, 7), (7, -5), (7, 6), (8, 8), (9, None)]
     nodes = frame(spark, "id bigint", [(node,) for group in groups for node in group])
     result = connected_groups(nodes, "id", frame(spark, "x bigint, y bigint", edges), F.min("id"), F.count("*"))
     assert bag(result) == bag((node, min(group), len(group)) for group in groups for node in group)
@@ -136,9 +139,9 @@ def test_near_matches_miss_no_pair_at_any_length(spark, max_distance):
     assert bag(found) == bag(pair for pair in pairs if pair[-1] <= max_distance)
 
 
-def members_of(spark, contents):
+def baskets_of(spark, contents):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    return materialize(frame(spark, "basket bigint, item bigint", rows))
+    return baskets.Baskets.of(frame(spark, "basket bigint, item bigint", rows))
 
 
 @pytest.mark.parametrize("min_count", [1, 3])
@@ -146,9 +149,9 @@ def test_pairs_are_exact_when_large_baskets_are_tiled_or_set_aside(spark, min_co
     rng = random.Random(0)
     sizes = [300, 250, 200, 140, baskets.CHUNK_SIZE + 1, baskets.CHUNK_SIZE, *[rng.randint(1, 9) for _ in range(200)]]
     contents = [sorted(rng.sample(range(-10, 320), size)) for size in sizes]
-    members = members_of(spark, contents)
+    stored = baskets_of(spark, contents)
     counts = Counter(pair for items in contents for pair in combinations(items, 2))
-    found = baskets.frequent_pairs(members, baskets.frequent_items(members, min_count), min_count)
+    found = baskets.frequent_pairs(stored, baskets.frequent_items(stored, min_count), min_count)
     assert bag(found) == bag((*pair, count) for pair, count in counts.items() if count >= min_count)
 
 
@@ -159,4 +162,4 @@ def test_item_sets_of_every_size_count_a_giant_basket_too(spark):
     counts = [(items, sum(basket.issuperset(items) for basket in contents)) for items in candidates]
     expected = [(items, count) for items, count in counts if count >= 5]
     assert max(len(items) for items, _ in expected) >= 5
-    assert bag(baskets.frequent_itemsets(members_of(spark, contents), 5)) == bag(expected)
+    assert bag(baskets.frequent_itemsets(baskets_of(spark, contents), 5)) == bag(expected)
