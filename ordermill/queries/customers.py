@@ -17,6 +17,11 @@ def top_vip_customers(spark: SparkSession, extract_dir: str) -> DataFrame:
     return customers.top_vip_customers(views.customer_kpis, views.customers)
 
 
+def value_tier_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """How many customers each value tier holds, and how much of the business they make up."""
+    return customers.value_tier_summary(SalesViews.of_extract(spark, extract_dir).customer_kpis)
+
+
 def tier_upgrade_dates(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The day on which each customer first reached each value tier."""
     return customers.tier_upgrade_dates(SalesViews.of_extract(spark, extract_dir).priced_orders)

@@ -34,6 +34,12 @@ def item_monthly_demand(spark: SparkSession, extract_dir: str) -> DataFrame:
     return items.monthly_demand(items.monthly_units(views.lines, views.valid_orders))
 
 
+def reorder_points(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The stock of each item that would have lasted through nine in ten fortnights of the last year."""
+    views = SalesViews.of_extract(spark, extract_dir)
+    return items.reorder_points(views.lines, views.valid_orders)
+
+
 def price_change_impact(spark: SparkSession, extract_dir: str) -> DataFrame:
     """How far the prices in the later loads restate past revenue, since every order is valued at the current price."""
     extract = Extract(spark, extract_dir)

@@ -12,7 +12,6 @@ from ordermill.plans.gold import CUSTOMER_KPIS, MONTHLY_KPIS, PRODUCT_KPIS, REGI
 from ordermill.plans.kpi_changes import update_customer_kpis
 from ordermill.plans.warehouse import refresh_warehouse
 from ordermill.queries.locations import export_zip_csv, new_namespace, new_warehouse, stored
-from ordermill.sources.extract import Extract
 from ordermill.transforms.views import SalesViews
 
 

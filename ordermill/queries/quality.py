@@ -57,6 +57,19 @@ def dlq_review_sample(spark: SparkSession, extract_dir: str, size: int = 20, see
     return sample.select(REJECT_REASONS, "sample_no", "group_rows", "id", "addressline")
 
 
+def dlq_address_impact(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The orders, revenue and withheld coupons that hang on each quarantined address, to decide what to mend first."""
+    views = SalesViews.of_extract(spark, extract_dir)
+    cleaned = clean_addresses(views.raw(ADDRESSES))
+    return addresses.quarantine_impact(cleaned, views.valid_orders, views.order_revenue, views.customers)
+
+
+def dlq_address_repairs(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Every quarantined address with a respelled line that would pass validation, where there is one."""
+    cleaned = clean_addresses(Extract(spark, extract_dir).first(ADDRESSES))
+    return addresses.suggest_repairs(ADDRESS_RULES.rejected(cleaned))
+
+
 def dlq_replay(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The orders that the later loads release from quarantine, leave there, or newly send there."""
     extract = Extract(spark, extract_dir)

@@ -1,13 +1,4 @@
 -- Every order with the city that it ships to and its order type.
--- uses: conform_orders, valid_addresses
-SELECT o.*, a.city,
-       -- The 50 US state capitals and Washington.
-       CASE WHEN lower(a.city) IN (
-           'albany', 'annapolis', 'atlanta', 'augusta', 'austin', 'baton rouge', 'bismarck', 'boise', 'boston',
-           'carson city', 'charleston', 'cheyenne', 'columbia', 'columbus', 'concord', 'denver', 'des moines', 'dover',
-           'frankfort', 'harrisburg', 'hartford', 'helena', 'honolulu', 'indianapolis', 'jackson', 'jefferson city',
-           'juneau', 'lansing', 'lincoln', 'little rock', 'madison', 'montgomery', 'montpelier', 'nashville',
-           'oklahoma city', 'olympia', 'phoenix', 'pierre', 'providence', 'raleigh', 'richmond', 'sacramento', 'salem',
-           'salt lake city', 'santa fe', 'springfield', 'st paul', 'tallahassee', 'topeka', 'trenton', 'washington'
-       ) THEN 'Metropolitan' ELSE 'Regional' END AS order_type
+-- uses: conform_orders, valid_addresses, capitals
+SELECT o.*, a.city, CASE WHEN lower(a.city) IN (FROM capitals) THEN 'Metropolitan' ELSE 'Regional' END AS order_type
 FROM conform_orders o LEFT JOIN valid_addresses a ON a.id = o.address_id

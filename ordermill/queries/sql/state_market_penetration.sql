@@ -1,7 +1,8 @@
 -- uses: valid_orders, valid_addresses
 WITH areas AS (
     SELECT regexp_replace(lower(state_name), '[^a-z]', '', 'g') AS state_key, zip,
-           max(CASE WHEN zip <> '' AND regexp_full_match(population, '[0-9]{1,9}') THEN population::BIGINT END) AS people
+           max(CASE WHEN zip <> '' AND regexp_full_match(population, '[0-9]{1,9}')
+                    THEN population::BIGINT END) AS people
     FROM raw_zips
     GROUP BY 1, 2
 ), states AS (

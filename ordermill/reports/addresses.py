@@ -1,18 +1,22 @@
-"""How well silver addresses match the ZIP directory, and which of them mean the same door."""
+"""How well addresses match the ZIP directory, which mean the same door, and which are worth mending."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import text
-from ordermill.functions.numbers import or_zero, total
+from ordermill.functions import business, text
+from ordermill.functions.numbers import money_total, or_zero, total
 from ordermill.operators.components import connected_groups
 from ordermill.operators.frames import all_of
 from ordermill.operators.joins import lookup
 from ordermill.operators.similarity import near_matches
+from ordermill.operators.validation import REJECT_REASONS
+from ordermill.policy import DEFAULT_POLICY, Policy
 from ordermill.sources.scratch import materialize
-from ordermill.transforms.addresses import PLACE, with_place_keys
+from ordermill.transforms.addresses import ADDRESS_RULES, PLACE, with_place_keys
+from ordermill.transforms.customers import vip_ids
+from ordermill.transforms.kpis import with_revenue
 
 _DOOR = ("state_key", "city_key", "street_key", "house_number")
 _SAME_BUT_FOR_STREET = ("state_key", "city_key", "house_number")
@@ -94,6 +98,39 @@ def address_clusters(addresses: DataFrame, max_distance: int = 2) -> DataFrame:
     )
 
 
+def quarantine_impact(
+    cleaned: DataFrame, orders: DataFrame, revenue: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """What hangs on each address id that has only quarantined rows, so that the costliest can be mended first.
+
+    Its valid orders are missing from the regional KPIs, and count as Regional even in a capital. `coupons_withheld`
+    is what VIPs have lost by that. `cleaned` holds all cleaned addresses, valid or not.
+    """
+    verdicts = cleaned.groupBy(F.col("id").alias("address_id")).agg(
+        F.bool_and(ADDRESS_RULES.is_broken()).alias("is_blocked"),
+        F.bool_or(business.is_metropolitan("city", policy)).alias("metropolitan"),
+    )
+    stranded = with_revenue(lookup(orders, verdicts.where("is_blocked"), "address_id", "inner"), revenue)
+    flagged = lookup(stranded, vip_ids(customers).withColumn("vip", F.lit(True)), "customer_id")
+    return flagged.groupBy("address_id").agg(
+        F.count("*").alias("order_count"),
+        F.max("order_date").alias("last_order_date"),
+        money_total("order_revenue").alias("revenue"),
+        F.sum(business.coupon_amount(F.col("vip"), F.col("metropolitan"), policy)).alias("coupons_withheld"),
+    )
+
+
+def suggest_repairs(quarantined: DataFrame) -> DataFrame:
+    """Each quarantined address with a `suggested_line` that passes validation, if a plain spelling is all it takes.
+
+    Nothing is released: a suggestion is for a person to confirm and enter at the source.
+    """
+    respelled = quarantined.withColumn("line", text.plain_spelling("addressline"))
+    parsed = respelled.withColumns({"house_number": text.house_number("line"), "street": text.street_name("line")})
+    suggestion = F.when(~ADDRESS_RULES.is_broken(), F.col("line"))
+    return parsed.select("id", "addressline", REJECT_REASONS, suggestion.alias("suggested_line"))
+
+
 def _towns(addresses: DataFrame, places: DataFrame) -> DataFrame:
     """Each spelling of city and state with its `address_rows` and its entry in a `zip_lookup`, if it has one."""
     spellings = addresses.groupBy("state", "city").agg(F.count("*").alias("address_rows"))
@@ -101,7 +138,7 @@ def _towns(addresses: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _ids_at_doors(addresses: DataFrame) -> DataFrame:
-    keyed = with_place_keys(addresses.where(F.col("id").isNotNull())).withColumn("street_key", text.street_key("street"))
+    keyed = with_place_keys(addresses.dropna(subset="id")).withColumn("street_key", text.street_key("street"))
     return materialize(keyed.select(*_DOOR, "id").distinct())
 
 

@@ -30,6 +30,17 @@ def top_vip_customers(customer_kpis: DataFrame, customers: DataFrame, count: int
     return ranked.select("value_rank", *customer_kpis.columns)
 
 
+def value_tier_summary(customer_kpis: DataFrame) -> DataFrame:
+    """Each tier's customers, orders, revenue and coupons, and its share of revenue. The window holds a row per tier."""
+    tiers = _of_customers(customer_kpis).groupBy("value_tier").agg(
+        F.count("*").alias("customer_count"),
+        F.sum("total_lifetime_orders").alias("order_count"),
+        money_total("total_lifetime_value").alias("revenue"),
+        F.sum("total_coupons_received").alias("coupon_total"),
+    )
+    return tiers.withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(Window.partitionBy())))
+
+
 def tier_upgrade_dates(priced_orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The first day on which each customer's running value reached each upper tier, with value and orders by then.
 
@@ -158,5 +169,5 @@ def active_customers(sketches: DataFrame, spans: Sequence[int] = (30, 365)) -> D
     return trailing_distinct(sketches, "order_date", "customers", {f"active_{days}d": days for days in spans})
 
 
-def _of_customers(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("customer_id").isNotNull())
+def _of_customers(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("customer_id").isNotNull())

@@ -48,8 +48,8 @@ def shipping_bottlenecks(
 def delivery_percentiles(orders: DataFrame, addresses: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per state, the exact `shipments` and estimated percentiles of the hours from dispatch to delivery."""
     shipped = shipments(orders, addresses).withColumn("hours", hours_between("dispatch_time", "delivery_time"))
-    estimates = estimate_percentiles(shipped, ["state"], "hours", {f"p{percent}_hours": percent for percent in percents})
-    return estimates.withColumnRenamed(COPIES, "shipments")
+    columns = {f"p{percent}_hours": percent for percent in percents}
+    return estimate_percentiles(shipped, ["state"], "hours", columns).withColumnRenamed(COPIES, "shipments")
 
 
 def market_penetration(orders: DataFrame, addresses: DataFrame, zips: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ordermill.functions import text
+from ordermill.reports.addresses import suggest_repairs
 from ordermill.sources.extract import ADDRESSES
 from ordermill.transforms.addresses import clean_addresses, route_addresses, zip_lookup
 from tests.support import bag, frame
@@ -80,6 +81,19 @@ def test_a_missing_city_is_quarantined_rather_than_lost(spark):
     assert rejected.first().reject_reasons == "no_city"
 
 
+def test_a_repair_is_suggested_only_if_it_would_pass(spark):
+    repairs = {
+        ("８ O'Héra St #2", "Boston"): "8 OHera St 2",
+        ("4\u00a0Pe\u0301n’s Way!", "Boston"): "4 Pens Way",
+        ("old mill road", "Boston"): None,
+        ("8 élm st", None): None,
+        (None, "Boston"): None,
+    }
+    _, rejected = route(spark, [(1, line, city, "Utah", None, None) for line, city in repairs])
+    expected = bag((line, suggestion) for (line, _), suggestion in repairs.items())
+    assert bag(suggest_repairs(rejected).select("addressline", "suggested_line")) == expected
+
+
 def test_unknown_columns_pass_through(spark):
     accepted, _ = route(spark, [(1, "1 a", "x", "y", "z", None, 3)], f"{ADDRESSES.schema}, `floor.no` int")
     assert accepted.first()["floor.no"] == 3
@@ -88,5 +102,6 @@ def test_unknown_columns_pass_through(spark):
 def test_cleaning_twice_changes_nothing(spark):
     rows = [(1, None, city, state, " united\t états ", None) for city, state, *_ in PLACES]
     once = clean_addresses(frame(spark, ADDRESSES.schema, rows)).select("city", "state", "country")
-    assert bag(once.select(text.place_name("city"), text.place_name("state"), text.country_name("country"))) == bag(once)
+    twice = once.select(text.place_name("city"), text.place_name("state"), text.country_name("country"))
+    assert bag(twice) == bag(once)
     assert once.where(F.col("country") != "UNITED ÉTATS").isEmpty()

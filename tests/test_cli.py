@@ -55,7 +55,7 @@ def test_a_whole_run_takes_business_values_from_a_file(spark, ordermill, messy_e
     assert bag(customers.select("value_tier", "total_coupons_received").distinct()) == bag([("Any", 0)])
 
 
-def test_a_streamed_table_can_be_compacted_for_other_readers(spark, ordermill, warehouse, messy_extract, tmp_path, capsys):
+def test_a_streamed_table_is_compacted_for_other_tools(spark, ordermill, warehouse, messy_extract, tmp_path, capsys):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     for number, piece in enumerate(Extract(spark, messy_extract).first(ORDERS).randomSplit([1.0, 1.0], seed=0)):
         piece.write.parquet(str(inbox / "orders" / str(number)))

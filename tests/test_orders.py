@@ -64,7 +64,8 @@ def test_only_metropolitan_orders_of_vips_who_are_no_affiliates_earn_a_coupon(sp
         ("farm", None, "Boston"),
         ("farm", "VIP", None),
     ]
-    customers = conform_customers(frame(spark, CUSTOMERS.schema, [(n, *case[:2], None) for n, case in enumerate(cases)]))
+    accounts = [(n, *case[:2], None) for n, case in enumerate(cases)]
+    customers = conform_customers(frame(spark, CUSTOMERS.schema, accounts))
     addresses = frame(spark, "id bigint, city string", [(n, case[2]) for n, case in enumerate(cases) if case[2]])
     orders = frame(spark, ORDERS.schema, [(n, n, n, ONE, TWO, THREE) for n in range(len(cases))])
     accepted, _ = route_orders(orders, addresses, customers, policy)

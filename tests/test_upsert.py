@@ -84,10 +84,12 @@ def test_the_source_is_each_key_in_its_last_delivery(spark):
     [(0, 0, "SUCCESS (100% Match)"), (3, 2, "WARNING (Data Loss)"), (2, 3, "WARNING (Data Duplication)")],
 )
 def test_count_verdicts(spark, source, target, status):
-    assert bag(compare_counts(spark.range(source), spark.range(target))) == bag([(source, target, source - target, status)])
+    verdict = compare_counts(spark.range(source), spark.range(target))
+    assert bag(verdict) == bag([(source, target, source - target, status)])
 
 
 def test_row_differences_that_equal_counts_hide(spark):
     source = frame(spark, ROWS, [(1, None), (2, "new"), (3, "x"), (4, "lost"), (None, "a")])
     target = frame(spark, ROWS, [(1, None), (2, "old"), (3, "x"), (3, "x"), (None, "b")])
-    assert bag(compare_rows(source, target, ["id"])) == bag([(2, "stale", 1, 1), (3, "copies", 1, 2), (4, "missing", 1, 0)])
+    findings = compare_rows(source, target, ["id"])
+    assert bag(findings) == bag([(2, "stale", 1, 1), (3, "copies", 1, 2), (4, "missing", 1, 0)])
