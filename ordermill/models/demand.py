@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from datetime import date
 from statistics import mean, median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import label_of_month_number
@@ -19,6 +19,8 @@ from ordermill.functions.numbers import or_zero, ratio
 from ordermill.operators.joins import lookup
 from ordermill.operators.series import fill_gaps
 
+# An item's best month counts for at most this many times its second best.
+_PEAK_LIMIT = 1.5
 # After this many months, a month counts half as much towards an item's share.
 _SHARE_HALF_LIFE = 9
 # Months closer than this to the forecast month, in any year, count towards its season; nearer ones count more.
@@ -37,7 +39,7 @@ def forecast_demand(units: DataFrame, cutoff: date, months: int = 6) -> DataFram
     Each row has the `forecast_units` beside the `actual_units` and the `units_year_ago`.
     """
     start = cutoff.year * 12 + cutoff.month - 1
-    history = units.where(F.col("month") < start).withColumn("units", F.greatest("units", F.lit(0)))
+    history = _repeatable_demand(units.where(F.col("month") < start))
     totals = history.groupBy("month").agg(F.sum("units").alias("all_units"))
     known_totals = {month: all_units for month, all_units in totals.collect() if all_units > 0}
 
@@ -59,6 +61,14 @@ def forecast_demand(units: DataFrame, cutoff: date, months: int = 6) -> DataFram
     return forecasts.select("item_id", month, "actual_units", "units_year_ago", "forecast_units")
 
 
+def _repeatable_demand(history: DataFrame) -> DataFrame:
+    """Demand without what is unlikely to recur: net returns, and the peak that one huge or mistyped order leaves."""
+    best_first = Window.partitionBy("item_id").orderBy(F.desc("units"))
+    second_best = F.nth_value("units", 2).over(best_first.rowsBetween(Window.unboundedPreceding, 1))
+    ceiling = F.when(second_best > 0, F.ceil(second_best * _PEAK_LIMIT))
+    return history.withColumn("units", F.greatest(F.least("units", ceiling), F.lit(0)))
+
+
 def _recent_share(start: int) -> Column:
     weight = F.pow(0.5, (start - F.col("month")) / _SHARE_HALF_LIFE)
     return ratio(F.sum(weight * F.col("units")), F.sum(weight * F.col("all_units")))

@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 
 from ordermill.concurrency import run_together
+from ordermill.models.demand import forecast_demand
 from ordermill.queries import models
 from ordermill.queries.registry import QUERIES
 from tests.extracts import messy_tables, write_extract
-from tests.support import bag, sql_rows
+from tests.support import bag, frame, sql_rows
 
 PREDICTIVE = [
     "churn_prediction",
@@ -127,6 +128,14 @@ def test_the_demand_forecast_beats_repeating_last_year(results):
     assert 0.7 < forecast.sum() / actual.sum() < 1.4
 
 
+def test_one_freak_order_does_not_carry_over_into_the_demand_forecast(spark):
+    steady = {(item, month): 100 for item in range(5) for month in range(2021 * 12, 2024 * 12)}
+    history = {**steady, (0, 2023 * 12 + 8): 10**9}
+    units = frame(spark, "item_id bigint, month int, units bigint", [(*key, sold) for key, sold in history.items()])
+    forecasts = forecast_demand(units, date(2024, 1, 1)).collect()
+    assert [row.forecast_units for row in forecasts] == pytest.approx([100] * 30, rel=0.05)
+
+
 def test_delivery_predictions_beat_the_median(results, medium_extract):
     median_hours = """SELECT median(date_diff('second', dispatch_time, delivery_time)) / 3600 FROM result
                       WHERE delivery_time < '2024-07-01'"""
