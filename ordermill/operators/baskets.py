@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import having_keys, lookup
 from ordermill.sources.scratch import materialize
 
 # A basket with more items than this is cut into chunks of about this size.
@@ -80,7 +80,7 @@ def frequent_itemsets(baskets: Baskets, min_count: int) -> DataFrame:
     found = [singles.select(F.array("item").alias("items"), "basket_count"), level]
 
     # Only items of frequent pairs are gathered, so the result's size bounds these arrays, not the input's.
-    paired = lookup(baskets.members, level.select(F.explode("items").alias("item")).distinct(), "item", "left_semi")
+    paired = having_keys(baskets.members, level.select(F.explode("items").alias("item")))
     contents = paired.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
     frontier = _grow(contents.where(F.size("tail") > 2).select(F.slice("tail", 1, 0).alias("prefix"), "tail"))
 

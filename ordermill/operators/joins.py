@@ -1,4 +1,4 @@
-"""The join that the jobs use wherever one key may hold a large share of the rows."""
+"""The joins that the jobs use wherever one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -51,3 +51,12 @@ def lookup(
     conditions = [same(key) for key in keys] + ([] if where is None else [where])
     matchable = dimension if nulls_match else dimension.where(none_null(keys))
     return facts.join(matchable.withColumnsRenamed(theirs), all_of(conditions), how).drop(*theirs.values())
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
+    """The rows whose key is among `keys`, a frame of just the key columns that may repeat them.
+
+    While the keys are few enough to broadcast, the rows are filtered as they are scanned. So do this to a huge
+    dimension before a few facts are left-joined to it, which would otherwise shuffle all of it.
+    """
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=nulls_match)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.changes import drop_superseded
 from ordermill.operators.frames import column, none_null
 from ordermill.operators.joins import lookup
+from ordermill.operators.upsert import with_sent_versions
 
 LOAD_NO = "load_no"
 FIRST_LOAD = 0
@@ -64,9 +65,7 @@ class LoadHistory:
             .groupBy(*load_key, "sent_rows")
             .agg(F.min_by("_earlier_rows", "_earlier").alias("stored_rows"))
         )
-        versions = lookup(self._later, ambiguous, load_key, "inner").distinct()
-        counted = versions.groupBy(*ambiguous.columns).agg(F.count("*").alias("sent_versions"))
-        return counted.select(*load_key, "sent_rows", "sent_versions", "stored_rows")
+        return with_sent_versions(ambiguous, self._later, load_key)
 
     def final_rows(self) -> DataFrame:
         """The table after the last load. `load_no` names the load that supplied each row's values."""

@@ -17,7 +17,7 @@ from ordermill.functions.numbers import total
 from ordermill.operators.changes import INSERT, UPDATE, marked
 from ordermill.operators.conform import IncompatibleSchemaError, evolve
 from ordermill.operators.frames import column
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import having_keys, lookup
 
 
 class UpsertCounts(NamedTuple):
@@ -44,7 +44,7 @@ class Upsert:
             raise IncompatibleSchemaError(f"the load lacks the columns {sorted(missing)}")
         self._keys = list(keys)
         self._load = evolve(load, stored.schema).select(*map(column, stored.columns))
-        self._matched = lookup(stored.select(*keys), self._load.select(*keys).distinct(), keys, "left_semi")
+        self._matched = having_keys(stored.select(*keys), self._load.select(*keys))
 
     def __enter__(self) -> Upsert:
         self._matched.persist()
@@ -64,9 +64,7 @@ class Upsert:
     def conflicts(self) -> DataFrame:
         """One row per ambiguous key: `sent_rows`, the distinct `sent_versions` among them, and `stored_rows`."""
         ambiguous = self._tally().where((F.col("sent_rows") > 1) & (F.col("stored_rows") > 0))
-        versions = lookup(self._load, ambiguous, self._keys, "inner").distinct()
-        counted = versions.groupBy(*ambiguous.columns).agg(F.count("*").alias("sent_versions"))
-        return counted.select(*self._keys, "sent_rows", "sent_versions", "stored_rows")
+        return with_sent_versions(ambiguous, self._load, self._keys)
 
     def changes(self) -> DataFrame:
         """The change set of an unambiguous load. A key that is stored twice gets two updates, and so stays twice."""
@@ -80,3 +78,10 @@ class Upsert:
         return both.groupBy(*self._keys).agg(
             F.count_if("_sent").alias("sent_rows"), F.count_if(~F.col("_sent")).alias("stored_rows")
         )
+
+
+def with_sent_versions(ambiguous: DataFrame, sent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to the `sent_rows` and `stored_rows` of each ambiguous key how many of its `sent` rows are distinct."""
+    versions = lookup(sent, ambiguous, keys, "inner").distinct()
+    counted = versions.groupBy(*ambiguous.columns).agg(F.count("*").alias("sent_versions"))
+    return counted.select(*keys, "sent_rows", "sent_versions", "stored_rows")

@@ -63,6 +63,7 @@ class LoadedTable:
             What happened, or None if the table already had the load.
         """
         if self.has_load(load_no):
+            logger.warning("skipped load %d, because %s has it or a later one", load_no, self.rows.location)
             return None
         if not self.rows.exists():
             return self.replace(load, load_no)

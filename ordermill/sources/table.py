@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from ordermill.operators.changes import BATCH_ORDER, CHANGE, DELETE, INSERT, apply_changes
 from ordermill.operators.conform import evolve
 from ordermill.operators.frames import column
+from ordermill.operators.joins import having_keys
 from ordermill.sources.files import Files, child
 
 _FULL, _APPEND, _MERGE = "full", "append", "merge"
@@ -31,6 +32,10 @@ _FOLDER_NAME = re.compile(rf"(\d+)_({_FULL}|{_APPEND}|{_MERGE})_(-?\d+)_[0-9a-f]
 MAX_PENDING_MERGES = 32
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one table at once. This catches a job that was started twice, but it is not a lock."""
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -70,6 +75,12 @@ class Table:
         rows, changes, keys = self._scan(as_of)
         return rows if changes is None else apply_changes(rows, changes, keys)
 
+    def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """Like `read`, for only the `wanted` values of the merge key, null included, picked before any join."""
+        rows, changes, keys = self._scan(as_of)
+        rows = having_keys(rows, wanted, nulls_match=True)
+        return rows if changes is None else apply_changes(rows, having_keys(changes, wanted, nulls_match=True), keys)
+
     def read_inserted(self, as_of: int | None = None) -> DataFrame:
         """Like `read`, but without pending updates and deletes, which saves the join that applies them."""
         rows, changes, _ = self._scan(as_of)
@@ -154,6 +165,8 @@ class Table:
         name = f"{number:08d}_{kind}_{last_batch if batch is None else batch}_{uuid.uuid4().hex[:8]}"
         folder = child(self.location, name)
         rows.write.partitionBy(*partition_by).parquet(folder)
+        if self._newest() != newest:
+            raise ConcurrentWriteError(f"another job wrote to {self.location} meanwhile, so this write does not count")
         self._mark_finished(folder, marker)
 
     def _mark_finished(self, folder: str, marker: _Marker) -> None:

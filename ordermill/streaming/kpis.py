@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,36 +9,14 @@ from ordermill.functions.dates import month_label
 from ordermill.operators.changes import UPDATE, marked
 from ordermill.operators.copies import COPIES, count_of, sum_of
 from ordermill.operators.frames import union_all
-from ordermill.operators.joins import lookup
-from ordermill.policy import DEFAULT_POLICY, Policy
 from ordermill.sources.extract import ORDER_DETAILS, ORDERS
 from ordermill.streaming.bronze import BronzeUpsert
 from ordermill.streaming.dedup import first_sightings
 from ordermill.streaming.job import AggregateJob, StreamJob
+from ordermill.streaming.lookups import OrderLookups
 from ordermill.transforms import kpis
 from ordermill.transforms.items import conform_lines
-from ordermill.transforms.orders import enrich_orders, valid_orders
-
-
-@dataclass(frozen=True)
-class OrderLookups:
-    """The fixed tables that arriving orders are joined to. Every micro-batch reads them, so pass stored ones.
-
-    Attributes:
-        addresses: The silver addresses.
-        customers: The silver customers.
-        revenue: The `order_revenue` of each order.
-    """
-
-    addresses: DataFrame
-    customers: DataFrame
-    revenue: DataFrame
-    policy: Policy = DEFAULT_POLICY
-
-    def priced_orders(self, raw: DataFrame, *carried: str) -> DataFrame:
-        """The silver rows of raw orders, with their revenue."""
-        silver = enrich_orders(valid_orders(raw, *carried), self.addresses, self.customers, self.policy)
-        return kpis.with_revenue(silver, self.revenue)
+from ordermill.transforms.orders import valid_orders
 
 
 class CustomerKpis(StreamJob):
@@ -63,8 +39,7 @@ class CustomerKpis(StreamJob):
         key = "customer_id"
         totals = kpis.customer_kpis(self._lookups.priced_orders(batch)).drop("value_tier")
         if self.table.exists():
-            buyers = valid_orders(batch).select(key).distinct()
-            so_far = lookup(self.table.read().select(*totals.columns), buyers, key, "left_semi", nulls_match=True)
+            so_far = self.table.read_keys(valid_orders(batch).select(key)).select(*totals.columns)
             sums = [F.sum(name).alias(name) for name in totals.columns if name != key]
             totals = totals.unionByName(so_far).groupBy(key).agg(*sums)
         self.table.merge(marked(kpis.with_value_tier(totals, self._lookups.policy), UPDATE), [key], batch_id)
@@ -111,21 +86,28 @@ class MonthlyKpis(BronzeUpsert):
         was_refused = not self.table.rows.has_batch(load_no)
         if was_refused or self.kpis.has_batch(load_no):
             return
-        entries = self._entries(self._signed_orders(load, load_no))
-        if self._ledger.exists():
-            entries = entries.unionByName(self._ledger.read())
-        balances = entries.groupBy("order_month").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
-        self._ledger.overwrite(balances.where(F.col("rows") > 0), load_no)
+        signed_orders = self._signed_orders(load, load_no).persist()
+        try:
+            # Filling the cache first tells the planner how few these rows are, so it filters the lookups by them.
+            signed_orders.count()
+            self._post(self._entries(signed_orders), load_no)
+        finally:
+            signed_orders.unpersist()
         self.kpis.overwrite(self._published(), load_no)
 
     def _signed_orders(self, load: DataFrame, load_no: int) -> DataFrame:
         """The rows of the load's ids, with 1 as `copies` as they are after the load and -1 as they were before it."""
-        orders = self.table.rows
-        after = orders.read(as_of=load_no).withColumn(COPIES, F.lit(1))
+        orders, ids = self.table.rows, load.select("id")
+        after = orders.read_keys(ids, as_of=load_no).withColumn(COPIES, F.lit(1))
         if not orders.exists(as_of=load_no - 1):
             return after
-        before = orders.read(as_of=load_no - 1).withColumn(COPIES, F.lit(-1))
-        return lookup(after.unionByName(before), load.select("id").distinct(), "id", "left_semi", nulls_match=True)
+        return after.unionByName(orders.read_keys(ids, as_of=load_no - 1).withColumn(COPIES, F.lit(-1)))
+
+    def _post(self, entries: DataFrame, load_no: int) -> None:
+        if self._ledger.exists():
+            entries = entries.unionByName(self._ledger.read())
+        balances = entries.groupBy("order_month").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
+        self._ledger.overwrite(balances.where(F.col("rows") > 0), load_no)
 
     def _entries(self, signed_orders: DataFrame) -> DataFrame:
         priced = self._lookups.priced_orders(signed_orders, COPIES)

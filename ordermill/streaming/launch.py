@@ -16,7 +16,8 @@ from ordermill.sources.zip_directory import read_zip_csv
 from ordermill.streaming.bronze import BronzeUpsert
 from ordermill.streaming.daily_close import DailyClose
 from ordermill.streaming.job import StreamJob
-from ordermill.streaming.kpis import CustomerKpis, MonthlyKpis, OrderLookups, ProductKpis
+from ordermill.streaming.kpis import CustomerKpis, MonthlyKpis, ProductKpis
+from ordermill.streaming.lookups import OrderLookups
 from ordermill.streaming.orders import DailyOrders, OrderStatus, OrderTotals
 from ordermill.streaming.routing import AddressRouting, OrderRouting
 from ordermill.transforms.addresses import zip_lookup

@@ -12,8 +12,9 @@ from ordermill.operators.frames import stack
 from ordermill.policy import DEFAULT_POLICY, Policy
 from ordermill.sources.extract import ADDRESSES, ORDERS, Dataset
 from ordermill.streaming.job import StreamJob
+from ordermill.streaming.lookups import FixedTable
 from ordermill.transforms.addresses import route_addresses
-from ordermill.transforms.orders import route_orders
+from ordermill.transforms.orders import conform_orders, route_orders
 
 
 class RoutingJob(StreamJob):
@@ -66,7 +67,12 @@ class OrderRouting(RoutingJob):
         policy: Policy = DEFAULT_POLICY,
     ):
         super().__init__(spark, inbox, root, ORDERS)
-        self._lookups = (addresses, customers, policy)
+        self._addresses = FixedTable(addresses, "id")
+        self._customers = FixedTable(customers, "id")
+        self._policy = policy
 
     def route(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return route_orders(raw, *self._lookups)
+        orders = conform_orders(raw)
+        addresses = self._addresses.covering(orders.select("address_id"))
+        customers = self._customers.covering(orders.select("customer_id"))
+        return route_orders(raw, addresses, customers, self._policy)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_k
 from ordermill.queries.registry import QUERIES
+from ordermill.sources.extract import ORDERS
+from ordermill.streaming.kpis import CustomerKpis
+from ordermill.streaming.lookups import OrderLookups
+from ordermill.streaming.replay import Feed, replay
 from ordermill.transforms.views import SalesViews
+from tests.support import frame
 
 
 @pytest.fixture
@@ -70,3 +76,20 @@ def test_customer_kpis_scan_each_dataset_once_and_only_the_columns_they_need(spa
 def test_kpis_force_no_broadcast_and_use_no_python_or_single_partition(shuffling_spark, small_extract, plan_of, view):
     plan = plan_of(getattr(SalesViews.of_extract(shuffling_spark, small_extract), view))
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+
+
+def test_a_small_micro_batch_filters_huge_lookups_as_they_are_scanned(spark, plan_of, tmp_path):
+    huge, plans = spark.range(10**8), []
+    lookups = OrderLookups(
+        addresses=huge.withColumn("city", F.lit("Boston")),
+        customers=huge.withColumn("customer_type", F.lit("VIP")),
+        revenue=huge.selectExpr("id AS order_id", "1.00 AS order_revenue"),
+    )
+
+    class OnlyPlans(CustomerKpis):
+        def store(self, batch, batch_id):
+            plans.append(plan_of(lookups.priced_orders(batch)))
+
+    feed = Feed.shuffled(frame(spark, ORDERS.schema, [(1, 1, 1, *[datetime(2024, 1, 1)] * 3)]), pieces=1)
+    replay(OnlyPlans(spark, feed.inbox, tmp_path, lookups), feed)
+    assert [plan.count("BroadcastHashJoin LeftSemi") for plan in plans] == [3]

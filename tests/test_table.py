@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import diff
@@ -13,7 +14,7 @@ from ordermill.queries.locations import new_namespace
 from ordermill.sources import catalog
 from ordermill.sources import table as table_module
 from ordermill.sources.scratch import materialize, shared_root
-from ordermill.sources.table import Table
+from ordermill.sources.table import ConcurrentWriteError, Table
 from tests.support import bag, frame
 
 ROWS = "id bigint, name string"
@@ -71,6 +72,20 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
     assert table.read().count() == 2
 
 
+def test_a_job_that_is_overtaken_by_a_second_start_does_not_double_the_batch(spark, table, monkeypatch):
+    rows, write_parquet = frame(spark, ROWS, [(3, "d")]), DataFrameWriter.parquet
+
+    def overtaken(writer, folder):
+        monkeypatch.undo()
+        Table(spark, table.location).append(rows, batch=1)
+        write_parquet(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(rows, batch=1)
+    assert table.read().count() == 4
+
+
 def test_files_without_a_marker_are_not_part_of_the_table(spark, table):
     spark.range(9).write.parquet(f"{table.location}/00000001_full_1_abc")
     assert table.read().count() == 3
@@ -90,6 +105,13 @@ def test_merges_and_appends_apply_in_order_whenever_they_are_compacted(spark, ta
     assert bag(spark.read.parquet(table.compact())) == expected
 
 
+def test_single_keys_are_read_with_their_pending_changes(spark, table):
+    table.merge(frame(spark, CHANGES, [(1, "a2", "update"), (2, None, "delete"), (4, "d", "insert")]), ["id"], batch=1)
+    wanted = frame(spark, "id bigint", zip([1, 1, 2, 9, None]))
+    assert bag(table.read_keys(wanted)) == bag([(1, "a2"), (None, "c")])
+    assert bag(table.read_keys(wanted, as_of=0)) == bag([(1, "a"), (2, "b"), (None, "c")])
+
+
 def test_a_merge_writes_only_the_changes(spark, table):
     table.merge(frame(spark, CHANGES, [(1, "a2", "update")]), ["id"])
     assert spark.read.parquet(str(max(Path(table.location).iterdir()))).count() == 1
