@@ -53,7 +53,7 @@ def street_key(text: Column | str) -> Column:
 
 
 def plain_spelling(line: Column | str) -> Column:
-    """An address line in the characters that a street may hold: `８ O'Héra St #2` gives `8 OHera St 2`.
+    """An address line in the characters that a street may hold: `８ O'Héra St #B` gives `8 OHera St B`.
 
     Accents and apostrophes go, full-width digits become ASCII, and every other symbol becomes a space.
     """

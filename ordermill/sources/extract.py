@@ -21,14 +21,14 @@ class Dataset:
         name: Its table name in every layer.
         key: The columns that identify a row. The source does not enforce them.
         schema: Its columns as exported. Streams declare it; batch jobs take whatever schema the files have.
-        first_file: The Parquet dataset with the first extract.
+        first_files: The names under which the Parquet dataset with the first extract may be found.
         updates_file: The Parquet dataset with the later loads, or None if the dataset always comes whole.
     """
 
     name: str
     key: tuple[str, ...]
     schema: str
-    first_file: str
+    first_files: tuple[str, ...]
     updates_file: str | None = None
 
     @property
@@ -51,21 +51,21 @@ CUSTOMERS = Dataset(
     name="customers",
     key=("id",),
     schema="id bigint, type string, status string, CreatedOn date",
-    first_file="raw_customers.parquet",
+    first_files=("raw_customers.parquet", "customers"),
     updates_file="customer_updates.parquet",
 )
 ADDRESSES = Dataset(
     name="addresses",
     key=("id",),
     schema="id bigint, addressline string, city string, state string, country string, createdOn date",
-    first_file="raw_addresses.parquet",
+    first_files=("raw_addresses.parquet", "address"),
     updates_file="address_updates.parquet",
 )
 ITEMS = Dataset(
     name="items",
     key=("id",),
     schema="id bigint, Descriptions string, Codes string, price double",
-    first_file="raw_items.parquet",
+    first_files=("raw_items.parquet", "items"),
     updates_file="item_updates.parquet",
 )
 ORDERS = Dataset(
@@ -75,14 +75,14 @@ ORDERS = Dataset(
         "id bigint, customerId bigint, addressId bigint, "
         "createdOn timestamp_ntz, deliveryDate timestamp_ntz, deliveredOn timestamp_ntz"
     ),
-    first_file="raw_orders.parquet",
+    first_files=("raw_orders.parquet", "orders"),
     updates_file="order_updates.parquet",
 )
 ORDER_DETAILS = Dataset(
     name="order_details",
     key=("OrderId", "ItemId"),
     schema="OrderId bigint, ItemId bigint, Quantity int",
-    first_file="raw_order_details.parquet",
+    first_files=("raw_order_details.parquet", "orderDetails"),
 )
 KEYED_DATASETS = (CUSTOMERS, ADDRESSES, ITEMS, ORDERS)
 DATASETS = (*KEYED_DATASETS, ORDER_DETAILS)
@@ -95,15 +95,16 @@ class Extract:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._files = Files(spark)
         self._opened: dict[str, DataFrame] = {}
 
     def first(self, dataset: Dataset) -> DataFrame:
         """The first extract of a dataset, with the schema of its files."""
-        return self._scan(dataset.first_file)
+        return self._scan(next(filter(self._has, dataset.first_files), dataset.first_files[0]))
 
     def updates(self, dataset: Dataset) -> DataFrame:
         """The rows of all later loads, with `load_no` and any columns that the source has added since."""
-        if dataset.comes_whole or not Files(self.spark).exists(child(self.folder, dataset.updates_file)):
+        if dataset.comes_whole or not self._has(dataset.updates_file):
             return self.first(dataset).withColumn(LOAD_NO, F.lit(FIRST_LOAD)).where(F.lit(False))
         return self._scan(dataset.updates_file)
 
@@ -136,6 +137,9 @@ class Extract:
         later = self.updates(dataset).select(*first.columns)
         return first.unionByName(later if through_load is None else later.where(F.col(LOAD_NO) <= through_load))
 
+    def _has(self, file_name: str) -> bool:
+        return file_name in self._opened or self._files.exists(child(self.folder, file_name))
+
     def _scan(self, file_name: str) -> DataFrame:
         if file_name not in self._opened:
             self._opened[file_name] = self.spark.read.parquet(child(self.folder, file_name))

@@ -83,7 +83,7 @@ def test_a_missing_city_is_quarantined_rather_than_lost(spark):
 
 def test_a_repair_is_suggested_only_if_it_would_pass(spark):
     repairs = {
-        ("８ O'Héra St #2", "Boston"): "8 OHera St 2",
+        ("８ O'Héra St #B", "Boston"): "8 OHera St B",
         ("4\u00a0Pe\u0301n’s Way!", "Boston"): "4 Pens Way",
         ("old mill road", "Boston"): None,
         ("8 élm st", None): None,

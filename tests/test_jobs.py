@@ -17,7 +17,7 @@ from ordermill.plans.warehouse import refresh_warehouse
 from ordermill.policy import Policy
 from ordermill.queries.locations import export_zip_csv, new_namespace
 from ordermill.queries.statements import statement
-from ordermill.sources.extract import ADDRESSES, CUSTOMERS, ITEMS, ORDER_DETAILS, ORDERS
+from ordermill.sources.extract import ADDRESSES, CUSTOMERS, ITEMS, ORDER_DETAILS, ORDERS, Extract
 from ordermill.sources.table import Table
 from tests.extracts import messy_tables, write_extract
 from tests.support import assert_matches_sql, bag, fail_once, frame, sql_rows
@@ -83,6 +83,14 @@ def test_a_source_that_exports_everything_again_is_upserted_too(spark, tmp_path)
     assert bag(verdicts.where("difference <> 0")) == bag([(1, "Items", 1, 2, -1, "WARNING (Data Duplication)", noon)])
 
 
+def test_exports_are_also_found_under_their_plain_names_and_without_later_loads(spark, tmp_path):
+    frame(spark, ORDER_DETAILS.schema, [(1, 2, 3)]).write.parquet(str(tmp_path / "orderDetails"))
+    frame(spark, ITEMS.schema, [(2, "Pea", None, 1.0)]).write.parquet(str(tmp_path / "items"))
+    extract = Extract(spark, str(tmp_path))
+    assert bag(extract.first(ORDER_DETAILS)) == bag([(1, 2, 3)])
+    assert extract.all_loads([ITEMS]) == [0]
+
+
 def test_customer_kpi_changes_lead_from_each_load_to_the_next(spark, bronze, tmp_path, monkeypatch):
     kpis, log = Table(spark, tmp_path / "kpis"), Table(spark, tmp_path / "log")
     update = partial(update_customer_kpis, spark, bronze.root, kpis.location, log.location)
