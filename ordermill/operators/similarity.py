@@ -11,7 +11,7 @@ from ordermill.operators.joins import lookup
 
 # With this few targets in a block, checking each is cheaper than computing signatures.
 FEW_TARGETS = 16
-# Targets up to this length are found by deletion variants, and longer ones by segments.
+# Targets up to this length are always found by deletion variants, and longer ones usually by segments.
 SHORT_TEXT = 24
 
 
@@ -27,6 +27,9 @@ def near_matches(
     * Long texts would have too many variants. Cut into one more segment than there are edits, a target keeps one
       segment intact, which the probe holds at nearly the same place (Li, Deng, Wang and Feng, VLDB 2012).
 
+    Many long texts may share a segment, as the flats of one building do. Once a block has more texts of one length
+    than that length squared, they count as short. So the work per text depends on its length, not on its block's size.
+
     Args:
         probes: Distinct rows of the `block` columns and `text`.
         targets: The same; read twice.
@@ -37,10 +40,15 @@ def near_matches(
     Returns:
         The block columns, the probe's `text`, the target's text as `match`, and their `distance`.
     """
-    crowding = targets.groupBy(*block).agg((F.count("*") > FEW_TARGETS).alias("_crowded"))
+    length, texts = F.col("_length"), F.col("_texts")
+    lengths = targets.groupBy(*block, F.length(text).alias("_length")).agg(F.count("*").alias("_texts"))
+    crowding = lengths.groupBy(*block).agg(
+        (F.sum(texts) > FEW_TARGETS).alias("_crowded"),
+        F.greatest(F.max(F.when(texts > length**2, length)), F.lit(SHORT_TEXT)).alias("_short"),
+    )
 
     def signed(rows: DataFrame, slack: int) -> DataFrame:
-        signatures = F.when(F.col("_crowded"), _signatures(F.col(text), max_distance, slack))
+        signatures = F.when(F.col("_crowded"), _signatures(F.col(text), F.col("_short"), max_distance, slack))
         return lookup(rows, crowding, block, "inner").select(
             *block, text, F.explode(signatures.otherwise(F.array(F.lit(0)))).alias("_signature")
         )
@@ -52,11 +60,11 @@ def near_matches(
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _signatures(text: Column, edits: int, slack: int) -> Column:
+def _signatures(text: Column, short: Column, edits: int, slack: int) -> Column:
     """Hashes by which a text meets targets whose length and segment positions differ from its own by up to `slack`."""
     nothing = F.array().cast("array<bigint>")
-    variants = F.when(F.length(text) - slack <= SHORT_TEXT, _deletion_variants(text, edits)).otherwise(nothing)
-    segments = F.when(F.length(text) + slack > SHORT_TEXT, _segments(text, edits + 1, slack)).otherwise(nothing)
+    variants = F.when(F.length(text) - slack <= short, _deletion_variants(text, edits)).otherwise(nothing)
+    segments = F.when(F.length(text) + slack > short, _segments(text, edits + 1, slack)).otherwise(nothing)
     return F.array_distinct(F.concat(variants, segments))
 
 

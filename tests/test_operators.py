@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate, combinations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,15 @@ def test_near_matches_miss_no_pair_at_any_length(spark, max_distance):
     assert bag(found) == bag(pair for pair in pairs if pair[-1] <= max_distance)
 
 
+def test_near_matches_among_very_many_long_texts_that_share_their_beginning(spark):
+    rng = random.Random(0)
+    sizes = [6] * 900 + [4, 5, 7, 8, 9] * 40
+    flats = sorted({"harbourviewtowerflat" + "".join(rng.choices("123456", k=size)) for size in sizes})
+    texts = frame(spark, "block int, text string", [(1, flat) for flat in flats])
+    pairs = "SELECT 1, x, y, levenshtein(x, y) AS edits FROM unnest($1) a(x), unnest($1) b(y) WHERE edits <= 2"
+    assert bag(near_matches(texts, texts, ["block"], "text", 2)) == bag(duckdb.execute(pairs, [flats]).fetchall())
+
+
 def baskets_of(spark, contents):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
     return baskets.Baskets.of(frame(spark, "basket bigint, item bigint", rows))
