@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.operators.frames import shuffle_partitions
+_POINTS_PER_TASK = 25_000
 
 
 def assign_segments(points: DataFrame, key: str, kmeans: KMeans) -> DataFrame:
-    """Fit `kmeans` to the `features` of the points, and replace that column by each point's `segment`.
+    """Fit `kmeans` to the `features` of stored points, and replace that column by each point's `segment`.
 
     Spark draws the starting centres by position in each partition, so the points are first laid out by their key.
     """
-    partitions = shuffle_partitions(points.sparkSession)
+    partitions = math.ceil(points.count() / _POINTS_PER_TASK)
+    if partitions == 0:
+        return points.drop("features").withColumn("segment", F.lit(0))
     laid_out = points.select(key, "features").repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
-        if laid_out.isEmpty():
-            return points.selectExpr("* EXCEPT (features)", "0 AS segment")
         # The block solver fails when there are fewer distinct points than clusters.
         model = kmeans.setSolver("row").setPredictionCol("segment").fit(laid_out)
     finally:

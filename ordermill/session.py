@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep state per order, which must live on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads and micro-batches repeat the same plans, whose generated code is then compiled only once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -24,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_OVERRIDING = threading.Lock()
+
 
 def build_session(
     app_name: str = "ordermill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,3 +33,20 @@ def build_session(
     """
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has the `settings`, and the `defaults` wherever it had no value of its own."""
+    with _OVERRIDING:
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *settings)}
+        try:
+            for key, value in before.items():
+                spark.conf.set(key, settings.get(key) or value or defaults[key])
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

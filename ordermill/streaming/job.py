@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.changes import UPDATE, marked
+from ordermill.session import overridden
 from ordermill.sources.files import child
 from ordermill.sources.table import Layer, Table
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together under one root.
@@ -65,16 +73,27 @@ class AggregateJob(StreamJob):
     """A streaming aggregate, of which only the changed groups are merged into a stored table.
 
     There is no watermark, because no row may be dropped for being late. The state therefore grows with the keys, and
-    belongs in the RocksDB state store that `ordermill.session` selects.
+    is kept in RocksDB rather than on the heap unless the session names another store.
+
+    Attributes:
+        state_partitions: Into how many parts the first start splits the state, for good. None takes the session's
+            shuffle partitions.
     """
 
     output_mode = "update"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, root: str, table_name: str, keys: Sequence[str]):
         super().__init__(spark, root)
         self.table: Table = self.tables[table_name]
         self._keys = keys
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        # A stream copies the session's settings as it starts.
+        with overridden(self.spark, settings, defaults=_STATE_ON_DISK):
+            return super().start(every)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             # The state advances only when the batch is computed, even if its rows are already stored.
