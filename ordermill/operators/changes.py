@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import all_of, column
+from ordermill.operators.frames import all_of, quoted
 from ordermill.operators.joins import lookup
 
 CHANGE = "_change"
@@ -48,7 +48,7 @@ def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in after.columns if name not in keys]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.struct(*map(column, (*keys, *values))).alias(side))
+        return rows.select(F.struct(*map(quoted, (*keys, *values))).alias(side))
 
     old, new = F.col("_old"), F.col("_new")
     pairs = packed(before, "_old").join(packed(after, "_new"), all_of(old[k].eqNullSafe(new[k]) for k in keys), "full")

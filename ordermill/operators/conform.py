@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from ordermill.operators.frames import column
+from ordermill.operators.frames import column, quoted
 
 # In each chain, a type holds every value of the types before it.
 _WIDENING_CHAINS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
@@ -24,16 +24,23 @@ def conform(rows: DataFrame, columns: Mapping[str, Column], replaces: Sequence[s
     Names are compared without case, so `quantity` may replace `Quantity` whatever the session's settings.
     """
     taken = {name.lower() for name in (*columns, *replaces)}
-    others = [column(name) for name in rows.columns if name.lower() not in taken]
+    others = [quoted(name) for name in rows.columns if name.lower() not in taken]
     return rows.select(*[expression.alias(name) for name, expression in columns.items()], *others)
 
 
+def led_by(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows with the named columns first."""
+    return rows.select(*map(quoted, [*names, *(name for name in rows.columns if name not in names)]))
+
+
 def evolve(rows: DataFrame, stored: StructType) -> DataFrame:
     """Give new rows all columns of a stored table, null where they lack one, followed by their own new columns.
 
     Raises:
         IncompatibleSchemaError: A column has a type that does not fit the stored type without loss.
     """
+    if rows.dtypes[: len(stored)] == [(field.name, field.dataType.simpleString()) for field in stored]:
+        return rows
     offered = {field.name.lower(): field for field in rows.schema}
     return conform(rows, {field.name: _as_stored(offered.get(field.name.lower()), field) for field in stored})
 

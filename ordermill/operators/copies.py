@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import column, shuffle_partitions
+from ordermill.operators.frames import column, quoted, shuffle_partitions
 from ordermill.operators.joins import lookup
 
 COPIES = "copies"
@@ -21,7 +21,7 @@ COPIES_PER_SLICE = 10_000
 def counted(rows: DataFrame, *names: str) -> DataFrame:
     """Each distinct combination of the named columns, by default of all, with its `copies`."""
     names = names or [name for name in rows.columns if name != COPIES]
-    return rows.groupBy(*map(column, names)).agg(count_of(rows).alias(COPIES))
+    return rows.groupBy(*map(quoted, names)).agg(count_of(rows).alias(COPIES))
 
 
 def count_of(rows: DataFrame, name: str | None = None) -> Column:
@@ -55,7 +55,7 @@ def expanded(rows: DataFrame) -> DataFrame:
     slices = (
         rows.where(copies > COPIES_PER_SLICE)
         .withColumn("_before", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_SLICE))))
-        .repartition(shuffle_partitions(rows.sparkSession), "_before", *map(column, rows.columns))
+        .repartition(shuffle_partitions(rows.sparkSession), "_before", *map(quoted, rows.columns))
         .withColumn(COPIES, F.least(copies - F.col("_before"), F.lit(COPIES_PER_SLICE)))
         .drop("_before")
     )

@@ -42,7 +42,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def none_null(names: Sequence[str]) -> Column:
     """Whether all the named columns have a value."""
-    return all_of(column(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def quoted(name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ordermill.operators.frames import all_of, column, none_null
+from ordermill.operators.frames import none_null, quoted
 
 
 def lookup(
@@ -40,17 +40,16 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     theirs = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
 
-    def same(key: str) -> Column:
-        left, right = column(key), F.col(theirs[key])
+    def same(key: str) -> str:
         integers = all(isinstance(side.schema[key].dataType, IntegralType) for side in (facts, dimension))
         if integers and not nulls_match:
             # Still a single integer, so a broadcast join keeps Spark's fast table for integer keys.
-            return F.bitwise_not(left) == F.bitwise_not(right)
-        return left.eqNullSafe(right)
+            return f"~{quoted(key)} = ~{theirs[key]}"
+        return f"{quoted(key)} <=> {theirs[key]}"
 
-    conditions = [same(key) for key in keys] + ([] if where is None else [where])
-    matchable = dimension if nulls_match else dimension.where(none_null(keys))
-    return facts.join(matchable.withColumnsRenamed(theirs), all_of(conditions), how).drop(*theirs.values())
+    same_keys = F.expr(" AND ".join(map(same, keys)))
+    matchable = (dimension if nulls_match else dimension.where(none_null(keys))).withColumnsRenamed(theirs)
+    return facts.join(matchable, same_keys if where is None else same_keys & where, how).drop(*theirs.values())
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:

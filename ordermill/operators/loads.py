@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import drop_superseded
-from ordermill.operators.frames import column, none_null
+from ordermill.operators.frames import none_null, quoted
 from ordermill.operators.joins import lookup
 from ordermill.operators.upsert import with_sent_versions
 
@@ -71,7 +71,7 @@ class LoadHistory:
         """The table after the last load. `load_no` names the load that supplied each row's values."""
         is_accepted = ~F.col(LOAD_NO).isin(self.refused_loads)
         accepted = self._deliveries.where(is_accepted)
-        whole_row = F.struct(*map(column, accepted.columns))
+        whole_row = F.struct(*map(quoted, accepted.columns))
 
         newest = self._later.where(is_accepted).groupBy(*self._keys).agg(F.max_by(whole_row, LOAD_NO).alias("_newest"))
         first_seen = (

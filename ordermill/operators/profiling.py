@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import or_zero, total
-from ordermill.operators.frames import column, none_null
+from ordermill.operators.frames import any_of, column, none_null, union_all
 
 
 def key_census(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,24 +41,24 @@ def column_profile(rows: DataFrame) -> DataFrame:
     One scan and one shuffle count the values of all columns, each in its own type. Counts are combined before the
     shuffle, so a dominant value costs no more than any other. Spark allows this for up to 64 columns at a time.
     """
-    columns = [column(name) for name in rows.columns]
-    frequencies = rows.groupingSets([[value] for value in columns], *columns).agg(
-        F.count("*").alias("_rows"),
-        F.coalesce(*[F.when(F.grouping(value) == 0, index) for index, value in enumerate(columns)]).alias("_column"),
+    values = {name: column(name) for name in rows.columns}
+    texts = [values[name] for name, data_type in rows.dtypes if data_type == "string"]
+    # A grouping set leaves all other columns null, so a test of all columns is a test of its own.
+    frequencies = rows.groupingSets([[value] for value in values.values()], *values.values()).agg(
+        F.struct(
+            F.coalesce(*[F.when(F.grouping(value) == 0, name) for name, value in values.items()]).alias("column_name"),
+            F.count("*").alias("copies"),
+            any_of(value.isNotNull() for value in values.values()).alias("is_filled"),
+            any_of(F.trim(text) == "" for text in texts).alias("is_blank"),
+        ).alias("_frequency")
     )
+    every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
 
-    def entry(index: int, name: str, data_type: str):
-        value = column(name)
-        count = F.when(F.col("_column") == index, F.col("_rows"))
-        is_blank = F.trim(value) == "" if data_type == "string" else F.lit(False)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            total(count).alias("row_count"),
-            total(F.when(value.isNull(), count)).alias("null_count"),
-            total(F.when(is_blank, count)).alias("blank_count"),
-            F.count(F.when(value.isNotNull(), count)).alias("distinct_count"),
-            or_zero(F.max(F.when(value.isNotNull(), count))).alias("top_value_rows"),
-        )
-
-    entries = [entry(index, name, data_type) for index, (name, data_type) in enumerate(rows.dtypes)]
-    return frequencies.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    copies, is_filled = F.col("copies"), F.col("is_filled")
+    return union_all([frequencies.select("_frequency.*"), every_column]).groupBy("column_name").agg(
+        total(copies).alias("row_count"),
+        total(F.when(~is_filled, copies)).alias("null_count"),
+        total(F.when(F.col("is_blank"), copies)).alias("blank_count"),
+        F.count_if(is_filled).alias("distinct_count"),
+        or_zero(F.max(F.when(is_filled, copies))).alias("top_value_rows"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.copies import COPIES
-from ordermill.operators.frames import column
+from ordermill.operators.frames import quoted
 from ordermill.operators.joins import lookup
 from ordermill.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, b
     within = ranged.withColumn("_within", F.sum(amount).over(so_far))
     running = F.coalesce(F.col("_earlier") + F.col("_within"), "_earlier", "_within")
     return lookup(within, offsets, [*by, "_range"], nulls_match=True).select(
-        *map(column, rows.columns), running.alias("running_total"), "grand_total"
+        *map(quoted, rows.columns), running.alias("running_total"), "grand_total"
     )
 
 

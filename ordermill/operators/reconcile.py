@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import column, none_null
+from ordermill.operators.frames import none_null, quoted
 
 # The verdicts of a count comparison, as they appear in the audit log.
 COUNTS_MATCH = "SUCCESS (100% Match)"
@@ -32,7 +32,7 @@ def compare_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     `copies` if only the numbers of copies differ. `source_rows` and `target_rows` count the key's rows.
     """
     in_source, in_target = F.col("_source_rows"), F.col("_target_rows")
-    columns = [column(name) for name in target.columns]
+    columns = [quoted(name) for name in target.columns]
     versions = (
         _both(source.select(*columns), target)
         .where(none_null(keys))

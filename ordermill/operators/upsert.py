@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import total
 from ordermill.operators.changes import INSERT, UPDATE, marked
 from ordermill.operators.conform import IncompatibleSchemaError, evolve
-from ordermill.operators.frames import column
+from ordermill.operators.frames import quoted
 from ordermill.operators.joins import having_keys, lookup
 
 
@@ -43,7 +43,7 @@ class Upsert:
         if missing:
             raise IncompatibleSchemaError(f"the load lacks the columns {sorted(missing)}")
         self._keys = list(keys)
-        self._load = evolve(load, stored.schema).select(*map(column, stored.columns))
+        self._load = evolve(load, stored.schema).select(*map(quoted, stored.columns))
         self._matched = having_keys(stored.select(*keys), self._load.select(*keys))
 
     def __enter__(self) -> Upsert:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.operators.changes import BATCH_ORDER, CHANGE, DELETE, INSERT, apply_changes
 from ordermill.operators.conform import evolve
-from ordermill.operators.frames import column
+from ordermill.operators.frames import quoted
 from ordermill.operators.joins import having_keys
 from ordermill.sources.files import Files, child
 
@@ -138,7 +138,7 @@ class Table:
 
         rows = self.spark.read.schema(schema).parquet(copy.folder)
         if rows.columns != schema.names:
-            rows = rows.select(*map(column, schema.names))
+            rows = rows.select(*map(quoted, schema.names))
         if appended:
             rows = rows.unionByName(self.spark.read.schema(schema).parquet(*appended))
         if not merged:

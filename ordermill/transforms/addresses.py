@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import text
-from ordermill.operators.conform import conform
+from ordermill.operators.conform import conform, led_by
 from ordermill.operators.joins import lookup
 from ordermill.operators.validation import Rules
 
@@ -64,7 +64,7 @@ def zip_lookup(zips: DataFrame) -> DataFrame:
 def attach_postal_code(addresses: DataFrame, places: DataFrame) -> DataFrame:
     """Give each cleaned address the `postal_code` of its place in a `zip_lookup`; null if the place is unknown."""
     matched = lookup(with_place_keys(addresses), places.select(*PLACE, "postal_code"), PLACE)
-    return conform(matched, {name: F.col(name) for name in _SILVER_COLUMNS}, replaces=PLACE)
+    return led_by(matched.drop(*PLACE), _SILVER_COLUMNS)
 
 
 def route_addresses(raw: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:

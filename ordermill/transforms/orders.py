@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import business
-from ordermill.operators.conform import conform
+from ordermill.operators.conform import led_by
 from ordermill.operators.copies import expanded, lookup_copies
 from ordermill.operators.validation import Rules
 from ordermill.policy import DEFAULT_POLICY, Policy
@@ -21,6 +21,18 @@ ORDER_RULES = Rules(
     }
 )
 
+_SILVER_COLUMNS = (
+    "id",
+    "customer_id",
+    "address_id",
+    "order_type",
+    "order_date",
+    "dispatch_time",
+    "delivery_time",
+    "coupon_amount",
+    "created_on",
+)
+
 
 def conform_orders(raw: DataFrame, *carried: str) -> DataFrame:
     """Rename and cast raw orders, keeping only the `carried` columns besides. Unreadable values become null.
@@ -64,14 +76,13 @@ def enrich_orders(
         F.col("id").alias("address_id"), business.is_metropolitan("city", policy).alias("metropolitan")
     )
     buyers = customers.select(F.col("id").alias("customer_id"), business.is_vip("customer_type").alias("vip"))
-    columns = {
-        **{name: F.col(name) for name in ("id", "customer_id", "address_id")},
-        "order_type": business.order_type(F.col("metropolitan")),
-        **{name: F.col(name) for name in ("order_date", "dispatch_time", "delivery_time")},
-        "coupon_amount": business.coupon_amount(F.col("vip"), F.col("metropolitan"), policy),
-    }
     flagged = lookup_copies(lookup_copies(orders, destinations, "address_id"), buyers, "customer_id")
-    return conform(flagged, columns, replaces=["metropolitan", "vip"])
+    metropolitan = F.col("metropolitan")
+    decided = {
+        "order_type": business.order_type(metropolitan),
+        "coupon_amount": business.coupon_amount(F.col("vip"), metropolitan, policy),
+    }
+    return led_by(flagged.withColumns(decided).drop("metropolitan", "vip"), _SILVER_COLUMNS)
 
 
 def route_orders(
