@@ -35,8 +35,12 @@ def recommend_items(
     customers = materialize(_taste_segments(owned, segments, seed))
     rankings = _rankings(lookup(owned, customers.select("customer_id", "segment"), "customer_id"))
 
-    positions = F.explode(F.sequence(F.lit(1), F.col("owned_items") + count))
-    candidates = lookup(customers.withColumn("position", positions), rankings, ["segment", "position"], "inner")
+    # Every position exists, so the join can be a left one, which never broadcasts the exploded customers.
+    last_position = F.least(F.col("owned_items") + count, rankings.agg(F.max("position")).scalar())
+    positions = customers.withColumn("last", last_position).select(
+        "customer_id", "segment", F.explode(F.sequence(F.lit(1), "last")).alias("position")
+    )
+    candidates = lookup(positions, rankings, ["segment", "position"])
     unowned = candidates.join(owned, ["customer_id", "item_id"], "left_anti")
     offers = top_k(unowned, ["position"], count, "item_rank", by=["customer_id"])
     return offers.select("customer_id", "item_rank", "item_id", "score")
@@ -68,4 +72,4 @@ def _rankings(owned: DataFrame) -> DataFrame:
         F.lit(1).alias("one"),
     )
     numbered = running_total(scored, [F.desc("score"), "item_id"], "one", by=["segment"])
-    return numbered.select("segment", F.col("running_total").alias("position"), "item_id", "score")
+    return materialize(numbered.select("segment", F.col("running_total").alias("position"), "item_id", "score"))

@@ -14,7 +14,8 @@ class Files:
     """Hadoop's file API with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
     def exists(self, location: str) -> bool:
@@ -27,8 +28,13 @@ class Files:
         system, path = self._open(folder)
         if not system.exists(path):
             return []
-        entries = system.listStatus(path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        if len(paths) == 0:
+            return []
+        # The paths leave the JVM as one text, `{a,b}`, since calls for each would slow an old stream to a crawl.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        prefix = child(paths[0].getParent().toString(), "")
+        return sorted(listing.removeprefix("{" + prefix).removesuffix("}").split("," + prefix))
 
     def qualified(self, location: str) -> str:
         """The location with its scheme and authority spelled out, so that two spellings can be compared."""

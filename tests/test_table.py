@@ -13,6 +13,7 @@ from ordermill.operators.conform import IncompatibleSchemaError
 from ordermill.queries.locations import new_namespace
 from ordermill.sources import catalog
 from ordermill.sources import table as table_module
+from ordermill.sources.files import Files
 from ordermill.sources.scratch import materialize, shared_root
 from ordermill.sources.table import ConcurrentWriteError, Table
 from tests.support import bag, frame
@@ -28,6 +29,15 @@ def table(spark, tmp_path):
     return stored
 
 
+@pytest.mark.parametrize("names", [[], ["one"], ["a,b", "c d", "{é}", "100%"]])
+def test_a_folder_is_listed_whatever_its_names(spark, tmp_path, names):
+    folder = tmp_path / "odd, {name}"
+    folder.mkdir()
+    for name in names:
+        (folder / name).mkdir()
+    assert Files(spark).names(str(folder)) == sorted(names)
+
+
 def test_an_absent_table_says_so(spark, tmp_path):
     absent = Table(spark, tmp_path / "absent")
     assert not absent.exists()
