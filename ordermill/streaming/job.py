@@ -13,12 +13,7 @@ from ordermill.session import overridden
 from ordermill.sources.files import child
 from ordermill.sources.table import Layer, Table
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 class StreamJob(ABC):
@@ -90,8 +85,15 @@ class AggregateJob(StreamJob):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        defaults = {
+            f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            # Changelogs make commits cheap, but a restart has to replay them, and a scheduled job restarts every time.
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if every else "false",
+            # Counting the keys costs a read for every write.
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        }
         # A stream copies the session's settings as it starts.
-        with overridden(self.spark, settings, defaults=_STATE_ON_DISK):
+        with overridden(self.spark, settings, defaults):
             return super().start(every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
