@@ -59,5 +59,7 @@ def expanded(rows: DataFrame) -> DataFrame:
         .withColumn(COPIES, F.least(copies - F.col("_before"), F.lit(COPIES_PER_SLICE)))
         .drop("_before")
     )
-    bounded = rows.where(copies <= COPIES_PER_SLICE).unionByName(slices)
+    # Spark keeps the aliases that a union's first side exposes. With fresh ones on top, both sides are optimized alike
+    # below and so share their shuffles.
+    bounded = rows.where(copies <= COPIES_PER_SLICE).toDF(*rows.columns).unionByName(slices)
     return bounded.withColumn(COPIES, F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).drop(COPIES)

@@ -90,7 +90,11 @@ def route_orders(
 ) -> tuple[DataFrame, DataFrame]:
     """Conform and enrich raw orders, and split them into silver rows and quarantine rows.
 
-    The split is pushed below the joins, so writing both sides joins each order only once.
+    The split comes before the joins, so each order is shuffled for one side only.
     """
-    enriched = expanded(enrich_orders(conform_orders(raw), addresses, customers, policy))
-    return ORDER_RULES.accepted(enriched), ORDER_RULES.rejected(enriched)
+    orders = conform_orders(raw)
+    accepted, rejected = (
+        expanded(enrich_orders(side, addresses, customers, policy))
+        for side in (ORDER_RULES.accepted(orders), ORDER_RULES.rejected(orders))
+    )
+    return accepted, rejected

@@ -15,6 +15,7 @@ from ordermill.sources.extract import ORDERS
 from ordermill.streaming.kpis import CustomerKpis
 from ordermill.streaming.lookups import OrderLookups
 from ordermill.streaming.replay import Feed, replay
+from ordermill.transforms.orders import route_orders
 from ordermill.transforms.views import SalesViews
 from tests.support import frame
 
@@ -72,6 +73,15 @@ def test_customer_kpis_scan_each_dataset_once_and_only_the_columns_they_need(spa
     assert "IsNotNull(deliveredOn)" in plan
 
 
+def test_each_side_of_the_order_job_shuffles_the_orders_from_one_scan(spark, small_extract, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    views = SalesViews.of_extract(session, small_extract)
+    for side in route_orders(views.raw(ORDERS), views.addresses, views.customers):
+        assert len(re.findall("ReadSchema: .*customerId", plan_of(side))) == 1
+
+
 @pytest.mark.parametrize("view", ["customer_kpis", "monthly_kpis", "product_kpis", "regional_kpis"])
 def test_kpis_force_no_broadcast_and_use_no_python_or_single_partition(shuffling_spark, small_extract, plan_of, view):
     plan = plan_of(getattr(SalesViews.of_extract(shuffling_spark, small_extract), view))
