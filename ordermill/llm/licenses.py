@@ -7,6 +7,7 @@ most templates for the remaining ones, without losing a match. The templates go
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -69,18 +70,24 @@ class _TemplateTable:
         rows = np.searchsorted(self._known, bigrams.values)
         rows[self._known.take(rows, mode="clip") != bigrams.values] = len(self._known)
 
-        fits, passages = {}, []
-        for start, end in self._stretches(bigrams, rows < len(self._known)):
+        fits, best_first = {}, []
+
+        def offer(start: int, end: int) -> None:
             if (wording := rows[start:end].tobytes()) not in fits:
                 fits[wording] = self._best_fit(rows[start:end])
-            if fits[wording]:
-                passages.append((start, fits[wording]))
+            if fit := fits[wording]:
+                heapq.heappush(best_first, (-fit.evidence, start, fit))
 
+        for stretch in self._stretches(bigrams, rows < len(self._known)):
+            offer(*stretch)
         found, taken = [[] for _ in range(len(texts))], np.zeros(len(rows), bool)
-        for start, fit in sorted(passages, key=lambda passage: -passage[1].evidence):
-            if not taken[start : start + fit.n_bigrams].any():
-                taken[start : start + fit.n_bigrams] = True
-                text = bigrams.owners(start)
+        while best_first:
+            _, start, fit = heapq.heappop(best_first)
+            passage, text = taken[start : start + fit.n_bigrams], bigrams.owners(start)
+            if passage.any():
+                offer(start, start + passage.argmax())
+            else:
+                passage[:] = True
                 found[text].append((*fit.template[:2], fit.similarity, start - bigrams.bounds[text], fit.n_bigrams + 1))
         return [sorted(matches, key=lambda match: match[3]) for matches in found]
 
