@@ -1,8 +1,8 @@
 """Extract the main text of web pages with wrappers that are inferred from the pages of each host.
 
-The pages of a host are aligned into one wrapper, whose slots record how much their text varies from page to page and
-how much of it is links. Each page is then aligned with its host's wrapper. Its main text is the part that holds the
-most varying prose, without the host's literals, link lists and self-declared furniture.
+The pages of a host are aligned into one wrapper, whose slots record how much their text varies from page to page.
+Each page is then aligned with its host's wrapper. Its main text is the part that holds the most varying prose,
+without the host's literals, link lists and self-declared furniture.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def _aligned_by_part(patterns: DataFrame) -> DataFrame:
 
 
 def _counting_slot(_: int, block: Block) -> Slot:
-    return Slot(1, len(block.text), block.n_link_chars, [zlib.crc32(block.text.encode())])
+    return Slot(1, [zlib.crc32(block.text.encode())])
 
 
 def _parse(page: str, slot_of: Callable[[int, Block], Slot]) -> tuple[Term, list[Block]]:
@@ -200,10 +200,7 @@ def _prose(term: Term, blocks: list[Block], host_varies: bool) -> Iterator[int]:
     for child in term.children:
         if not (slot := child.slot):
             yield from _prose(child, blocks, host_varies)
-            continue
-        literal = host_varies and slot.n_distinct == 1 and slot.n_texts >= _LITERAL_AFTER_TEXTS
-        n_chars = slot.n_chars + sum(len(blocks[number].text) for number in slot.blocks)
-        n_link_chars = slot.n_link_chars + sum(blocks[number].n_link_chars for number in slot.blocks)
-        links = n_link_chars > 0.8 * n_chars and term.tag not in ("p", "h1", "h2", "h3", "h4")
-        if not literal and not links:
-            yield from slot.blocks
+        elif not (host_varies and slot.n_distinct == 1 and slot.n_texts >= _LITERAL_AFTER_TEXTS):
+            for number in slot.blocks:
+                if term.tag not in ("li", "div") or blocks[number].n_link_chars <= 0.8 * len(blocks[number].text):
+                    yield number

@@ -23,14 +23,12 @@ _SURE_REPEATS = 6
 
 
 class Slot(NamedTuple):
-    """What stood in one place: how many texts, their characters, those in links, and their smallest distinct hashes.
+    """What stood in one place: how many texts, and their smallest distinct hashes.
 
     `blocks` are the numbers of the texts of the page that is being extracted.
     """
 
     n_texts: int = 0
-    n_chars: int = 0
-    n_link_chars: int = 0
     hashes: Sequence[int] = ()
     blocks: Sequence[int] = ()
 
@@ -71,9 +69,8 @@ def generalise(terms: Sequence[Term]) -> Term:
         return terms[0]
     labels, children, slots, optional, repeated = zip(*terms)
     if labels[0] == TEXT:
-        n_texts, n_chars, n_link_chars, hashes, blocks = zip(*slots)
-        smallest = sorted(set().union(*hashes))[:_SKETCH_VALUES]
-        slot = Slot(sum(n_texts), sum(n_chars), sum(n_link_chars), smallest, list(chain(*blocks)))
+        n_texts, hashes, blocks = zip(*slots)
+        slot = Slot(sum(n_texts), sorted(set().union(*hashes))[:_SKETCH_VALUES], list(chain(*blocks)))
         return Term(TEXT, (), slot, any(optional), any(repeated))
     alike = defaultdict(list)
     for siblings in children:
