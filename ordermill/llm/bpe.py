@@ -9,7 +9,7 @@ costs far less than shuffling all texts to meet them. Only word counts are ever
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ordermill.llm.columns import packed, whole_text, words_of
+from ordermill.llm.columns import whole_text, words_of
 from ordermill.llm.tasks import map_texts, share_library, slices
+from ordermill.operators.frames import column
 from ordermill.sources.scratch import materialize
 
 # With words of at most `_LONGEST_TABLE_WORD` bytes, and so as many ids, a row of the table is under 300 bytes.
@@ -31,56 +32,63 @@ TABLE_WORDS = 500_000
 _LONGEST_TABLE_WORD = 40
 _COUNT_LEVELS = 10_000
 _LARGEST_DEFINITION_BYTES = 64 << 20
+# Handing a row to Python costs far more than a lookup, so a row holds a run of this many positions.
+_RUN = 8
 _BLOCK_BYTES = 4 << 20
 _WORDS_PER_CALL = 2_000
 
 
-def encode(docs: DataFrame, tokenizer_file: str | Path, table_words: int = TABLE_WORDS) -> DataFrame:
-    """The rows with `ids` in place of `text`, as the tokenizer gives them with no special tokens added.
+def encode(
+    docs: DataFrame, tokenizer_file: str | Path, keep: Sequence[str] = ("doc_id",), table_words: int = TABLE_WORDS
+) -> DataFrame:
+    """One row per input row with the `ids` of its text, as the tokenizer gives them with no special tokens added.
 
-    Truncation and padding are off. A null, empty or blank text has no ids. The other columns are only passed through,
-    so they may be null or repeat; one already named `ids` is replaced. No documents give no rows.
+    Truncation and padding are off. A null, empty or blank text has no ids. No documents give no rows.
 
     Args:
-        docs: Rows with a `text` and at least one other column.
+        docs: Rows with a `text`.
         tokenizer_file: The JSON file of a tokenizer that drops white space and marks the ends of words.
+        keep: Small columns to pass through, which may be null or repeat. All others are ignored.
         table_words: The most words in the broadcast table. The ids do not depend on it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
-    words = _positions(docs, words_of(whole_text()), "word", without=("text", "ids"))
-    table = _word_table(words, definition, table_words)
+    words = words_of(whole_text())
+    table = _word_table(docs.select(F.explode(words).alias("word")), definition, table_words)
 
-    def concatenated(block: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
-        missing = block["ids"].is_null().to_numpy(zero_copy_only=False)
-        rare = block["rare"].filter(missing).fill_null("").dictionary_encode()
-        sources = np.arange(len(block))
-        sources[missing] = len(block) + rare.indices.to_numpy()
-        encoded = [_encode_words(part, definition.value).cast(block["ids"].type) for part in slices(rare.dictionary)]
-        ids = pa.concat_arrays([block["ids"], *encoded]).take(sources)
-        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+    def concatenated(block: pa.RecordBatch, bounds: np.ndarray) -> list[pa.Array]:
+        known, rare = block["ids"].flatten(), block["rare"].flatten().drop_null().dictionary_encode()
+        sources = np.arange(len(known))
+        sources[known.is_null().to_numpy(zero_copy_only=False)] = len(known) + rare.indices.to_numpy()
+        encoded = [_encode_words(part, definition.value).cast(known.type) for part in slices(rare.dictionary)]
+        return [_merged_lists(pa.concat_arrays([known, *encoded]).take(sources), bounds * _RUN)]
 
-    joined = words.join(F.broadcast(table), "word", "left")
-    rare = F.when(F.col("ids").isNull(), F.col("word")).alias("rare")
-    return _regrouped(joined.select("row", "position", "ids", rare), concatenated, "ids", "array<int>")
+    runs, pairs = _joined_by_position(docs, keep, words, table)
+    contents = {
+        "ids": F.array(*[F.when(word.isNull(), F.array()).otherwise(ids) for word, ids in pairs]),
+        "rare": F.array(*[F.when(ids.isNull(), word) for word, ids in pairs]),
+    }
+    return _regrouped(runs, keep, contents, concatenated, "ids array<int>")
 
 
-def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
-    """The rows with `text` in place of `ids`: their pieces, special tokens included, joined by single spaces.
+def decode(encoded: DataFrame, tokenizer_file: str | Path, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """One row per input row with its `ids` and their `text`: the pieces, special tokens included, joined by spaces.
 
-    That is the tokenizer's own decoding, which keeps the marks at the ends of words. Null and unknown ids are skipped,
-    and a null or empty list gives an empty text. The other columns are passed through as by `encode`.
+    That is the tokenizer's own decoding, which keeps the marks at the ends of words. Null and unknown ids have no piece,
+    and a null list counts as empty. `keep` is as for `encode`.
     """
     vocabulary = _tokenizer(_read_definition(tokenizer_file)).get_vocab(with_added_tokens=True)
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    ids = _positions(encoded, F.col("ids"), "id", without=("text", "ids"))
 
-    def spaced(block: pa.RecordBatch, bounds: np.ndarray) -> pa.Array:
-        known = np.concatenate([[0], np.cumsum(block["piece"].is_valid().to_numpy(zero_copy_only=False))])
-        texts = pa.ListArray.from_arrays(known[bounds], block["piece"].drop_null())
-        return pc.binary_join(texts, pa.scalar(" ", block["piece"].type))
+    def spaced(block: pa.RecordBatch, bounds: np.ndarray) -> list[pa.Array]:
+        filled = pc.binary_length(block["text"]).to_numpy() > 0
+        texts = pa.ListArray.from_arrays(np.append(0, np.cumsum(filled))[bounds], block["text"].filter(filled))
+        return [_merged_lists(block["ids"], bounds), pc.binary_join(texts, pa.scalar(" ", block["text"].type))]
 
-    joined = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(pieces)), "id", "left")
-    return _regrouped(joined.select("row", "position", "piece"), spaced, "text", "string")
+    table = materialize(encoded.sparkSession.createDataFrame(pieces))
+    runs, pairs = _joined_by_position(encoded, keep, F.col("ids"), table)
+    ids, found = zip(*pairs)
+    contents = {"ids": F.slice(F.array(*ids), 1, "length").cast("array<int>"), "text": F.concat_ws(" ", *found)}
+    return _regrouped(runs, keep, contents, spaced, "ids array<int>, text string")
 
 
 def _word_table(words: DataFrame, definition: Broadcast, most: int) -> DataFrame:
@@ -97,21 +105,43 @@ def _word_table(words: DataFrame, definition: Broadcast, most: int) -> DataFrame
     return materialize(counts.where(frequent).select("word", ids.alias("ids")))
 
 
-def _positions(rows: DataFrame, values: Column, name: str, without: tuple[str, ...]) -> DataFrame:
-    """A row for each `position` in an array, or one null for an empty array. The first carries the rest of the `row`."""
-    exploded = rows.select(packed(rows.drop(*without)).alias("row"), F.posexplode_outer(values).alias("position", name))
-    position = F.coalesce("position", F.lit(0))
-    return exploded.select(F.when(position == 0, F.col("row")).alias("row"), position.alias("position"), name)
+def _joined_by_position(
+    rows: DataFrame, keep: Sequence[str], values: Column, table: DataFrame
+) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """Cut each array into runs, and join every value to a bounded table of a key and a value.
+
+    Returns:
+        At least one row per array, with its `position` and `length`, and the key and value at each place of a run.
+    """
+    kept = [column(name).alias(f"kept{number}") for number, name in enumerate(keep)]
+    size, start = F.size("values"), F.col("start")
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(_RUN))
+    keys = [F.get("values", start + place).alias(f"key{place}") for place in range(_RUN)]
+    runs = (
+        rows.select(*kept, F.coalesce(values, F.array()).alias("values"))
+        .select("*", F.posexplode(starts).alias("position", "start"))
+        .select("*", F.least(size - start, F.lit(_RUN)).alias("length"), *keys)
+        .drop("values")
+    )
+    for place in range(_RUN):
+        runs = runs.join(F.broadcast(table.toDF(f"key{place}", f"value{place}")), f"key{place}", "left")
+    return runs, [(F.col(f"key{place}"), F.col(f"value{place}")) for place in range(_RUN)]
 
 
 def _regrouped(
-    positions: DataFrame, combine: Callable[[pa.RecordBatch, np.ndarray], pa.Array], name: str, returns: str
+    runs: DataFrame,
+    keep: Sequence[str],
+    contents: Mapping[str, Column],
+    combine: Callable[[pa.RecordBatch, np.ndarray], list[pa.Array]],
+    returns: str,
 ) -> DataFrame:
-    """Undo `_positions`, with one value that `combine(block, bounds of its documents)` makes for each document.
+    """One row per document, with the columns that `combine(block of contents, bounds of its documents)` returns.
 
-    A broadcast join leaves the positions of a document adjacent and in order. So they are gathered in place, where a
-    `groupBy` would shuffle every token of the corpus.
+    Broadcast joins leave the runs of a document adjacent and in order. So they are gathered in place, where a `groupBy`
+    would shuffle every token of the corpus.
     """
+    kept = [f"kept{number}" for number in range(len(keep))]
+    made = StructType.fromDDL(returns)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_documents(batches):
@@ -119,12 +149,16 @@ def _regrouped(
             if ((position != 0) & (np.diff(position, prepend=-1) != 1)).any():
                 raise RuntimeError("the positions of a document did not arrive together")
             starts = np.flatnonzero(position == 0)
-            yield pa.record_batch({"row": block["row"].take(starts), name: combine(block, np.append(starts, len(block)))})
+            columns = [*[block[name].take(starts) for name in kept], *combine(block, np.append(starts, len(block)))]
+            yield pa.record_batch(columns, [*kept, *made.names])
+
+    share_library(runs.sparkSession)
+    blocks = runs.select(*kept, "position", *[content.alias(name) for name, content in contents.items()])
+    return blocks.mapInArrow(gather, StructType([*runs.select(*kept).schema, *made])).toDF(*keep, *made.names)
+
 
-    share_library(positions.sparkSession)
-    schema = StructType([positions.schema["row"], StructField(name, DataType.fromDDL(returns))]).toNullable()
-    nullable = positions.withColumn("row", F.col("row").cast(schema["row"].dataType))
-    return nullable.mapInArrow(gather, schema).select("row.*", name)
+def _merged_lists(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

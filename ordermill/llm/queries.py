@@ -36,11 +36,13 @@ def word_tokenizer(folder: str | None = None) -> Path:
 
 def token_digests(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of its ids and decoded text."""
-    encoded = bpe.encode(read_table(spark, corpus_dir, "documents").select("doc_id", "text"), word_tokenizer())
-    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
-    summarised = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(listed, 256)})
-    decoded = bpe.decode(summarised, word_tokenizer())
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = bpe.encode(read_table(spark, corpus_dir, "documents"), word_tokenizer())
+    return bpe.decode(encoded, word_tokenizer()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
