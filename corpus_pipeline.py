@@ -46,13 +46,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row `token_ids`, `n_tokens` and the `decoded` ids in place of its text. A null text has no tokens.
-
-    Columns that already have these names, or the name `ids`, are replaced.
-    """
-    encoded = bpe.encode(docs.drop("token_ids", "n_tokens", "decoded"), word_tokenizer())
-    counted = encoded.withColumns({"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")})
-    return bpe.decode(counted, word_tokenizer()).withColumnRenamed("text", "decoded")
+    """Each row's `doc_id` and `source` with its token `ids`, their `decoded` text and `n_tokens`. A null text has none."""
+    keep = ("doc_id", "source")
+    decoded = bpe.decode(bpe.encode(docs, word_tokenizer(), keep), word_tokenizer(), keep)
+    return decoded.withColumnRenamed("text", "decoded").withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
