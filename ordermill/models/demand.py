@@ -19,8 +19,6 @@ from ordermill.functions.numbers import or_zero, ratio
 from ordermill.operators.joins import lookup
 from ordermill.operators.series import fill_gaps
 
-# An item's best month counts for at most this many times its second best.
-_PEAK_LIMIT = 1.5
 # After this many months, a month counts half as much towards an item's share.
 _SHARE_HALF_LIFE = 9
 # Months closer than this to the forecast month, in any year, count towards its season; nearer ones count more.
@@ -29,8 +27,6 @@ _SEASON_WIDTH = 2.5
 _SEASON_PRIOR_MONTHS = 1.5
 # Only this power of last year's growth is expected to repeat.
 _GROWTH_DAMPING = 0.5
-# The number of earlier years whose same month votes on a total.
-_VOTING_YEARS = 3
 
 
 def forecast_demand(units: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
@@ -62,11 +58,15 @@ def forecast_demand(units: DataFrame, cutoff: date, months: int = 6) -> DataFram
 
 
 def _repeatable_demand(history: DataFrame) -> DataFrame:
-    """Demand without what is unlikely to recur: net returns, and the peak that one huge or mistyped order leaves."""
-    best_first = Window.partitionBy("item_id").orderBy(F.desc("units"))
-    second_best = F.nth_value("units", 2).over(best_first.rowsBetween(Window.unboundedPreceding, 1))
-    ceiling = F.when(second_best > 0, F.ceil(second_best * _PEAK_LIMIT))
-    return history.withColumn("units", F.greatest(F.least("units", ceiling), F.lit(0)))
+    """Demand without what is unlikely to recur: net returns, and the peaks that huge or mistyped orders leave.
+
+    An item's months are winsorised at Tukey's outer fence, three interquartile ranges above the upper quartile of the
+    months in which it sold.
+    """
+    sold = F.when(F.col("units") > 0, F.col("units"))
+    quartiles = F.percentile_approx(sold, [0.25, 0.75]).over(Window.partitionBy("item_id"))
+    fence = quartiles[1] + 3 * (quartiles[1] - quartiles[0])
+    return history.withColumn("units", F.greatest(F.least("units", fence), F.lit(0)))
 
 
 def _recent_share(start: int) -> Column:
@@ -83,14 +83,14 @@ def _seasonal_factor() -> Column:
 
 
 def _forecast_total(totals: Mapping[int, int], start: int, target: int) -> float:
-    """The units of all items in a month. Medians keep one freak month from carrying over into the next year."""
+    """The units of all items in a month, as the median of what the same month of every earlier year suggests."""
     last_year = [month for month in range(start - 12, start) if month in totals]
 
     def growth_over(years: int) -> float:
         return median([totals[m] / totals[m - 12 * years] for m in last_year if m - 12 * years in totals] or [1.0])
 
     latest = start - 12 + (target - start) % 12
-    ages = [age for age in range(_VOTING_YEARS) if latest - 12 * age in totals]
+    ages = [(latest - month) // 12 for month in totals if (latest - month) % 12 == 0]
     votes = [totals[latest - 12 * age] * growth_over(age) for age in ages]
     if not votes:
         return float(mean([totals[month] for month in last_year] or [0]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,6 @@ from ordermill.operators.ranking import running_total, top_k
 from ordermill.sources.scratch import materialize
 from ordermill.transforms.items import purchases
 
-# Items are hashed into this many slots, which bounds a customer's vector and the model whatever the catalog's size.
-_TASTE_SLOTS = 2**14
 # A segment's preferences are blended with this many purchases of the average customer, so small segments stay sane.
 _PRIOR_PURCHASES = 500
 
@@ -32,7 +30,8 @@ def recommend_items(
     buyers = orders.select(F.col("id").alias("order_id"), "customer_id").dropna().distinct()
     owned = lookup(purchases(order_details), buyers, "order_id", "inner").select("customer_id", "item_id").distinct()
     owned = materialize(owned)
-    customers = materialize(_taste_segments(owned, segments, seed))
+    kmeans = KMeans(k=segments, seed=seed, distanceMeasure="cosine", maxIter=12)
+    customers = materialize(assign_segments(taste_vectors(owned), "customer_id", kmeans))
     rankings = _rankings(lookup(owned, customers.select("customer_id", "segment"), "customer_id"))
 
     # Every position exists, so the join can be a left one, which never broadcasts the exploded customers.
@@ -46,13 +45,16 @@ def recommend_items(
     return offers.select("customer_id", "item_rank", "item_id", "score")
 
 
-def _taste_segments(owned: DataFrame, segments: int, seed: int) -> DataFrame:
-    slots = owned.groupBy("customer_id").agg(
-        F.count("*").alias("owned_items"), F.collect_set(F.pmod(F.xxhash64("item_id"), _TASTE_SLOTS)).alias("slots")
-    )
-    vectorise = HashingTF(inputCol="slots", outputCol="features", numFeatures=_TASTE_SLOTS, binary=True)
-    kmeans = KMeans(k=segments, seed=seed, distanceMeasure="cosine", maxIter=12)
-    return assign_segments(vectorise.transform(materialize(slots)).drop("slots"), "customer_id", kmeans)
+def taste_vectors(owned: DataFrame) -> DataFrame:
+    """Each customer's `owned_items`, and as `features` a sparse vector with a dimension of its own for every item.
+
+    The list of items grows with the catalog, not with the orders, and is smaller than the centres of the model.
+    """
+    items = owned.select("customer_id", F.col("item_id").cast("string").alias("item"))
+    vocabulary = sorted(item for (item,) in items.select("item").distinct().collect())
+    baskets = items.groupBy("customer_id").agg(F.count("*").alias("owned_items"), F.collect_set("item").alias("items"))
+    vectorise = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="items", outputCol="features")
+    return vectorise.transform(materialize(baskets)).drop("items")
 
 
 def _rankings(owned: DataFrame) -> DataFrame:

@@ -4,28 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import log_scale, money_total
 from ordermill.sources.scratch import materialize
 
-# Demand is seasonal, so models learn from the same day of the year as the cutoff, this many years back.
-TRAINING_YEARS = 2
-
 
 def customer_snapshots(priced_orders: DataFrame, cutoff: date) -> DataFrame:
     """One row per customer and `years_back`: 0 looks from the cutoff, and 1 from a year before it.
 
+    Demand is seasonal, so there is a snapshot on the same day of every year since the customer's first order.
+
     Looking back: `days_silent`, `tenure_days`, `order_days` (also `_last_year` and `_last_quarter`), `revenue` and
     `revenue_last_year`. Looking ahead: `days_to_next_order` and `revenue_next_year`. Only the snapshot at the cutoff
     sees orders from the cutoff on, and only when looking ahead. Customers who had not ordered yet are absent.
     """
+    years = F.greatest(cutoff.year - F.year(F.min("order_date").over(Window.partitionBy("customer_id"))), F.lit(0))
     days = (
         priced_orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "order_date")
         .agg(F.sum("order_revenue").alias("amount"))
-        .withColumn("years_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_YEARS))))
+        .withColumn("years", years)
+        .withColumn("years_back", F.explode(F.sequence(F.lit(0), "years")))
         .where((F.col("years_back") == 0) | (F.col("order_date") < cutoff))
     )
     day = F.col("order_date")

@@ -12,6 +12,8 @@ import pytest
 
 from ordermill.concurrency import run_together
 from ordermill.models.demand import forecast_demand
+from ordermill.models.recommendations import taste_vectors
+from ordermill.models.snapshots import customer_snapshots
 from ordermill.queries import models
 from ordermill.queries.registry import QUERIES
 from tests.extracts import messy_tables, write_extract
@@ -136,6 +138,27 @@ def test_one_freak_order_does_not_carry_over_into_the_demand_forecast(spark):
     assert [row.forecast_units for row in forecasts] == pytest.approx([100] * 30, rel=0.05)
 
 
+def test_the_oldest_years_count_in_the_demand_forecast(spark):
+    julys = {2018: 160, 2019: 160, 2020: 160, 2021: 160, 2022: 100, 2023: 100}
+    history = [(1, 12 * year + month, 80 + 40 * (month % 2)) for year in julys for month in range(12) if month != 6]
+    history += [(1, 12 * year + 6, sold) for year, sold in julys.items()]
+    forecasts = forecast_demand(frame(spark, "item_id bigint, month int, units bigint", history), date(2024, 1, 1), 12)
+    assert forecasts.where("forecast_month = '2024-07'").first().forecast_units == pytest.approx(160)
+
+
+def test_customers_have_a_snapshot_for_every_year_since_their_first_order(spark):
+    orders = [(1, date(2018, 3, 1), 5), (1, date(2024, 8, 1), 5), (2, date(2023, 8, 1), 5), (3, date(2025, 1, 1), 5)]
+    priced = frame(spark, "customer_id bigint, order_date date, order_revenue bigint", orders)
+    snapshots = customer_snapshots(priced, date(2024, 7, 1)).select("customer_id", "years_back")
+    assert bag(snapshots) == bag([*[(1, years) for years in range(7)], (2, 0)])
+
+
+def test_distinct_items_never_share_a_feature(spark):
+    owned = spark.range(40_000).selectExpr("id % 2 AS customer_id", "id * 7919 AS item_id")
+    first, second = (set(row.features.indices) for row in taste_vectors(owned).collect())
+    assert len(first) == len(second) == 20_000 and not first & second
+
+
 def test_delivery_predictions_beat_the_median(results, medium_extract):
     median_hours = """SELECT median(date_diff('second', dispatch_time, delivery_time)) / 3600 FROM result
                       WHERE delivery_time < '2024-07-01'"""
