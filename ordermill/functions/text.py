@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 # The Unicode blocks that hold accented Latin letters.
 _LATIN_RANGE = range(0x00C0, 0x2150)
+# Latin letters that are no accented form of another, with their usual spelling in ASCII.
+_SPELLED_OUT = {
+    "ß": "ss", "æ": "ae", "Æ": "Ae", "œ": "oe", "Œ": "Oe", "ø": "o", "Ø": "O", "ł": "l", "Ł": "L",
+    "đ": "d", "Đ": "D", "ð": "d", "Ð": "D", "þ": "th", "Þ": "Th",
+}
+_STRAY_SYMBOLS = r"(?<=\p{Alpha})[\p{P}\p{S}&&[^.,-]]+(?=\p{Alpha})"
 
 
 def squeeze(text: Column | str) -> Column:
@@ -55,12 +61,16 @@ def street_key(text: Column | str) -> Column:
 def plain_spelling(line: Column | str) -> Column:
     """An address line in the characters that a street may hold: `８ O'Héra St #B` gives `8 OHera St B`.
 
-    Accents and apostrophes go, full-width digits become ASCII, and every other symbol becomes a space.
+    Accents and apostrophes go, letters such as `ß` are spelled out, and full-width digits become ASCII. A symbol inside
+    a word is deleted, and any other becomes a space. Null if a letter has no such spelling and would be lost.
     """
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _LATIN_RANGE)}
     accented = {letter: base for letter, base in bases.items() if base in ascii_letters}
     folded = F.translate(line, "".join(accented) + _FULL_WIDTH_DIGITS, "".join(accented.values()) + digits)
-    return F.trim(F.regexp_replace(F.regexp_replace(folded, r"[\p{M}'’]", ""), r"[^\p{Alnum}.,-]+", " "))
+    for letter, spelling in _SPELLED_OUT.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
+    joined = F.regexp_replace(F.regexp_replace(folded, r"[\p{M}'’]", ""), _STRAY_SYMBOLS, "")
+    return F.when(~folded.rlike(r"[\p{L}&&\P{Alpha}]"), F.trim(F.regexp_replace(joined, r"[^\p{Alnum}.,-]+", " ")))
 
 
 def has_text(text: Column | str) -> Column:
