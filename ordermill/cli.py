@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Bring bronze, the audit log, silver and gold up to date. Run it again after new loads or a failure."""
+    """Bring bronze, the audit log, silver and gold up to date. Run it again after new data or a failure."""
     warehouse = refresh_warehouse(
         spark,
         options.source,
@@ -54,15 +54,15 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Apply one load to the bronze tables."""
+    """Apply one load, by default the raw files as they stand, to the bronze tables."""
     bronze = Warehouse(spark, options.warehouse).bronze
-    return bronze.report(ingest(spark, options.source, bronze.root, [options.load], full_extract=options.full_extract))
+    return bronze.report(ingest(spark, options.source, bronze.root, [options.load]))
 
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Compare source and bronze row counts after a load, and log the verdicts."""
+    """Compare source and bronze row counts, and log the verdicts."""
     bronze = Warehouse(spark, options.warehouse).bronze
-    return audit_completeness(spark, options.source, bronze.root, options.load, options.full_extract)
+    return audit_completeness(spark, options.source, bronze.root, options.through_load)
 
 
 def _register(spark: SparkSession, options: Namespace) -> None:
@@ -84,7 +84,10 @@ def _gold(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job."""
     setup = StreamSetup(spark, options.inbox, options.output, options.warehouse, options.zips, options.policy)
-    STREAM_JOBS[options.job](setup).start(options.every).awaitTermination()
+    job = STREAM_JOBS[options.job](setup)
+    job.start(options.every).awaitTermination()
+    if options.snapshot:
+        job.current().write.parquet(options.snapshot)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -96,10 +99,10 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.parquet(options.output)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Print the one Parquet folder that holds a table's rows, writing it if need be, and those no longer needed."""
+def _folders(spark: SparkSession, options: Namespace) -> None:
+    """Print the Parquet folder that holds the rows of a bronze, silver or gold table, and those no longer needed."""
     table = Table(spark, options.table)
-    print(f"current {table.compact()}")
+    print(f"current {table.folder()}")
     for folder in table.superseded_folders():
         print(f"superseded {folder}")
 
@@ -117,26 +120,26 @@ _OPTIONS = {
     "--zips": {"help": "the ZIP directory, as a CSV file or a folder of them"},
     "--namespace": {"help": "the catalog namespace for the bronze tables"},
     "--policy": {"type": _policy_file, "default": DEFAULT_POLICY, "help": "a JSON file with other business values"},
-    "--load": {"type": int, "default": FIRST_LOAD, "help": "the number of the load; by default the first extract"},
-    "--full-extract": {"action": "store_true", "help": "take the five raw datasets as the load"},
+    "--load": {"type": int, "default": FIRST_LOAD, "help": "the number of the load; by default the raw files"},
     "--through-load": {"type": int, "help": "the last load to take; by default all"},
     "--through-layer": {"choices": LAYERS, "default": LAYERS[-1], "help": "the last layer to build"},
     "--inbox": {"help": "the folder in which files arrive, with one subfolder per dataset"},
     "--output": {"help": "the folder to write to"},
+    "--snapshot": {"help": "a new folder for the whole result as plain Parquet, once the job has caught up"},
     "--every": {"help": "keep running, with a micro-batch at this interval, such as '1 minute'"},
 }
 
 # Each command's function and its options, as in a usage line: those in brackets may be left out.
 _COMMANDS = {
     "run": (_run, "--source --zips --warehouse [--namespace] [--policy] [--through-load] [--through-layer]"),
-    "ingest": (_ingest, "--source --warehouse [--load] [--full-extract]"),
-    "audit": (_audit, "--source --warehouse [--load] [--full-extract]"),
+    "ingest": (_ingest, "--source --warehouse [--load]"),
+    "audit": (_audit, "--source --warehouse [--through-load]"),
     "register": (_register, "--warehouse --namespace"),
     "silver": (_silver, "--zips --warehouse [--policy]"),
     "gold": (_gold, "--warehouse [--policy]"),
-    "stream": (_stream, "job --inbox --output [--warehouse] [--zips] [--policy] [--every]"),
+    "stream": (_stream, "job --inbox --output [--warehouse] [--zips] [--policy] [--every] [--snapshot]"),
     "query": (_query, "name --source [--output]"),
-    "compact": (_compact, "table"),
+    "folders": (_folders, "table"),
 }
 
 

@@ -1,8 +1,4 @@
-"""Change sets: rows of a table with a `_change` column that says what each does to the rows stored before.
-
-An `insert` is added. An `update` replaces all earlier rows with its key. A `delete` only removes them. Null is a key
-like any other here; whoever wants null keys to pile up marks them as inserts.
-"""
+"""Changes between two states of a keyed table."""
 
 from __future__ import annotations
 
@@ -14,37 +10,27 @@ from pyspark.sql import functions as F
 from ordermill.operators.frames import all_of, quoted
 from ordermill.operators.joins import lookup
 
-CHANGE = "_change"
-BATCH_ORDER = "_batch_order"
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
-
+CHANGE_KIND = "change_kind"
+ADDED, CHANGED, REMOVED = "added", "changed", "removed"
 
-def marked(rows: DataFrame, change: str) -> DataFrame:
-    """The rows as a change set of one kind."""
-    return rows.withColumn(CHANGE, F.lit(change))
 
-
-def drop_superseded(
-    rows: DataFrame, newer: DataFrame, keys: Sequence[str], version: str, nulls_match: bool = False
-) -> DataFrame:
+def drop_superseded(rows: DataFrame, newer: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Drop the rows for whose key `newer` has a higher version.
 
     Only `newer` is aggregated. While it is small, `rows` are filtered in place without a shuffle.
     """
     newest = newer.groupBy(*keys).agg(F.max(version).alias("_newest"))
-    return lookup(rows, newest, keys, "left_anti", where=F.col(version) < F.col("_newest"), nulls_match=nulls_match)
+    return lookup(rows, newest, keys, "left_anti", where=F.col(version) < F.col("_newest"))
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply any number of change sets in one join. `_batch_order`, from 1, says which set came after which."""
-    written = changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)
-    history = rows.withColumn(BATCH_ORDER, F.lit(0)).unionByName(written)
-    replacing = changes.where(F.col(CHANGE) != INSERT)
-    return drop_superseded(history, replacing, keys, BATCH_ORDER, nulls_match=True).drop(BATCH_ORDER)
+def newest_rows(history: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The row with the highest `version` of each key, without that column."""
+    row = F.struct(*map(quoted, history.drop(version).columns))
+    return history.groupBy(*keys).agg(F.max_by(row, version).alias("_row")).select("_row.*")
 
 
 def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The smallest change set that turns `before` into `after`. Each must hold a key at most once."""
+    """The keys whose row differs, with their `change_kind` and new values. Each side holds a key, null too, only once."""
     values = [name for name in after.columns if name not in keys]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
@@ -54,6 +40,12 @@ def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = packed(before, "_old").join(packed(after, "_new"), all_of(old[k].eqNullSafe(new[k]) for k in keys), "full")
     return pairs.where(~old.eqNullSafe(new)).select(
         *[F.coalesce(new[key], old[key]).alias(key) for key in keys],
+        F.when(old.isNull(), ADDED).when(new.isNull(), REMOVED).otherwise(CHANGED).alias(CHANGE_KIND),
         *[new[name].alias(name) for name in values],
-        F.when(old.isNull(), INSERT).when(new.isNull(), DELETE).otherwise(UPDATE).alias(CHANGE),
     )
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows after the result of a `diff` has been merged into them."""
+    untouched = lookup(rows, changes.select(*keys), keys, "left_anti", nulls_match=True)
+    return untouched.unionByName(changes.where(F.col(CHANGE_KIND) != REMOVED).select(*map(quoted, rows.columns)))

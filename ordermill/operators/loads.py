@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import drop_superseded
-from ordermill.operators.frames import none_null, quoted
+from ordermill.operators.copies import COPIES, expanded
+from ordermill.operators.frames import none_null, quoted, union_all
 from ordermill.operators.joins import lookup
 from ordermill.operators.upsert import with_sent_versions
+from ordermill.sources.scratch import materialize
 
 LOAD_NO = "load_no"
 FIRST_LOAD = 0
@@ -33,14 +35,14 @@ def source_state(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class LoadHistory:
-    """A dry run of upserting all deliveries in order. Nothing is stored."""
+    """A dry run of upserting all deliveries in order. No table is changed."""
 
     def __init__(self, deliveries: DataFrame, keys: Sequence[str]):
         self._deliveries = deliveries
         self._keys = list(keys)
         self._later = deliveries.where((F.col(LOAD_NO) > FIRST_LOAD) & none_null(keys))
-        sent = self._later.groupBy(*keys, LOAD_NO).agg(F.count("*").alias("sent_rows"))
-        self._repeated = sent.where(F.col("sent_rows") > 1)
+        keyed = deliveries.where(none_null(keys))
+        self._sent = keyed.groupBy(*keys, LOAD_NO).agg(F.count("*").alias("sent_rows"))
 
     @cached_property
     def refused_loads(self) -> list[int]:
@@ -69,26 +71,32 @@ class LoadHistory:
 
     def final_rows(self) -> DataFrame:
         """The table after the last load. `load_no` names the load that supplied each row's values."""
-        is_accepted = ~F.col(LOAD_NO).isin(self.refused_loads)
-        accepted = self._deliveries.where(is_accepted)
-        whole_row = F.struct(*map(quoted, accepted.columns))
+        first = self._deliveries.where(F.col(LOAD_NO) == FIRST_LOAD)
+        return lookup(first, self._fates.select(*self._keys), self._keys, "left_anti").unionByName(self.changed_rows())
+
+    def changed_rows(self) -> DataFrame:
+        """Those `final_rows` whose values come from a later load. The first extract is only counted, never joined."""
+        was_replaced = F.col("_first") < F.col("_newest")[LOAD_NO]
+        keyless = self._deliveries.where((F.col(LOAD_NO) > FIRST_LOAD) & ~none_null(self._keys))
+        added = lookup(self._later, self._fates.where(~was_replaced).select(*self._keys), self._keys, "left_semi")
+        replacements = expanded(self._fates.where(was_replaced).select("_newest.*", COPIES))
+        return union_all([keyless, added, replacements]).where(~F.col(LOAD_NO).isin(self.refused_loads))
 
+    @cached_property
+    def _fates(self) -> DataFrame:
+        """For each key of an accepted later load: its `_newest` row, the `_first` load with it and that load's `copies`."""
+        is_accepted = ~F.col(LOAD_NO).isin(self.refused_loads)
+        whole_row = F.struct(*map(quoted, self._later.columns))
         newest = self._later.where(is_accepted).groupBy(*self._keys).agg(F.max_by(whole_row, LOAD_NO).alias("_newest"))
-        first_seen = (
-            lookup(accepted, newest.select(*self._keys), self._keys, "left_semi")
+        origins = (
+            self._sent.where(is_accepted)
             .groupBy(*self._keys)
-            .agg(F.min(LOAD_NO).alias("_first"))
+            .agg(F.min(LOAD_NO).alias("_first"), F.min_by("sent_rows", LOAD_NO).alias(COPIES))
         )
-        replaced = newest.join(first_seen, self._keys).where(F.col("_first") < F.col("_newest")[LOAD_NO])
-
-        # The rows that brought a key stay in place and take the values of its newest version.
-        kept = lookup(accepted, replaced, self._keys).where(F.coalesce("_first", LOAD_NO) == F.col(LOAD_NO))
-        return kept.select(F.coalesce("_newest", whole_row).alias("_row")).select("_row.*")
+        return materialize(newest.join(origins, self._keys))
 
     def _clashes(self) -> DataFrame:
         """Each key that a load repeats, paired with each earlier load that sent it too."""
-        suspects = lookup(self._deliveries, self._repeated.select(*self._keys), self._keys, "left_semi")
-        earlier = suspects.groupBy(*self._keys, F.col(LOAD_NO).alias("_earlier")).agg(
-            F.count("*").alias("_earlier_rows")
-        )
-        return lookup(earlier, self._repeated, self._keys, "inner", where=F.col("_earlier") < F.col(LOAD_NO))
+        earlier = self._sent.withColumnsRenamed({LOAD_NO: "_earlier", "sent_rows": "_earlier_rows"})
+        repeated = self._sent.where((F.col(LOAD_NO) > FIRST_LOAD) & (F.col("sent_rows") > 1))
+        return lookup(earlier, repeated, self._keys, "inner", where=F.col("_earlier") < F.col(LOAD_NO))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import total
-from ordermill.operators.changes import INSERT, UPDATE, marked
 from ordermill.operators.conform import IncompatibleSchemaError, evolve
 from ordermill.operators.frames import quoted
 from ordermill.operators.joins import having_keys, lookup
@@ -26,13 +25,14 @@ class UpsertCounts(NamedTuple):
     ambiguous_keys: int
     rows_updated: int
     rows_inserted: int
+    rows_sent: int
 
 
 class Upsert:
-    """The effect of a load on stored rows, of which only the key columns are read.
+    """The effect of a load on stored rows.
 
     Columns of the load that the stored rows lack are ignored. Inside a `with` block the stored keys that the load
-    matches are cached, so that checking the load and then applying it scans the stored rows once.
+    matches are cached, so that checking the load and then applying it looks for them once.
 
     Raises:
         IncompatibleSchemaError: The load lacks a stored column, or has it with a type that does not fit.
@@ -43,6 +43,7 @@ class Upsert:
         if missing:
             raise IncompatibleSchemaError(f"the load lacks the columns {sorted(missing)}")
         self._keys = list(keys)
+        self._stored = stored
         self._load = evolve(load, stored.schema).select(*map(quoted, stored.columns))
         self._matched = having_keys(stored.select(*keys), self._load.select(*keys))
 
@@ -57,7 +58,7 @@ class Upsert:
         """Check the load and count its effect, in one Spark action."""
         sent, stored = F.col("sent_rows"), F.col("stored_rows")
         counts = self._tally().agg(
-            F.count_if((sent > 1) & (stored > 0)), total(stored), total(F.when(stored == 0, sent))
+            F.count_if((sent > 1) & (stored > 0)), total(stored), total(F.when(stored == 0, sent)), total(sent)
         )
         return UpsertCounts(*counts.first())
 
@@ -66,11 +67,19 @@ class Upsert:
         ambiguous = self._tally().where((F.col("sent_rows") > 1) & (F.col("stored_rows") > 0))
         return with_sent_versions(ambiguous, self._load, self._keys)
 
-    def changes(self) -> DataFrame:
-        """The change set of an unambiguous load. A key that is stored twice gets two updates, and so stays twice."""
+    def replaced_rows(self) -> DataFrame:
+        """The stored rows that the load replaces."""
+        return having_keys(self._stored, self._load.select(*self._keys))
+
+    def written_rows(self) -> DataFrame:
+        """The rows that an unambiguous load puts into the table. A key that is stored twice is written twice."""
         updates = lookup(self._matched, self._load, self._keys, "inner")
-        inserts = lookup(self._load, self._matched.distinct(), self._keys, "left_anti")
-        return marked(inserts, INSERT).unionByName(marked(updates, UPDATE))
+        return lookup(self._load, self._matched.distinct(), self._keys, "left_anti").unionByName(updates)
+
+    def merged_rows(self) -> DataFrame:
+        """The whole table after an unambiguous load. While its keys can be broadcast, no stored row is shuffled."""
+        sent = self._load.select(*self._keys).distinct()
+        return lookup(self._stored, sent, self._keys, "left_anti").unionByName(self.written_rows())
 
     def _tally(self) -> DataFrame:
         sent = self._load.select(*self._keys, F.lit(True).alias("_sent"))

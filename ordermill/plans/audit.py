@@ -1,51 +1,65 @@
-"""The verification job: check after an ingest that bronze holds what the source holds."""
+"""The verification job: check at any time that bronze holds what the source holds."""
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import stack
-from ordermill.operators.loads import FIRST_LOAD, LOAD_NO, source_state
+from ordermill.operators.loads import LOAD_NO, source_state
 from ordermill.operators.reconcile import COUNTS_MATCH, compare_counts, compare_rows
 from ordermill.plans.bronze import Bronze
 from ordermill.sources.extract import DATASETS, KEYED_DATASETS, Extract
+from ordermill.sources.table import BATCH, AppendTable
 
 logger = logging.getLogger(__name__)
 
+AUDIT_NO = "audit_no"
+
 
 def audit_completeness(
     spark: SparkSession,
     source_dir: str,
     bronze_root: str,
-    load_no: int = FIRST_LOAD,
-    full_extract: bool = False,
+    through_load: int | None = None,
+    log_location: str | None = None,
     logged_at: datetime | None = None,
 ) -> DataFrame:
-    """Compare source and bronze row counts after a load, append the five verdicts to the audit log and return them.
+    """Count the source and bronze afresh, append the five verdicts to the audit log and return them.
+
+    Every call is logged under its own `audit_no`, from 1. A mismatch is a warning and never stops the run.
 
-    A mismatch is a warning and never stops the run. A load that is already in the log is not logged again. With
-    `full_extract`, the five raw datasets alone are the source.
+    Args:
+        spark: The session.
+        source_dir: The folder of exports.
+        bronze_root: The folder of the bronze tables.
+        through_load: The last load that counts as part of the source, logged as `load_no`; by default all do.
+        log_location: Where the log is kept; by default beside the bronze tables.
+        logged_at: The time to log; by default the current time in UTC, which never runs backwards.
     """
     extract, bronze = Extract(spark, source_dir), Bronze(spark, bronze_root)
-    if not bronze.audit_log.has_batch(load_no):
-        verdicts = {
-            dataset.title: compare_counts(
-                source_state(extract.deliveries(dataset, FIRST_LOAD if full_extract else load_no), dataset.key),
-                bronze.read(dataset, as_of=load_no),
-            )
-            for dataset in DATASETS
-        }
-        stamp = F.localtimestamp() if logged_at is None else F.lit(logged_at.isoformat()).cast("timestamp_ntz")
-        entries = stack(verdicts, "table_name").select(F.lit(load_no).alias(LOAD_NO), "*", stamp.alias("log_timestamp"))
-        bronze.audit_log.append(entries, batch=load_no)
-
-    logged = bronze.audit_log.read().where(F.col(LOAD_NO) == load_no)
+    log = AppendTable(spark, log_location) if log_location else bronze.audit_log
+    verdicts = {
+        dataset.title: compare_counts(
+            source_state(extract.deliveries(dataset, through_load), dataset.key), bronze.read(dataset)
+        )
+        for dataset in DATASETS
+    }
+    batch, moment = log.next_batch(), logged_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    entries = stack(verdicts, "table_name").select(
+        F.lit(batch + 1).alias(AUDIT_NO),
+        F.lit(through_load).cast("int").alias(LOAD_NO),
+        "*",
+        F.lit(moment.isoformat()).cast("timestamp_ntz").alias("log_timestamp"),
+    )
+    log.append(entries, batch)
+
+    logged = log.read(with_batch=True).where(F.col(BATCH) == batch).drop(BATCH)
     for entry in logged.where(F.col("status") != COUNTS_MATCH).collect():
-        logger.warning("load %d of %s: %s by %d rows", load_no, entry.table_name, entry.status, abs(entry.difference))
+        logger.warning("audit %d of %s: %s by %d rows", batch + 1, entry.table_name, entry.status, abs(entry.difference))
     return logged
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from ordermill.operators.upsert import Upsert
 from ordermill.sources import catalog
 from ordermill.sources.extract import DATASETS, Dataset, Extract
 from ordermill.sources.files import child
-from ordermill.sources.table import Table
+from ordermill.sources.table import AppendTable, Table
 
 logger = logging.getLogger(__name__)
 
@@ -37,63 +37,96 @@ class LoadReport(NamedTuple):
     rows_inserted: int | None = None
 
 
+class Ingested(NamedTuple):
+    """What a load did to a dataset's table, and the stored rows that it left."""
+
+    dataset: Dataset
+    report: LoadReport
+    rows_after: DataFrame
+
+
 class LoadedTable:
-    """A table that is fed by numbered loads, each of which takes effect at most once.
+    """A table that is fed by full exports and by numbered loads, each of which takes effect at most once.
 
-    A load ends in a single write, to the rows or to the conflicts, so a run that stops leaves it done or not begun.
+    The table's marker notes what it has taken, so a run that stops leaves a delivery either done or not begun.
 
     Attributes:
-        rows: The table itself.
-        conflicts: The ambiguous keys of refused loads, to be fixed at the source.
+        rows: The table itself. Each merge writes it anew, so that reading it is a plain scan.
+        conflicts: The ambiguous keys of refused deliveries, to be fixed at the source.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         self.keys = list(keys)
         self.rows = Table(spark, location)
-        self.conflicts = Table(spark, child(location, "conflicts"))
+        self.conflicts = AppendTable(spark, child(location, "conflicts"))
+
+    def export_stamp(self) -> str | None:
+        """The stamp of the last full export that was applied or refused."""
+        return self._taken().get("export")
+
+    def load_sizes(self) -> dict[int, int | None]:
+        """The numbered loads that were applied or refused, with their rows where those were counted."""
+        return dict(self._taken().get("loads", []))
 
     def has_load(self, load_no: int) -> bool:
         """Whether this load, or a later one, has been applied or refused."""
-        return self.rows.has_batch(load_no) or self.conflicts.has_batch(load_no)
+        return max(self.load_sizes(), default=-1) >= load_no
 
-    def upsert(self, load: DataFrame, load_no: int) -> LoadReport | None:
+    def upsert(
+        self, load: DataFrame, load_no: int, before_write: Callable[[DataFrame, DataFrame], object] | None = None
+    ) -> LoadReport | None:
         """Create the table from a load, or merge the load into it. An ambiguous load is refused and changes no row.
 
+        Args:
+            load: The sent rows.
+            load_no: Their number.
+            before_write: Called with the rows that are about to leave the table and those about to enter it.
+
         Returns:
             What happened, or None if the table already had the load.
         """
         if self.has_load(load_no):
             logger.warning("skipped load %d, because %s has it or a later one", load_no, self.rows.location)
             return None
+        return self._merge(load, load_no, self.export_stamp(), before_write)
+
+    def upsert_export(self, export: DataFrame, stamp: str) -> LoadReport | None:
+        """Like `upsert`, for a full export. It has no number, and is new if its stamp is not that of the last one."""
+        return None if stamp == self.export_stamp() else self._merge(export, FIRST_LOAD, stamp)
+
+    def replace(self, export: DataFrame, stamp: str, load_no: int) -> LoadReport | None:
+        """Make an export the table's whole content, unless it already is as of this load. Returns as `upsert` does."""
+        if stamp == self.export_stamp() and self.has_load(load_no):
+            return None
+        outcome = REPLACED if self.rows.exists() else CREATED
+        self.rows.overwrite(export, note=self._taken_after(stamp, load_no, None))
+        return self._logged(LoadReport(load_no, outcome))
+
+    def _merge(
+        self, load: DataFrame, load_no: int, stamp: str | None, before_write: Callable | None = None
+    ) -> LoadReport:
         if not self.rows.exists():
-            return self.replace(load, load_no)
-        # An upsert never changes how many rows a stored key has, so earlier updates need not be applied to match keys.
-        with Upsert(self.rows.read_inserted(), load, self.keys) as upsert:
+            if before_write:
+                before_write(load.limit(0), load)
+            return self.replace(load, stamp, load_no)
+        with Upsert(self.rows.read(), load, self.keys) as upsert:
             counts = upsert.counts()
+            taken = self._taken_after(stamp, load_no, counts.rows_sent)
             if counts.ambiguous_keys:
-                self.conflicts.append(upsert.conflicts().select(F.lit(load_no).alias(LOAD_NO), "*"), batch=load_no)
+                refusals = taken.get("refusals", 0)
+                self.conflicts.append(upsert.conflicts().select(F.lit(load_no).alias(LOAD_NO), "*"), batch=refusals)
+                self.rows.annotate(taken | {"refusals": refusals + 1})
                 return self._logged(LoadReport(load_no, REFUSED, rows_inserted=0))
-            self.rows.merge(upsert.changes(), self.keys, batch=load_no)
+            if before_write:
+                before_write(upsert.replaced_rows(), upsert.written_rows())
+            self.rows.overwrite(upsert.merged_rows(), note=taken)
         return self._logged(LoadReport(load_no, MERGED, counts.rows_updated, counts.rows_inserted))
 
-    def replace(self, load: DataFrame, load_no: int) -> LoadReport | None:
-        """Make a load the table's whole content. Returns as `upsert` does."""
-        if self.has_load(load_no):
-            return None
-        outcome = REPLACED if self.rows.exists() else CREATED
-        self.rows.overwrite(load, batch=load_no)
-        return self._logged(LoadReport(load_no, outcome))
+    def _taken(self) -> dict:
+        return self.rows.note() or {}
 
-    def report(self, load: LoadReport) -> DataFrame:
-        """A load's report as one row, with the `rows_after` it counted from storage."""
-        inserted = F.count("*") if load.rows_inserted is None else F.lit(load.rows_inserted).cast("bigint")
-        return self.rows.read_inserted(as_of=load.load_no).select(
-            F.lit(load.load_no).alias(LOAD_NO),
-            F.lit(load.outcome).alias("outcome"),
-            F.lit(load.rows_updated).cast("bigint").alias("rows_updated"),
-            inserted.alias("rows_inserted"),
-            F.count("*").alias("rows_after"),
-        )
+    def _taken_after(self, stamp: str | None, load_no: int, rows_sent: int | None) -> dict:
+        return self._taken() | {"export": stamp, "loads": list((self.load_sizes() | {load_no: rows_sent}).items())}
 
     def _logged(self, load: LoadReport) -> LoadReport:
         if load.outcome == REFUSED:
@@ -109,19 +142,34 @@ class Bronze:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
-        self.audit_log = Table(spark, child(root, "logs"))
+        self.audit_log = AppendTable(spark, child(root, "logs"))
 
     def table(self, dataset: Dataset) -> LoadedTable:
-        """A dataset's table, with its log and conflicts."""
+        """A dataset's table, with its conflicts."""
         return LoadedTable(self.spark, child(self.root, dataset.name), dataset.key)
 
-    def read(self, dataset: Dataset, as_of: int | None = None) -> DataFrame:
-        """A dataset's rows now, or after the load `as_of`."""
-        return self.table(dataset).rows.read(as_of)
-
-    def report(self, loads: Sequence[tuple[Dataset, LoadReport]]) -> DataFrame:
-        """The result of `ingest` as a table with one row per dataset and load."""
-        reports = [self.table(d).report(load).withColumn("table_name", F.lit(d.name)) for d, load in loads]
+    def read(self, dataset: Dataset) -> DataFrame:
+        """A dataset's current rows."""
+        return self.table(dataset).rows.read()
+
+    def version(self, dataset: Dataset) -> str:
+        """A value that changes whenever a dataset's rows may have."""
+        table = self.table(dataset)
+        return table.export_stamp() if dataset.comes_whole else table.rows.version()
+
+    def report(self, loads: Sequence[Ingested]) -> DataFrame:
+        """The result of `ingest` as a table with one row per dataset and load, with `rows_after` counted from storage."""
+        reports = [
+            rows_after.select(
+                F.lit(load.load_no).alias(LOAD_NO),
+                F.lit(dataset.name).alias("table_name"),
+                F.lit(load.outcome).alias("outcome"),
+                F.lit(load.rows_updated).alias("rows_updated"),
+                (F.count("*") if load.rows_inserted is None else F.lit(load.rows_inserted)).alias("rows_inserted"),
+                F.count("*").alias("rows_after"),
+            )
+            for dataset, load, rows_after in loads
+        ]
         return union_all([empty_frame(self.spark, _REPORT_SCHEMA), *reports])
 
     def census(self) -> DataFrame:
@@ -135,53 +183,64 @@ def ingest(
     bronze_root: str,
     loads: Sequence[int] = (FIRST_LOAD,),
     datasets: Sequence[Dataset] = DATASETS,
-    full_extract: bool = False,
-) -> list[tuple[Dataset, LoadReport]]:
+) -> list[Ingested]:
     """Apply loads to the bronze tables, creating those that are absent. The datasets are loaded side by side.
 
     Customers, addresses, items and orders are upserted on their id, and a refusal affects only that table and load.
-    Order lines have no id and always come whole, so they are replaced, once per run.
+    Order lines have no id and always come whole, so they are replaced.
+
+    Load 0 is the raw files as they stand. It is taken again whenever a fresh export has replaced them. A later load is
+    taken once. One without rows for a table is not marked as done there, so rows that arrive afterwards still count.
 
     Args:
         spark: The session.
         source_dir: The folder of exports.
         bronze_root: The folder of the bronze tables.
-        loads: The numbers of the loads to apply. Those that a table has finished are skipped.
+        loads: The numbers of the loads to apply.
         datasets: The datasets to load.
-        full_extract: Take the five raw datasets as the load, for a source that exports everything each time.
 
     Returns:
-        A report for each dataset and load that was still to do.
+        An entry for each dataset and load that was not done yet.
     """
     extract, bronze = Extract(spark, source_dir), Bronze(spark, bronze_root)
-    loads = sorted(loads)
-
-    def ingest_dataset(dataset: Dataset) -> list[LoadReport]:
+    later = sorted(set(loads) - {FIRST_LOAD})
+
+    def steps(dataset: Dataset, table: LoadedTable) -> Iterator[LoadReport | None]:
+        if dataset.comes_whole or FIRST_LOAD in loads:
+            # The stamp is taken before the files are opened, so that a change in between shows on the next run.
+            stamp, export = extract.export_stamp(dataset), extract.first(dataset)
+            yield table.replace(export, stamp, max(loads)) if dataset.comes_whole else table.upsert_export(export, stamp)
+        if dataset.comes_whole or not later:
+            return
+        sent, taken = extract.load_sizes(dataset), table.load_sizes()
+        for load_no in later:
+            if not table.has_load(load_no):
+                nothing = LoadReport(load_no, MERGED, rows_inserted=0)
+                yield table.upsert(extract.load(dataset, load_no), load_no) if load_no in sent else nothing
+            elif load_no in sent and taken.get(load_no, 0) not in (None, sent[load_no]):
+                logger.warning("load %d of %s changed after its turn; send it under a new number", load_no, dataset.name)
+
+    def ingest_dataset(dataset: Dataset) -> list[Ingested]:
         table = bronze.table(dataset)
-        apply, due = (table.replace, loads[-1:]) if dataset.comes_whole else (table.upsert, loads)
-        return [
-            apply(extract.load(dataset, FIRST_LOAD if full_extract else load_no), load_no)
-            for load_no in due
-            if not table.has_load(load_no)
-        ]
+        return [Ingested(dataset, report, table.rows.read()) for report in steps(dataset, table) if report]
 
-    results = run_together(spark, [partial(ingest_dataset, dataset) for dataset in datasets])
-    return [(dataset, report) for dataset, reports in zip(datasets, results) for report in reports]
+    return [entry for entries in run_together(spark, [partial(ingest_dataset, d) for d in datasets]) for entry in entries]
 
 
 def ingest_load_by_load(
-    spark: SparkSession, source_dir: str, bronze_root: str, after_each: Callable[[int], object] | None = None
-) -> list[tuple[Dataset, LoadReport]]:
-    """Run `ingest` once for every load in the source, and call `after_each` with each load's number in turn.
-
-    The call overlaps with the ingest of the next load, so it must read bronze as of the number that it is given.
-    """
-    reports, follow_up = [], []
-    for load_no in Extract(spark, source_dir).all_loads():
-        reports += run_together(spark, [partial(ingest, spark, source_dir, bronze_root, [load_no]), *follow_up])[0]
-        follow_up = [partial(after_each, load_no)] if after_each else []
-    run_together(spark, follow_up)
-    return reports
+    spark: SparkSession,
+    source_dir: str,
+    bronze_root: str,
+    after_each: Callable[[int], object] | None = None,
+    datasets: Sequence[Dataset] = DATASETS,
+) -> list[Ingested]:
+    """Run `ingest` once for every load in the source, and call `after_each` with each load's number in turn."""
+    ingested = []
+    for load_no in Extract(spark, source_dir).all_loads(datasets):
+        ingested += ingest(spark, source_dir, bronze_root, [load_no], datasets)
+        if after_each:
+            after_each(load_no)
+    return ingested
 
 
 def register_bronze(spark: SparkSession, bronze_root: str, namespace: str) -> dict[str, str]:

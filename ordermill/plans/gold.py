@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ordermill.concurrency import run_together
 from ordermill.operators.frames import stack
 from ordermill.policy import DEFAULT_POLICY, Policy
 from ordermill.sources.extract import ADDRESSES, ITEMS, ORDER_DETAILS, ORDERS
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialized
 from ordermill.sources.table import Layer
 from ordermill.transforms import kpis
 
@@ -18,6 +20,13 @@ REGIONAL_KPIS = "regional_kpis"
 PRODUCT_KPIS = "product_kpis"
 MONTHLY_KPIS = "monthly_kpis"
 
+_INPUTS = {
+    CUSTOMER_KPIS: (ORDERS, ORDER_DETAILS, ITEMS),
+    REGIONAL_KPIS: (ORDERS, ADDRESSES),
+    PRODUCT_KPIS: (ORDER_DETAILS, ITEMS),
+    MONTHLY_KPIS: (ORDERS, ORDER_DETAILS, ITEMS),
+}
+
 # For the views that span all four tables: which column of each table fills which common column.
 _COMMON_COLUMNS = ("group_key", "label", "order_count", "revenue", "coupons", "units", "avg_delivery_days")
 _SOURCE_COLUMNS = {
@@ -78,40 +87,38 @@ class Gold(Layer):
 
 
 def build_gold(
-    spark: SparkSession, silver_root: str, gold_root: str, policy: Policy = DEFAULT_POLICY, load_no: int | None = None
+    spark: SparkSession, silver_root: str, gold_root: str, policy: Policy = DEFAULT_POLICY, only_outdated: bool = False
 ) -> Gold:
     """Rebuild the customer, monthly, product and regional KPIs from the stored silver tables.
 
-    Give `load_no` to skip the tables that were already built for that load.
+    With `only_outdated`, a table is skipped if it was built from the very inputs that it would be built from now.
     """
     silver, gold = Layer(spark, silver_root), Gold(spark, gold_root)
+    inputs = {name: [repr(policy), *(silver[d.name].version() for d in datasets)] for name, datasets in _INPUTS.items()}
+    due = {name for name in inputs if not only_outdated or gold[name].note() != inputs[name]}
     addresses, items, order_details, orders = (
-        silver[dataset.name].read(as_of=load_no) for dataset in (ADDRESSES, ITEMS, ORDER_DETAILS, ORDERS)
+        silver[dataset.name].read() for dataset in (ADDRESSES, ITEMS, ORDER_DETAILS, ORDERS)
     )
 
     def store(name: str, rows: DataFrame) -> None:
-        gold[name].overwrite(rows, load_no)
+        if name in due:
+            gold[name].overwrite(rows, note=inputs[name])
 
     def store_customers_and_months() -> None:
-        if gold[CUSTOMER_KPIS].has_batch(load_no) and gold[MONTHLY_KPIS].has_batch(load_no):
+        if not due & {CUSTOMER_KPIS, MONTHLY_KPIS}:
             return
         # Pricing the orders shuffles the two largest tables, so it is done once for both.
         priced = kpis.with_revenue(orders, kpis.order_revenue(order_details, items))
-        priced = materialize(priced.select("id", "customer_id", "order_date", "coupon_amount", "order_revenue"))
-        run_together(
-            spark,
-            [
-                lambda: store(CUSTOMER_KPIS, kpis.customer_kpis(priced, policy)),
-                lambda: store(MONTHLY_KPIS, kpis.monthly_kpis(priced)),
-            ],
-        )
+        with materialized(priced.select("id", "customer_id", "order_date", "coupon_amount", "order_revenue")) as rows:
+            tables = {CUSTOMER_KPIS: kpis.customer_kpis(rows, policy), MONTHLY_KPIS: kpis.monthly_kpis(rows)}
+            run_together(spark, [partial(store, *table) for table in tables.items()])
 
     run_together(
         spark,
         [
             store_customers_and_months,
             lambda: store(PRODUCT_KPIS, kpis.product_kpis(order_details, items)),
-            lambda: store(REGIONAL_KPIS, kpis.regional_kpis(orders, addresses)),
+            lambda: store(REGIONAL_KPIS, kpis.regional_kpis(kpis.shipments(orders, addresses))),
         ],
     )
     return gold

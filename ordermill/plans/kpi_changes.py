@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.changes import CHANGE, DELETE, INSERT, UPDATE, diff
+from ordermill.concurrency import run_together
+from ordermill.operators.changes import apply_changes, diff
 from ordermill.operators.loads import LOAD_NO
 from ordermill.plans.bronze import Bronze
 from ordermill.policy import DEFAULT_POLICY, Policy
-from ordermill.sources.table import Table
+from ordermill.sources.extract import ADDRESSES, ITEMS, ORDER_DETAILS, Dataset
+from ordermill.sources.table import BATCH, AppendTable, Layer, Table
+from ordermill.transforms.kpis import customer_kpis, with_revenue
+from ordermill.transforms.orders import enrich_orders
 from ordermill.transforms.views import SalesViews
 
 _KEY = ["customer_id"]
-_KIND_OF_CHANGE = {INSERT: "added", UPDATE: "changed", DELETE: "removed"}
-_CHANGE_OF_KIND = {kind: change for change, kind in _KIND_OF_CHANGE.items()}
 
 
 def update_customer_kpis(
@@ -27,25 +29,39 @@ def update_customer_kpis(
     load_no: int,
     policy: Policy = DEFAULT_POLICY,
 ) -> None:
-    """Bring the stored customer KPIs up to a load of bronze. The first run stores them whole.
+    """Bring the stored customer KPIs up to bronze, which has just taken the load `load_no`. The first run stores all.
 
     Any customer may change without placing an order: a new price restates all history, and the order lines are
-    replaced whole. So the KPIs are recomputed and compared with the stored ones, and only the difference is written.
-    It goes to the log first and is merged from there, so a run that stops in between is finished by running it again.
+    replaced whole. So the KPIs are recomputed and compared with the stored ones. The difference goes to the log first
+    and is merged from there, so a run that stops in between is finished by running it again.
     """
-    kpis, log = Table(spark, kpi_location), Table(spark, log_location)
+    kpis, log = Table(spark, kpi_location), AppendTable(spark, log_location)
     if kpis.has_batch(load_no):
         return
-    current = SalesViews(partial(Bronze(spark, bronze_root).read, as_of=load_no), policy).customer_kpis
-    values = [name for name in current.columns if name not in _KEY]
-
+    current = _current_kpis(Bronze(spark, bronze_root), Layer(spark, kpi_location), policy)
     is_first_run = not kpis.exists()
     before, after = (current.limit(0),) * 2 if is_first_run else (kpis.read(), current)
-    changes = diff(before, after, _KEY).replace(_KIND_OF_CHANGE, subset=CHANGE).withColumnRenamed(CHANGE, "change_kind")
-    log.append(changes.select(F.lit(load_no).alias(LOAD_NO), *_KEY, "change_kind", *values), load_no)
-
-    if is_first_run:
-        kpis.overwrite(current, load_no)
-    else:
-        logged = log.read().where(F.col(LOAD_NO) == load_no).select(*_KEY, *values, F.col("change_kind").alias(CHANGE))
-        kpis.merge(logged.replace(_CHANGE_OF_KIND, subset=CHANGE), _KEY, load_no)
+    log.append(diff(before, after, _KEY).select(F.lit(load_no).alias(LOAD_NO), "*"), load_no)
+    logged = log.read(with_batch=True).where(F.col(BATCH) == load_no)
+    kpis.overwrite(current if is_first_run else apply_changes(before, logged, _KEY), load_no)
+
+
+def _current_kpis(bronze: Bronze, parts: Layer, policy: Policy) -> DataFrame:
+    """The KPIs of bronze. Its two costly parts are stored, and made again only when their own inputs have changed."""
+    views = SalesViews(bronze.read, policy)
+
+    def kept(name: str, rows: DataFrame, *inputs: Dataset) -> DataFrame:
+        versions = [bronze.version(dataset) for dataset in inputs]
+        if parts[name].note() != versions:
+            parts[name].overwrite(rows, note=versions)
+        return parts[name].read()
+
+    addresses, revenue = run_together(
+        bronze.spark,
+        [
+            partial(kept, "address_cities", views.addresses.select("id", "city"), ADDRESSES),
+            partial(kept, "order_revenue", views.order_revenue, ORDER_DETAILS, ITEMS),
+        ],
+    )
+    orders = enrich_orders(views.valid_orders, addresses, views.customers, policy)
+    return customer_kpis(with_revenue(orders, revenue), policy)

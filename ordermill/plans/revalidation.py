@@ -1,4 +1,4 @@
-"""Revalidate orders when corrections arrive, without rebuilding the tables that hold them."""
+"""Revalidate orders when corrections arrive, and leave the verdicts on all other orders as they are."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.concurrency import run_together
-from ordermill.operators.changes import DELETE, INSERT, marked
-from ordermill.operators.frames import stack, union_all
-from ordermill.sources.scratch import materialize
+from ordermill.operators.frames import stack
+from ordermill.operators.joins import lookup
+from ordermill.sources.scratch import materialized
 from ordermill.sources.table import Table
 from ordermill.transforms.orders import ORDER_RULES, conform_orders
 
@@ -34,17 +34,20 @@ class OrderQuarantine:
         `corrections` holds all current raw rows of each id that has changed. The id leaves both tables, and each of
         its rows enters the one where it now belongs. Rows without an id replace nothing.
         """
-        corrected = materialize(conform_orders(corrections))
-        removals = marked(corrected.select("id").dropna(), DELETE)
-        merges = [
-            partial(table.merge, union_all([marked(rows, INSERT), removals]), ["id"], batch)
-            for table, rows in self._routes(corrected)
-        ]
-        run_together(self.spark, merges)
-
-    def movements(self, since_batch: int) -> DataFrame:
-        """Each id that was quarantined after `since_batch` or is now, with its `outcome` and its bad rows."""
-        states = {"before": self.quarantine.read(as_of=since_batch), "after": self.quarantine.read()}
+        with materialized(conform_orders(corrections)) as corrected:
+            ids = corrected.select("id").dropna()
+            # Spark would drop a join with no ids only after its shuffle, and with it the splitting of hot keys.
+            has_ids = not ids.isEmpty()
+
+            def merge(table: Table, entering: DataFrame) -> None:
+                staying = lookup(table.read(), ids.distinct(), "id", "left_anti") if has_ids else table.read()
+                table.overwrite(staying.unionByName(entering), batch)
+
+            run_together(self.spark, [partial(merge, *route) for route in self._routes(corrected)])
+
+    def movements(self, earlier_quarantine: DataFrame) -> DataFrame:
+        """Each id that was in an earlier state of the quarantine or is now, with its `outcome` and its bad rows."""
+        states = {"before": earlier_quarantine, "after": self.quarantine.read()}
         before, after = F.count_if(F.col("state") == "before"), F.count_if(F.col("state") == "after")
         outcome = F.when(after == 0, "released").when(before == 0, "newly_quarantined").otherwise("still_quarantined")
         return (

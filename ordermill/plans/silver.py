@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +14,25 @@ from ordermill.operators.frames import union_all
 from ordermill.plans.bronze import Bronze
 from ordermill.policy import DEFAULT_POLICY, Policy
 from ordermill.sources.extract import ADDRESSES, CUSTOMERS, DATASETS, ITEMS, ORDER_DETAILS, ORDERS, Dataset
+from ordermill.sources.files import stamp
+from ordermill.sources.scratch import materialized
 from ordermill.sources.table import Layer
 from ordermill.sources.zip_directory import read_zip_csv
-from ordermill.transforms.addresses import route_addresses, zip_lookup
+from ordermill.transforms.addresses import enrich_addresses, route_addresses, zip_lookup
 from ordermill.transforms.customers import conform_customers
 from ordermill.transforms.items import conform_items, conform_lines, consolidate_lines, with_line_ids
-from ordermill.transforms.orders import route_orders
+from ordermill.transforms.orders import conform_orders, enrich_orders, route_orders
 
 VALIDATED_DATASETS = (ADDRESSES, ORDERS)
 
 
 class Silver:
-    """The silver tables and their quarantines, with one method for the job that rebuilds each from raw-shaped rows.
+    """The silver tables and their quarantines, with one method for the job that rebuilds each from raw rows."""
 
-    With a `load_no`, tables that were already built for that load are left alone, so a stopped run resumes.
-    """
-
-    def __init__(self, spark: SparkSession, silver_root: str, quarantine_root: str, load_no: int | None = None):
+    def __init__(self, spark: SparkSession, silver_root: str, quarantine_root: str):
         self.spark = spark
         self.tables = Layer(spark, silver_root)
         self.quarantines = Layer(spark, quarantine_root)
-        self._load_no = load_no
 
     def read(self, dataset: Dataset) -> DataFrame:
         """A stored silver table."""
@@ -57,18 +56,19 @@ class Silver:
 
     def store_addresses(self, raw: DataFrame, zip_csv: str) -> None:
         """Clean addresses, attach a ZIP from the directory at `zip_csv`, and route them."""
-        self._store_routed(ADDRESSES, *route_addresses(raw, zip_lookup(read_zip_csv(self.spark, zip_csv))))
+        places = zip_lookup(read_zip_csv(self.spark, zip_csv))
+        self._store_routed(ADDRESSES, enrich_addresses(raw, places), route_addresses)
 
     def store_orders(
         self, raw: DataFrame, addresses: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
     ) -> None:
         """Conform orders, enrich them from silver addresses and customers, and route them."""
-        self._store_routed(ORDERS, *route_orders(raw, addresses, customers, policy))
+        self._store_routed(ORDERS, enrich_orders(conform_orders(raw), addresses, customers, policy), route_orders)
 
     def routing_counts(self, bronze: Bronze) -> DataFrame:
         """Per dataset, the `rows_in` bronze, the `rows_silver` and the `rows_quarantined`, counted from storage."""
         counted = [
-            *[(dataset, "rows_in", bronze.read(dataset, self._load_no)) for dataset in DATASETS],
+            *[(dataset, "rows_in", bronze.read(dataset)) for dataset in DATASETS],
             *[(dataset, "rows_silver", self.read(dataset)) for dataset in DATASETS],
             *[(dataset, "rows_quarantined", self.read_quarantine(dataset)) for dataset in VALIDATED_DATASETS],
         ]
@@ -79,11 +79,15 @@ class Silver:
         return counts.groupBy("dataset").agg(*[total(measure).alias(measure) for measure in counts.columns[1:]])
 
     def _store(self, dataset: Dataset, rows: DataFrame) -> None:
-        self.tables[dataset.name].overwrite(rows, self._load_no)
+        self.tables[dataset.name].overwrite(rows)
 
-    def _store_routed(self, dataset: Dataset, accepted: DataFrame, rejected: DataFrame) -> None:
-        quarantine = partial(self.quarantines[dataset.name].overwrite, rejected, self._load_no)
-        run_together(self.spark, [partial(self._store, dataset, accepted), quarantine])
+    def _store_routed(
+        self, dataset: Dataset, enriched: DataFrame, route: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+    ) -> None:
+        """The raw rows are scanned, cleaned and joined once, and both tables are filled from that."""
+        with materialized(enriched) as rows:
+            tables = self.tables[dataset.name], self.quarantines[dataset.name]
+            run_together(self.spark, [partial(table.overwrite, side) for table, side in zip(tables, route(rows))])
 
 
 def build_silver(
@@ -93,29 +97,40 @@ def build_silver(
     quarantine_root: str,
     zip_csv: str,
     policy: Policy = DEFAULT_POLICY,
-    load_no: int | None = None,
-) -> DataFrame:
-    """Rebuild the five silver tables and both quarantines from bronze, and return the routing counts.
+    only_outdated: bool = False,
+) -> Silver:
+    """Rebuild the five silver tables and both quarantines from bronze.
 
-    Orders wait for the addresses and customers of the same run. Everything else runs side by side. Give `load_no` to
-    build from bronze as of that load and to skip the tables that already have been.
+    Orders wait for the addresses and customers of the same run. Everything else runs side by side. With
+    `only_outdated`, a table is skipped if it was built from the very inputs that it would be built from now.
     """
-    bronze, silver = Bronze(spark, bronze_root), Silver(spark, silver_root, quarantine_root, load_no)
-    raw = partial(bronze.read, as_of=load_no)
+    bronze, silver = Bronze(spark, bronze_root), Silver(spark, silver_root, quarantine_root)
+
+    def build(dataset: Dataset, store: Callable[[DataFrame], None], *other_inputs: str) -> None:
+        table, inputs = silver.tables[dataset.name], [bronze.version(dataset), *other_inputs]
+        if not only_outdated or table.note() != inputs:
+            store(bronze.read(dataset))
+            table.annotate(inputs)
+
+    def store_orders(raw: DataFrame) -> None:
+        silver.store_orders(raw, silver.read(ADDRESSES), silver.read(CUSTOMERS), policy)
 
-    def store_orders_and_their_lookups() -> None:
+    def build_orders_and_their_lookups() -> None:
         run_together(
             spark,
-            [lambda: silver.store_addresses(raw(ADDRESSES), zip_csv), lambda: silver.store_customers(raw(CUSTOMERS))],
+            [
+                lambda: build(ADDRESSES, partial(silver.store_addresses, zip_csv=zip_csv), stamp(spark, zip_csv)),
+                lambda: build(CUSTOMERS, silver.store_customers),
+            ],
         )
-        silver.store_orders(raw(ORDERS), silver.read(ADDRESSES), silver.read(CUSTOMERS), policy)
+        build(ORDERS, store_orders, repr(policy), *[silver.tables[d.name].version() for d in (ADDRESSES, CUSTOMERS)])
 
     run_together(
         spark,
         [
-            store_orders_and_their_lookups,
-            lambda: silver.store_items(raw(ITEMS)),
-            lambda: silver.store_order_details(raw(ORDER_DETAILS)),
+            build_orders_and_their_lookups,
+            lambda: build(ITEMS, silver.store_items),
+            lambda: build(ORDER_DETAILS, silver.store_order_details),
         ],
     )
-    return silver.routing_counts(bronze)
+    return silver

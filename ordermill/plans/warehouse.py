@@ -27,14 +27,14 @@ class Warehouse:
         self.silver = Silver(spark, child(root, "silver"), child(root, "dlq"))
         self.gold = Gold(spark, child(root, "gold"))
 
-    def build_silver(self, zip_csv: str, policy: Policy = DEFAULT_POLICY, load_no: int | None = None) -> DataFrame:
-        """Run the silver job on these layers, and return its routing counts."""
+    def build_silver(self, zip_csv: str, policy: Policy = DEFAULT_POLICY, only_outdated: bool = False) -> Silver:
+        """Run the silver job on these layers."""
         roots = self.bronze.root, self.silver.tables.root, self.silver.quarantines.root
-        return build_silver(self.spark, *roots, zip_csv, policy, load_no)
+        return build_silver(self.spark, *roots, zip_csv, policy, only_outdated)
 
-    def build_gold(self, policy: Policy = DEFAULT_POLICY, load_no: int | None = None) -> Gold:
+    def build_gold(self, policy: Policy = DEFAULT_POLICY, only_outdated: bool = False) -> Gold:
         """Run the gold job on these layers."""
-        return build_gold(self.spark, self.silver.tables.root, self.gold.root, policy, load_no)
+        return build_gold(self.spark, self.silver.tables.root, self.gold.root, policy, only_outdated)
 
 
 def refresh_warehouse(
@@ -47,10 +47,11 @@ def refresh_warehouse(
     through_load: int | None = None,
     through_layer: str = "gold",
 ) -> Warehouse:
-    """Bring all layers under `root` up to date with the loads in `source_dir`.
+    """Bring all layers under `root` up to date with the files in `source_dir`, and log an audit.
 
-    The first run, a run after new loads and a restart after a failure are the same call. Every table remembers the
-    load that it was built for and is skipped if it is current, and it shows its earlier rows until it has new ones.
+    The first run, a run after new loads or a fresh full export, and a restart after a failure are the same call. Every
+    table remembers what it was built from and is skipped if that has not changed. It shows its earlier rows until it
+    has new ones.
 
     Args:
         spark: The session.
@@ -58,7 +59,7 @@ def refresh_warehouse(
         zip_csv: The ZIP directory, as a CSV file or a folder of them.
         root: Where the layers are stored.
         namespace: The catalog namespace for the bronze tables; None to register nothing.
-        policy: The business values. After changing them, rerun `build_silver` and `build_gold`.
+        policy: The business values.
         through_load: The last load to take; by default all.
         through_layer: The last layer to build.
     """
@@ -74,9 +75,9 @@ def refresh_warehouse(
 
     def build_upper_layers() -> None:
         if "silver" in layers:
-            warehouse.build_silver(zip_csv, policy, loads[-1])
+            warehouse.build_silver(zip_csv, policy, only_outdated=True)
         if "gold" in layers:
-            warehouse.build_gold(policy, loads[-1])
+            warehouse.build_gold(policy, only_outdated=True)
 
     # The audit only warns, so nothing has to wait for its verdict.
     run_together(spark, [build_upper_layers, lambda: audit_completeness(spark, source_dir, bronze_root, loads[-1])])

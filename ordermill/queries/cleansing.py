@@ -87,7 +87,7 @@ def silver_build(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load bronze, run the whole silver job, and count the rows processed, accepted and quarantined."""
     warehouse = new_warehouse(spark)
     ingest(spark, extract_dir, warehouse.bronze.root)
-    return warehouse.build_silver(export_zip_csv(spark, extract_dir))
+    return warehouse.build_silver(export_zip_csv(spark, extract_dir)).routing_counts(warehouse.bronze)
 
 
 def _run_address_job(spark: SparkSession, extract_dir: str) -> Silver:

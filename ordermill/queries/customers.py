@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.queries.locations import stored
+from ordermill.concurrency import run_together
+from ordermill.operators.loads import LoadHistory
+from ordermill.plans.bronze import ingest_load_by_load
+from ordermill.plans.status_history import update_status_history
+from ordermill.queries.locations import new_warehouse, stored
 from ordermill.reports import customers
-from ordermill.sources.extract import ORDERS, Extract
+from ordermill.sources.extract import CUSTOMERS, DAYS_BETWEEN_LOADS, FIRST_LOAD_DATE, ORDERS, Extract
 from ordermill.transforms.orders import conform_orders
 from ordermill.transforms.views import SalesViews
 
@@ -33,6 +37,26 @@ def coupon_effect(spark: SparkSession, extract_dir: str) -> DataFrame:
     return customers.coupon_effect(views.priced_orders, views.customers)
 
 
+def customer_status_history(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Every type and status that each customer has had, with the loads between which it held."""
+    warehouse = new_warehouse(spark)
+    history = warehouse.silver.tables["customer_status_history"]
+
+    def update(load_no: int) -> None:
+        update_status_history(history, warehouse.bronze.read(CUSTOMERS), load_no)
+
+    ingest_load_by_load(spark, extract_dir, warehouse.bronze.root, update, [CUSTOMERS])
+    return history.read()
+
+
+def coupons_as_of_order(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """After all loads, each valid order's coupon by the customer's status on its day and by the latest status."""
+    extract = Extract(spark, extract_dir)
+    views = SalesViews(lambda dataset: LoadHistory(extract.deliveries(dataset), dataset.key).final_rows())
+    inputs = [lambda: views.valid_orders, lambda: views.addresses, lambda: customer_status_history(spark, extract_dir)]
+    return customers.coupons_as_of_order(*run_together(spark, inputs), FIRST_LOAD_DATE, DAYS_BETWEEN_LOADS)
+
+
 def customer_rfm(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Every customer scored from 1 to 5 on recency, frequency and spend."""
     return customers.rfm_scores(customers.rfm_measures(SalesViews.of_extract(spark, extract_dir).priced_valid_orders))

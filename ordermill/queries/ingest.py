@@ -16,7 +16,7 @@ from ordermill.plans.bronze import ingest, ingest_load_by_load, register_bronze
 from ordermill.queries.locations import export_zip_csv, new_namespace, new_warehouse
 from ordermill.sources.extract import CUSTOMERS, KEYED_DATASETS, ORDERS, Extract
 from ordermill.sources.scratch import new_folder
-from ordermill.sources.table import Layer, Table
+from ordermill.sources.table import AppendTable, Layer
 from ordermill.sources.zip_directory import read_zip_csv
 
 
@@ -31,7 +31,7 @@ def bronze_ingest(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Run the ingest job once per load, and return what each later load did to each table."""
     bronze = new_warehouse(spark).bronze
     loads = ingest_load_by_load(spark, extract_dir, bronze.root)
-    return bronze.report([(dataset, load) for dataset, load in loads if load.load_no != FIRST_LOAD])
+    return bronze.report([load for load in loads if load.report.load_no != FIRST_LOAD])
 
 
 def upsert_orders(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def audit_completeness(spark: SparkSession, extract_dir: str) -> DataFrame:
     bronze = new_warehouse(spark).bronze
     audit_load = partial(audit.audit_completeness, spark, extract_dir, bronze.root)
     ingest_load_by_load(spark, extract_dir, bronze.root, after_each=audit_load)
-    return bronze.audit_log.read()
+    return bronze.audit_log.read().drop(audit.AUDIT_NO)
 
 
 def audit_row_differences(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def overwrite_evolving_schema(spark: SparkSession, extract_dir: str) -> DataFram
 
 def append_evolving_schema(spark: SparkSession, extract_dir: str) -> DataFrame:
     """A table of every customer row ever sent, appended load by load while the source gains columns."""
-    extract, history = Extract(spark, extract_dir), Table(spark, new_folder(spark, "customer-history"))
+    extract, history = Extract(spark, extract_dir), AppendTable(spark, new_folder(spark, "customer-history"))
     history.append(extract.first(CUSTOMERS), FIRST_LOAD)
     # Even an update file without rows brings its new columns.
     for load_no in extract.later_loads([CUSTOMERS]) or [FIRST_LOAD + 1]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.loads import LoadHistory
-from ordermill.reports import items
+from ordermill.reports import items, purchasing
 from ordermill.sources.extract import ITEMS, ORDERS, Extract
 from ordermill.transforms.items import conform_items
 from ordermill.transforms.orders import conform_orders
@@ -40,6 +40,13 @@ def reorder_points(spark: SparkSession, extract_dir: str) -> DataFrame:
     return items.reorder_points(views.lines, views.valid_orders)
 
 
+def purchase_plan(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """What to order now and from whom, from stock, each item's lead time and its demand at this time of every year."""
+    extract = Extract(spark, extract_dir)
+    views = SalesViews(extract.first)
+    return purchasing.purchase_plan(extract.supplier_offers(), extract.stock_levels(), views.lines, views.valid_orders)
+
+
 def price_change_impact(spark: SparkSession, extract_dir: str) -> DataFrame:
     """How far the prices in the later loads restate past revenue, since every order is valued at the current price."""
     extract = Extract(spark, extract_dir)

@@ -67,7 +67,7 @@ def raw_to_gold_refresh(spark: SparkSession, extract_dir: str) -> DataFrame:
 def customer_kpi_changes(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The log of customers that each later load added to, changed in or removed from the stored KPI table."""
     warehouse = new_warehouse(spark)
-    kpis, log = warehouse.gold[CUSTOMER_KPIS], warehouse.gold["customer_kpi_changes"]
+    kpis, log = warehouse.gold[CUSTOMER_KPIS], warehouse.gold.appended("customer_kpi_changes")
     update = partial(update_customer_kpis, spark, warehouse.bronze.root, kpis.location, log.location)
     ingest_load_by_load(spark, extract_dir, warehouse.bronze.root, after_each=update)
     return log.read()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import stack
-from ordermill.operators.loads import FIRST_LOAD, LOAD_NO, LoadHistory
+from ordermill.operators.loads import LoadHistory
 from ordermill.operators.profiling import column_profile
 from ordermill.operators.sampling import stratified_sample
 from ordermill.operators.validation import REJECT_REASONS
@@ -75,9 +75,9 @@ def dlq_replay(spark: SparkSession, extract_dir: str) -> DataFrame:
     extract = Extract(spark, extract_dir)
     tables = OrderQuarantine(spark, new_folder(spark, "valid-orders"), new_folder(spark, "quarantined-orders"))
     tables.store(extract.first(ORDERS), batch=0)
-    current = LoadHistory(extract.deliveries(ORDERS), ORDERS.key).final_rows()
-    tables.revalidate(current.where(F.col(LOAD_NO) > FIRST_LOAD), batch=1)
-    return tables.movements(since_batch=0)
+    before = tables.quarantine.read()
+    tables.revalidate(LoadHistory(extract.deliveries(ORDERS), ORDERS.key).changed_rows(), batch=1)
+    return tables.movements(before)
 
 
 def zip_match_coverage(spark: SparkSession, extract_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions import business
 from ordermill.functions.dates import label_of_month_number, month_number
 from ordermill.functions.numbers import money_or_zero, money_total, ratio
 from ordermill.operators.components import connected_groups
@@ -31,9 +33,12 @@ def top_vip_customers(customer_kpis: DataFrame, customers: DataFrame, count: int
 
 
 def value_tier_summary(customer_kpis: DataFrame) -> DataFrame:
-    """Each tier's customers, orders, revenue and coupons, and its share of revenue. The window holds a row per tier."""
-    tiers = _of_customers(customer_kpis).groupBy("value_tier").agg(
-        F.count("*").alias("customer_count"),
+    """Each tier's customers, orders, revenue and coupons, and its share of revenue. The window holds a row per tier.
+
+    Orders without a customer count in their tier's sums, so that these add up to the KPIs, but not as a customer.
+    """
+    tiers = customer_kpis.groupBy("value_tier").agg(
+        F.count("customer_id").alias("customer_count"),
         F.sum("total_lifetime_orders").alias("order_count"),
         money_total("total_lifetime_value").alias("revenue"),
         F.sum("total_coupons_received").alias("coupon_total"),
@@ -81,6 +86,44 @@ def coupon_effect(priced_orders: DataFrame, customers: DataFrame) -> DataFrame:
     return groups.withColumn("net_revenue_per_order", ratio(F.col("revenue") - F.col("coupon_total"), "order_rows"))
 
 
+def coupons_as_of_order(
+    orders: DataFrame,
+    addresses: DataFrame,
+    status_history: DataFrame,
+    first_load_date: date,
+    days_between_loads: int,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Each valid order's coupon by its customer's status on its day, beside the coupon that the latest status gives.
+
+    A status holds from the date of its `from_load` until before that of its `to_load`, and a customer's first status
+    on all earlier days too. Both lookups have one row per id, so no order is multiplied. A customer has at most one VIP
+    period for each pair of loads.
+    """
+
+    def date_of(load: Column) -> Column:
+        return F.date_add(F.lit(first_load_date), load * days_between_loads)
+
+    def held_on_order_date(period: Column) -> Column:
+        begun = (period.from_load == F.col("first_load")) | (date_of(period.from_load) <= F.col("order_date"))
+        return begun & (period.to_load.isNull() | (F.col("order_date") < date_of(period.to_load)))
+
+    vip_periods = F.collect_set(F.when(business.is_vip("customer_type"), F.struct("from_load", "to_load")))
+    buyers = status_history.groupBy("customer_id").agg(F.min("from_load").alias("first_load"), vip_periods.alias("vip"))
+    destinations = addresses.groupBy(F.col("id").alias("address_id")).agg(
+        F.bool_or(business.is_metropolitan("city", policy)).alias("metropolitan")
+    )
+    metropolitan, is_vip_now = F.col("metropolitan"), F.exists("vip", lambda period: period.to_load.isNull())
+    return lookup(lookup(orders, destinations, "address_id"), buyers, "customer_id").select(
+        "id",
+        "customer_id",
+        "order_date",
+        business.order_type(metropolitan).alias("order_type"),
+        business.coupon_amount(F.exists("vip", held_on_order_date), metropolitan, policy).alias("coupon_as_ordered"),
+        business.coupon_amount(is_vip_now, metropolitan, policy).alias("coupon_now"),
+    )
+
+
 def rfm_measures(priced_orders: DataFrame) -> DataFrame:
     """Each customer's `recency_days`, `frequency` and `monetary` value. Recency counts back from the latest order."""
     totals = materialize(

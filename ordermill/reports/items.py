@@ -120,17 +120,25 @@ def price_change_impact(old_items: DataFrame, new_items: DataFrame, lines: DataF
 def product_reach(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per item, the exact lines and HyperLogLog estimates of its distinct orders and customers.
 
-    The standard error is 1.6%. The customers of an order id are sketched before the join, so an id that many orders
-    share does not multiply its lines.
+    The standard error is 1.6%. Nearly every order id has one customer, which is all that its lines are joined to. Only
+    an id with several brings a sketch of them, so that it does not multiply its lines.
     """
-    buyers = orders.groupBy(F.col("id").alias("order_id")).agg(F.hll_sketch_agg("customer_id").alias("customers"))
+    orders = orders.select(F.col("id").alias("order_id"), "customer_id").dropna()
+    buyers = materialize(
+        orders.groupBy("order_id").agg(
+            F.min("customer_id").alias("customer_id"), (F.min("customer_id") < F.max("customer_id")).alias("is_shared")
+        )
+    )
+    shared = lookup(orders, buyers.where("is_shared").select("order_id"), "order_id", "left_semi")
+    sketches = shared.groupBy("order_id").agg(F.hll_sketch_agg("customer_id").alias("customers"))
+    customers = F.hll_union(F.hll_sketch_agg("customer_id"), F.hll_union_agg("customers"))
     return (
-        lookup(lines.where(F.col("item_id").isNotNull()), buyers, "order_id")
+        lookup(lines.where(F.col("item_id").isNotNull()), buyers.join(sketches, "order_id", "left"), "order_id")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("line_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg("order_id")).alias("approx_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+            F.hll_sketch_estimate(customers).alias("approx_customers"),
         )
     )
 

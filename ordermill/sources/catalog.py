@@ -27,7 +27,7 @@ def register(table: Table, namespace: str, name: str) -> str:
     spark = table.spark
     full_name = f"{quoted(namespace)}.{quoted(name)}"
     if not spark.catalog.tableExists(full_name):
-        folder = Files(spark).qualified(table.compact())
+        folder = Files(spark).qualified(table.folder())
         spark.catalog.createTable(full_name, path=folder, source="parquet", schema=table.read().schema)
     elif _points_into(full_name, table):
         _repoint(full_name, table)
@@ -43,7 +43,7 @@ def _points_into(full_name: str, table: Table) -> bool:
 
 def _repoint(full_name: str, table: Table) -> None:
     spark = table.spark
-    spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_literal(Files(spark).qualified(table.compact()))}")
+    spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_literal(Files(spark).qualified(table.folder()))}")
     known = set(spark.table(full_name).columns)
     added = [f"{quoted(f.name)} {f.dataType.simpleString()}" for f in table.read().schema if f.name not in known]
     if added:

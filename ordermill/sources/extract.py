@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import union_all
 from ordermill.operators.loads import FIRST_LOAD, LOAD_NO, load_numbers
-from ordermill.sources.files import Files, child
+from ordermill.sources.files import Files, child, stamp
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,11 @@ ORDER_DETAILS = Dataset(
 KEYED_DATASETS = (CUSTOMERS, ADDRESSES, ITEMS, ORDERS)
 DATASETS = (*KEYED_DATASETS, ORDER_DETAILS)
 ZIPS_FILE = "raw_zips.parquet"
+OFFERS_FILE = "supplier_offers.parquet"
+STOCK_FILE = "stock_levels.parquet"
+# The exports carry no date of their own. They began on this day, and come once a fortnight.
+FIRST_LOAD_DATE = date(2025, 1, 1)
+DAYS_BETWEEN_LOADS = 14
 
 
 class Extract:
@@ -99,8 +105,12 @@ class Extract:
         self._opened: dict[str, DataFrame] = {}
 
     def first(self, dataset: Dataset) -> DataFrame:
-        """The first extract of a dataset, with the schema of its files."""
-        return self._scan(next(filter(self._has, dataset.first_files), dataset.first_files[0]))
+        """The first extract of a dataset, or the full export that has replaced it, with the schema of its files."""
+        return self._scan(self._first_file(dataset))
+
+    def export_stamp(self, dataset: Dataset) -> str:
+        """A value that changes whenever the files of `first` do."""
+        return stamp(self.spark, child(self.folder, self._first_file(dataset)))
 
     def updates(self, dataset: Dataset) -> DataFrame:
         """The rows of all later loads, with `load_no` and any columns that the source has added since."""
@@ -112,6 +122,18 @@ class Extract:
         """The ZIP directory that accompanies the extract."""
         return self._scan(ZIPS_FILE)
 
+    def supplier_offers(self) -> DataFrame:
+        """The suppliers' quotes of lead times."""
+        return self._scan(OFFERS_FILE)
+
+    def stock_levels(self) -> DataFrame:
+        """The units on hand and on order in each warehouse."""
+        return self._scan(STOCK_FILE)
+
+    def load_sizes(self, dataset: Dataset) -> dict[int, int]:
+        """How many rows of a dataset each later load has brought so far."""
+        return dict(self.updates(dataset).groupBy(LOAD_NO).count().collect())
+
     def later_loads(self, datasets: Sequence[Dataset] = KEYED_DATASETS) -> list[int]:
         """The numbers of the loads after the first extract, ascending."""
         numbers = load_numbers(union_all(self.updates(dataset).select(LOAD_NO) for dataset in datasets))
@@ -137,6 +159,9 @@ class Extract:
         later = self.updates(dataset).select(*first.columns)
         return first.unionByName(later if through_load is None else later.where(F.col(LOAD_NO) <= through_load))
 
+    def _first_file(self, dataset: Dataset) -> str:
+        return next(filter(self._has, dataset.first_files), dataset.first_files[0])
+
     def _has(self, file_name: str) -> bool:
         return file_name in self._opened or self._files.exists(child(self.folder, file_name))
 

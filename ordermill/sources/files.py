@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def child(folder: str, *names: str) -> str:
@@ -10,11 +14,18 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def stamp(spark: SparkSession, location: str) -> str:
+    """A digest of the names, sizes and times of a file or of all files in a folder. No content is read."""
+    files = spark.read.load(str(location), "binaryFile", recursiveFileLookup=True)
+    digests = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return str(files.agg(F.sum(digests.cast("decimal(28,0)"))).collect()[0][0])
+
+
 class Files:
     """Hadoop's file API with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
@@ -50,16 +61,28 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all."""
-        draft = f"{location}.draft"
-        system, path = self._open(draft)
-        stream = system.create(path, False)
+    def replace_text(self, location: str, text: str) -> None:
+        """Create or replace a small UTF-8 file, so that readers find the old text or the whole new one."""
+        system, path = self._open(location)
+        path = system.makeQualified(path)
+        uri = path.toUri()
+        # On a local or mounted disk, Hadoop would remove the old file before it renames the new one.
+        if uri.getScheme() == "file":
+            draft = Path(f"{uri.getPath()}.draft")
+            draft.write_text(text, encoding="utf-8")
+            draft.replace(draft.with_suffix(""))
+            return
+        draft = path.suffix(".draft")
+        stream = system.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, location)
+        rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(uri, self._settings)
+        context.rename(draft, path, options)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
@@ -68,13 +91,19 @@ class Files:
         if system.exists(path) or not system.rename(self._path(source), path):
             raise OSError(f"cannot move {source} to {target}")
 
-    def create_temporary_folder(self, folder: str) -> None:
-        """Create a new folder that is removed when the Spark application ends."""
+    def create_temporary_folder(self, folder: str) -> Callable[[], None]:
+        """Create a new folder that is removed when the Spark application ends, or earlier by the returned function."""
         system, path = self._open(folder)
         if system.exists(path) or not system.mkdirs(path):
             raise OSError(f"cannot create {folder}")
         system.deleteOnExit(path)
 
+        def remove() -> None:
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+        return remove
+
     def _open(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._settings), path

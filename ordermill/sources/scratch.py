@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +35,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives lost executors and gives the planner a true size. The files are removed when the
     Spark application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    Files(spark).create_temporary_folder(folder)
+    folder = new_folder(rows.sparkSession, "step")
+    Files(rows.sparkSession).create_temporary_folder(folder)
+    return _stored_in(folder, rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the files are removed when the block ends, so a long-running job does not pile them up."""
+    folder = new_folder(rows.sparkSession, "step")
+    remove = Files(rows.sparkSession).create_temporary_folder(folder)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        remove()
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     location = child(folder, "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -1,200 +1,147 @@
-"""Parquet tables that stay readable while they are written, and that a rerun cannot write twice.
+"""Parquet folders that stay readable while they are written, and that a rerun cannot write twice.
 
-Spark's own overwrite empties a folder before it fills it, so a job that stops halfway destroys the table. Here every
-write goes to a new numbered subfolder and counts only once its marker file exists. Nothing is changed or deleted in
-place. A table has one writer at a time.
+Spark's own overwrite empties a folder before it fills it, so a job that stops halfway destroys the table. Here rows go
+to a fresh folder, and count once a small marker file says so. Reads are plain scans. A table has one writer at a time.
+
+Every write accepts new columns, keeps vanished ones as null and refuses a changed type. A write may carry a `batch`,
+such as a load number or a stream's batch id. Batches ascend from 0, and one that the table has already passed is
+skipped, which is what lets jobs restart without doubling rows.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.changes import BATCH_ORDER, CHANGE, DELETE, INSERT, apply_changes
 from ordermill.operators.conform import evolve
 from ordermill.operators.frames import quoted
-from ordermill.operators.joins import having_keys
 from ordermill.sources.files import Files, child
 
-_FULL, _APPEND, _MERGE = "full", "append", "merge"
-_NO_BATCH = -1
-_MARKER = "_written.json"
-_FOLDER_NAME = re.compile(rf"(\d+)_({_FULL}|{_APPEND}|{_MERGE})_(-?\d+)_[0-9a-f]+")
+BATCH = "_batch"
+_MARKER = "_table.json"
+_ROWS = "rows"
 
-# Merges are applied when the table is read. After this many, they are folded into a fresh copy.
-MAX_PENDING_MERGES = 32
 
+class _MarkedFolder:
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = str(location)
+        self._files = Files(spark)
 
-class ConcurrentWriteError(RuntimeError):
-    """Two jobs wrote to one table at once. This catches a job that was started twice, but it is not a lock."""
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._files.exists(child(self.location, _MARKER))
 
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether this batch, or a later one, has been written."""
+        return batch is not None and self._marker().get("batch", -1) >= batch
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    batch: int
-    folder: str
+    def _marker(self) -> dict[str, Any]:
+        return json.loads(self._files.read_text(child(self.location, _MARKER))) if self.exists() else {}
 
+    def _mark(self, **changes: Any) -> None:
+        self._files.replace_text(child(self.location, _MARKER), json.dumps(self._marker() | changes))
 
-class _Marker(NamedTuple):
-    schema: StructType
-    merge_keys: list[str]
+    def _scan(self) -> tuple[DataFrame, list[str], dict[str, Any]]:
+        """The scan of the current folder, the table's columns in their order, and the marker."""
+        if not (marker := self._marker()):
+            raise FileNotFoundError(f"there is no table at {self.location}")
+        schema = StructType.fromJson(marker["schema"])
+        scan = self.spark.read.schema(schema).parquet(child(self.location, marker["folder"]))
+        return scan, [quoted(name) for name in schema.names], marker
 
+    def _evolved(self, rows: DataFrame) -> DataFrame:
+        marker = self._marker()
+        return evolve(rows, StructType.fromJson(marker["schema"])) if marker else rows
 
-class Table:
-    """A stored table at a location.
 
-    Every write accepts new columns, keeps vanished ones as null and refuses a changed type. A write may carry a
-    `batch`, such as a load number or a stream's batch id. Batches ascend from 0, and one that the table has already
-    passed is skipped, which is what lets jobs restart without doubling rows.
-    """
+class Table(_MarkedFolder):
+    """A table that every write replaces whole."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = str(location)
-        self._files = Files(spark)
-
-    def exists(self, as_of: int | None = None) -> bool:
-        """Whether any write has finished, up to the batch `as_of` if one is given."""
-        return self._newest(as_of) is not None
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the result."""
+        scan, columns, _ = self._scan()
+        return scan.select(*columns)
 
-    def has_batch(self, batch: int | None) -> bool:
-        """Whether this batch, or a later one, has been written."""
-        newest = None if batch is None else self._newest()
-        return newest is not None and newest.batch >= batch
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows now, or as they stood after the batch `as_of`. Later writes do not affect the result."""
-        rows, changes, keys = self._scan(as_of)
-        return rows if changes is None else apply_changes(rows, changes, keys)
-
-    def read_keys(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """Like `read`, for only the `wanted` values of the merge key, null included, picked before any join."""
-        rows, changes, keys = self._scan(as_of)
-        rows = having_keys(rows, wanted, nulls_match=True)
-        return rows if changes is None else apply_changes(rows, having_keys(changes, wanted, nulls_match=True), keys)
-
-    def read_inserted(self, as_of: int | None = None) -> DataFrame:
-        """Like `read`, but without pending updates and deletes, which saves the join that applies them."""
-        rows, changes, _ = self._scan(as_of)
-        if changes is None:
-            return rows
-        return rows.unionByName(changes.where(F.col(CHANGE) == INSERT).drop(CHANGE, BATCH_ORDER))
-
-    def overwrite(self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
+    def overwrite(
+        self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = (), note: Any = None
+    ) -> None:
         """Create the table or replace all its rows, which may be computed from the table itself.
 
-        With `partition_by` there is one folder per value. Rows are rebalanced first, so that a large value is written
-        by many tasks and a small one does not scatter into tiny files.
+        Args:
+            rows: The new content.
+            batch: The number of this write, if it must happen only once.
+            partition_by: Columns with one folder per value. Rows are rebalanced first, so that a large value is
+                written by many tasks and a small one does not scatter into tiny files.
+            note: A small JSON value to keep with the rows, such as what they were built from.
         """
-        if not self.has_batch(batch):
-            self._write(_FULL, rows.hint("rebalance", *partition_by) if partition_by else rows, batch, partition_by)
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows and leave the earlier ones as they are."""
         if self.has_batch(batch):
             return
-        newest = self._newest()
-        if newest and newest.kind == _MERGE:
-            self.compact()
-        self._write(_APPEND if newest else _FULL, rows, batch)
+        rows, folder = self._evolved(rows), f"{_ROWS}-{uuid.uuid4().hex}"
+        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        laid_out.write.partitionBy(*partition_by).parquet(child(self.location, folder))
+        self._mark(folder=folder, schema=rows.schema.jsonValue(), note=note, **({} if batch is None else {"batch": batch}))
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """Apply a change set of `operators.changes`. Only the changes are written, however large the table."""
-        if self.has_batch(batch):
-            return
-        if not self.exists():
-            self._write(_FULL, changes.where(F.col(CHANGE) != DELETE).drop(CHANGE), batch)
-            return
-        pending = [write for write in self._live_writes() if write.kind == _MERGE]
-        if len(pending) >= MAX_PENDING_MERGES or (pending and self._marker(pending[-1]).merge_keys != list(keys)):
-            self.compact()
-        self._write(_MERGE, changes, batch, merge_keys=keys)
+    def note(self) -> Any:
+        """What the last write noted; None if there is no table."""
+        return self._marker().get("note")
 
-    def compact(self) -> str:
-        """Return one plain Parquet folder that holds all current rows, writing it first if there is none."""
-        if len(self._live_writes()) > 1:
-            self._write(_FULL, self.read(), batch=None)
-        return self._newest().folder
+    def annotate(self, note: Any) -> None:
+        """Change the note of an existing table, and none of its rows."""
+        self._mark(note=note)
+
+    def version(self) -> str:
+        """A name that changes whenever the rows are written."""
+        return self._marker()["folder"]
+
+    def folder(self) -> str:
+        """The plain Parquet folder that holds the current rows."""
+        return child(self.location, self.version())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current rows no longer need, oldest first, for a retention policy to expire."""
-        oldest_needed = self._live_writes()[0].number
-        return sorted(write.folder for write in self._history() if write.number < oldest_needed)
-
-    def _scan(self, as_of: int | None) -> tuple[DataFrame, DataFrame | None, list[str]]:
-        """The plain rows, the change sets that are still to be applied to them, and the keys of those."""
-        copy, *later = writes = self._live_writes(as_of)
-        schema, keys = self._marker(writes[-1])
-        appended = [write.folder for write in later if write.kind == _APPEND]
-        merged = [write.folder for write in later if write.kind == _MERGE]
-
-        rows = self.spark.read.schema(schema).parquet(copy.folder)
-        if rows.columns != schema.names:
-            rows = rows.select(*map(quoted, schema.names))
-        if appended:
-            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*appended))
-        if not merged:
-            return rows, None, keys
-        change_schema = StructType(list(schema.fields)).add(CHANGE, "string").add(BATCH_ORDER, "integer")
-        return rows, self.spark.read.schema(change_schema).parquet(*merged), keys
-
-    def _write(
-        self,
-        kind: str,
-        rows: DataFrame,
-        batch: int | None,
-        partition_by: Sequence[str] = (),
-        merge_keys: Sequence[str] = (),
-    ) -> None:
-        number, last_batch = 0, _NO_BATCH
-        if newest := self._newest():
-            number, last_batch = newest.number + 1, newest.batch
-            rows = evolve(rows, self._marker(newest).schema)
-        marker = _Marker(StructType([field for field in rows.schema if field.name != CHANGE]), list(merge_keys))
-        if kind == _MERGE:
-            rows = rows.withColumn(BATCH_ORDER, F.lit(number))
-
-        name = f"{number:08d}_{kind}_{last_batch if batch is None else batch}_{uuid.uuid4().hex[:8]}"
-        folder = child(self.location, name)
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        if self._newest() != newest:
-            raise ConcurrentWriteError(f"another job wrote to {self.location} meanwhile, so this write does not count")
-        self._mark_finished(folder, marker)
-
-    def _mark_finished(self, folder: str, marker: _Marker) -> None:
-        content = {"schema": marker.schema.jsonValue(), "keys": marker.merge_keys}
-        self._files.create_text(child(folder, _MARKER), json.dumps(content))
-
-    def _marker(self, write: _Write) -> _Marker:
-        content = json.loads(self._files.read_text(child(write.folder, _MARKER)))
-        return _Marker(StructType.fromJson(content["schema"]), content["keys"])
-
-    def _history(self, as_of: int | None = None) -> Iterator[_Write]:
-        """The finished writes, newest first. Markers are checked only as far back as the caller reads."""
-        for name in filter(None, map(_FOLDER_NAME.fullmatch, reversed(self._files.names(self.location)))):
-            write = _Write(int(name[1]), name[2], int(name[3]), child(self.location, name[0]))
-            if (as_of is None or write.batch <= as_of) and self._files.exists(child(write.folder, _MARKER)):
-                yield write
-
-    def _newest(self, as_of: int | None = None) -> _Write | None:
-        return next(self._history(as_of), None)
-
-    def _live_writes(self, as_of: int | None = None) -> list[_Write]:
-        """The newest full copy and the writes after it, oldest first."""
-        writes = []
-        for write in self._history(as_of):
-            writes.append(write)
-            if write.kind == _FULL:
-                return writes[::-1]
-        raise FileNotFoundError(f"there is no table at {self.location}")
+        """The folders of earlier and unfinished writes, for a retention policy to expire while no job is running."""
+        folders = [child(self.location, name) for name in self._files.names(self.location) if name.startswith(_ROWS)]
+        return sorted(set(folders) - {self.folder()})
+
+
+class AppendTable(_MarkedFolder):
+    """A table that only grows. It is an ordinary Parquet folder, partitioned by the batch that added each row."""
+
+    def read(self, with_batch: bool = False) -> DataFrame:
+        """All rows so far, if wanted with the number of their batch in the column `_batch`."""
+        scan, columns, marker = self._scan()
+        return scan.where(F.col(BATCH) <= marker["batch"]).select(*columns, *([BATCH] if with_batch else []))
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add rows and leave the earlier ones as they are. The cost does not depend on how many those are."""
+        if self.has_batch(batch):
+            return
+        rows = self._evolved(rows)
+        # A batch's folder appears by a rename, so one that is there is whole, and only its marker was lost.
+        if not self._files.exists(self._folder_of(batch)):
+            draft = child(self.location, f"draft-{uuid.uuid4().hex}")
+            rows.write.parquet(draft)
+            self._files.move(draft, self._folder_of(batch))
+        else:
+            # A stateful stream advances only when its batch is computed.
+            rows.write.format("noop").mode("overwrite").save()
+        self._mark(folder=_ROWS, schema=rows.schema.jsonValue(), batch=batch)
+
+    def next_batch(self) -> int:
+        """The first number that no write has used, for appends that are never repeats."""
+        batch = self._marker().get("batch", -1) + 1
+        while self._files.exists(self._folder_of(batch)):
+            batch += 1
+        return batch
+
+    def _folder_of(self, batch: int) -> str:
+        return child(self.location, _ROWS, f"{BATCH}={batch}")
 
 
 class Layer:
@@ -206,3 +153,7 @@ class Layer:
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, child(self.root, name))
+
+    def appended(self, name: str) -> AppendTable:
+        """The table of that name, as one that only grows."""
+        return AppendTable(self.spark, child(self.root, name))

@@ -17,8 +17,7 @@ class BronzeUpsert(StreamJob):
     Rows carry their `load_no`. Loads must arrive in ascending order and each at once, for example as a renamed folder.
     """
 
-    # A load is accepted or refused as a whole, so a micro-batch must never end inside one.
-    max_batch_bytes = None
+    takes_whole_deliveries = True
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, dataset: Dataset):
         super().__init__(spark, root)
@@ -36,3 +35,6 @@ class BronzeUpsert(StreamJob):
     def store_load(self, load: DataFrame, load_no: int) -> None:
         """Apply one load, unless the table already has it."""
         self.table.upsert(load, load_no)
+
+    def current(self) -> DataFrame:
+        return self.table.rows.read()

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+IS_NEW = "is_new"
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it.
+
+def sightings(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """In update mode, each key that a micro-batch holds, with its `totals` so far and whether it `is_new`.
 
     In a stream, `dropDuplicates` combines nothing before its shuffle and sends every copy of a row to the same task.
-    So each Arrow batch is thinned out where it was read, which leaves one copy in thousands.
+    An aggregate does combine them. A key is new if it has been seen at only one time, as each micro-batch has its own.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+    stamped = rows.withColumn("_seen", F.current_timestamp())
+    return stamped.groupBy(*keys).agg((F.min("_seen") == F.max("_seen")).alias(IS_NEW), *totals)

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.operators.changes import UPDATE, marked
 from ordermill.session import overridden
 from ordermill.sources.files import child
-from ordermill.sources.table import Layer, Table
+from ordermill.sources.table import AppendTable, Layer, Table
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -24,11 +22,14 @@ class StreamJob(ABC):
 
     Attributes:
         max_batch_bytes: The most input that one micro-batch takes, so that a backlog is worked off in steps. None
-            takes all that has arrived.
+            takes all that has arrived. No result depends on it.
+        takes_whole_deliveries: Whether the job judges what arrives together as a whole. Then no micro-batch may end
+            inside a delivery, so `max_batch_bytes` does not apply.
     """
 
     output_mode = "append"
     max_batch_bytes: int | None = 16 * 2**30
+    takes_whole_deliveries = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,6 +43,10 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch. Calling it again with the same batch changes nothing."""
 
+    @abstractmethod
+    def current(self) -> DataFrame:
+        """The job's result so far, read from its stored tables."""
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume. With an interval such as `1 minute` it keeps running; without, it stops once caught up."""
         writer = (
@@ -59,13 +64,13 @@ class StreamJob(ABC):
     def arrivals(self, inbox: str, schema: str) -> DataFrame:
         """The rows of all Parquet files that appear anywhere under a folder, however old their timestamps are."""
         reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-        if self.max_batch_bytes:
+        if self.max_batch_bytes and not self.takes_whole_deliveries:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         return reader.parquet(inbox)
 
 
 class AggregateJob(StreamJob):
-    """A streaming aggregate, of which only the changed groups are merged into a stored table.
+    """A streaming aggregate, of which each micro-batch brings only the groups that it changed.
 
     There is no watermark, because no row may be dropped for being late. The state therefore grows with the keys, and
     is kept in RocksDB rather than on the heap unless the session names another store.
@@ -78,10 +83,14 @@ class AggregateJob(StreamJob):
     output_mode = "update"
     state_partitions: int | None = None
 
-    def __init__(self, spark: SparkSession, root: str, table_name: str, keys: Sequence[str]):
-        super().__init__(spark, root)
-        self.table: Table = self.tables[table_name]
-        self._keys = keys
+    @property
+    @abstractmethod
+    def table(self) -> Table | AppendTable:
+        """The table that `store_groups` writes."""
+
+    @abstractmethod
+    def store_groups(self, groups: DataFrame, batch_id: int) -> None:
+        """Write the changed groups of a new micro-batch to `table`, in a plan that reads them once."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
@@ -101,4 +110,4 @@ class AggregateJob(StreamJob):
             # The state advances only when the batch is computed, even if its rows are already stored.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            self.table.merge(marked(batch, UPDATE), self._keys, batch_id)
+            self.store_groups(batch, batch_id)

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
-from ordermill.operators.changes import UPDATE, marked
 from ordermill.operators.copies import COPIES, count_of, sum_of
 from ordermill.operators.frames import union_all
 from ordermill.sources.extract import ORDER_DETAILS, ORDERS
+from ordermill.sources.scratch import materialized
+from ordermill.sources.table import Table
 from ordermill.streaming.bronze import BronzeUpsert
-from ordermill.streaming.dedup import first_sightings
+from ordermill.streaming.dedup import IS_NEW, sightings
 from ordermill.streaming.job import AggregateJob, StreamJob
 from ordermill.streaming.lookups import OrderLookups
 from ordermill.transforms import kpis
 from ordermill.transforms.items import conform_lines
-from ordermill.transforms.orders import valid_orders
 
 
 class CustomerKpis(StreamJob):
-    """Adds arriving orders to the stored totals of their customers, and rewrites only those customers.
+    """Appends to `increments` what each micro-batch adds to the totals of its customers. Nothing earlier is read.
 
     The joins run inside the micro-batch rather than ahead of a streaming aggregate, because Spark turns adaptive
     execution, and with it the splitting of hot keys, off in stateful streams.
@@ -28,7 +30,7 @@ class CustomerKpis(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, lookups: OrderLookups):
         super().__init__(spark, root)
-        self.table = self.tables["customer_kpis"]
+        self.increments = self.tables.appended("customer_kpi_increments")
         self._inbox = inbox
         self._lookups = lookups
 
@@ -36,37 +38,52 @@ class CustomerKpis(StreamJob):
         return self.arrivals(self._inbox, ORDERS.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        key = "customer_id"
-        totals = kpis.customer_kpis(self._lookups.priced_orders(batch)).drop("value_tier")
-        if self.table.exists():
-            so_far = self.table.read_keys(valid_orders(batch).select(key)).select(*totals.columns)
-            sums = [F.sum(name).alias(name) for name in totals.columns if name != key]
-            totals = totals.unionByName(so_far).groupBy(key).agg(*sums)
-        self.table.merge(marked(kpis.with_value_tier(totals, self._lookups.policy), UPDATE), [key], batch_id)
+        self.increments.append(kpis.customer_kpis(self._lookups.priced_orders(batch)).drop("value_tier"), batch_id)
+
+    def current(self) -> DataFrame:
+        increments = self.increments.read()
+        totals = increments.groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in increments.columns[1:]])
+        return kpis.with_value_tier(totals, self._lookups.policy)
 
 
 class ProductKpis(AggregateJob):
-    """Keeps units and exact distinct orders per item as state, and prices them into `kpis` after every micro-batch."""
+    """Keeps units and exact distinct orders per item, and prices them into `kpis` after every micro-batch.
+
+    The state has a row for each pair of item and order, and one without an order that sums the item's units.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, items: DataFrame):
-        super().__init__(spark, root, "item_sales", ["item_id"])
+        super().__init__(spark, root)
         self.kpis = self.tables["product_kpis"]
         self._inbox = inbox
         self._items = items
 
+    @property
+    def table(self) -> Table:
+        return self.tables["item_sales"]
+
     def stream(self) -> DataFrame:
         lines = conform_lines(self.arrivals(self._inbox, ORDER_DETAILS.schema)).dropna(subset="item_id")
-        new_pairs = first_sightings(lines.select("item_id", "order_id").dropna())
-        return (
-            union_all([lines.drop("order_id"), new_pairs])
-            .groupBy("item_id")
-            .agg(F.sum("quantity").alias("units"), F.count("order_id").alias("orders"))
+        units_and_pairs = union_all([lines.drop("order_id"), lines.drop("quantity").dropna()])
+        return sightings(units_and_pairs, ["item_id", "order_id"], F.sum("quantity").alias("units"))
+
+    def store_groups(self, groups: DataFrame, batch_id: int) -> None:
+        is_pair = F.col("order_id").isNotNull()
+        new_order = (is_pair & F.col(IS_NEW)).cast("bigint")
+        sales = groups.select("item_id", F.col("units").alias("units_now"), new_order.alias("orders"))
+        earlier = self.table.read() if self.table.exists() else groups.select("item_id", "units").limit(0)
+        totals = union_all([sales, earlier]).groupBy("item_id").agg(
+            F.coalesce(F.max("units_now"), F.max("units")).alias("units"), F.sum("orders").alias("orders")
         )
+        self.table.overwrite(totals, batch_id)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         super().store(batch, batch_id)
         self.kpis.overwrite(kpis.value_item_sales(self.table.read(), self._items), batch_id)
 
+    def current(self) -> DataFrame:
+        return self.kpis.read()
+
 
 class MonthlyKpis(BronzeUpsert):
     """Upserts order loads, and corrects `kpis` by what the new versions add and the replaced versions had added.
@@ -82,27 +99,19 @@ class MonthlyKpis(BronzeUpsert):
         self._lookups = lookups
 
     def store_load(self, load: DataFrame, load_no: int) -> None:
-        super().store_load(load, load_no)
-        was_refused = not self.table.rows.has_batch(load_no)
-        if was_refused or self.kpis.has_batch(load_no):
-            return
-        signed_orders = self._signed_orders(load, load_no).persist()
-        try:
-            # Filling the cache first tells the planner how few these rows are, so it filters the lookups by them.
-            signed_orders.count()
+        self.table.upsert(load, load_no, before_write=partial(self._correct, load_no))
+
+    def current(self) -> DataFrame:
+        return self.kpis.read()
+
+    def _correct(self, load_no: int, leaving: DataFrame, entering: DataFrame) -> None:
+        """This runs before the orders are written, so a restart still finds the old versions."""
+        signed = union_all([entering.withColumn(COPIES, F.lit(1)), leaving.withColumn(COPIES, F.lit(-1))])
+        # Storing them tells the planner how few these rows are, so it filters the lookups by them.
+        with materialized(signed) as signed_orders:
             self._post(self._entries(signed_orders), load_no)
-        finally:
-            signed_orders.unpersist()
         self.kpis.overwrite(self._published(), load_no)
 
-    def _signed_orders(self, load: DataFrame, load_no: int) -> DataFrame:
-        """The rows of the load's ids, with 1 as `copies` as they are after the load and -1 as they were before it."""
-        orders, ids = self.table.rows, load.select("id")
-        after = orders.read_keys(ids, as_of=load_no).withColumn(COPIES, F.lit(1))
-        if not orders.exists(as_of=load_no - 1):
-            return after
-        return after.unionByName(orders.read_keys(ids, as_of=load_no - 1).withColumn(COPIES, F.lit(-1)))
-
     def _post(self, entries: DataFrame, load_no: int) -> None:
         if self._ledger.exists():
             entries = entries.unionByName(self._ledger.read())

@@ -7,37 +7,71 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.business import order_status
 from ordermill.functions.numbers import MONEY
+from ordermill.operators.changes import newest_rows
 from ordermill.operators.frames import union_all
 from ordermill.operators.loads import LOAD_NO
 from ordermill.sources.extract import ORDER_DETAILS, ORDERS
-from ordermill.streaming.dedup import first_sightings
+from ordermill.sources.scratch import materialize
+from ordermill.sources.table import BATCH, AppendTable, Table
+from ordermill.streaming.dedup import IS_NEW, sightings
 from ordermill.streaming.job import AggregateJob
 from ordermill.transforms.items import conform_lines
-from ordermill.transforms.kpis import price_lines
+from ordermill.transforms.kpis import price_list, with_line_totals
 from ordermill.transforms.orders import ORDER_RULES, conform_orders, valid_orders
 
+# The lines of one item are priced by this many tasks.
+_PRICE_SALTS = 32
+
 
 class DailyOrders(AggregateJob):
     """Counts all and valid orders per day of creation. A row that the source sends again, however late, counts once."""
 
     def __init__(self, spark: SparkSession, inbox: str, root: str):
-        super().__init__(spark, root, "daily_orders", ["order_date"])
+        super().__init__(spark, root)
         self._inbox = inbox
 
+    @property
+    def table(self) -> Table:
+        return self.tables["daily_orders"]
+
     def stream(self) -> DataFrame:
         orders = conform_orders(self.arrivals(self._inbox, ORDERS.schema)).dropna(subset="order_date")
-        return (
-            first_sightings(orders)
-            .groupBy("order_date")
-            .agg(F.count("*").alias("order_count"), F.count_if(~ORDER_RULES.is_broken()).alias("valid_count"))
-        )
+        return sightings(orders, orders.columns)
+
+    def store_groups(self, groups: DataFrame, batch_id: int) -> None:
+        counts = {"order_count": F.lit(1), "valid_count": (~ORDER_RULES.is_broken()).cast("int")}
+        rows = groups.where(IS_NEW).withColumns(counts).select("order_date", *counts)
+        if self.table.exists():
+            rows = rows.unionByName(self.table.read())
+        self.table.overwrite(rows.groupBy("order_date").agg(*[F.sum(name).alias(name) for name in counts]), batch_id)
+
+    def current(self) -> DataFrame:
+        return self.table.read()
+
+
+class PerOrderJob(AggregateJob):
+    """An aggregate with a row per order. That is too large to rewrite, so the rows that change are appended."""
 
+    key: str
 
-class OrderStatus(AggregateJob):
+    @property
+    def table(self) -> AppendTable:
+        return self.tables.appended("changes")
+
+    def store_groups(self, groups: DataFrame, batch_id: int) -> None:
+        self.table.append(groups, batch_id)
+
+    def current(self) -> DataFrame:
+        return newest_rows(self.table.read(with_batch=True), [self.key], BATCH)
+
+
+class OrderStatus(PerOrderJob):
     """Tracks each order's shipping status by its newest version: that of the highest load, then the latest times."""
 
+    key = "id"
+
     def __init__(self, spark: SparkSession, inbox: str, root: str):
-        super().__init__(spark, root, "order_status", ["id"])
+        super().__init__(spark, root)
         self._inbox = inbox
 
     def stream(self) -> DataFrame:
@@ -52,22 +86,30 @@ class OrderStatus(AggregateJob):
         )
 
 
-class OrderTotals(AggregateJob):
+class OrderTotals(PerOrderJob):
     """Matches a stream of orders with a stream of their lines, and stores a priced total once an order has both.
 
     A join of two streams would have to keep every row of both for ever. Here they feed one aggregate instead, so the
     state is one small row per order, in which early lines wait as a count and a sum.
     """
 
+    key = "order_id"
+
     def __init__(self, spark: SparkSession, order_inbox: str, line_inbox: str, root: str, items: DataFrame):
-        super().__init__(spark, root, "order_totals", ["order_id"])
+        super().__init__(spark, root)
         self._order_inbox = order_inbox
         self._line_inbox = line_inbox
-        self._items = items
+        salts = F.sequence(F.lit(0), F.lit(_PRICE_SALTS - 1))
+        self._prices = materialize(price_list(items).withColumn("salt", F.explode(salts)))
+
+    def priced(self, lines: DataFrame) -> DataFrame:
+        """The lines with their revenue. A stateful stream has no adaptive execution, so a hot item is split by a salt."""
+        salted = lines.withColumn("salt", F.pmod(F.hash("order_id", F.spark_partition_id()), F.lit(_PRICE_SALTS)))
+        return with_line_totals(salted.join(self._prices, ["item_id", "salt"], "left"))
 
     def stream(self) -> DataFrame:
         orders = valid_orders(self.arrivals(self._order_inbox, ORDERS.schema))
-        lines = price_lines(conform_lines(self.arrivals(self._line_inbox, ORDER_DETAILS.schema)), self._items, "left")
+        lines = self.priced(conform_lines(self.arrivals(self._line_inbox, ORDER_DETAILS.schema)))
         events = union_all(
             [
                 orders.select(F.col("id").alias("order_id"), "created_on"),

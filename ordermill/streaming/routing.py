@@ -11,9 +11,10 @@ from ordermill.concurrency import run_together
 from ordermill.operators.frames import stack
 from ordermill.policy import DEFAULT_POLICY, Policy
 from ordermill.sources.extract import ADDRESSES, ORDERS, Dataset
+from ordermill.sources.scratch import materialized
 from ordermill.streaming.job import StreamJob
-from ordermill.streaming.lookups import FixedTable
-from ordermill.transforms.addresses import route_addresses
+from ordermill.streaming.lookups import enrich_batch
+from ordermill.transforms.addresses import enrich_addresses, route_addresses
 from ordermill.transforms.orders import conform_orders, route_orders
 
 
@@ -22,23 +23,28 @@ class RoutingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, dataset: Dataset):
         super().__init__(spark, root)
-        self.silver = self.tables["silver"]
-        self.quarantine = self.tables["dlq"]
+        self.silver = self.tables.appended("silver")
+        self.quarantine = self.tables.appended("dlq")
         self._inbox = inbox
         self._dataset = dataset
 
     @abstractmethod
-    def route(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split raw rows into silver rows and quarantine rows."""
+    def enrich(self, raw: DataFrame) -> DataFrame:
+        """Clean raw rows and join them to their lookups."""
+
+    @abstractmethod
+    def route(self, enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Split enriched rows into silver rows and quarantine rows."""
 
     def stream(self) -> DataFrame:
         return self.arrivals(self._inbox, self._dataset.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        routes = zip((self.silver, self.quarantine), self.route(batch))
-        run_together(self.spark, [partial(table.append, rows, batch_id) for table, rows in routes])
+        with materialized(self.enrich(batch)) as enriched:
+            routes = zip((self.silver, self.quarantine), self.route(enriched))
+            run_together(self.spark, [partial(table.append, rows, batch_id) for table, rows in routes])
 
-    def routed_rows(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """The stored rows of both tables, with their `route`."""
         return stack({"silver": self.silver.read(), "dlq": self.quarantine.read()}, "route")
 
@@ -50,8 +56,11 @@ class AddressRouting(RoutingJob):
         super().__init__(spark, inbox, root, ADDRESSES)
         self._places = places
 
-    def route(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return route_addresses(raw, self._places)
+    def enrich(self, raw: DataFrame) -> DataFrame:
+        return enrich_addresses(raw, self._places)
+
+    def route(self, enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return route_addresses(enriched)
 
 
 class OrderRouting(RoutingJob):
@@ -67,12 +76,12 @@ class OrderRouting(RoutingJob):
         policy: Policy = DEFAULT_POLICY,
     ):
         super().__init__(spark, inbox, root, ORDERS)
-        self._addresses = FixedTable(addresses, "id")
-        self._customers = FixedTable(customers, "id")
+        self._addresses = addresses
+        self._customers = customers
         self._policy = policy
 
-    def route(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-        orders = conform_orders(raw)
-        addresses = self._addresses.covering(orders.select("address_id"))
-        customers = self._customers.covering(orders.select("customer_id"))
-        return route_orders(raw, addresses, customers, self._policy)
+    def enrich(self, raw: DataFrame) -> DataFrame:
+        return enrich_batch(conform_orders(raw), self._addresses, self._customers, self._policy)
+
+    def route(self, enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return route_orders(enriched)

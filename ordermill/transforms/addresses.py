@@ -67,13 +67,17 @@ def attach_postal_code(addresses: DataFrame, places: DataFrame) -> DataFrame:
     return led_by(matched.drop(*PLACE), _SILVER_COLUMNS)
 
 
-def route_addresses(raw: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean and enrich raw addresses, and split them into silver rows and quarantine rows.
+def enrich_addresses(raw: DataFrame, places: DataFrame) -> DataFrame:
+    """Clean raw addresses and give them their ZIP from a `zip_lookup`."""
+    return attach_postal_code(clean_addresses(raw), places)
+
+
+def route_addresses(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split enriched addresses into silver rows and quarantine rows. Both read the input, so pass stored rows.
 
     Every input row is in exactly one of the two. Quarantine rows keep the original line and list their faults, so
     that someone can repair them.
     """
-    enriched = attach_postal_code(clean_addresses(raw), places)
     return (
         ADDRESS_RULES.accepted(enriched).drop("addressline"),
         ADDRESS_RULES.rejected(enriched.withColumn("is_invalid", F.lit(True))),

@@ -6,23 +6,32 @@ nothing is left. Repeated rows count each time, but are carried as `copies`, so
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import business
 from ordermill.functions.dates import label_of_month_number, month_number
 from ordermill.functions.numbers import MONEY
-from ordermill.operators.copies import count_of, lookup_copies, sum_of
+from ordermill.operators.copies import COPIES, count_of, counted, lookup_copies, sum_of
 from ordermill.operators.joins import lookup
 from ordermill.policy import DEFAULT_POLICY, Policy
 
 
 def price_lines(lines: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Add `line_revenue` and `line_units`. An item that the catalog holds twice is sold twice, once at each price."""
-    catalog = items.groupBy(F.col("id").alias("item_id")).agg(*_catalog_totals())
+    return with_line_totals(lookup(lines, price_list(items), "item_id", how))
+
+
+def price_list(items: DataFrame) -> DataFrame:
+    """One row per `item_id`, with its `entries` in the catalog and the sum of their prices as `unit_revenue`."""
+    return items.groupBy(F.col("id").alias("item_id")).agg(*_catalog_totals())
+
+
+def with_line_totals(listed: DataFrame) -> DataFrame:
+    """Replace the columns that lines got from a `price_list` by their `line_revenue` and `line_units`."""
     quantity = F.col("quantity")
     priced = {"line_revenue": quantity * F.col("unit_revenue"), "line_units": quantity * F.col("entries")}
-    return lookup(lines, catalog, "item_id", how).withColumns(priced).drop("unit_revenue", "entries")
+    return listed.withColumns(priced).drop("unit_revenue", "entries")
 
 
 def order_revenue(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -88,17 +97,33 @@ def shipments(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     midnights passed between dispatch and delivery.
     """
     shipped = lookup_copies(orders, addresses.select(F.col("id").alias("address_id"), "state"), "address_id", "inner")
-    return shipped.withColumn("delivery_days", F.datediff("delivery_time", "dispatch_time"))
+    return _with_delivery_days(shipped)
+
 
+def shipments_of_valid_orders(orders: DataFrame, addresses: DataFrame, customers: DataFrame) -> DataFrame:
+    """The `shipments` of valid orders as if they had been enriched first, with a single join to the addresses.
 
-def regional_kpis(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Orders shipped and mean delivery days per state. Orders without a valid address are left out."""
-    shipped = shipments(orders, addresses)
+    Enrichment would multiply an order by the rows of its customer and of its address. The address side brings that
+    factor along with the state.
+    """
+    places = counted(addresses.select(F.col("id").alias("address_id"), "state"))
+    weighted = places.withColumn("_weight", F.col(COPIES) * F.sum(COPIES).over(Window.partitionBy("address_id")))
+    bought = lookup_copies(orders, customers.select(F.col("id").alias("customer_id")), "customer_id")
+    shipped = lookup(bought, weighted.drop(COPIES), "address_id", "inner")
+    return _with_delivery_days(shipped.withColumn(COPIES, F.col(COPIES) * F.col("_weight")).drop("_weight"))
+
+
+def regional_kpis(shipped: DataFrame) -> DataFrame:
+    """Orders shipped and mean delivery days per state, from `shipments`."""
     return shipped.groupBy("state").agg(
         count_of(shipped, "id").alias("total_orders_shipped"),
         F.round(sum_of(shipped, "delivery_days") / count_of(shipped), 1).alias("avg_delivery_time_days"),
     )
 
 
+def _with_delivery_days(shipped: DataFrame) -> DataFrame:
+    return shipped.withColumn("delivery_days", F.datediff("delivery_time", "dispatch_time"))
+
+
 def _catalog_totals() -> list[Column]:
     return [F.count("*").alias("entries"), F.sum("price").alias("unit_revenue")]

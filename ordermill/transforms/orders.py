@@ -85,16 +85,6 @@ def enrich_orders(
     return led_by(flagged.withColumns(decided).drop("metropolitan", "vip"), _SILVER_COLUMNS)
 
 
-def route_orders(
-    raw: DataFrame, addresses: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> tuple[DataFrame, DataFrame]:
-    """Conform and enrich raw orders, and split them into silver rows and quarantine rows.
-
-    The split comes before the joins, so each order is shuffled for one side only.
-    """
-    orders = conform_orders(raw)
-    accepted, rejected = (
-        expanded(enrich_orders(side, addresses, customers, policy))
-        for side in (ORDER_RULES.accepted(orders), ORDER_RULES.rejected(orders))
-    )
-    return accepted, rejected
+def route_orders(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split enriched orders into silver rows and quarantine rows. Both read the input, so pass stored rows."""
+    return expanded(ORDER_RULES.accepted(enriched)), expanded(ORDER_RULES.rejected(enriched))

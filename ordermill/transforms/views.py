@@ -98,7 +98,12 @@ class SalesViews:
         """`product_kpis` without the count of orders, which is all that needs the lines to be consolidated."""
         return kpis.product_kpis(self.lines, self.items).drop("unique_orders_containing_item")
 
+    @cached_property
+    def shipments(self) -> DataFrame:
+        """One row, counted in `copies`, for each pair of a silver order and a silver address with its id."""
+        return kpis.shipments_of_valid_orders(self.valid_orders, self.addresses, self.customers)
+
     @cached_property
     def regional_kpis(self) -> DataFrame:
         """The gold regional table."""
-        return kpis.regional_kpis(self.orders, self.addresses)
+        return kpis.regional_kpis(self.shipments)

@@ -22,6 +22,8 @@ SCHEMAS = {
     "address_updates": ADDRESSES.load_schema,
     "item_updates": ITEMS.load_schema,
     "order_updates": ORDERS.load_schema,
+    "supplier_offers": "ItemId bigint, supplierId bigint, leadTimeDays int",
+    "stock_levels": "warehouseId bigint, ItemId bigint, onHand int, onOrder int",
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -63,13 +65,18 @@ _ZIPS = [
 def write_extract(folder: Path, **tables: list[tuple]) -> str:
     """Write an extract in which the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, columns in SCHEMAS.items():
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, columns.split(", "))])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_table(folder, name, tables.get(name, []))
     return str(folder)
 
 
+def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
+    """Write or replace one table of an extract."""
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", "))])
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
+
+
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
     """Small tables with every kind of dirt: nulls, repeats, hot and extreme keys, refused loads and skipped numbers."""
     rng = random.Random(seed)
@@ -135,4 +142,6 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "address_updates": later_loads(address, 120, refused=1),
         "item_updates": [row for row in later_loads(item, 90, refused=0) if row[-1] != 2],
         "order_updates": later_loads(order, 400, refused=2),
+        "supplier_offers": [(key(30), key(3), rng.choice([None, -1, 0, 7, 7, 60, 2**31 - 1])) for _ in range(70)],
+        "stock_levels": [(key(2), key(25), rng.choice([None, -3, 0, 9, 80]), rng.choice([None, 4])) for _ in range(60)],
     }

@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,12 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(map(comparable, row)) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of their last stage produces."""
+    tasks = Counter(rows.select(F.spark_partition_id(), F.xxhash64("*")).toArrow().column(0).to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def open_extract(extract_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each file of an extract."""
     connection = duckdb.connect(config={"threads": 2})
@@ -82,13 +89,13 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable[..., object]) -> I
 @contextmanager
 def fail_once(monkeypatch: pytest.MonkeyPatch, writing_to: str) -> Iterator[None]:
     """Expect the block to fail, because a write to a matching location dies just before it would count."""
-    create_text = Files.create_text
+    replace_text = Files.replace_text
 
     def dying(files: Files, location: str, text: str) -> None:
         if writing_to in location:
             raise OSError("power cut")
-        create_text(files, location, text)
+        replace_text(files, location, text)
 
     with monkeypatch.context() as patches, pytest.raises(Exception, match="power cut"):
-        patches.setattr(Files, "create_text", dying)
+        patches.setattr(Files, "replace_text", dying)
         yield

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import text
 from ordermill.reports.addresses import suggest_repairs
 from ordermill.sources.extract import ADDRESSES
-from ordermill.transforms.addresses import clean_addresses, route_addresses, zip_lookup
+from ordermill.transforms.addresses import clean_addresses, enrich_addresses, route_addresses, zip_lookup
 from tests.support import bag, frame
 
 ZIPS = [
@@ -58,7 +58,7 @@ PLACES = [
 
 def route(spark, rows, schema=ADDRESSES.schema):
     places = zip_lookup(frame(spark, "zip string, city string, state_name string", ZIPS))
-    return route_addresses(frame(spark, schema, rows), places)
+    return route_addresses(enrich_addresses(frame(spark, schema, rows), places))
 
 
 def test_each_line_is_parsed_and_sent_to_exactly_one_side(spark):

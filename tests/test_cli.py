@@ -55,15 +55,20 @@ def test_a_whole_run_takes_business_values_from_a_file(spark, ordermill, messy_e
     assert bag(customers.select("value_tier", "total_coupons_received").distinct()) == bag([("Any", 0)])
 
 
-def test_a_streamed_table_is_compacted_for_other_tools(spark, ordermill, warehouse, messy_extract, tmp_path, capsys):
+def test_the_result_of_a_stream_is_written_out_for_other_tools(spark, ordermill, warehouse, messy_extract, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     for number, piece in enumerate(Extract(spark, messy_extract).first(ORDERS).randomSplit([1.0, 1.0], seed=0)):
         piece.write.parquet(str(inbox / "orders" / str(number)))
-        ordermill("stream", "customer-kpis", "--inbox", inbox, "--output", output, "--warehouse", warehouse.root)
-    ordermill("compact", output / "customer_kpis")
-    folders = [line.split(" ", 1) for line in capsys.readouterr().out.splitlines()]
-    assert [state for state, _ in folders] == ["current", "superseded", "superseded"]
-    assert_matches_sql(spark.read.parquet(folders[0][1]), statement("customer_kpis"), messy_extract)
+        locations = ["--inbox", inbox, "--output", output, "--warehouse", warehouse.root]
+        ordermill("stream", "customer-kpis", *locations, "--snapshot", tmp_path / str(number))
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "1")), statement("customer_kpis"), messy_extract)
+
+
+def test_other_tools_are_told_the_folder_of_a_table(spark, ordermill, warehouse, messy_extract, capsys):
+    capsys.readouterr()
+    ordermill("folders", warehouse.gold["customer_kpis"].location)
+    folder = capsys.readouterr().out.removeprefix("current ").strip()
+    assert_matches_sql(spark.read.parquet(folder), statement("customer_kpis"), messy_extract)
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)

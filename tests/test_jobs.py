@@ -18,8 +18,8 @@ from ordermill.policy import Policy
 from ordermill.queries.locations import export_zip_csv, new_namespace
 from ordermill.queries.statements import statement
 from ordermill.sources.extract import ADDRESSES, CUSTOMERS, ITEMS, ORDER_DETAILS, ORDERS, Extract
-from ordermill.sources.table import Table
-from tests.extracts import messy_tables, write_extract
+from ordermill.sources.table import AppendTable, Table
+from tests.extracts import messy_tables, write_extract, write_table
 from tests.support import assert_matches_sql, bag, fail_once, frame, sql_rows
 
 LOADS = (0, 1, 2, 5)
@@ -50,26 +50,31 @@ def test_the_census_counts_rows_and_keys_after_all_loads(bronze, messy_extract):
     assert_matches_sql(bronze.census(), statement("final_bronze_census"), messy_extract)
 
 
-def test_the_audit_logs_each_load_once(spark, bronze, messy_extract):
-    before = bag(bronze.audit_log.read())
-    audit_completeness(spark, messy_extract, bronze.root, LOADS[-1])
+def test_bronze_is_read_by_a_plain_scan_after_any_number_of_loads(bronze, capsys):
+    bronze.read(ORDERS).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_the_audit_log_holds_the_verdicts_on_each_load(bronze, messy_extract):
     log = bronze.audit_log.read()
-    assert bag(log) == before
-    assert_matches_sql(log.drop("log_timestamp"), statement("audit_verdicts"), messy_extract)
+    assert_matches_sql(log.drop("audit_no", "log_timestamp"), statement("audit_verdicts"), messy_extract)
     assert log.dtypes[-1] == ("log_timestamp", "timestamp_ntz")
     assert log.where("log_timestamp IS NULL").isEmpty()
 
 
-def test_an_ingest_that_dies_while_writing_is_finished_by_the_next(spark, bronze, messy_extract, tmp_path, monkeypatch):
-    ingest(spark, messy_extract, tmp_path)
+def test_an_ingest_that_dies_while_writing_is_finished_by_the_next(spark, messy_extract, tmp_path, monkeypatch):
+    broken, unbroken = Bronze(spark, tmp_path / "broken"), Bronze(spark, tmp_path / "unbroken")
+    ingest(spark, messy_extract, broken.root)
     with fail_once(monkeypatch, writing_to="/orders/"):
-        ingest(spark, messy_extract, tmp_path, [1])
-    assert bag(Bronze(spark, tmp_path).read(ORDERS)) == bag(bronze.read(ORDERS, as_of=0))
+        ingest(spark, messy_extract, broken.root, [1])
+    assert bag(broken.read(ORDERS)) == bag(Extract(spark, messy_extract).first(ORDERS))
 
-    assert [dataset for dataset, _ in ingest(spark, messy_extract, tmp_path, [0, 1])] == [ORDERS]
-    assert ingest(spark, messy_extract, tmp_path, [0, 1]) == []
+    assert [entry.dataset for entry in ingest(spark, messy_extract, broken.root, [0, 1])] == [ORDERS]
+    assert ingest(spark, messy_extract, broken.root, [0, 1]) == []
+    ingest(spark, messy_extract, unbroken.root, [0, 1])
     for dataset in (CUSTOMERS, ADDRESSES, ORDERS):
-        assert bag(Bronze(spark, tmp_path).read(dataset)) == bag(bronze.read(dataset, as_of=1))
+        assert bag(broken.read(dataset)) == bag(unbroken.read(dataset))
 
 
 def test_a_source_that_exports_everything_again_is_upserted_too(spark, tmp_path):
@@ -77,10 +82,53 @@ def test_a_source_that_exports_everything_again_is_upserted_too(spark, tmp_path)
     monday = write_extract(tmp_path / "monday", raw_items=[(1, "Bean", None, 1.0), (2, "Pea", None, 1.0)])
     tuesday = write_extract(tmp_path / "tuesday", raw_items=[(2, "Pea", None, 3.0)])
     ingest(spark, monday, root)
-    ingest(spark, tuesday, root, [1], full_extract=True)
+    ingest(spark, tuesday, root)
     assert bag(Bronze(spark, root).read(ITEMS).select("id", "price")) == bag([(1, 1.0), (2, 3.0)])
-    verdicts = audit_completeness(spark, tuesday, root, 1, full_extract=True, logged_at=noon)
-    assert bag(verdicts.where("difference <> 0")) == bag([(1, "Items", 1, 2, -1, "WARNING (Data Duplication)", noon)])
+    verdicts = audit_completeness(spark, tuesday, root, logged_at=noon)
+    warning = (1, None, "Items", 1, 2, -1, "WARNING (Data Duplication)", noon)
+    assert bag(verdicts.where("difference <> 0")) == bag([warning])
+
+
+def test_a_refresh_takes_whatever_has_changed_and_nothing_twice(spark, messy_extract, tmp_path, caplog):
+    source, root, day = tmp_path / "source", tmp_path / "warehouse", [datetime(2024, 1, 1)] * 3
+    zip_csv = export_zip_csv(spark, messy_extract)
+
+    def export(orders, price):
+        write_extract(
+            source,
+            raw_orders=[(key, 1, 1, *day) for key in orders],
+            raw_items=[(1, "Pea", None, price)],
+            raw_order_details=[(key, 1, 1) for key in range(1, 9)],
+        )
+
+    def refreshed():
+        months = refresh_warehouse(spark, str(source), zip_csv, root).gold["monthly_kpis"].read()
+        return tuple(months.select("total_monthly_orders", "total_monthly_revenue").first())
+
+    export([1], 2.0)
+    assert refreshed() == (1, 2)
+    export([1, 2], 9.0)
+    assert refreshed() == (2, 18)
+
+    export([1, 2, 3, None], 1.0)
+    ingest(spark, str(source), root / "bronze")
+    assert refreshed() == (3, 3)
+
+    write_table(source, "item_updates", [(1, "Pea", None, 5.0, 1)])
+    assert refreshed() == (3, 15)
+    write_table(source, "order_updates", [(4, 1, 1, *day, 1), (None, 1, 1, *day, 1)])
+    assert refreshed() == (4, 20)
+
+    tables = set(root.glob("*/*/rows-*"))
+    assert refreshed() == (4, 20)
+    assert set(root.glob("*/*/rows-*")) == tables
+    log = Bronze(spark, root / "bronze").audit_log
+    assert bag(log.read().groupBy("status").count()) == bag([("SUCCESS (100% Match)", 30)])
+
+    write_table(source, "order_updates", [(key, 1, 1, *day, 1) for key in (4, 5, None)])
+    assert refreshed() == (4, 20)
+    assert "load 1 of orders changed after its turn" in caplog.text
+    assert bag(log.read().where("difference <> 0").select("audit_no", "table_name")) == bag([(7, "Orders")])
 
 
 def test_exports_are_also_found_under_their_plain_names_and_without_later_loads(spark, tmp_path):
@@ -91,13 +139,13 @@ def test_exports_are_also_found_under_their_plain_names_and_without_later_loads(
     assert extract.all_loads([ITEMS]) == [0]
 
 
-def test_customer_kpi_changes_lead_from_each_load_to_the_next(spark, bronze, tmp_path, monkeypatch):
-    kpis, log = Table(spark, tmp_path / "kpis"), Table(spark, tmp_path / "log")
-    update = partial(update_customer_kpis, spark, bronze.root, kpis.location, log.location)
+def test_customer_kpi_changes_lead_from_each_load_to_the_next(spark, messy_extract, tmp_path, monkeypatch):
+    kpis, log = Table(spark, tmp_path / "kpis"), AppendTable(spark, tmp_path / "log")
+    update = partial(update_customer_kpis, spark, tmp_path / "bronze", kpis.location, log.location)
     expected, before = [], None
     for load_no in LOADS:
         sent_so_far = {
-            name: [row for row in rows if name.startswith("raw_") or row[-1] <= load_no]
+            name: [row for row in rows if not name.endswith("_updates") or row[-1] <= load_no]
             for name, rows in messy_tables(seed=7).items()
         }
         after = {
@@ -116,8 +164,9 @@ def test_customer_kpi_changes_lead_from_each_load_to_the_next(spark, bronze, tmp
                 for customer, values in after.items()
                 if values != before.get(customer)
             ]
+        ingest(spark, messy_extract, tmp_path / "bronze", [load_no])
         if load_no == 1:
-            with fail_once(monkeypatch, writing_to="/kpis/"):
+            with fail_once(monkeypatch, writing_to="/kpis/_"):
                 update(load_no)
         update(load_no)
         assert bag(kpis.read()) == bag((customer, *values) for customer, values in after.items())
@@ -143,7 +192,7 @@ def test_a_refresh_that_stops_between_layers_resumes_from_storage(spark, messy_e
     check = partial(assert_matches_sql, extract_dir=messy_extract)
 
     def files(layer):
-        return set(Path(tmp_path, layer).rglob("*"))
+        return set(Path(tmp_path, layer).glob("*/rows-*/*"))
 
     warehouse = refresh(through_load=0)
     for dataset in (ADDRESSES, CUSTOMERS, ITEMS, ORDERS):
@@ -160,7 +209,7 @@ def test_a_refresh_that_stops_between_layers_resumes_from_storage(spark, messy_e
     lower_layers = files("bronze") | files("silver") | files("dlq")
     check(refresh().gold.all_kpis(), statement("raw_to_gold_refresh"))
     assert files("bronze") | files("silver") | files("dlq") == lower_layers
-    assert bag(warehouse.bronze.audit_log.read().groupBy("load_no").count()) == bag([(0, 5), (LOADS[-1], 5)])
+    assert bag(warehouse.bronze.audit_log.read().groupBy("load_no").count()) == bag([(0, 5), (LOADS[-1], 10)])
 
     totals = bag(warehouse.gold.control_totals())
     gold = build_gold(spark, warehouse.silver.tables.root, warehouse.gold.root, Policy(base_tier="Any", upper_tiers=()))

@@ -14,7 +14,7 @@ from ordermill.policy import Policy
 from ordermill.sources.extract import CUSTOMERS, ITEMS, ORDERS
 from ordermill.transforms.customers import conform_customers
 from ordermill.transforms.items import conform_items
-from ordermill.transforms.orders import ORDER_RULES, conform_orders, route_orders
+from ordermill.transforms.orders import ORDER_RULES, conform_orders, enrich_orders, route_orders
 from ordermill.transforms.views import SalesViews
 from tests.extracts import write_extract
 from tests.support import bag, frame
@@ -68,7 +68,7 @@ def test_only_metropolitan_orders_of_vips_who_are_no_affiliates_earn_a_coupon(sp
     customers = conform_customers(frame(spark, CUSTOMERS.schema, accounts))
     addresses = frame(spark, "id bigint, city string", [(n, case[2]) for n, case in enumerate(cases) if case[2]])
     orders = frame(spark, ORDERS.schema, [(n, n, n, ONE, TWO, THREE) for n in range(len(cases))])
-    accepted, _ = route_orders(orders, addresses, customers, policy)
+    accepted, _ = route_orders(enrich_orders(conform_orders(orders), addresses, customers, policy))
     assert bag(accepted.select("id", "coupon_amount")) == bag(enumerate(coupons))
 
 

@@ -6,18 +6,20 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_k
 from ordermill.queries.registry import QUERIES
 from ordermill.sources.extract import ORDERS
-from ordermill.streaming.kpis import CustomerKpis
+from ordermill.streaming.kpis import CustomerKpis, ProductKpis
 from ordermill.streaming.lookups import OrderLookups
+from ordermill.streaming.orders import DailyOrders, OrderTotals
 from ordermill.streaming.replay import Feed, replay
-from ordermill.transforms.orders import route_orders
 from ordermill.transforms.views import SalesViews
-from tests.support import frame
+from tests.extracts import write_table
+from tests.support import frame, largest_task_share
 
 
 @pytest.fixture
@@ -38,6 +40,7 @@ def skew_sensitive_spark(spark):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     return session
 
 
@@ -73,13 +76,65 @@ def test_customer_kpis_scan_each_dataset_once_and_only_the_columns_they_need(spa
     assert "IsNotNull(deliveredOn)" in plan
 
 
-def test_each_side_of_the_order_job_shuffles_the_orders_from_one_scan(spark, small_extract, plan_of):
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written to Parquet during a test, each measured by a function that the test gives."""
+    write_parquet = DataFrameWriter.parquet
+
+    def watch(measure):
+        measures = []
+        monkeypatch.setattr(
+            DataFrameWriter, "parquet", lambda writer, to: measures.append(measure(writer._df)) or write_parquet(writer, to)
+        )
+        return measures
+
+    return watch
+
+
+@pytest.mark.parametrize(("query", "dataset"), [("silver_orders", "raw_orders"), ("silver_addresses", "raw_addresses")])
+def test_a_job_with_two_outputs_scans_its_dataset_once(spark, small_extract, written, query, dataset):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    scans = written(lambda rows: rows._jdf.queryExecution().executedPlan().toString().count(f"{dataset}.parquet"))
+    QUERIES[query](session, small_extract)
+    assert sum(scans) == 1
+
+
+@pytest.mark.parametrize(("view", "shuffles"), [("customer_kpis", 13), ("regional_kpis", 8), ("product_kpis", 5)])
+def test_kpis_need_no_more_shuffles_than_these(shuffling_spark, small_extract, plan_of, view, shuffles):
+    plan = plan_of(getattr(SalesViews.of_extract(shuffling_spark, small_extract), view))
+    assert plan.count(") Exchange") <= shuffles
+    assert len(re.findall("ReadSchema: .*addressline", plan)) <= 1
+
+
+@pytest.mark.parametrize("hot_item", [7, None])
+def test_the_lines_of_a_hot_item_are_priced_by_many_tasks_without_adaptive_execution(spark, tmp_path, hot_item):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    views = SalesViews.of_extract(session, small_extract)
-    for side in route_orders(views.raw(ORDERS), views.addresses, views.customers):
-        assert len(re.findall("ReadSchema: .*customerId", plan_of(side))) == 1
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    item = F.when(F.col("id") % 3 == 0, F.lit(hot_item)).otherwise(F.col("id") % 1000).alias("item_id")
+    lines = session.range(30_000).select(F.col("id").alias("order_id"), item, F.lit(1).alias("quantity"))
+    job = OrderTotals(session, "", "", tmp_path, session.range(1000).withColumn("price", F.lit(2)))
+    assert largest_task_share(job.priced(lines)) < 0.1
+
+
+@pytest.mark.parametrize(("hot_id", "corrected_id"), [(None, 5), (7, 5), (7, None)])
+def test_no_task_of_a_replay_writes_all_orders_of_a_hot_id(skew_sensitive_spark, tmp_path, written, hot_id, corrected_id):
+    noon, session = datetime(2024, 1, 1, 12), skew_sensitive_spark
+    key = F.when(F.col("id") % 3 == 0, F.lit(hot_id)).otherwise(F.col("id")).alias("id")
+    times = [F.lit(noon).cast("timestamp_ntz").alias(name) for name in ("createdOn", "deliveryDate", "deliveredOn")]
+    orders = session.range(0, 60_000, 1, 8).select(key, F.xxhash64("id").alias("customerId"), key.alias("addressId"), *times)
+    orders.write.parquet(str(tmp_path / "raw_orders.parquet"))
+    write_table(tmp_path, "order_updates", [(corrected_id, 1, 1, noon, None, None, 1)])
+    shares = written(lambda rows: largest_task_share(rows) if rows.count() > 10_000 else 0)
+    QUERIES["dlq_replay"](session, str(tmp_path))
+    assert 0 < max(shares) < 0.3
+
+
+def test_streams_remove_repeats_without_python(spark, tmp_path):
+    for job in (DailyOrders(spark, str(tmp_path), tmp_path), ProductKpis(spark, str(tmp_path), tmp_path, None)):
+        assert not re.search("Arrow|Python|Deduplicate", job.stream()._jdf.queryExecution().analyzed().toString())
 
 
 @pytest.mark.parametrize("view", ["customer_kpis", "monthly_kpis", "product_kpis", "regional_kpis"])

@@ -1,31 +1,38 @@
-"""Stored tables: schema evolution, batches, merges, failed writes and catalog names."""
+"""Stored tables: schema evolution, batches, failed writes and catalog names."""
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ordermill.operators.changes import diff
+from ordermill.operators.changes import apply_changes, diff
 from ordermill.operators.conform import IncompatibleSchemaError
 from ordermill.queries.locations import new_namespace
 from ordermill.sources import catalog
-from ordermill.sources import table as table_module
-from ordermill.sources.files import Files
-from ordermill.sources.scratch import materialize, shared_root
-from ordermill.sources.table import ConcurrentWriteError, Table
-from tests.support import bag, frame
+from ordermill.sources.files import Files, stamp
+from ordermill.sources.scratch import materialize, materialized, shared_root
+from ordermill.sources.table import AppendTable, Table
+from tests.support import bag, fail_once, frame
 
 ROWS = "id bigint, name string"
-CHANGES = f"{ROWS}, _change string"
+FIRST_ROWS = [(1, "a"), (2, "b"), (None, "c")]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     stored = Table(spark, tmp_path / "a table")
-    stored.overwrite(frame(spark, ROWS, [(1, "a"), (2, "b"), (None, "c")]), batch=0)
+    stored.overwrite(frame(spark, ROWS, FIRST_ROWS), batch=0)
+    return stored
+
+
+@pytest.fixture
+def log(spark, tmp_path):
+    stored = AppendTable(spark, tmp_path / "a log")
+    stored.append(frame(spark, ROWS, FIRST_ROWS), batch=0)
     return stored
 
 
@@ -59,18 +66,47 @@ def test_an_overwrite_keeps_vanished_columns_and_accepts_new_and_narrower_ones(s
     assert bag(table.read()) == bag([(5, None, True)])
 
 
-@pytest.mark.parametrize("write", [Table.overwrite, Table.append])
-def test_an_incompatible_type_is_refused_and_changes_nothing(spark, table, write):
-    with pytest.raises(IncompatibleSchemaError, match="id is stored as bigint"):
-        write(table, frame(spark, "id string", [("x",)]))
-    assert table.read().count() == 3
+def test_an_incompatible_type_is_refused_and_changes_nothing(spark, table, log):
+    for write in (table.overwrite, log.append):
+        with pytest.raises(IncompatibleSchemaError, match="id is stored as bigint"):
+            write(frame(spark, "id string", [("x",)]), batch=1)
+    assert table.read().count() == log.read().count() == 3
 
 
-def test_a_batch_is_written_once(spark, table):
+def test_a_batch_is_written_once_even_if_its_marker_was_lost(spark, log, monkeypatch):
+    more = frame(spark, "extra int, id bigint", [(7, 3)])
+    with fail_once(monkeypatch, writing_to="a log"):
+        log.append(more, batch=1)
+    assert bag(log.read()) == bag(FIRST_ROWS)
     for _ in range(2):
-        Table(spark, table.location).append(frame(spark, "extra int, id bigint", [(7, 3)]), batch=1)
-    assert bag(table.read()) == bag([(1, "a", None), (2, "b", None), (None, "c", None), (3, None, 7)])
-    assert bag(table.read(as_of=0)) == bag([(1, "a"), (2, "b"), (None, "c")])
+        AppendTable(spark, log.location).append(more, batch=1)
+    assert bag(log.read()) == bag([(1, "a", None), (2, "b", None), (None, "c", None), (3, None, 7)])
+
+
+def test_an_append_lists_nothing_and_makes_as_many_file_calls_as_the_one_before(spark, log, monkeypatch):
+    calls, open_path = Counter(), Files._open
+    monkeypatch.delattr(Files, "names")
+    for batch in range(1, 5):
+        monkeypatch.setattr(Files, "_open", lambda *arguments, n=batch: calls.update([n]) or open_path(*arguments))
+        log.append(spark.range(1), batch)
+    assert len(set(calls.values())) == 1
+
+
+def test_a_marker_is_replaced_on_a_file_system_that_is_not_local(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./data", tmp_path.as_uri())
+    table = Table(spark, "viewfs://tables/data/numbers")
+    for count in (2, 3):
+        table.overwrite(spark.range(count))
+    assert table.read().count() == 3
+
+
+def test_a_stamp_changes_with_any_file_and_only_then(spark, tmp_path):
+    part = tmp_path / "part"
+    part.write_text("one")
+    before = stamp(spark, tmp_path)
+    assert stamp(spark, tmp_path) == before
+    part.write_text("two")
+    assert stamp(spark, tmp_path) != before
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
@@ -82,57 +118,32 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, table):
     assert table.read().count() == 2
 
 
-def test_a_job_that_is_overtaken_by_a_second_start_does_not_double_the_batch(spark, table, monkeypatch):
+def test_a_job_that_is_overtaken_by_a_second_start_does_not_double_the_batch(spark, log, monkeypatch):
     rows, write_parquet = frame(spark, ROWS, [(3, "d")]), DataFrameWriter.parquet
 
     def overtaken(writer, folder):
         monkeypatch.undo()
-        Table(spark, table.location).append(rows, batch=1)
+        AppendTable(spark, log.location).append(rows, batch=1)
         write_parquet(writer, folder)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
-    with pytest.raises(ConcurrentWriteError):
-        table.append(rows, batch=1)
-    assert table.read().count() == 4
+    with pytest.raises(OSError, match="cannot move"):
+        log.append(rows, batch=1)
+    assert log.read().count() == 4
 
 
-def test_files_without_a_marker_are_not_part_of_the_table(spark, table):
-    spark.range(9).write.parquet(f"{table.location}/00000001_full_1_abc")
+def test_files_without_a_marker_are_not_part_of_the_table(spark, table, monkeypatch):
+    with fail_once(monkeypatch, writing_to="a table"):
+        table.overwrite(spark.range(9), batch=1)
     assert table.read().count() == 3
     assert not table.has_batch(1)
 
 
-@pytest.mark.parametrize("max_pending", [1, 32])
-def test_merges_and_appends_apply_in_order_whenever_they_are_compacted(spark, table, monkeypatch, max_pending):
-    monkeypatch.setattr(table_module, "MAX_PENDING_MERGES", max_pending)
-    table.merge(frame(spark, CHANGES, [(1, "a2", "update"), (2, None, "delete"), (None, "d", "insert")]), ["id"])
-    assert bag(table.read()) == bag([(1, "a2"), (None, "c"), (None, "d")])
-    table.merge(frame(spark, CHANGES, [(1, "a3", "update"), (2, "b2", "insert"), (None, "e", "update")]), ["id"])
-    assert bag(table.read()) == bag([(1, "a3"), (2, "b2"), (None, "e")])
-    table.append(frame(spark, ROWS, [(1, "f")]))
-    expected = bag([(1, "a3"), (2, "b2"), (None, "e"), (1, "f")])
-    assert bag(table.read()) == expected
-    assert bag(spark.read.parquet(table.compact())) == expected
-
-
-def test_single_keys_are_read_with_their_pending_changes(spark, table):
-    table.merge(frame(spark, CHANGES, [(1, "a2", "update"), (2, None, "delete"), (4, "d", "insert")]), ["id"], batch=1)
-    wanted = frame(spark, "id bigint", zip([1, 1, 2, 9, None]))
-    assert bag(table.read_keys(wanted)) == bag([(1, "a2"), (None, "c")])
-    assert bag(table.read_keys(wanted, as_of=0)) == bag([(1, "a"), (2, "b"), (None, "c")])
-
-
-def test_a_merge_writes_only_the_changes(spark, table):
-    table.merge(frame(spark, CHANGES, [(1, "a2", "update")]), ["id"])
-    assert spark.read.parquet(str(max(Path(table.location).iterdir()))).count() == 1
-
-
-def test_merging_a_diff_gives_the_other_table(spark, table):
-    wanted = frame(spark, ROWS, [(1, "a"), (3, None), (None, "changed")])
+def test_applying_a_diff_gives_the_other_table(spark, table):
+    wanted = frame(spark, ROWS, [(1, "a"), (3, None), (None, "new")])
     changes = diff(table.read(), wanted, ["id"])
-    assert bag(changes) == bag([(2, None, "delete"), (3, None, "insert"), (None, "changed", "update")])
-    table.merge(changes, ["id"])
-    assert bag(table.read()) == bag(wanted)
+    assert bag(changes) == bag([(2, "removed", None), (3, "added", None), (None, "changed", "new")])
+    assert bag(apply_changes(table.read(), changes, ["id"])) == bag(wanted)
 
 
 @pytest.mark.parametrize("rows", [[], [("2024-01", 1), ("2024-01", 2), ("0007", 3)]])
@@ -141,7 +152,7 @@ def test_a_partitioned_table_has_one_folder_per_value_and_a_rerun_doubles_nothin
     for _ in range(2):
         table.overwrite(frame(spark, "month string, id bigint", rows), partition_by=["month"])
     assert bag(table.read()) == bag(rows)
-    assert {path.name for path in Path(table.compact()).glob("month=*")} == {f"month={month}" for month, _ in rows}
+    assert {path.name for path in Path(table.folder()).glob("month=*")} == {f"month={month}" for month, _ in rows}
 
 
 def test_a_catalog_name_follows_its_own_table_and_no_other(spark, table, tmp_path):
@@ -155,9 +166,9 @@ def test_a_catalog_name_follows_its_own_table_and_no_other(spark, table, tmp_pat
     catalog.register(other, namespace, "things")
     assert spark.table(name).count() == 3
 
-    table.merge(frame(spark, f"{CHANGES}, extra int", [(1, "a2", "update", 4)]), ["id"])
+    table.overwrite(table.read().withColumn("extra", F.when(F.col("id") == 1, 4)))
     catalog.register(table, namespace, "things")
-    assert bag(spark.sql(f"SELECT * FROM {name}")) == bag([(1, "a2", 4), (2, "b", None), (None, "c", None)])
+    assert bag(spark.sql(f"SELECT * FROM {name}")) == bag([(1, "a", 4), (2, "b", None), (None, "c", None)])
 
     spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
     assert table.read().count() == 3
@@ -166,3 +177,10 @@ def test_a_catalog_name_follows_its_own_table_and_no_other(spark, table, tmp_pat
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_root(spark) in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_an_intermediate_result_of_a_block_is_removed_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 3
+    assert files and not any(map(Files(spark).exists, files))
