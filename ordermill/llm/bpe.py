@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ordermill.llm.columns import whole_text, words_of
-from ordermill.llm.tasks import map_texts, share_library, slices
+from ordermill.llm.columns import whole_text
+from ordermill.llm.tasks import map_texts, share_library
 from ordermill.operators.frames import column
 from ordermill.sources.scratch import materialize
 
@@ -32,10 +32,13 @@ TABLE_WORDS = 500_000
 _LONGEST_TABLE_WORD = 40
 _COUNT_LEVELS = 10_000
 _LARGEST_DEFINITION_BYTES = 64 << 20
-# Handing a row to Python costs far more than a lookup, so a row holds a run of this many positions.
+# Handing a row to Python costs far more than a lookup, so a row holds a run of this many positions. With twelve,
+# the generated method gets too long for the JVM to compile.
 _RUN = 8
 _BLOCK_BYTES = 4 << 20
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 250
+# Among the ids of a run, this stands for those of a word that the table lacks.
+_RARE = -1
 
 
 def encode(
@@ -52,20 +55,27 @@ def encode(
         table_words: The most words in the broadcast table. The ids do not depend on it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
-    words = words_of(whole_text())
+    # Any rarer white space stays inside a word, where the tokenizer drops it.
+    words = F.split(F.replace(whole_text(), F.lit("\n"), F.lit(" ")), " ")
     table = _word_table(docs.select(F.explode(words).alias("word")), definition, table_words)
 
     def concatenated(block: pa.RecordBatch, bounds: np.ndarray) -> list[pa.Array]:
-        known, rare = block["ids"].flatten(), block["rare"].flatten().drop_null().dictionary_encode()
-        sources = np.arange(len(known))
-        sources[known.is_null().to_numpy(zero_copy_only=False)] = len(known) + rare.indices.to_numpy()
-        encoded = [_encode_words(part, definition.value).cast(known.type) for part in slices(rare.dictionary)]
-        return [_merged_lists(pa.concat_arrays([known, *encoded]).take(sources), bounds * _RUN)]
+        rare = pc.split_pattern(block["rare"].filter(pc.not_equal(block["rare"], "")), " ").flatten().dictionary_encode()
+        missing = _encode_words(rare.dictionary, definition.value).take(rare.indices)
+        lists = _merged_lists(block["ids"], bounds)
+        known = lists.flatten().to_numpy()
+        widths = np.ones(len(known), np.int64)
+        widths[known == _RARE] = missing.value_lengths()
+        ids = np.repeat(known, widths)
+        ids[ids == _RARE] = missing.flatten()
+        return [pa.ListArray.from_arrays(np.append(0, np.cumsum(widths))[lists.offsets], ids)]
 
     runs, pairs = _joined_by_position(docs, keep, words, table)
+    rare = [F.when(ids.isNull() & (word != ""), word) for word, ids in pairs]
+    gaps = [F.array_repeat(F.lit(_RARE), word.isNotNull().cast("int")) for word in rare]
     contents = {
-        "ids": F.array(*[F.when(word.isNull(), F.array()).otherwise(ids) for word, ids in pairs]),
-        "rare": F.array(*[F.when(ids.isNull(), word) for word, ids in pairs]),
+        "ids": F.concat(*[F.coalesce(ids, gap) for (_, ids), gap in zip(pairs, gaps)]),
+        "rare": F.concat_ws(" ", *rare),
     }
     return _regrouped(runs, keep, contents, concatenated, "ids array<int>")
 
