@@ -34,7 +34,12 @@ _PAGES_AT_A_TIME = 500
 
 _FLOW_TAGS = frozenset([TEXT, *"p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure address".split()])
 _ANONYMOUS_LABELS = frozenset(["div", "section", "table", "tbody", "tr", "td", "center"])
-_LITERAL_AFTER_TEXTS = 3
+# A text is part of the host's template once it has stayed the same beside this many different articles.
+_LITERAL_AFTER_ARTICLES = 2.5
+# Prose counts this much towards the container around its own, and this much if it is in a list of records.
+_OUTER_WEIGHT, _RECORD_WEIGHT = 0.6, 0.25
+_TITLE_WEIGHT = 2.0
+_LINK_LIST_SHARE = 0.8
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -49,9 +54,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             for host, page in zip(some["host"].to_pylist(), some["html"].to_pylist()):
                 pattern, _ = _parse(page, _counting_slot)
                 alike[host, expression(pattern, literals=False)].append(pattern)
-            yield _pattern_rows(
-                [(host, zlib.crc32(shape.encode()) % _PARTS, shape, generalise(same)) for (host, shape), same in alike.items()]
-            )
+            yield _pattern_rows([(host, _part(shape), shape, generalise(own)) for (host, shape), own in alike.items()])
 
     share_library(pages.sparkSession)
     rows = pages.select(_host(), whole_text("html").alias("html")).where(F.col("host") != "")
@@ -89,6 +92,10 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(whole_text("url"), authority, 1)).alias("host")
 
 
+def _part(shape: str) -> int:
+    return zlib.crc32(shape.encode()) % _PARTS
+
+
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _PAGES_AT_A_TIME):
@@ -116,7 +123,8 @@ def _aligned_by_part(patterns: DataFrame) -> DataFrame:
             if wrapper:
                 yield _pattern_rows([(host, part, expression(wrapper, literals=False), wrapper)])
 
-    return patterns.repartition("host", "part").sortWithinPartitions("host", "part", "shape").mapInArrow(align, _PATTERNS)
+    ordered = patterns.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
+    return ordered.mapInArrow(align, _PATTERNS)
 
 
 def _counting_slot(_: int, block: Block) -> Slot:
@@ -158,11 +166,15 @@ def _main_text(page: str, wrapper: Term | None) -> str:
         return ""
     parts = []
     _rate(content, blocks, 1.0, parts)
-    declared = [(score, part) for score, part in parts if part.tag == "article" and (_has_title(part) or not part.repeated)]
-    score, main = max(reversed(declared or parts), key=lambda scored: scored[0])
-    varies = max(term.slot.n_distinct for term in (wrapper or main).walk() if term.slot) >= _LITERAL_AFTER_TEXTS
-    numbers = sorted(_prose(main, blocks, varies)) if score or declared else []
-    return " ".join(blocks[number].text for number in numbers)
+    best = max(score for score, _ in parts)
+    articles = [
+        (score, part) for score, part in parts if part.tag == "article" and (_has_title(part) or score > best / 2)
+    ]
+    if not best and not articles:
+        return ""
+    _, main = max(articles or parts, key=lambda scored: scored[0])
+    body = max((term.slot for term in main.walk() if term.slot), key=lambda slot: _varying_prose(slot, blocks))
+    return " ".join(blocks[number].text for number in sorted(_prose(main, blocks, body.novelty)))
 
 
 def _own_content(term: Term) -> Term | None:
@@ -175,19 +187,20 @@ def _own_content(term: Term) -> Term | None:
     return term._replace(children=children) if children else None
 
 
+def _varying_prose(slot: Slot, blocks: list[Block]) -> float:
+    return slot.novelty * sum(len(blocks[number].text) - blocks[number].n_link_chars for number in slot.blocks)
+
+
 def _rate(term: Term, blocks: list[Block], standing: float, parts: list[tuple[float, Term]]) -> float:
-    """The varying prose of a term, which counts less for each container between. Adds its candidates to `parts`."""
-    if term.slot:
-        novelty = (term.slot.n_distinct + 0.1) / (term.slot.n_texts + 0.1)
-        return novelty * sum(len(blocks[number].text) - blocks[number].n_link_chars for number in term.slot.blocks)
+    """What a term adds to the score of its container. The containers within it are added to `parts` with theirs."""
     if term.tag in _FLOW_TAGS:
-        return sum(_rate(text, blocks, standing, parts) for text in term.walk() if text.slot)
+        return sum(_varying_prose(text.slot, blocks) for text in term.walk() if text.slot)
     titled = _has_title(term)
     # Containers that repeat without a title are records, such as comments or teasers, or sections of their parent.
-    standing *= 0.25 if term.repeated and not titled else 1.0
-    prose = sum(_rate(child, blocks, standing, parts) for child in reversed(term.children))
-    parts.append((prose * standing * (2.0 if titled else 1.0), term))
-    return 0.6 * prose
+    standing *= _RECORD_WEIGHT if term.repeated and not titled else 1.0
+    prose = sum(_rate(child, blocks, standing, parts) for child in term.children)
+    parts.append((prose * standing * (_TITLE_WEIGHT if titled else 1.0), term))
+    return _OUTER_WEIGHT * prose
 
 
 def _has_title(term: Term) -> bool:
@@ -195,12 +208,13 @@ def _has_title(term: Term) -> bool:
     return any(child.tag == "h1" for siblings in near for child in siblings)
 
 
-def _prose(term: Term, blocks: list[Block], host_varies: bool) -> Iterator[int]:
+def _prose(term: Term, blocks: list[Block], article_novelty: float) -> Iterator[int]:
     """The numbers of a term's blocks, except the host's literals and lists of links."""
     for child in term.children:
         if not (slot := child.slot):
-            yield from _prose(child, blocks, host_varies)
-        elif not (host_varies and slot.n_distinct == 1 and slot.n_texts >= _LITERAL_AFTER_TEXTS):
+            yield from _prose(child, blocks, article_novelty)
+        elif slot.n_distinct != 1 or slot.n_texts * article_novelty < _LITERAL_AFTER_ARTICLES:
             for number in slot.blocks:
-                if term.tag not in ("li", "div") or blocks[number].n_link_chars <= 0.8 * len(blocks[number].text):
+                text, n_link_chars = blocks[number]
+                if term.tag not in ("li", "div") or n_link_chars <= _LINK_LIST_SHARE * len(text):
                     yield number

@@ -39,6 +39,11 @@ class Slot(NamedTuple):
             return len(self.hashes)
         return min((_SKETCH_VALUES - 1) * 2**32 / self.hashes[-1], self.n_texts)
 
+    @property
+    def novelty(self) -> float:
+        """The share of the texts that differ from all before them; 1 if none was counted."""
+        return self.n_distinct / self.n_texts if self.n_texts else 1.0
+
 
 class Term(NamedTuple):
     """An element with its `children`, or a text with its `slot`. Adjacent `repeated` terms form one repeated group."""

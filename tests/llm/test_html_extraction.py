@@ -42,14 +42,17 @@ def page(layout: str, seed: int) -> tuple[str, str]:
     return LAYOUTS[layout].format(title=blocks[0], body=body, **parts), " ".join(blocks)
 
 
+SITES = {f"https://{layout}.example/{seed}": page(layout, seed) for layout in LAYOUTS for seed in range(1, 41)}
+
+
 @pytest.fixture(scope="module")
 def sites(shuffling_spark):
-    rows = [(seed, f"https://{layout}.example/{seed}", page(layout, seed)[0]) for layout in LAYOUTS for seed in range(1, 41)]
+    rows = [(number, url, html) for number, (url, (html, _)) in enumerate(SITES.items())]
     return frame(shuffling_spark, PAGES, rows)
 
 
 def test_the_main_text_of_every_layout_is_exact(sites):
-    expected = [(f"https://{layout}.example/{seed}", page(layout, seed)[1]) for layout in LAYOUTS for seed in range(1, 41)]
+    expected = [(url, main) for url, (_, main) in SITES.items()]
     assert dict(extract_main_text(sites).select("url", "text").collect()) == dict(expected)
 
 
@@ -57,7 +60,8 @@ def test_a_stored_wrapper_serves_new_pages_that_markup_alone_would_get_wrong(shu
     wrappers = infer_wrappers(sites)
     assert bag(infer_wrappers(sites.repartition(3))) == bag(wrappers)
     html, main = page("nameless", 99)
-    pages = frame(shuffling_spark, PAGES, [(1, "HTTP://me@Nameless.example:80/new", html), (2, "http://other.example", html)])
+    urls = ["HTTP://me@Nameless.example:80/new", "http://other.example"]
+    pages = frame(shuffling_spark, PAGES, [(number, url, html) for number, url in enumerate(urls)])
     known, unknown = sorted(extract_main_text(pages, wrappers).collect())
     assert known.text == main != unknown.text
 
@@ -103,9 +107,10 @@ def test_odd_pages(spark):
         "": "",
         "<nav>menu</nav><footer>end</footer><script>x": "",
         "just text, 1 < 2": "just text, 1 < 2",
-        "<P title='a>b'>un<b>br</b>oken<!-- x -->&amp;&lt;p&gt;&#x1F600;<br>\n\t two&nbsp;words": "unbroken&<p>😀 two words",
+        "<P title='a>b'>un<b>br</b>oken<!-- x -->&amp;&lt;p&gt;&#x1F600;<br>\n\t a&nbsp;b": "unbroken&<p>😀 a b",
         "<article><h1>same</h1><p>same<p>same</article><p>outside": "same same same",
         "<article><h1>one</h1></article><article><h1>two</h1></article>": "one",
+        "<article><h1>copied</h1><p>on<p>every<p>page<p>here</article>": "copied on every page here",
         "<div>" * 5000 + "deep": "deep",
         "<p>" + "<p>".join(paragraphs): " ".join(paragraphs),
         "<p>cut" + "<a b='" * 50_000: "cut",
