@@ -60,7 +60,8 @@ def encode(
     table = _word_table(docs.select(F.explode(words).alias("word")), definition, table_words)
 
     def concatenated(block: pa.RecordBatch, bounds: np.ndarray) -> list[pa.Array]:
-        rare = pc.split_pattern(block["rare"].filter(pc.not_equal(block["rare"], "")), " ").flatten().dictionary_encode()
+        listed = block["rare"].filter(pc.not_equal(block["rare"], ""))
+        rare = pc.split_pattern(listed, " ").flatten().dictionary_encode()
         missing = _encode_words(rare.dictionary, definition.value).take(rare.indices)
         lists = _merged_lists(block["ids"], bounds)
         known = lists.flatten().to_numpy()
@@ -83,7 +84,7 @@ def encode(
 def decode(encoded: DataFrame, tokenizer_file: str | Path, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per input row with its `ids` and their `text`: the pieces, special tokens included, joined by spaces.
 
-    That is the tokenizer's own decoding, which keeps the marks at the ends of words. Null and unknown ids have no piece,
+    That is the tokenizer's own decoding, which keeps the marks at word ends. Null and unknown ids have no piece,
     and a null list counts as empty. `keep` is as for `encode`.
     """
     vocabulary = _tokenizer(_read_definition(tokenizer_file)).get_vocab(with_added_tokens=True)

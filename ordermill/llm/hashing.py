@@ -42,7 +42,8 @@ def spaced_words(texts: pa.Array) -> Hashes:
 def normalised_words(texts: pa.Array) -> Hashes:
     """The runs of letters and digits in lower case. In Chinese and Japanese script each character is a word."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
-    return _words(pc.replace_substring_regex(plain, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 "), _WITHOUT_PUNCTUATION)
+    spaced = pc.replace_substring_regex(plain, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
+    return _words(spaced, _WITHOUT_PUNCTUATION)
 
 
 def shingles(words: Hashes, width: int) -> Hashes:

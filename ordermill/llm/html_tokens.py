@@ -43,14 +43,15 @@ _ENDED_BY = {
     "option": {"option"},
 }
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer form header iframe menu nav noscript object select svg template "
+    "video".split()
 )
 # Words in a class, id or role that mark menus, notices, adverts, comments and the like.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A name that begins with one of these tells of the element's state or topic, as `has-sidebar` does.
 _QUALIFIERS = frozenset(["has", "no", "with", "without", "is", "tag", "category"])

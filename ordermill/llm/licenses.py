@@ -25,7 +25,9 @@ _MATCHES = "array<struct<license:string,form:string,similarity:double,first_word
 _LARGEST_TABLE_BYTES = 256 << 20
 
 
-def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.85) -> DataFrame:
+def find_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.85
+) -> DataFrame:
     """One row per passage that matches a template: `doc_id`, `license`, `form`, `similarity`, `first_word`, `n_words`.
 
     Case, punctuation, line breaks and comment marks are ignored, and a repeated bigram counts each time. Of passages

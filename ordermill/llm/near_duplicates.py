@@ -107,7 +107,11 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     by_text = texts.select("node", "digest", "n_shingles").join(components, "node")
     component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return lookup(docs.select("doc_id", _digest()), by_text, "digest").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"), "digest"
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "digest",
     )
 
 
@@ -136,7 +140,7 @@ def _sketched_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Which `node` belongs to which `hood`, with its `n_shingles` and a `typicality` that grows as its values get common.
+    """Which `node` belongs to which `hood`, with its `n_shingles` and a `typicality` that is low if it has rare values.
 
     A pair that passes the estimate shares at least `min_estimate` of either sketch. With all values in one order, the
     first that it shares therefore has at least that much of either sketch from itself onwards.
@@ -195,7 +199,8 @@ def _outsiders_against_blocks(members: DataFrame, hoods: DataFrame, labels: Data
     hubs = lookup(hoods, labels.toDF("hub", "hub_label"), "hub", "inner")
     labelled = materialize(lookup(members, hubs, "hood", "inner").join(labels, "node"))
     outside = F.col("label") != F.col("hub_label")
-    rows = lookup(labelled, labelled.where(outside).groupBy("hood").agg(_n_blocks(minhash).alias("n_rows")), "hood", "inner")
+    row_counts = labelled.where(outside).groupBy("hood").agg(_n_blocks(minhash).alias("n_rows"))
+    rows = lookup(labelled, row_counts, "hood", "inner")
     across = rows.where(outside).withColumns({"row": _block("n_rows"), "block": F.explode(_every_block("n_blocks"))})
     down = rows.withColumns({"row": F.explode(_every_block("n_rows")), "block": _block("n_blocks")})
     return across.unionByName(down).select(F.struct("hood", "row", "block").alias("tile"), "node", "label")
@@ -267,7 +272,8 @@ class _Tile:
         shared = (ranks > 0) & (ranks <= k)
         overlap = np.cumsum(shared, axis=1)
         in_union_sketch = shared & (ranks + np.arange(1, k + 1) - overlap <= k)
-        return in_union_sketch.sum(axis=1) / np.minimum(self._retained[text] + self._retained[others] - overlap[:, -1], k)
+        union_sizes = self._retained[text] + self._retained[others] - overlap[:, -1]
+        return in_union_sketch.sum(axis=1) / np.minimum(union_sizes, k)
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:

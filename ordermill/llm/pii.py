@@ -42,7 +42,8 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     `PATTERN_KINDS`. The tagger's spans are added where they touch no verified one. A null or empty text has no spans.
     Ids are only passed through, so they may be null or repeat. No documents give no rows.
     """
-    found = map_texts(whole_text(), lambda texts: _find(texts.to_pylist(), tagger), f"struct<verified:{SPANS},spans:{SPANS}>")
+    returns = f"struct<verified:{SPANS},spans:{SPANS}>"
+    found = map_texts(whole_text(), lambda texts: _find(texts.to_pylist(), tagger), returns)
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
@@ -93,7 +94,8 @@ def train_tagger(labelled: DataFrame, max_windows: int = 6_000, training: Traini
 
     odd = [F.regexp_instr("text", F.lit(pattern)) - 1 for pattern in ("[0-9]", r"[0-9][^0-9]*+\z", r"[^\p{L}\s.,0-9]")]
     anywhere = [F.pmod(lot("text", F.lit(draw)), F.length("text") + 1).cast("int") for draw in range(2)]
-    strata = [around(F.col("spans.start")), around(F.array_remove(F.array_distinct(F.array(*odd)), -1)), around(F.array(*anywhere))]
+    centres = [F.col("spans.start"), F.array_remove(F.array_distinct(F.array(*odd)), -1), F.array(*anywhere)]
+    strata = [around(stratum) for stratum in centres]
     # Smaller strata are repeated, so that a batch draws from each about equally.
     sample = [window for stratum in strata if stratum for window in stratum * (max(map(len, strata)) // len(stratum))]
 
@@ -118,8 +120,8 @@ def _find(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]
 
 def _shapes(text: str) -> Iterator[tuple[str, re.Match, bool]]:
     """The leftmost non-overlapping matches of each kind that have a plausible length, and whether they are valid."""
-    position = 0
-    while text.find("@", position) >= 0 and (match := _EMAIL.match(text, position) or _NEXT_EMAIL.search(text, position)):
+    position, last_at = 0, text.rfind("@")
+    while position < last_at and (match := _EMAIL.match(text, position) or _NEXT_EMAIL.search(text, position)):
         yield "email", match, True
         position = match.end()
     if not _DIGIT.search(text):
@@ -139,9 +141,12 @@ def _passes_luhn(digits: list[str]) -> bool:
 
 
 def _standing_apart(text: str) -> list[Span]:
-    spans = [(kind, *match.span()) for kind, match, _ in _shapes(text)]
-    apart = [span for span in spans if not any(map(str.isalnum, text[span[1] - 1 : span[1]] + text[span[2] : span[2] + 1]))]
-    return _merged(_by_start(apart))
+    spans = [
+        (kind, *match.span())
+        for kind, match, _ in _shapes(text)
+        if not text[match.start() - 1 : match.start()].isalnum() and not text[match.end() : match.end() + 1].isalnum()
+    ]
+    return _merged(_by_start(spans))
 
 
 def _by_start(spans: Iterable[Span]) -> list[Span]:

@@ -62,7 +62,8 @@ class AllowList:
     def excuses(self, candidate: Column, before: Column) -> Column:
         """Whether a candidate that follows the text `before` is allowed."""
         context = F.right(before, F.lit(_CONTEXT_CHARACTERS))
-        return any_of([candidate.isin(*self.values), *map(candidate.rlike, self.patterns), *map(context.rlike, self.contexts)])
+        matches = [*map(candidate.rlike, self.patterns), *map(context.rlike, self.contexts)]
+        return candidate.isin(*self.values) | any_of(matches)
 
 
 # From the narrowest alphabet to the widest. A random string of 32 characters or more nearly always reaches its limit.
@@ -110,7 +111,11 @@ def secret_spans(
             kind = kind.when(F.translate(candidate, each.alphabet, "") == "", F.when(random, f"entropy_{each.name}"))
         return kind
 
-    searches = [(_ASSIGNMENT, long_value), (_ACCESS_KEY, lambda *_: F.lit("access")), (_HEX_RUN, lambda *_: F.lit("hex"))]
+    searches = [
+        (_ASSIGNMENT, long_value),
+        (_ACCESS_KEY, lambda *_: F.lit("access")),
+        (_HEX_RUN, lambda *_: F.lit("hex")),
+    ]
     if classes:
         searches.append((f"[A-Za-z0-9+/_-]{{{min(each.window for each in classes)},}}", random_looking))
     found = let(text, lambda text: F.concat(*[_spans(text, rank, *search) for rank, search in enumerate(searches)]))
@@ -156,8 +161,8 @@ def _spans(text: Column, rank: int, pattern: str, kind_of: Callable[[Column, Col
     """
 
     def piece(match: Column, gap: Column) -> Column:
-        length = F.length(match)
-        return F.struct(kind_of(match, gap).alias("kind"), length.alias("length"), (F.length(gap) + length).alias("step"))
+        length, step = F.length(match), F.length(gap) + F.length(match)
+        return F.struct(kind_of(match, gap).alias("kind"), length.alias("length"), step.alias("step"))
 
     def span(piece: Column, end: Column) -> Column:
         return F.struct(end - piece.length, F.lit(rank), end, piece.kind)

@@ -59,7 +59,7 @@ class HammingIndex:
             self._tables.append((counts > 0, bounds, owners))
 
     def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of probes, and of indexed fingerprints near them. A pair comes once for each block it meets in."""
+        """The positions of probes and of the fingerprints near them. A pair comes once per block that it meets in."""
         asking, answering = [], []
         for values, (occupied, bounds, owners) in zip(_blocks(probes), self._tables):
             hits = np.flatnonzero(occupied.take(values, mode="wrap"))

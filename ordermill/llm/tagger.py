@@ -103,7 +103,7 @@ def symbols(text: str) -> np.ndarray:
 
 
 def best_tags(positions: np.ndarray, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Viterbi decoding of all runs of consecutive positions at once. Each run stands between two characters of tag 0."""
+    """Viterbi decoding of all runs of consecutive positions at once. Each has characters of tag 0 on both sides."""
     starts = np.flatnonzero(np.diff(positions, prepend=-2) != 1)
     lengths = np.diff(starts, append=len(positions))
     longest_first = np.argsort(-lengths)
@@ -179,7 +179,8 @@ def loss_and_gradients(weights: Weights, windows: np.ndarray, tags: np.ndarray)
     d_embedding = np.zeros_like(weights.embedding)
     np.add.at(d_embedding, windows, (d_inputs[:, 0, hidden:-1] + d_inputs[::-1, 1, hidden:-1]).mT)
     d_weights = (d_gates.reshape(gates.shape) @ inputs.mT).sum(axis=0)
-    return loss, Weights(d_embedding, d_weights, (d_emitted @ outputs.mT).sum(axis=0), d_scores.sum((0, 2)), d_transitions)
+    d_output = (d_emitted @ outputs.mT).sum(axis=0)
+    return loss, Weights(d_embedding, d_weights, d_output, d_scores.sum(axis=(0, 2)), d_transitions)
 
 
 def _steps(weights: Weights, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

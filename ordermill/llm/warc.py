@@ -106,7 +106,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataFrame:
     """One row per record of each `archive`.
 
-    The columns are `archive`, `offset`, `record_type`, `record_id`, `url`, `date`, `page_id`, `refers_to` (the page that
+    The columns are `archive`, `offset`, `record_type`, `record_id`, `url`, `date`, `page_id`, `refers_to` (the page
     a revisit repeats), `payload` (null for a revisit), `payload_bytes` and `payload_digest` (both of the full payload)
     and `problem`. That is null for a record whose length and digests hold. Damage is reported there, never skipped.
     """
@@ -127,11 +127,12 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
 
     share_library(spark)
     records = archives.select("archive").repartition(shuffle_partitions(spark), "archive").mapInArrow(read, _RECORDS)
-    return records.withColumns({name: F.col(name).try_cast("long") for name in ("page_id", "refers_to", "payload_bytes")})
+    numbers = ("page_id", "refers_to", "payload_bytes")
+    return records.withColumns({name: F.col(name).try_cast("long") for name in numbers})
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """The `page_id`, `url` and `html` of the sound responses and revisits. A revisit without its response has no html."""
+    """The `page_id`, `url` and `html` of sound responses and revisits. A revisit without its response has no html."""
     sound = materialize(records.where(F.col("problem").isNull() & F.col("record_type").isin("response", "revisit")))
     responses, revisits = (sound.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     repeated = lookup(responses, revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
@@ -162,7 +163,11 @@ def _member(
         "Page-ID": page_id,
     }
     if revisit:
-        headers |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "Refers-To-Page-ID": original}
+        headers |= {
+            "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Refers-To": record_id(original),
+            "Refers-To-Page-ID": original,
+        }
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     return encode_record(headers, http.encode() + (b"" if revisit else payload), level)
 

@@ -17,7 +17,7 @@ def tokenizer(tokenizer_file):
 
 
 @pytest.mark.parametrize("table_words", [0, 200, bpe.TABLE_WORDS])
-def test_ids_and_decoded_texts_are_the_tokenizers_whatever_the_table_holds(spark, tokenizer, tokenizer_file, table_words):
+def test_ids_and_texts_are_the_tokenizers_whatever_the_table_holds(spark, tokenizer, tokenizer_file, table_words):
     texts = [*ODD_TEXTS, text(1, 300_000), *[text(seed, 40) for seed in range(30)], "x" * 30_000, "last"]
     encoded = bpe.encode(documents(spark, texts).coalesce(2), tokenizer_file, table_words=table_words)
     rows = bpe.decode(encoded, tokenizer_file).toArrow().to_pylist()

@@ -51,7 +51,8 @@ def test_the_bounds_lose_no_passage(spark, limit):
     templates = [Template(wording, "notice", wording) for wording in wordings]
     found = find_licenses(documents(spark, map(" ".join, texts)), templates, limit).collect()
     for row in found:
-        assert limit <= row.similarity == pytest.approx(dice(texts[row.doc_id][row.first_word :][: row.n_words], row.license))
+        passage = texts[row.doc_id][row.first_word :][: row.n_words]
+        assert limit <= row.similarity == pytest.approx(dice(passage, row.license))
     covered = {(row.doc_id, row.first_word + step) for row in found for step in range(row.n_words - 1)}
     for number, words in enumerate(texts):
         for start, end in combinations(range(len(words) + 1), 2):

@@ -55,11 +55,12 @@ def test_the_estimate_gets_stricter_as_the_sketch_grows():
 
 
 def test_null_ids_and_repeated_rows_leave_one_row_of_each_group(spark):
-    rows = [(None, text(1, 99), "s"), *[(5, text(1, 100), None)] * 3, (7, text(1, 100), "s"), *[(None, "alone", "s")] * 2]
+    rows = [(None, text(1, 99), "s"), (7, text(1, 100), "s"), *[(5, text(1, 100), None), (None, "alone", "s")] * 3]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [*rows, (5, "other", "s"), (8, None, "s"), (9, "", "s")]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id", "text")) == bag([(5, text(1, 100)), (None, "alone"), (5, "other"), (8, None), (9, "")])
+    expected = [(5, text(1, 100)), (None, "alone"), (5, "other"), (8, None), (9, "")]
+    assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -38,7 +38,8 @@ def pattern_spans(content: str) -> list[tuple]:
 def labelled(seed: int) -> tuple[str, list[tuple]]:
     """Prose with a badge number, a name that only its title gives away, and numbers that are neither."""
     rng = random.Random(seed)
-    badge, name = f"{rng.randrange(100, 999)}-{rng.randrange(10, 99)}-{rng.randrange(1000, 9999)}", "".join(prose(-seed, 2))
+    badge = f"{rng.randrange(100, 999)}-{rng.randrange(10, 99)}-{rng.randrange(1000, 9999)}"
+    name = "".join(prose(-seed, 2))
     head = f"{text(seed, rng.randrange(60))} {rng.randrange(3000)} {text(seed + 1, 9).title()} "
     middle = f"{head}{badge} {text(seed + 2, rng.randrange(1, 60))} Dr. "
     spans = [("badge", len(head), len(head) + len(badge)), ("name", len(middle), len(middle) + len(name))]
@@ -59,7 +60,8 @@ def test_gradients_equal_finite_differences():
     for name, slope in slopes._asdict().items():
         direction = random.normal(0, 1, slope.shape)
         moved = weights._replace(**{name: getattr(weights, name) + 1e-7 * direction})
-        assert (loss_and_gradients(moved, windows, tags)[0] - loss) / 1e-7 == pytest.approx((slope * direction).sum(), 1e-3)
+        rise = loss_and_gradients(moved, windows, tags)[0] - loss
+        assert rise / 1e-7 == pytest.approx((slope * direction).sum(), rel=1e-3)
 
 
 def test_viterbi_equals_trying_every_path():
@@ -69,7 +71,7 @@ def test_viterbi_equals_trying_every_path():
 
     def best(run):
         paths = product(range(3), repeat=len(run))
-        return max(paths, key=lambda path: scores[run, path].sum() + sum(moves[step] for step in pairwise((0, *path, 0))))
+        return max(paths, key=lambda tags: scores[run, tags].sum() + sum(moves[at] for at in pairwise((0, *tags, 0))))
 
     positions = np.concatenate(runs)
     assert best_tags(positions, scores[positions], moves).tolist() == [tag for run in runs for tag in best(run)]
@@ -77,7 +79,8 @@ def test_viterbi_equals_trying_every_path():
 
 def test_held_out_spans_are_found_exactly_wherever_windows_cut_them(tagger):
     texts, expected = zip(*map(labelled, range(1000, 1300)))
-    truth, found = ({(n, span) for n, spans in enumerate(side) for span in spans} for side in (expected, tagger.spans(texts)))
+    sides = expected, tagger.spans(texts)
+    truth, found = ({(number, span) for number, spans in enumerate(side) for span in spans} for side in sides)
     assert len(truth & found) >= 0.95 * max(len(truth), len(found))
 
 

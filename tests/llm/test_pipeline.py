@@ -13,7 +13,13 @@ from tests.support import bag, frame, run_ahead
 
 ITEM = text(99, 30)
 STAGES = dict(corpus_pipeline.STAGES)
-ODD_ROWS = [(1, None, None), (2, "", None), (None, text(3, 40), None), *[(4, text(4, 40), "s")] * 2, (5, text(5, 50_000), "s")]
+ODD_ROWS = [
+    (1, None, None),
+    (2, "", None),
+    (None, text(3, 40), None),
+    *[(4, text(4, 40), "s")] * 2,
+    (5, text(5, 50_000), "s"),
+]
 
 
 @pytest.fixture(scope="module")

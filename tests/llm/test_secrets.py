@@ -26,7 +26,8 @@ def pattern_spans(content: str) -> list[tuple]:
 
 
 def scan(spark, texts, **options) -> list[list[tuple]]:
-    return [[tuple(span) for span in row.spans] for row in sorted(find_secrets(documents(spark, texts), **options).collect())]
+    rows = sorted(find_secrets(documents(spark, texts), **options).collect())
+    return [[tuple(span) for span in row.spans] for row in rows]
 
 
 def test_pattern_matches_equal_plain_regular_expressions(spark):
@@ -45,7 +46,7 @@ def test_incremental_entropy_equals_counting_every_window(spark):
 
     rng = random.Random(1)
     candidates = ["".join(rng.choices("aaabbcdef", k=size)) for size in range(60)]
-    peaks = frame(spark, "candidate string", zip(candidates)).withColumn("bits", peak_entropy(F.col("candidate"), "abcdef", 8))
+    peaks = frame(spark, "run string", zip(candidates)).withColumn("bits", peak_entropy(F.col("run"), "abcdef", 8))
     for candidate, bits in peaks.collect():
         windows = [candidate[start : start + 8] for start in range(len(candidate) - 7)]
         assert bits == (pytest.approx(max(map(entropy, windows))) if windows else None)

@@ -60,7 +60,8 @@ def test_damaged_compression_ends_the_archive_with_a_report():
 
 def test_a_crawlers_archive_with_base32_digests_is_read(spark, tmp_path):
     digest = "sha1:" + base64.b32encode(hashlib.sha1(b"<p>hi").digest()).decode()
-    headers = {"WARC-Type": "response", "content-type": "application/http;\r\n msgtype=response", "WARC-Payload-Digest": digest}
+    folded = "application/http;\r\n msgtype=response"
+    headers = {"WARC-Type": "response", "content-type": folded, "WARC-Payload-Digest": digest}
     members = [encode_record(headers, b"HTTP/1.1 200 OK\r\n\r\n" + payload, 6) for payload in (b"<p>hi", b"<p>ho")]
     (tmp_path / "a crawl 100%.warc.gz").write_bytes(b"".join(members))
     records = read_archives(list_archives(spark, str(tmp_path)))
@@ -70,8 +71,9 @@ def test_a_crawlers_archive_with_base32_digests_is_read(spark, tmp_path):
 def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(shuffling_spark, tmp_path):
     at_limit, below_limit = "é" * 50, "x" * 99
     pages = [(100 + number, f"http://a.example/é/{number}", html) for number, html in enumerate(ODD_TEXTS)]
-    pages += [(9, None, at_limit), (3, "", at_limit), (3, "", at_limit), (None, None, at_limit), (None, None, "y" * 200)]
-    pages += [(4, "u", below_limit), (5, "u", below_limit), (6, "u", text(1, 900_000)), (7, "u", "\r\n\r\nWARC/1.1\r\n")]
+    pages += [(9, None, at_limit), *[(3, "", at_limit)] * 2, (None, None, at_limit), (None, None, "y" * 200)]
+    pages += [(4, "u", below_limit), (5, "u", below_limit)]
+    pages += [(6, "u", text(1, 900_000)), (7, "u", "\r\n\r\nWARC/1.1\r\n")]
     folder = tmp_path / "my archives"
     rows = with_clashing_columns(frame(shuffling_spark, PAGES, pages))
     manifest = write_archives(rows, str(folder), archive_bytes=2000)
@@ -83,8 +85,8 @@ def test_pages_come_back_exactly_and_equal_payloads_are_stored_once(shuffling_sp
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     described = [(page_id, len(each), f"sha256:{hashlib.sha256(each).hexdigest()}", None) for page_id, each in payloads]
     assert bag(records.select("page_id", "payload_bytes", "payload_digest", "problem")) == bag(described)
-    revisits = records.where("record_type = 'revisit' OR refers_to IS NOT NULL").select("page_id", "refers_to", "payload")
-    assert bag(revisits) == bag([(9, 3, None), (None, 3, None)])
+    revisits = records.where("record_type = 'revisit' OR refers_to IS NOT NULL")
+    assert bag(revisits.select("page_id", "refers_to", "payload")) == bag([(9, 3, None), (None, 3, None)])
     assert bag(restore_pages(records)) == bag((page_id, url, html or "") for page_id, url, html in pages)
 
 
