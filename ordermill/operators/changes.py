@@ -30,7 +30,7 @@ def newest_rows(history: DataFrame, keys: Sequence[str], version: str) -> DataFr
 
 
 def diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose row differs, with their `change_kind` and new values. Each side holds a key, null too, only once."""
+    """The keys whose row differs, with their `change_kind` and new values. Neither side may repeat a key or null."""
     values = [name for name in after.columns if name not in keys]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:

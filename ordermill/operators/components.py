@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import islice
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, materialized
 
 # A task connects the edges of this many Arrow batches at a time, which by default are two million.
 BATCHES_AT_A_TIME = 200
@@ -40,15 +41,16 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     a long chain takes logarithmically many passes. A hub is just an aggregate and a `lookup`; its neighbours are never
     gathered.
     """
-    graph = materialize(_simple(edges))
     passes = []
-    while not graph.isEmpty():
-        leaders = materialize(_leaders(graph, seed=len(passes)))
-        passes.append(leaders)
-        relabelled = lookup(lookup(graph, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
-        graph = materialize(_simple(relabelled.select("new_a", "new_b")))
-
-    labels = passes.pop() if passes else graph
+    with ExitStack() as graphs:
+        graph = graphs.enter_context(materialized(_simple(edges)))
+        while not graph.isEmpty():
+            leaders = materialize(_leaders(graph, seed=len(passes)))
+            passes.append(leaders)
+            relabelled = lookup(lookup(graph, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
+            graph = graphs.enter_context(materialized(_simple(relabelled.select("new_a", "new_b"))))
+
+    labels = passes.pop() if passes else graph.limit(0)
     for leaders in reversed(passes):
         followed = lookup(leaders, labels.toDF("leader", "label"), "leader")
         labels = followed.select("node", F.coalesce("label", "leader"))

@@ -84,7 +84,7 @@ class LoadHistory:
 
     @cached_property
     def _fates(self) -> DataFrame:
-        """For each key of an accepted later load: its `_newest` row, the `_first` load with it and that load's `copies`."""
+        """Per key of an accepted later load: its `_newest` row, the `_first` load with it, and its `copies` there."""
         is_accepted = ~F.col(LOAD_NO).isin(self.refused_loads)
         whole_row = F.struct(*map(quoted, self._later.columns))
         newest = self._later.where(is_accepted).groupBy(*self._keys).agg(F.max_by(whole_row, LOAD_NO).alias("_newest"))

@@ -59,7 +59,7 @@ def audit_completeness(
 
     logged = log.read(with_batch=True).where(F.col(BATCH) == batch).drop(BATCH)
     for entry in logged.where(F.col("status") != COUNTS_MATCH).collect():
-        logger.warning("audit %d of %s: %s by %d rows", batch + 1, entry.table_name, entry.status, abs(entry.difference))
+        logger.warning("audit of %s: %s by %d rows", entry.table_name, entry.status, abs(entry.difference))
     return logged
 
 

@@ -158,7 +158,7 @@ class Bronze:
         return table.export_stamp() if dataset.comes_whole else table.rows.version()
 
     def report(self, loads: Sequence[Ingested]) -> DataFrame:
-        """The result of `ingest` as a table with one row per dataset and load, with `rows_after` counted from storage."""
+        """The result of `ingest` as one row per dataset and load, with `rows_after` counted from storage."""
         reports = [
             rows_after.select(
                 F.lit(load.load_no).alias(LOAD_NO),
@@ -209,7 +209,10 @@ def ingest(
         if dataset.comes_whole or FIRST_LOAD in loads:
             # The stamp is taken before the files are opened, so that a change in between shows on the next run.
             stamp, export = extract.export_stamp(dataset), extract.first(dataset)
-            yield table.replace(export, stamp, max(loads)) if dataset.comes_whole else table.upsert_export(export, stamp)
+            if dataset.comes_whole:
+                yield table.replace(export, stamp, max(loads))
+            else:
+                yield table.upsert_export(export, stamp)
         if dataset.comes_whole or not later:
             return
         sent, taken = extract.load_sizes(dataset), table.load_sizes()
@@ -218,13 +221,14 @@ def ingest(
                 nothing = LoadReport(load_no, MERGED, rows_inserted=0)
                 yield table.upsert(extract.load(dataset, load_no), load_no) if load_no in sent else nothing
             elif load_no in sent and taken.get(load_no, 0) not in (None, sent[load_no]):
-                logger.warning("load %d of %s changed after its turn; send it under a new number", load_no, dataset.name)
+                logger.warning("load %d of %s changed after its turn; send it as a new one", load_no, dataset.name)
 
     def ingest_dataset(dataset: Dataset) -> list[Ingested]:
         table = bronze.table(dataset)
         return [Ingested(dataset, report, table.rows.read()) for report in steps(dataset, table) if report]
 
-    return [entry for entries in run_together(spark, [partial(ingest_dataset, d) for d in datasets]) for entry in entries]
+    results = run_together(spark, [partial(ingest_dataset, dataset) for dataset in datasets])
+    return [entry for entries in results for entry in entries]
 
 
 def ingest_load_by_load(

@@ -38,7 +38,7 @@ def purchase_plan(
 
 
 def _fastest_offers(offers: DataFrame) -> DataFrame:
-    """Per item, the offer with the shortest positive lead time. Ties go to the smaller supplier, an unknown one last."""
+    """Per item, the offer with the shortest positive lead time. Ties go to the smaller supplier, with null last."""
     supplier = F.col("supplierId")
     offer = F.struct(F.col("leadTimeDays").alias("lead_time_days"), supplier.isNull(), supplier.alias("supplier_id"))
     usable = offers.where(F.col("ItemId").isNotNull() & (F.col("leadTimeDays") > 0))

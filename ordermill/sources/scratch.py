@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but the files are removed when the block ends, so a long-running job does not pile them up."""
+    """Like `materialize`, but the files are removed when the block ends, so that a long job does not pile them up."""
     folder = new_folder(rows.sparkSession, "step")
     remove = Files(rows.sparkSession).create_temporary_folder(folder)
     try:

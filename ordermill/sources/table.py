@@ -86,7 +86,8 @@ class Table(_MarkedFolder):
         rows, folder = self._evolved(rows), f"{_ROWS}-{uuid.uuid4().hex}"
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
         laid_out.write.partitionBy(*partition_by).parquet(child(self.location, folder))
-        self._mark(folder=folder, schema=rows.schema.jsonValue(), note=note, **({} if batch is None else {"batch": batch}))
+        numbered = {} if batch is None else {"batch": batch}
+        self._mark(folder=folder, schema=rows.schema.jsonValue(), note=note, **numbered)
 
     def note(self) -> Any:
         """What the last write noted; None if there is no table."""

@@ -103,7 +103,7 @@ class OrderTotals(PerOrderJob):
         self._prices = materialize(price_list(items).withColumn("salt", F.explode(salts)))
 
     def priced(self, lines: DataFrame) -> DataFrame:
-        """The lines with their revenue. A stateful stream has no adaptive execution, so a hot item is split by a salt."""
+        """The lines with their revenue. A stateful stream has no adaptive execution, so a salt splits hot items."""
         salted = lines.withColumn("salt", F.pmod(F.hash("order_id", F.spark_partition_id()), F.lit(_PRICE_SALTS)))
         return with_line_totals(salted.join(self._prices, ["item_id", "salt"], "left"))
 

@@ -83,9 +83,12 @@ def written(monkeypatch):
 
     def watch(measure):
         measures = []
-        monkeypatch.setattr(
-            DataFrameWriter, "parquet", lambda writer, to: measures.append(measure(writer._df)) or write_parquet(writer, to)
-        )
+
+        def measured_write(writer, location):
+            measures.append(measure(writer._df))
+            write_parquet(writer, location)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", measured_write)
         return measures
 
     return watch
@@ -120,11 +123,12 @@ def test_the_lines_of_a_hot_item_are_priced_by_many_tasks_without_adaptive_execu
 
 
 @pytest.mark.parametrize(("hot_id", "corrected_id"), [(None, 5), (7, 5), (7, None)])
-def test_no_task_of_a_replay_writes_all_orders_of_a_hot_id(skew_sensitive_spark, tmp_path, written, hot_id, corrected_id):
+def test_no_task_of_a_replay_gets_all_orders_of_a_hot_id(skew_sensitive_spark, tmp_path, written, hot_id, corrected_id):
     noon, session = datetime(2024, 1, 1, 12), skew_sensitive_spark
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_id)).otherwise(F.col("id")).alias("id")
     times = [F.lit(noon).cast("timestamp_ntz").alias(name) for name in ("createdOn", "deliveryDate", "deliveredOn")]
-    orders = session.range(0, 60_000, 1, 8).select(key, F.xxhash64("id").alias("customerId"), key.alias("addressId"), *times)
+    references = [F.xxhash64("id").alias(name) for name in ("customerId", "addressId")]
+    orders = session.range(0, 60_000, 1, 8).select(key, *references, *times)
     orders.write.parquet(str(tmp_path / "raw_orders.parquet"))
     write_table(tmp_path, "order_updates", [(corrected_id, 1, 1, noon, None, None, 1)])
     shares = written(lambda rows: largest_task_share(rows) if rows.count() > 10_000 else 0)

@@ -57,7 +57,10 @@ SHOP = {
 CASES = {
     "top_vip_customers": (SHOP, [(1, 1, 1, 26, 5, BRONZE)]),
     "value_tier_summary": (SHOP, [(BRONZE, 2, 3, 42, 5, 1.0)]),
-    "coupon_effect": (SHOP, [(2024, "Metropolitan", True, 1, 1, 26, 5, 21.0), (2024, "Regional", False, 2, 1, 16, 0, 8.0)]),
+    "coupon_effect": (
+        SHOP,
+        [(2024, "Metropolitan", True, 1, 1, 26, 5, 21.0), (2024, "Regional", False, 2, 1, 16, 0, 8.0)],
+    ),
     "best_selling_items": (
         SHOP,
         [
@@ -222,7 +225,11 @@ CASES = {
             "raw_orders": [order(1, on=379), order(2, on=380), order(3, 3)],
             "customer_updates": [(1, "farm", "regular", None, None, 1), (3, "farm", "vip", None, None, 2)],
         },
-        [(1, 1, day(379), "Metropolitan", 5, 0), (2, 1, day(380), "Metropolitan", 0, 0), (3, 3, day(0), "Metropolitan", 5, 5)],
+        [
+            (1, 1, day(379), "Metropolitan", 5, 0),
+            (2, 1, day(380), "Metropolitan", 0, 0),
+            (3, 3, day(0), "Metropolitan", 5, 5),
+        ],
     ),
     "purchase_plan": (
         {
@@ -239,7 +246,11 @@ CASES = {
 @pytest.fixture(scope="module")
 def rows_of(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("by-hand")
-    yield from run_ahead(request, lambda name: bag(QUERIES[name](spark, write_extract(folder / name, **CASES[name][0]))))
+
+    def run(name):
+        return bag(QUERIES[name](spark, write_extract(folder / name, **CASES[name][0])))
+
+    yield from run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", CASES)
