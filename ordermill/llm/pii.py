@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_SHORTEST_TAGGED_SPAN = 4
+# A tagged span must have this share of the length of the shortest example of its kind.
+_LEAST_LENGTH_SHARE = 0.7
 
 
 def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -99,13 +101,15 @@ def train_tagger(labelled: DataFrame, max_windows: int = 6_000, training: Traini
     # Smaller strata are repeated, so that a batch draws from each about equally.
     sample = [window for stratum in strata if stratum for window in stratum * (max(map(len, strata)) // len(stratum))]
 
-    kinds = sorted({span.kind for _, _, spans in sample for span in spans})
+    lengths = sorted({(span.end - span.start, span.kind) for _, _, spans in sample for span in spans}, reverse=True)
+    shortest = {kind: _LEAST_LENGTH_SHARE * length for length, kind in lengths}
+    kinds = sorted(shortest)
     windows, tags = np.full((len(sample), WINDOW), PADDING, np.uint8), np.zeros((len(sample), WINDOW), np.uint8)
     for window, labels, (start, text, spans) in zip(windows, tags, sample):
         window[max(-start, 0) :][: len(text)] = symbols(text)
         for span in spans:
             labels[max(span.start - start, 0) : span.end - start] = kinds.index(span.kind) + 1
-    return fit(windows, tags, kinds, training)
+    return replace(fit(windows, tags, kinds, training), shortest=shortest)
 
 
 def _find(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
@@ -113,7 +117,7 @@ def _find(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]
     for text, tagged in zip(texts, tagger.spans(texts)):
         verified = _by_start((kind, *match.span()) for kind, match, valid in _shapes(text) if valid)
         taken = _merged(verified)
-        added = [span for span in tagged if span[2] - span[1] >= _SHORTEST_TAGGED_SPAN and not _touches(span, taken)]
+        added = [span for span in tagged if not _touches(span, taken)]
         found.append((verified, _by_start(verified + added)))
     return found
 

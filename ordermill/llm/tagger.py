@@ -5,8 +5,8 @@ Arrays run over time first and over the windows of a batch last. Tag 0 means out
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cache
 from typing import NamedTuple
 
@@ -48,10 +48,14 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained network. Tag `i + 1` marks the characters of a span of `kinds[i]`."""
+    """A trained network. Tag `i + 1` marks the characters of a span of `kinds[i]`.
+
+    A span with fewer characters than `shortest` gives for its kind is taken for noise.
+    """
 
     kinds: tuple[str, ...]
     weights: Weights
+    shortest: Mapping[str, float] = field(default_factory=dict)
 
     def spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         """The `(kind, start, end)` of the spans of each text. The texts do not influence each other.
@@ -73,8 +77,9 @@ class Tagger:
         tags[positions] = best_tags(positions, scores, self.weights.transitions)
         changes = np.flatnonzero(tags[1:] != tags[:-1]) + 1
         for start, end, text in zip(changes, changes[1:], np.searchsorted(origins, changes, side="right") - 1):
-            if tags[start]:
-                found[text].append((self.kinds[tags[start] - 1], int(start - origins[text]), int(end - origins[text])))
+            kind = self.kinds[tags[start] - 1] if tags[start] else None
+            if kind and end - start >= self.shortest.get(kind, 0):
+                found[text].append((kind, int(start - origins[text]), int(end - origins[text])))
         return found
 
     def _doubtful_characters(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
