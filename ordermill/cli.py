@@ -73,7 +73,8 @@ def _register(spark: SparkSession, options: Namespace) -> None:
 
 def _silver(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the silver tables and the quarantines from bronze."""
-    return Warehouse(spark, options.warehouse).build_silver(options.zips, options.policy)
+    warehouse = Warehouse(spark, options.warehouse)
+    return warehouse.build_silver(options.zips, options.policy).routing_counts(warehouse.bronze)
 
 
 def _gold(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.changes import drop_superseded
 from ordermill.operators.copies import COPIES, expanded
 from ordermill.operators.frames import none_null, quoted, union_all
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import having_keys, lookup
 from ordermill.operators.upsert import with_sent_versions
 from ordermill.sources.scratch import materialize
 
@@ -41,8 +41,8 @@ class LoadHistory:
         self._deliveries = deliveries
         self._keys = list(keys)
         self._later = deliveries.where((F.col(LOAD_NO) > FIRST_LOAD) & none_null(keys))
-        keyed = deliveries.where(none_null(keys))
-        self._sent = keyed.groupBy(*keys, LOAD_NO).agg(F.count("*").alias("sent_rows"))
+        touched = having_keys(deliveries, self._later.select(*keys))
+        self._sent = touched.groupBy(*keys, LOAD_NO).agg(F.count("*").alias("sent_rows"))
 
     @cached_property
     def refused_loads(self) -> list[int]:
@@ -75,7 +75,7 @@ class LoadHistory:
         return lookup(first, self._fates.select(*self._keys), self._keys, "left_anti").unionByName(self.changed_rows())
 
     def changed_rows(self) -> DataFrame:
-        """Those `final_rows` whose values come from a later load. The first extract is only counted, never joined."""
+        """Those `final_rows` whose values come from a later load. Of the first extract, only keys are counted."""
         was_replaced = F.col("_first") < F.col("_newest")[LOAD_NO]
         keyless = self._deliveries.where((F.col(LOAD_NO) > FIRST_LOAD) & ~none_null(self._keys))
         added = lookup(self._later, self._fates.where(~was_replaced).select(*self._keys), self._keys, "left_semi")
