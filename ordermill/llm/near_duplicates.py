@@ -5,9 +5,10 @@
    so a text joins only the lists of those, which keeps it out of the huge lists of boilerplate. Lists that begin with
    the same text are handled together, as one neighbourhood.
 3. Within a neighbourhood, the sketch of the union estimates the similarity of overlapping texts, and the exact Jaccard
-   similarity of the full sets confirms each link. Only links that connect something new leave the task.
+   similarity of the full sets confirms each link. Only one link per text leaves the task, never all pairs.
 4. A large neighbourhood is cut into blocks, each with a copy of its most typical text. That usually connects all of it.
-   Texts left outside are then compared with every block, so that no link is lost.
+   Texts left outside are then compared with every block, so that no link is lost, unless they have too many shingles
+   of their own to be linked at all.
 """
 
 from __future__ import annotations
@@ -91,19 +92,15 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     texts = _sketched_texts(docs, minhash)
     members = _neighbourhoods(texts, minhash)
     candidates = _with_text(docs, texts.join(members, "node", "left_semi"))
-    hoods = materialize(
-        members.groupBy("hood").agg(
-            F.max_by("node", F.struct("typicality", -F.col("node"))).alias("hub"), _n_blocks(minhash).alias("n_blocks")
-        )
-    )
-    links = _verified_links(_blocks_around_hubs(members, hoods), candidates, minhash)
-    divided = hoods.where(F.col("n_blocks") > 1)
-    if not divided.isEmpty():
-        labels = connected_groups(candidates.select("node"), "node", links, F.min("node").alias("label"))
-        tiles = _outsiders_against_blocks(members, divided, materialize(labels), minhash)
-        links = links.union(_verified_links(tiles, candidates, minhash))
-
-    components = connected_groups(texts.select("node", "doc_id"), "node", links, F.min("doc_id").alias("first_id"))
+    links = _verified_links(_blocks_around_hubs(members), candidates, minhash)
+    crowds = members.where(F.col("n_blocks") > 1)
+    if not crowds.isEmpty():
+        labelled = _able_to_link(crowds, candidates, minhash).join(links, ["hood", "node"], "left")
+        labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
+        links = links.union(_verified_links(_outsiders_against_blocks(labelled, minhash), candidates, minhash))
+
+    edges = links.select("node", "label")
+    components = connected_groups(texts.select("node", "doc_id"), "node", edges, F.min("doc_id").alias("first_id"))
     by_text = texts.select("node", "digest", "n_shingles").join(components, "node")
     component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return lookup(docs.select("doc_id", _digest()), by_text, "digest").select(
@@ -140,7 +137,9 @@ def _sketched_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _neighbourhoods(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Which `node` belongs to which `hood`, with its `n_shingles` and a `typicality` that is low if it has rare values.
+    """Which `node` belongs to which `hood`, with its `n_shingles`.
+
+    Each row also has its hood's `n_blocks`, `smallest` set size and `hub`, the member whose values are least rare.
 
     A pair that passes the estimate shares at least `min_estimate` of either sketch. With all values in one order, the
     first that it shares therefore has at least that much of either sketch from itself onwards.
@@ -165,8 +164,13 @@ def _neighbourhoods(texts: DataFrame, minhash: MinHash) -> DataFrame:
             .alias("typicality"),
         )
     )
-    crowded = members.groupBy("hood").count().where(F.col("count") > 1).select("hood")
-    return materialize(lookup(members, crowded, "hood", "left_semi"))
+    hoods = members.groupBy("hood").agg(
+        F.count("*").alias("n_members"),
+        F.max_by("node", F.struct("typicality", -F.col("node"))).alias("hub"),
+        F.min("n_shingles").alias("smallest"),
+        _n_blocks(minhash).alias("n_blocks"),
+    )
+    return materialize(lookup(members, hoods.where(F.col("n_members") > 1), "hood", "inner"))
 
 
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -188,55 +192,73 @@ def _every_block(among: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(among) - 1)
 
 
-def _blocks_around_hubs(members: DataFrame, hoods: DataFrame) -> DataFrame:
+def _blocks_around_hubs(members: DataFrame) -> DataFrame:
     blocks = F.when(F.col("node") == F.col("hub"), _every_block("n_blocks")).otherwise(F.array(_block("n_blocks")))
-    dealt = lookup(members, hoods, "hood", "inner").withColumn("block", F.explode(blocks))
-    return dealt.select(F.struct("hood", "block").alias("tile"), "node", F.col("node").alias("label"))
+    dealt = members.withColumn("block", F.explode(blocks))
+    return dealt.select(F.struct("hood", "hub", "block").alias("tile"), "node", F.col("node").alias("label"))
+
 
+def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would reach the limit if a single partner had every shingle that any other member has.
 
-def _outsiders_against_blocks(members: DataFrame, hoods: DataFrame, labels: DataFrame, minhash: MinHash) -> DataFrame:
-    """Tiles in which each member that is not yet connected with its hub meets every other member."""
-    hubs = lookup(hoods, labels.toDF("hub", "hub_label"), "hub", "inner")
-    labelled = materialize(lookup(members, hubs, "hood", "inner").join(labels, "node"))
-    outside = F.col("label") != F.col("hub_label")
+    This takes linear work, and rules out texts that only share boilerplate and copies with too many edits.
+    """
+    hashes = map_texts(F.col("text"), minhash.shingle_sets, "array<bigint>")
+    holders = (
+        texts.join(members, "node", "left_semi")
+        .select("node", F.explode(hashes).alias("value"))
+        .groupBy("value")
+        .agg(F.min("node").alias("node"), F.count("*").alias("n_holders"))
+    )
+    unique = holders.where(F.col("n_holders") == 1).groupBy("node").agg(F.count("*").alias("n_unique"))
+    sized = members.join(unique, "node", "left").fillna(0, "n_unique")
+    shared = F.col("n_shingles") - F.col("n_unique")
+    least_union = F.col("n_unique") + F.greatest(shared, "smallest")
+    return sized.where(100 * shared >= minhash.min_percent * least_union).select(*members.columns)
+
+
+def _outsiders_against_blocks(labelled: DataFrame, minhash: MinHash) -> DataFrame:
+    """Tiles in which each member whose `label` is not yet its hub meets every other member."""
+    outside = F.col("label") != F.col("hub")
     row_counts = labelled.where(outside).groupBy("hood").agg(_n_blocks(minhash).alias("n_rows"))
     rows = lookup(labelled, row_counts, "hood", "inner")
     across = rows.where(outside).withColumns({"row": _block("n_rows"), "block": F.explode(_every_block("n_blocks"))})
     down = rows.withColumns({"row": F.explode(_every_block("n_rows")), "block": _block("n_blocks")})
-    return across.unionByName(down).select(F.struct("hood", "row", "block").alias("tile"), "node", "label")
+    return across.unionByName(down).select(F.struct("hood", "hub", "row", "block").alias("tile"), "node", "label")
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each `tile`, links `a`-`b` that connect all its near duplicates. Nodes with one `label` need no more."""
+    """Links of a `hood` from a `node` to the `label` of its group within a `tile`, which is the hub if it has it.
+
+    Nodes that enter a tile with one label are known to be connected, and only that label is linked further.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
+        key, labels = tile["tile"][0].as_py(), tile["label"].to_numpy()
         sets = [hashes for part in slices(tile["text"].combine_chunks()) for hashes in minhash.shingle_sets(part)]
-        ends = tile["node"].to_numpy()[_spanning_links(_Tile(sets, minhash), tile["label"].to_numpy())]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        merged = _merged_labels(_Tile(sets, minhash), labels, key["hub"])
+        links = pa.table({"hood": np.full(len(labels), key["hood"]), "node": labels, "label": merged})
+        return links.filter(labels != merged)
 
     # Tiles cost far more than their bytes suggest, so Spark must not merge their partitions.
     dealt = lookup(tiles, texts, "node", "inner").repartition(shuffle_partitions(tiles.sparkSession), "tile")
-    return materialize(dealt.groupBy("tile").applyInArrow(link, "a bigint, b bigint"))
+    return materialize(dealt.groupBy("tile").applyInArrow(link, "hood bigint, node bigint, label bigint"))
 
 
-def _spanning_links(tile: _Tile, labels: np.ndarray) -> np.ndarray:
-    """Grow one group at a time. Each text is compared only with those that no group has reached yet."""
-    unreached, links = np.ones(len(labels), bool), []
+def _merged_labels(tile: _Tile, labels: np.ndarray, hub: int) -> np.ndarray:
+    """Grow one group at a time, the hub's first. Each text is compared only with those that no group has reached."""
+    merged, unreached = labels.copy(), np.ones(len(labels), bool)
 
-    def reach(text: int) -> list[int]:
-        connected = np.flatnonzero(labels == labels[text])
-        unreached[connected] = False
+    def reach(texts: np.ndarray, label: int) -> list[int]:
+        connected = np.flatnonzero(np.isin(labels, labels[texts]))
+        merged[connected], unreached[connected] = label, False
         return connected.tolist()
 
-    for seed in range(len(labels)):
-        frontier = reach(seed) if unreached[seed] else []
+    for seed in np.argsort(labels != hub, kind="stable"):
+        frontier = reach(seed, labels[seed]) if unreached[seed] else []
         while frontier and unreached.any():
-            text = frontier.pop()
-            for other in tile.similar(text, np.flatnonzero(unreached)):
-                if unreached[other]:
-                    links.append((text, other))
-                    frontier += reach(other)
-    return np.array(links, np.int64).reshape(-1, 2)
+            frontier += reach(tile.similar(frontier.pop(), np.flatnonzero(unreached)), labels[seed])
+    return merged
 
 
 class _Tile:

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from ordermill.llm import near_duplicates
 from ordermill.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, text, with_clashing_columns
 from tests.support import bag, frame
@@ -49,6 +50,22 @@ def test_groups_equal_those_of_all_pairs_however_neighbourhoods_are_cut(shufflin
     assert bag(found) == bag(groups_by_all_pairs(dict(enumerate(texts)), minhash.min_percent))
 
 
+def test_huge_groups_of_copies_and_of_look_alikes_take_linear_work(spark, monkeypatch):
+    close = [edited(prose(1, 300), 1, seed) for seed in range(1000)]
+    too_far = [edited(prose(2, 300), 8, seed) for seed in range(1000, 2000)]
+    same_boilerplate = [f"{text(3, 200)} {text(seed, 50)}" for seed in range(2000, 3000)]
+    dealt, verified_links = [], near_duplicates._verified_links
+
+    def counting(tiles, *others):
+        dealt.append(tiles.count())
+        return verified_links(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    groups = near_duplicate_groups(documents(spark, close + too_far + same_boilerplate), MinHash(block_texts=20))
+    assert bag(groups.where("kept").select("doc_id")) == bag(zip([0, *range(1000, 3000)]))
+    assert sum(dealt) < 6 * 3000
+
+
 def test_the_estimate_gets_stricter_as_the_sketch_grows():
     floors = [MinHash(sketch_size=size).min_estimate for size in (32, 64, 256)]
     assert 0.4 < floors[0] < floors[1] < floors[2] < 0.85
