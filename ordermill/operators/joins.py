@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from ordermill.operators.frames import none_null, quoted
+from ordermill.operators.frames import column, none_null, quoted, shuffle_partitions
+
+# Salts are hashed to partitions, so it takes several for each partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def lookup(
@@ -52,6 +55,38 @@ def lookup(
     return facts.join(matchable, same_keys if where is None else same_keys & where, how).drop(*theirs.values())
 
 
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, counts: DataFrame, spread_by: Column, how: str = "left"
+) -> DataFrame:
+    """A `lookup` that deals out hot and null keys itself, so it needs neither adaptive execution nor large inputs.
+
+    Each key gets salts in proportion to its facts, and its dimension rows are repeated for each. The salts to be had
+    are a fixed multiple of the shuffle partitions. That bounds both the repeats and the broadcast list of hot keys,
+    which holds only their hashes.
+
+    Args:
+        facts: The large, possibly skewed side.
+        dimension: The other side, whose `key` has the same type.
+        key: The column that both sides have.
+        counts: Two columns: a key, once, and its number of facts. They decide the spread, never the result.
+        spread_by: A value that differs among the facts of a key, such as their id. Retried tasks deal alike.
+        how: As for `lookup`.
+    """
+    salts, counts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), counts.toDF("key", "n_facts")
+    total = counts.agg(F.sum("n_facts")).first()[0] or 1
+    share = F.ceil(F.col("n_facts") / total * salts)
+    hot = counts.where(share > 1).groupBy(F.xxhash64("key").alias("_key_hash")).agg(F.max(share).alias("_n_salts"))
+
+    def with_n_salts(rows: DataFrame) -> DataFrame:
+        shares = rows.join(F.broadcast(hot), F.xxhash64(column(key)) == F.col("_key_hash"), "left").drop("_key_hash")
+        return shares.withColumn("_n_salts", F.coalesce(F.when(column(key).isNull(), salts), "_n_salts", F.lit(1)))
+
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_salts") - 1))
+    repeated = with_n_salts(dimension).withColumn("_salt", every_salt).drop("_n_salts")
+    dealt = with_n_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_n_salts")).drop("_n_salts")
+    return lookup(dealt, repeated, [key, "_salt"], how).drop("_salt")
+
+
 def having_keys(rows: DataFrame, keys: DataFrame, nulls_match: bool = False) -> DataFrame:
     """The rows whose key is among `keys`, a frame of just the key columns that may repeat them.
 

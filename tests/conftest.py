@@ -46,6 +46,16 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def rigid_spark(spark: SparkSession) -> SparkSession:
+    """A session that neither broadcasts nor adapts its plans, so that only a job itself can split a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_extract() -> str:
     return _sample_folder("sf0.001")
