@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize, materialized
+from ordermill.sources.scratch import keep_only_result, materialize, materialized
 
 # A task connects the edges of this many Arrow batches at a time, which by default are two million.
 BATCHES_AT_A_TIME = 200
@@ -27,8 +27,12 @@ def connected_groups(nodes: DataFrame, node: str, edges: DataFrame, *aggregates:
         edges: Two columns of node ids. Direction, repeats and loops do not matter.
         aggregates: What to compute per group, such as its smallest id and its size.
     """
-    labels = _component_labels(edges).toDF(node, "_label")
-    labelled = materialize(lookup(nodes, labels, node).withColumn("_label", F.coalesce("_label", node)))
+
+    def label() -> DataFrame:
+        labels = _component_labels(edges).toDF(node, "_label")
+        return lookup(nodes, labels, node).withColumn("_label", F.coalesce("_label", node))
+
+    labelled = keep_only_result(label)
     groups = labelled.groupBy("_label").agg(*aggregates)
     return lookup(labelled.select(node, "_label"), groups, "_label", "inner").drop("_label")
 

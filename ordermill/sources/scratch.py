@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.files import Files, child
 
+_BY_PRODUCTS: ContextVar[ExitStack | None] = ContextVar("by_products", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without the setting."""
@@ -33,13 +36,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and return them as a plain scan.
 
     This cuts the lineage, survives lost executors and gives the planner a true size. The files are removed when the
-    Spark application ends.
+    Spark application ends, or sooner within `keep_only_result`.
     """
     folder = new_folder(rows.sparkSession, "step")
-    Files(rows.sparkSession).create_temporary_folder(folder)
+    remove = Files(rows.sparkSession).create_temporary_folder(folder)
+    if by_products := _BY_PRODUCTS.get():
+        by_products.callback(remove)
     return _stored_in(folder, rows)
 
 
+def keep_only_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and then remove all that it materialized on the way, even if it fails.
+
+    Calls may be nested. The result of an inner one is a by-product of the outer one.
+    """
+    with ExitStack() as by_products:
+        outer = _BY_PRODUCTS.set(by_products)
+        try:
+            rows = build()
+        finally:
+            _BY_PRODUCTS.reset(outer)
+        return materialize(rows)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the files are removed when the block ends, so that a long job does not pile them up."""
