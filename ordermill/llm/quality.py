@@ -2,7 +2,7 @@
 
 Each document is measured once. Rule failures are counted per host, and the hosts' failure rates are shrunk towards a
 beta prior that is fitted to all hosts. So a small host is not condemned for a few bad pages, while a host that is
-mostly junk also loses the pages that slip past the rules.
+mostly junk also loses the pages that slip past the rules. The counts also tell how to salt the join back to documents.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.columns import WORD, let, packed, shifted, whole_text, words_of
 from ordermill.operators.frames import column
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import salted_lookup
 from ordermill.sources.scratch import materialize
 
 _REPEAT_WINDOW = 8
@@ -46,6 +46,10 @@ class QualityRules:
         }
         return F.array_compact(F.array(*[F.when(test, name) for name, test in broken.items()]))
 
+    def rejects_host(self, failure_rate: Column) -> Column:
+        """Whether a host with this shrunk rate loses all its documents."""
+        return failure_rate > self.max_host_failure_rate
+
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """One row per input row: `doc_id`, `host`, the `text_signals`, `failed_rules`, `host_failure_rate` and `kept`.
@@ -54,13 +58,20 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
     without a host are judged on their own, with a null rate. Ids are only passed through, so they may be null, and a
     repeated row counts each time. A value exactly at a limit passes. No documents give no rows.
     """
-    verdicts = _verdicts(docs, F.struct("doc_id"), rules, host)
-    return verdicts.select("row.*", "host", "signals.*", "failed_rules", "host_failure_rate", "kept")
+    measured = _measured(docs, F.struct("doc_id"), rules, host)
+    hosts = host_failure_rates(measured)
+    judged = _by_host(measured, hosts.select("host", "host_failure_rate"), hosts, "left")
+    kept = (~F.col("failed") & ~F.coalesce(rules.rejects_host(F.col("host_failure_rate")), F.lit(False))).alias("kept")
+    return judged.select("row.*", "host", "signals.*", "failed_rules", "host_failure_rate", kept)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns unchanged."""
-    return _verdicts(docs, packed(docs), rules, host).where("kept").select("row.*")
+    measured = _measured(docs, packed(docs), rules, host)
+    hosts = host_failure_rates(measured)
+    # Only rejected hosts are looked up. While those are few, Spark broadcasts them and the texts stay in place.
+    rejected = materialize(hosts.where(rules.rejects_host(F.col("host_failure_rate"))).select("host"))
+    return _by_host(measured.where(~F.col("failed")), rejected, hosts, "left_anti").select("row.*")
 
 
 def text_signals(text: Column) -> Column:
@@ -108,15 +119,18 @@ def host_failure_rates(outcomes: DataFrame) -> DataFrame:
     return hosts.withColumn("host_failure_rate", (F.col("n_failed") + mean * weight) / (F.col("n_docs") + weight))
 
 
-def _verdicts(docs: DataFrame, row: Column, rules: QualityRules, host: str) -> DataFrame:
+def _measured(docs: DataFrame, row: Column, rules: QualityRules, host: str) -> DataFrame:
     # Storing the row beside its signals spares a second measuring pass, and a shuffle of the texts by id.
-    measured = materialize(
-        docs.select(row.alias("row"), column(host).alias("host"), text_signals(whole_text()).alias("signals"))
-    ).withColumn("failed_rules", rules.failures(F.col("signals")))
-    failed = F.size("failed_rules") > 0
-    rates = host_failure_rates(measured.select("host", failed.alias("failed"))).select("host", "host_failure_rate")
-    host_rejected = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
-    return lookup(measured, rates, "host").withColumn("kept", ~failed & ~host_rejected)
+    signals, number = text_signals(whole_text()).alias("signals"), F.monotonically_increasing_id().alias("number")
+    return (
+        materialize(docs.select(row.alias("row"), column(host).alias("host"), signals, number))
+        .withColumn("failed_rules", rules.failures(F.col("signals")))
+        .withColumn("failed", F.size("failed_rules") > 0)
+    )
+
+
+def _by_host(measured: DataFrame, verdicts: DataFrame, hosts: DataFrame, how: str) -> DataFrame:
+    return salted_lookup(measured, verdicts, "host", hosts.select("host", "n_docs"), F.col("number"), how)
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:

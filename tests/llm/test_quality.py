@@ -10,7 +10,7 @@ import pytest
 
 from ordermill.llm.quality import drop_low_quality, host_failure_rates, judge_quality
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, text, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, largest_task_share
 
 
 def signals(content: str) -> tuple:
@@ -59,6 +59,16 @@ def test_a_junk_host_loses_its_passable_pages_but_a_small_one_gets_the_benefit_o
     assert dict(kept.collect()) == {host: fine for host, (fine, _) in hosts.items() if host != "farm"}
 
 
+def test_no_task_gets_a_hot_host_or_all_documents_without_one(rigid_spark):
+    rows = [(None, "same", ["hot", None, f"host{number}"][number % 3]) for number in range(3000)]
+    assert largest_task_share(judge_quality(frame(rigid_spark, DOCUMENTS, rows))) < 0.1
+
+
+def test_no_task_gets_all_kept_documents_of_a_hot_host(rigid_spark):
+    rows = [(None, text(1, 20), ["hot", None, f"host{number}"][number % 3]) for number in range(3000)]
+    assert largest_task_share(drop_low_quality(frame(rigid_spark, DOCUMENTS, rows + [(1, "x", "farm")] * 99))) < 0.1
+
+
 def test_shrunk_rates_are_those_of_the_true_prior(spark):
     rng = random.Random(0)
     rates = [rng.betavariate(2, 8) for _ in range(1500)]
