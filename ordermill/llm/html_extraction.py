@@ -21,7 +21,7 @@ from ordermill.llm.columns import whole_text
 from ordermill.llm.html_tokens import BLOCK, FURNITURE, OPEN, Block, tokens
 from ordermill.llm.tasks import share_library
 from ordermill.llm.wrappers import TEXT, Slot, Term, expression, fold_repeats, from_json, generalise, to_json
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import salted_lookup
 from ordermill.sources.scratch import materialize
 
 _PAGE = "#page"
@@ -31,6 +31,8 @@ _PARTS = 64
 # A layout that would grow a wrapper beyond this is left out of it. Its pages are still aligned and extracted in full.
 _LARGEST_WRAPPER_TERMS = 4_000
 _PAGES_AT_A_TIME = 500
+# A task merges the pages of each layout as it reads, until the layouts that it holds have so many characters.
+_HELD_SHAPE_CHARACTERS = 1 << 20
 
 _FLOW_TAGS = frozenset([TEXT, *"p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre figure address".split()])
 _ANONYMOUS_LABELS = frozenset(["div", "section", "table", "tbody", "tr", "td", "center"])
@@ -49,12 +51,18 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
 
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for some in _small_batches(batches):
-            alike = defaultdict(list)
+            alike = defaultdict(list, {layout: [pattern] for layout, pattern in held.items()})
             for host, page in zip(some["host"].to_pylist(), some["html"].to_pylist()):
                 pattern, _ = _parse(page, _counting_slot)
                 alike[host, expression(pattern, literals=False)].append(pattern)
-            yield _pattern_rows([(host, _part(shape), shape, generalise(own)) for (host, shape), own in alike.items()])
+            held = {layout: generalise(own) for layout, own in alike.items()}
+            if sum(len(host) + len(shape) for host, shape in held) > _HELD_SHAPE_CHARACTERS:
+                yield _layout_rows(held)
+                held = {}
+        if held:
+            yield _layout_rows(held)
 
     share_library(pages.sparkSession)
     rows = pages.select(_host(), whole_text("html").alias("html")).where(F.col("host") != "")
@@ -83,7 +91,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     share_library(pages.sparkSession)
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
-    rows = lookup(pages.select("page_id", "url", _host(), whole_text("html").alias("html")), wrappers, "host")
+    hosted = pages.select("page_id", "url", _host(), whole_text("html").alias("html"))
+    counts = materialize(hosted.groupBy("host").count())
+    rows = salted_lookup(hosted, wrappers, "host", counts, F.struct("page_id", "url"))
     return rows.drop("host").mapInArrow(extract, rows.select("page_id", "url", F.col("wrapper").alias("text")).schema)
 
 
@@ -102,6 +112,10 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield batch.slice(start, _PAGES_AT_A_TIME)
 
 
+def _layout_rows(patterns: dict[tuple[str, str], Term]) -> pa.RecordBatch:
+    return _pattern_rows([(host, _part(shape), shape, pattern) for (host, shape), pattern in patterns.items()])
+
+
 def _pattern_rows(rows: list[tuple[str, int, str, Term]]) -> pa.RecordBatch:
     hosts, parts, shapes, terms = map(list, zip(*rows))
     wrappers = [to_json(term) for term in terms]

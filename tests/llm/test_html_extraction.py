@@ -12,7 +12,7 @@ from ordermill.llm.html_extraction import extract_main_text, infer_wrappers
 from ordermill.llm.html_tokens import BLOCK, CLOSE, OPEN, tokens
 from ordermill.llm.wrappers import Term, expression, fold_repeats, from_json, generalise
 from tests.llm.corpus import PAGES, text, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, largest_task_share
 
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n} of the site</a>" for n in range(7)) + "</ul>"
 NOTICE = "We are required to tell you the following, at great length and on every page. " * 9
@@ -66,6 +66,15 @@ def test_a_stored_wrapper_serves_new_pages_that_markup_alone_would_get_wrong(shu
     assert known.text == main != unknown.text
 
 
+def test_a_hot_host_is_counted_in_full_and_extracted_by_many_tasks(rigid_spark):
+    rows = [(number, f"//{number % 3 and number % 50}.example/{number}", f"<p>{number}") for number in range(3000)]
+    pages = frame(rigid_spark, PAGES, rows).coalesce(1)
+    wrappers = infer_wrappers(pages).collect()
+    assert sum(term.slot.n_texts for row in wrappers for term in from_json(row.wrapper).walk() if term.slot) == 3000
+    extracted = extract_main_text(pages, frame(rigid_spark, "host string, wrapper string", wrappers))
+    assert largest_task_share(extracted) < 0.1
+
+
 def test_mismatches_become_slots_optional_parts_and_repeated_groups(spark):
     htmls = [
         "<h1>Books</h1><h2>Ann</h2><dl><dt>a<dd>1</dl>",
