@@ -7,6 +7,7 @@ leaves at most a file that nobody reads.
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from ordermill.llm.columns import whole_text
 from ordermill.llm.tasks import arrow_schema, share_library
 from ordermill.llm.warc_format import Record, encode_record, read_records
 from ordermill.operators.frames import shuffle_partitions
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, salted_lookup
 from ordermill.sources.files import Files, child
 from ordermill.sources.scratch import materialize
 
@@ -65,7 +66,7 @@ def write_archives(
     date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payloads = pages.select("page_id", "url", whole_text("html").cast("binary").alias("payload"))
     payloads = payloads.withColumn("digest", F.sha2("payload", 256))
-    originals = (
+    originals = materialize(
         payloads.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
@@ -86,8 +87,9 @@ def write_archives(
             yield pa.record_batch({"archive": [archive], "n_records": [n_records], "n_bytes": [n_bytes]})
 
     share_library(spark)
+    counts = originals.select("digest", "copies")
     # Only payloads that repeat are looked up. While those are few, Spark broadcasts them and the pages stay in place.
-    planned = lookup(payloads, materialize(originals.drop("copies")), "digest")
+    planned = salted_lookup(payloads, originals.drop("copies"), "digest", counts, F.struct("page_id", "url"))
     planned.mapInArrow(write, _MANIFEST).write.parquet(child(folder, "manifest"))
     return read_manifest(spark, folder)
 
@@ -108,7 +110,8 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
 
     The columns are `archive`, `offset`, `record_type`, `record_id`, `url`, `date`, `page_id`, `refers_to` (the page
     a revisit repeats), `payload` (null for a revisit), `payload_bytes` and `payload_digest` (both of the full payload)
-    and `problem`. That is null for a record whose length and digests hold. Damage is reported there, never skipped.
+    and `problem`. That is null for a record whose length and digests hold. Damage is reported there, never skipped,
+    and costs only the records that it touches.
     """
     spark, schema = archives.sparkSession, arrow_schema(_RECORDS)
 
@@ -116,7 +119,7 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
         for archive in (name for batch in batches for name in batch["archive"].to_pylist()):
             system, path = _open(archive)
             rows, size = [], 0
-            with system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+            with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as stream:
                 for record in read_records(stream, max_record_bytes):
                     rows.append(_row(archive, record))
                     size += len(record.payload or b"") + 1024

@@ -7,12 +7,17 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
+_VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
+_GZIP_START = b"\x1f\x8b\x08"
 _READ_BYTES = 16 << 10
+# Enough of a member for its gzip header, its code tables and the first line of its record.
+_PROBE_BYTES = 2 << 10
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 
 
@@ -36,21 +41,43 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int) -> by
 def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
     """The records of an archive in order, with one in memory at a time.
 
-    A record that is wrongly framed, has a wrong digest or is too large is reported, and reading goes on. After damage
-    to the compression the next member cannot be told, so that report is the last.
+    A record that is wrongly framed, has a wrong digest or is too large is reported, and reading goes on. So is damage
+    to the compression, after which reading resumes at the next member that begins like a record. Only that search
+    seeks in the stream.
     """
-    offset, pending = 0, stream.read(_READ_BYTES)
+    offset = 0
+    while (damaged := (yield from _until_damage(stream, offset, max_record_bytes))) is not None:
+        offset = stream.seek(_next_member(stream, damaged + 1))
+
+
+def _next_member(stream: BinaryIO, offset: int) -> int:
+    """Where the first member from `offset` on starts whose content begins like a record, or else the stream ends."""
+    while True:
+        stream.seek(offset)
+        ahead, at = stream.read(_READ_BYTES + _PROBE_BYTES), -1
+        while 0 <= (at := ahead.find(_GZIP_START, at + 1)) < _READ_BYTES:
+            with suppress(zlib.error):
+                if zlib.decompressobj(_GZIP).decompress(ahead[at : at + _PROBE_BYTES], len(_VERSION)) == _VERSION:
+                    return offset + at
+        if len(ahead) <= _READ_BYTES:
+            return offset + len(ahead)
+        offset += _READ_BYTES
+
+
+def _until_damage(stream: BinaryIO, offset: int, max_record_bytes: int) -> Generator[Record, None, int | None]:
+    """The records of a stream that stands at `offset`. Returns the offset of the first member that does not inflate."""
+    pending = stream.read(_READ_BYTES)
     while pending:
         inflater, parts, size, start = zlib.decompressobj(_GZIP), [], 0, offset
         while not inflater.eof:
             if not pending:
                 yield Record(start, {}, {}, None, "the archive ends inside a record")
-                return
+                return start
             try:
                 part = inflater.decompress(pending)
             except zlib.error:
                 yield Record(start, {}, {}, None, "the compressed data are damaged")
-                return
+                return start
             size += len(part)
             if size <= max_record_bytes:
                 parts.append(part)
@@ -60,13 +87,14 @@ def read_records(stream: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
             yield Record(start, {}, {}, None, f"the record has {size} bytes, more than allowed")
         else:
             yield _parsed(start, b"".join(parts))
+    return None
 
 
 def _parsed(offset: int, member: bytes) -> Record:
     head, _, rest = member.partition(_BLANK_LINE)
     headers = _fields(head)
     length = headers.get("content-length", "")
-    if not head.startswith(b"WARC/1.") or not re.fullmatch("[0-9]{1,18}", length) or rest[int(length) :] != _BLANK_LINE:
+    if not head.startswith(_VERSION) or not re.fullmatch("[0-9]{1,18}", length) or rest[int(length) :] != _BLANK_LINE:
         return Record(offset, headers, {}, None, "the member is not one record of its stated length")
     block = payload = rest[: int(length)]
     http_headers = {}

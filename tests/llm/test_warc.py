@@ -52,12 +52,31 @@ def test_a_bad_record_is_reported_and_reading_goes_on(member, problem):
     assert before is None and after is None and problem in found
 
 
-def test_damaged_compression_ends_the_archive_with_a_report():
+@pytest.mark.parametrize("read_bytes", [1, len(MEMBER), 4096])
+def test_damaged_compression_is_reported_and_reading_resumes_at_the_next_record(monkeypatch, read_bytes):
+    monkeypatch.setattr("ordermill.llm.warc_format._READ_BYTES", read_bytes)
+    damaged = "the compressed data are damaged"
     assert problems(MEMBER + MEMBER[:-3]) == [None, "the archive ends inside a record"]
-    assert problems(MEMBER + b"garbage" + MEMBER) == [None, "the compressed data are damaged"]
+    assert problems(MEMBER + b"garbage" + MEMBER) == [None, damaged, None]
+    assert problems(b"garbage" * 2000 + MEMBER[:3] + gzip.compress(b"no record") + MEMBER) == [damaged, None]
     assert problems(b"") == []
 
 
+def test_any_flipped_byte_or_cut_costs_only_its_own_record():
+    flipped = [MEMBER[:at] + bytes([MEMBER[at] ^ 0x5A]) + MEMBER[at + 1 :] for at in range(len(MEMBER))]
+    for broken in flipped + [MEMBER[:at] for at in range(1, len(MEMBER))]:
+        first, hit, *rest = read_records(io.BytesIO(MEMBER + broken + 2 * MEMBER), 10**6)
+        sound = [(0, None), *[(len(broken) + count * len(MEMBER), None) for count in (1, 2)]]
+        assert [(record.offset, record.problem) for record in (first, *rest)] == sound
+        assert hit.problem or hit.payload == b"content"
+
+
+def test_the_rest_of_a_damaged_file_is_read(spark, tmp_path):
+    (tmp_path / "damaged.warc.gz").write_bytes(MEMBER + MEMBER[:40] + bytes(3 << 20) + MEMBER + MEMBER[:40])
+    records = read_archives(list_archives(spark, str(tmp_path))).orderBy("offset").collect()
+    assert [record.problem is None for record in records] == [True, False, True, False]
+
+
 def test_a_crawlers_archive_with_base32_digests_is_read(spark, tmp_path):
     digest = "sha1:" + base64.b32encode(hashlib.sha1(b"<p>hi").digest()).decode()
     folded = "application/http;\r\n msgtype=response"
