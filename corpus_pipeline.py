@@ -16,7 +16,7 @@ from ordermill.llm.near_duplicates import MinHash, drop_near_duplicates
 from ordermill.llm.pii import label_by_shape, redact_pii, train_tagger
 from ordermill.llm.quality import drop_low_quality
 from ordermill.llm.queries import read_table, word_tokenizer
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import keep_only_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` of a folder. The result is readable until the Spark application ends."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the `documents` of a folder. The result is readable until the Spark application ends.
+
+    Once a stage is stored, its working files and the result of the stage before it are removed.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return keep_only_result(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -28,8 +28,8 @@ from ordermill.llm.hashing import ranges, run_hashes, shingles, spaced_words
 from ordermill.llm.tasks import map_texts, slices
 from ordermill.operators.components import connected_groups
 from ordermill.operators.frames import shuffle_partitions
-from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize
+from ordermill.operators.joins import lookup, salted_lookup
+from ordermill.sources.scratch import keep_only_result, materialize
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    texts = keep_only_result(lambda: _grouped_texts(docs, minhash))
+    rows = salted_lookup(docs.select("doc_id", _digest()), texts, "digest", texts["digest", "copies"], F.col("doc_id"))
+    component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept, "digest")
+
+
+def _grouped_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `digest`, `n_shingles` and `copies` of each distinct text, and the `first_id` of its group."""
     texts = _sketched_texts(docs, minhash)
     members = _neighbourhoods(texts, minhash)
     candidates = _with_text(docs, texts.join(members, "node", "left_semi"))
@@ -101,15 +110,7 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
     edges = links.select("node", "label")
     components = connected_groups(texts.select("node", "doc_id"), "node", edges, F.min("doc_id").alias("first_id"))
-    by_text = texts.select("node", "digest", "n_shingles").join(components, "node")
-    component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return lookup(docs.select("doc_id", _digest()), by_text, "digest").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-        "digest",
-    )
+    return texts.select("node", "digest", "n_shingles", "copies").join(components, "node").drop("node")
 
 
 def _digest() -> Column:
@@ -122,7 +123,7 @@ def _row_key(digest: Column) -> Column:
 
 
 def _sketched_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """One `node` per distinct text, with its `digest`, smallest `doc_id`, `n_shingles` and `sketch`."""
+    """One `node` per distinct text, with its `digest`, `copies`, smallest `doc_id`, `n_shingles` and `sketch`."""
 
     def sketches(texts: pa.Array) -> list[tuple]:
         return [(len(hashes), hashes[: minhash.sketch_size]) for hashes in minhash.shingle_sets(texts)]
@@ -131,8 +132,8 @@ def _sketched_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(
         docs.select("doc_id", _digest(), summary.alias("summary"))
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("summary").alias("summary"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "summary.*")
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("summary").alias("summary"))
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "doc_id", "summary.*")
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,7 +40,9 @@ def stage_result(request, spark, corpus_dir):
     yield from run_ahead(request, apply)
 
 
-def test_each_stage_removes_its_own_cases_and_clean_documents_are_encoded(spark, corpus_dir, tokenizer_file):
+def test_each_stage_removes_its_own_cases_and_clean_documents_are_encoded(
+    spark, corpus_dir, tokenizer_file, monkeypatch, tmp_path
+):
     clean = {number: text(number, 300) for number in range(10, 40)}
     planted = {
         # The junk has the smallest id of its group, so its clean twin survives only if the junk goes first.
@@ -56,7 +60,10 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_are_encoded(spark,
     for number, each in (clean | {54: f"{text(54, 50)} [EMAIL] {text(55, 50)}"}).items():
         tokens = tokenizer.encode(each)
         expected.append((number, "s", tokens.ids, " ".join(tokens.tokens), len(tokens.ids)))
+    monkeypatch.setattr("ordermill.sources.scratch.shared_root", lambda _: str(tmp_path))
     assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(expected)
+    assert len(list(tmp_path.glob("*/*"))) == 1, "only the last stage's result stays in the shared folder"
+    assert Path(corpus_dir, "documents.parquet").exists()
 
 
 @pytest.mark.parametrize("table", ["odd", "empty"])
