@@ -67,10 +67,6 @@ class Upsert:
         ambiguous = self._tally().where((F.col("sent_rows") > 1) & (F.col("stored_rows") > 0))
         return with_sent_versions(ambiguous, self._load, self._keys)
 
-    def replaced_rows(self) -> DataFrame:
-        """The stored rows that the load replaces."""
-        return having_keys(self._stored, self._load.select(*self._keys))
-
     def written_rows(self) -> DataFrame:
         """The rows that an unambiguous load puts into the table. A key that is stored twice is written twice."""
         updates = lookup(self._matched, self._load, self._keys, "inner")

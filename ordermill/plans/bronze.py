@@ -72,23 +72,16 @@ class LoadedTable:
         """Whether this load, or a later one, has been applied or refused."""
         return max(self.load_sizes(), default=-1) >= load_no
 
-    def upsert(
-        self, load: DataFrame, load_no: int, before_write: Callable[[DataFrame, DataFrame], object] | None = None
-    ) -> LoadReport | None:
+    def upsert(self, load: DataFrame, load_no: int) -> LoadReport | None:
         """Create the table from a load, or merge the load into it. An ambiguous load is refused and changes no row.
 
-        Args:
-            load: The sent rows.
-            load_no: Their number.
-            before_write: Called with the rows that are about to leave the table and those about to enter it.
-
         Returns:
             What happened, or None if the table already had the load.
         """
         if self.has_load(load_no):
             logger.warning("skipped load %d, because %s has it or a later one", load_no, self.rows.location)
             return None
-        return self._merge(load, load_no, self.export_stamp(), before_write)
+        return self._merge(load, load_no, self.export_stamp())
 
     def upsert_export(self, export: DataFrame, stamp: str) -> LoadReport | None:
         """Like `upsert`, for a full export. It has no number, and is new if its stamp is not that of the last one."""
@@ -102,12 +95,8 @@ class LoadedTable:
         self.rows.overwrite(export, note=self._taken_after(stamp, load_no, None))
         return self._logged(LoadReport(load_no, outcome))
 
-    def _merge(
-        self, load: DataFrame, load_no: int, stamp: str | None, before_write: Callable | None = None
-    ) -> LoadReport:
+    def _merge(self, load: DataFrame, load_no: int, stamp: str | None) -> LoadReport:
         if not self.rows.exists():
-            if before_write:
-                before_write(load.limit(0), load)
             return self.replace(load, stamp, load_no)
         with Upsert(self.rows.read(), load, self.keys) as upsert:
             counts = upsert.counts()
@@ -117,8 +106,6 @@ class LoadedTable:
                 self.conflicts.append(upsert.conflicts().select(F.lit(load_no).alias(LOAD_NO), "*"), batch=refusals)
                 self.rows.annotate(taken | {"refusals": refusals + 1})
                 return self._logged(LoadReport(load_no, REFUSED, rows_inserted=0))
-            if before_write:
-                before_write(upsert.replaced_rows(), upsert.written_rows())
             self.rows.overwrite(upsert.merged_rows(), note=taken)
         return self._logged(LoadReport(load_no, MERGED, counts.rows_updated, counts.rows_inserted))
 

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.loads import LOAD_NO, load_numbers
-from ordermill.plans.bronze import LoadedTable
+from ordermill.operators.changes import drop_superseded
+from ordermill.operators.joins import having_keys
+from ordermill.operators.loads import FIRST_LOAD, LOAD_NO, load_numbers
+from ordermill.operators.upsert import Upsert
 from ordermill.sources.extract import Dataset
+from ordermill.sources.table import BATCH
 from ordermill.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class BronzeUpsert(StreamJob):
-    """Applies each arriving load to `table` as the ingest job would. A refused load is reported and the stream goes on.
+    """Applies each arriving load by the rules of the ingest job. A refused load is reported and the stream goes on.
 
     Rows carry their `load_no`. Loads must arrive in ascending order and each at once, for example as a renamed folder.
+
+    Attributes:
+        changes: The rows that each load inserted or put in the place of others. Earlier rows are never written again.
+        conflicts: The ambiguous keys of refused loads, to be fixed at the source.
     """
 
     takes_whole_deliveries = True
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, dataset: Dataset):
         super().__init__(spark, root)
-        self.table = LoadedTable(spark, self.tables[dataset.name].location, dataset.key)
+        self.changes = self.tables.appended(f"{dataset.name}_changes")
+        self.conflicts = self.tables.appended(f"{dataset.name}_conflicts")
         self._inbox = inbox
         self._dataset = dataset
 
@@ -33,8 +45,32 @@ class BronzeUpsert(StreamJob):
             self.store_load(batch.where(F.col(LOAD_NO) == load_no).drop(LOAD_NO), load_no)
 
     def store_load(self, load: DataFrame, load_no: int) -> None:
-        """Apply one load, unless the table already has it."""
-        self.table.upsert(load, load_no)
+        """Apply one load, unless it or a later one has been applied or refused."""
+        if self.changes.has_batch(load_no):
+            logger.warning("skipped load %d, because %s has it or a later one", load_no, self.changes.location)
+        elif self.changes.exists():
+            self._merge(load, load_no)
+        else:
+            self.write(load.limit(0), load, load_no)
+
+    def write(self, leaving: DataFrame, entering: DataFrame, load_no: int) -> None:
+        """Store the rows that a load brings, which supersede the `leaving` ones. This marks the load as done."""
+        self.changes.append(entering, load_no)
 
     def current(self) -> DataFrame:
-        return self.table.rows.read()
+        return self._latest(self.changes.read(with_batch=True))
+
+    def _merge(self, load: DataFrame, load_no: int) -> None:
+        keys = self._dataset.key
+        touched = self._latest(having_keys(self.changes.read(with_batch=True), load.select(*keys)))
+        with Upsert(touched, load, keys) as upsert:
+            if upsert.counts().ambiguous_keys:
+                self.conflicts.append(upsert.conflicts().select(F.lit(load_no).alias(LOAD_NO), "*"), load_no)
+                self.changes.append(touched.limit(0), load_no)
+                logger.warning("refused load %d; its ambiguous keys are in %s", load_no, self.conflicts.location)
+            else:
+                self.write(touched, upsert.written_rows(), load_no)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newer = versions.where(F.col(BATCH) > FIRST_LOAD)
+        return drop_superseded(versions, newer, self._dataset.key, BATCH).drop(BATCH)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,19 +96,17 @@ class MonthlyKpis(BronzeUpsert):
         self._ledger = self.tables["monthly_ledger"]
         self._lookups = lookups
 
-    def store_load(self, load: DataFrame, load_no: int) -> None:
-        self.table.upsert(load, load_no, before_write=partial(self._correct, load_no))
-
     def current(self) -> DataFrame:
         return self.kpis.read()
 
-    def _correct(self, load_no: int, leaving: DataFrame, entering: DataFrame) -> None:
-        """This runs before the orders are written, so a restart still finds the old versions."""
+    def write(self, leaving: DataFrame, entering: DataFrame, load_no: int) -> None:
+        """Correct the KPIs before the orders are stored, so that a restart still finds the old versions."""
         signed = union_all([entering.withColumn(COPIES, F.lit(1)), leaving.withColumn(COPIES, F.lit(-1))])
         # Storing them tells the planner how few these rows are, so it filters the lookups by them.
         with materialized(signed) as signed_orders:
             self._post(self._entries(signed_orders), load_no)
         self.kpis.overwrite(self._published(), load_no)
+        super().write(leaving, entering, load_no)
 
     def _post(self, entries: DataFrame, load_no: int) -> None:
         if self._ledger.exists():
