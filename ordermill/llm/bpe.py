@@ -37,6 +37,8 @@ _LARGEST_DEFINITION_BYTES = 64 << 20
 _RUN = 8
 _BLOCK_BYTES = 4 << 20
 _WORDS_PER_CALL = 250
+# A word of one token that texts hardly ever hold.
+_SEPARATOR = " \x01 "
 # Among the ids of a run, this stands for those of a word that the table lacks.
 _RARE = -1
 
@@ -189,11 +191,25 @@ def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _encode_words(words: pa.Array, definition: str) -> pa.Array:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, ids = _tokenizer(definition), []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-        ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-    return pa.array(ids, pa.list_(pa.int32()))
+    calls = (words.slice(start, _WORDS_PER_CALL) for start in range(0, max(len(words), 1), _WORDS_PER_CALL))
+    tokenizer = _tokenizer(definition)
+    return pa.concat_arrays([_encode_together(some.to_pylist(), tokenizer) for some in calls])
+
+
+def _encode_together(words: list[str], tokenizer: Tokenizer) -> pa.Array:
+    """The ids of each word. Starting on a text costs the tokenizer more than a word, so the words go in as one text.
+
+    If the separators cannot be told from the words' own tokens, the words are encoded one by one.
+    """
+
+    def ids_of(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    separator, ids = (np.array(each, np.int32) for each in ids_of([_SEPARATOR, _SEPARATOR.join(["", *words, ""])]))
+    cuts = np.flatnonzero(ids == separator) if len(separator) == 1 else []
+    if len(cuts) != len(words) + 1:
+        return pa.array(ids_of(words), pa.list_(pa.int32()))
+    return pa.ListArray.from_arrays(cuts - np.arange(len(cuts)), np.delete(ids, cuts))
 
 
 def _read_definition(tokenizer_file: str | Path) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +30,15 @@ def test_ids_and_texts_are_the_tokenizers_whatever_the_table_holds(spark, tokeni
         assert row["text"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("control", ["", "\x01"])
+def test_words_that_are_encoded_together_do_not_affect_each_other(spark, tokenizer, tokenizer_file, control):
+    rng = random.Random(0)
+    pieces = [*"aeΣİ1'.<|>\u0301\u00a0\u1100\u1161\t\0😀", "'s", "<|endoftext|>", control, *" " * 6]
+    texts = ["".join(rng.choices(pieces, k=size)) for size in range(200)]
+    encoded = bpe.encode(documents(spark, texts).coalesce(1), tokenizer_file, table_words=0)
+    assert bag(encoded) == bag(enumerate(tokenizer.encode(each, add_special_tokens=False).ids for each in texts))
+
+
 def test_null_ids_repeated_rows_and_clashing_columns_pass_through_without_a_shuffle(spark, tokenizer_file):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [(None, "a", None), (1, "a", "s"), (1, "a", "s")]))
     keep = ["doc_id", "position", "a.b"]
