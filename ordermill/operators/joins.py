@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ordermill.operators.frames import column, none_null, quoted, shuffle_partitions
+from ordermill.sources.scratch import materialize
 
 # Salts are hashed to partitions, so it takes several for each partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
@@ -82,7 +83,8 @@ def salted_lookup(
         return shares.withColumn("_n_salts", F.coalesce(F.when(column(key).isNull(), salts), "_n_salts", F.lit(1)))
 
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_salts") - 1))
-    repeated = with_n_salts(dimension).withColumn("_salt", every_salt).drop("_n_salts")
+    # Storing it gives the planner its true size, so that a small dimension is broadcast and no fact is shuffled.
+    repeated = materialize(with_n_salts(dimension).withColumn("_salt", every_salt).drop("_n_salts"))
     dealt = with_n_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_n_salts")).drop("_n_salts")
     return lookup(dealt, repeated, [key, "_salt"], how).drop("_salt")
 

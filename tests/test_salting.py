@@ -30,3 +30,9 @@ def test_no_task_gets_the_hot_key_or_the_nulls(sides):
     facts, dimension = sides
     assert largest_task_share(facts.join(dimension, "key", "left")) > 1 / 3
     assert largest_task_share(salted_lookup(facts, dimension, "key", facts.groupBy("key").count(), F.col("id"))) < 0.1
+
+
+def test_a_small_dimension_is_planned_as_a_broadcast(spark):
+    facts = spark.range(5_000_000).withColumn("key", F.col("id") % 3)
+    joined = salted_lookup(facts, spark.range(50).toDF("key"), "key", facts.groupBy("key").count(), F.col("id"))
+    assert joined._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 2
