@@ -90,7 +90,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             yield some.select(["page_id", "url"]).append_column("text", texts)
 
     share_library(pages.sparkSession)
-    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     hosted = pages.select("page_id", "url", _host(), whole_text("html").alias("html"))
     counts = materialize(hosted.groupBy("host").count())
     rows = salted_lookup(hosted, wrappers, "host", counts, F.struct("page_id", "url"))

@@ -70,7 +70,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host
     measured = _measured(docs, packed(docs), rules, host)
     hosts = host_failure_rates(measured)
     # Only rejected hosts are looked up. While those are few, Spark broadcasts them and the texts stay in place.
-    rejected = materialize(hosts.where(rules.rejects_host(F.col("host_failure_rate"))).select("host"))
+    rejected = hosts.where(rules.rejects_host(F.col("host_failure_rate"))).select("host")
     return _by_host(measured.where(~F.col("failed")), rejected, hosts, "left_anti").select("row.*")
 
 
