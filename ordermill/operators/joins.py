@@ -76,7 +76,9 @@ def salted_lookup(
     salts, counts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), counts.toDF("key", "n_facts")
     total = counts.agg(F.sum("n_facts")).first()[0] or 1
     share = F.ceil(F.col("n_facts") / total * salts)
-    hot = counts.where(share > 1).groupBy(F.xxhash64("key").alias("_key_hash")).agg(F.max(share).alias("_n_salts"))
+    hot = materialize(
+        counts.where(share > 1).groupBy(F.xxhash64("key").alias("_key_hash")).agg(F.max(share).alias("_n_salts"))
+    )
 
     def with_n_salts(rows: DataFrame) -> DataFrame:
         shares = rows.join(F.broadcast(hot), F.xxhash64(column(key)) == F.col("_key_hash"), "left").drop("_key_hash")
