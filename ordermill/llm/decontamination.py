@@ -1,8 +1,8 @@
 """Find and remove documents that quote items of a benchmark.
 
-For every size that an item has, a window of that size slides over each document one word at a time. A multi-index
-over the items' SimHash fingerprints returns all windows within a Hamming radius, and the exact weighted Jaccard
-similarity of the shingles decides. The benchmark goes to the documents, a bounded block at a time, so the corpus is
+A window of an item's size slides over each document one word at a time, and the exact weighted Jaccard similarity of
+the shingles decides. Only windows that cannot reach the limit are skipped: those that hold none of the item's heaviest
+shingles, or too little of its weight. The benchmark goes to the documents, a bounded block at a time, so the corpus is
 never shuffled.
 """
 
@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import whole_text
-from ordermill.llm.hashing import Hashes, normalised_words, shingles
+from ordermill.llm.hashing import Hashes, normalised_words, ranges, shingles
 from ordermill.llm.simhash import LONGEST_WINDOW, HammingIndex, window_fingerprints
 from ordermill.llm.tasks import map_texts
 from ordermill.operators.frames import union_all
@@ -29,6 +30,8 @@ from ordermill.sources.scratch import materialize
 
 # So many windows grow together, which keeps their counters in the processor's cache.
 _WINDOWS_AT_A_TIME = 32_768
+# Upper bounds get this much room, so that rounding never rules out a window that is exactly at the limit.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,14 +41,14 @@ class WindowSearch:
     Attributes:
         min_similarity: The least weighted Jaccard similarity of a window and an item.
         shingle_words: The words in a shingle. An item with fewer matches nothing.
-        radius: The most bits in which fingerprints may differ. A verbatim quotation differs in none and is always
-            found. At the default, so are about 97% of windows with a similarity of 0.9, and 75% of those with 0.8.
+        radius: By default every quotation is found. With a radius the search is approximate: it only checks windows
+            whose SimHash fingerprint differs from the item's in at most so many bits, which can miss edited ones.
         block_passages: About the most passages of the benchmark that are broadcast for one pass over the documents.
     """
 
     min_similarity: float = 0.8
     shingle_words: int = 5
-    radius: int = 11
+    radius: int | None = None
     block_passages: int = 20_000
 
 
@@ -108,6 +111,13 @@ def _overlapping_parts(hashes: np.ndarray) -> list[np.ndarray]:
     return [hashes[start : start + LONGEST_WINDOW] for start in [*range(0, last, LONGEST_WINDOW // 2), last]]
 
 
+def _surroundings(places: np.ndarray, reach: int, length: int) -> np.ndarray:
+    """Each position below `length` that is within `reach` of one of the sorted places, once and in order."""
+    ends = np.minimum(places + reach + 1, length)
+    starts = np.maximum(places - reach, np.concatenate([[0], ends[:-1]]))
+    return ranges(starts, ends - starts)
+
+
 class _Matcher:
     """One block of passages. Its indexes are built where it is first used, since they are larger than the block."""
 
@@ -124,13 +134,53 @@ class _Matcher:
         """For each text, the `(item_id, similarity, first_word)` of each item that it quotes."""
         hashes = shingles(normalised_words(texts), self._search.shingle_words)
         best = [{} for _ in range(len(texts))]
-        for text, start, passage in self._candidates(hashes):
+        candidates = self._possible_windows if self._search.radius is None else self._windows_within_radius
+        for text, start, passage in candidates(hashes):
             item = self._items[passage]
             similarity = self._similarity(hashes.of(text)[start : start + self._sizes[passage]], passage)
             if similarity >= self._search.min_similarity:
                 best[text][item] = max(best[text].get(item, ()), (similarity, -start))
         return [[(item, similarity, -start) for item, (similarity, start) in found.items()] for found in best]
 
+    @cached_property
+    def _anchors(self) -> Hashes:
+        """The heaviest shingles of each passage: so many that the others alone cannot reach the limit."""
+        anchors = []
+        for passage, (first, end) in enumerate(pairwise(self._hashes.bounds)):
+            weights = self._weights[first:end]
+            order = np.argsort(weights)
+            reaching = np.cumsum(weights[order]) / weights.sum() >= self._search.min_similarity - _ROUNDING
+            anchors.append(np.unique(self._hashes.of(passage)[order[reaching]]))
+        return Hashes(np.concatenate([np.empty(0, np.uint64), *anchors]), np.cumsum([0, *map(len, anchors)]))
+
+    def _possible_windows(self, hashes: Hashes) -> Iterator[tuple[int, int, int]]:
+        """The text, start and passage of every window that may reach the limit."""
+        anchors, order = self._anchors, np.argsort(hashes.values)
+        ordered = hashes.values[order]
+        firsts = np.searchsorted(ordered, anchors.values)
+        counts = np.searchsorted(ordered, anchors.values, side="right") - firsts
+        for passage in np.unique(anchors.owners(np.flatnonzero(counts))).tolist():
+            own, size = slice(*anchors.bounds[passage : passage + 2]), int(self._sizes[passage])
+            starts = _surroundings(np.sort(order[ranges(firsts[own], counts[own])]), size - 1, len(order))
+            texts = hashes.owners(starts)
+            ends = np.minimum(starts + size, hashes.bounds[texts + 1])
+            bounds = self._upper_bounds(hashes.values[starts], starts, ends, passage)
+            for window in np.flatnonzero(bounds >= self._search.min_similarity - _ROUNDING):
+                yield texts[window], starts[window] - hashes.bounds[texts[window]], passage
+
+    def _upper_bounds(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray, passage: int) -> np.ndarray:
+        """The most that `_similarity` can give for each window, however often the passage holds each shingle.
+
+        `values` are the shingles at the sorted `starts`. Those elsewhere count as foreign to the passage.
+        """
+        own, firsts = np.unique(self._hashes.of(passage), return_index=True)
+        weights = self._weights[slice(*self._hashes.bounds[passage : passage + 2])]
+        nearest = np.searchsorted(own, values) % len(own)
+        known = own[nearest] == values
+        sums = np.pad(np.cumsum([known, known * weights[firsts[nearest]]], axis=1), [(0, 0), (1, 0)])
+        n_known, held = sums[:, np.searchsorted(starts, ends)] - sums[:, :-1]
+        return np.minimum(held, weights.sum()) / (np.maximum(held, weights.sum()) + (ends - starts - n_known))
+
     @cached_property
     def _indexes(self) -> dict[int, tuple[np.ndarray, HammingIndex]]:
         indexes = {}
@@ -140,7 +190,7 @@ class _Matcher:
                 indexes[size] = passages, HammingIndex(fingerprints[bounds[passages]], self._search.radius)
         return indexes
 
-    def _candidates(self, hashes: Hashes) -> Iterator[tuple[int, int, int]]:
+    def _windows_within_radius(self, hashes: Hashes) -> Iterator[tuple[int, int, int]]:
         """The text, start and passage of every window whose fingerprint is within the radius of the passage's."""
         # Hashes that cancel out follow each text, so that one a little shorter than an item still has a window.
         slack = math.ceil((1 - self._search.min_similarity) * LONGEST_WINDOW)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -85,3 +88,40 @@ def test_odd_tables_are_searched_without_a_shuffle(spark):
     assert drop_contaminated(docs, benchmark).collect() == docs.where("doc_id = 1").collect()
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 3
     assert find_contamination(docs.limit(0), benchmark).collect() == []
+
+
+def quotations_by_all_windows(texts: list[str], items: list[list[str]], limit: float) -> dict:
+    def runs(words: list[str]) -> list[tuple]:
+        return list(zip(*[words[start:] for start in range(5)]))
+
+    owns, found = [Counter(runs(item)) for item in items], {}
+    holders = Counter(run for own in owns for run in own)
+    for doc_id, content in enumerate(runs(each.split()) for each in texts):
+        for item_id, own in enumerate(owns):
+            if own.keys().isdisjoint(content):
+                continue
+            weights = {run: 1 / (1 + math.log(holders[run])) for run in own}
+            scores = []
+            for start in range(len(content)):
+                window = Counter(content[start : start + own.total()])
+                shared = math.fsum(weights[run] for run in (own & window).elements())
+                scores.append(shared / math.fsum(weights.get(run, 1) for run in (own | window).elements()))
+            if max(scores) >= limit:
+                found[doc_id, item_id] = pytest.approx(max(scores)), scores.index(max(scores))
+    return found
+
+
+@pytest.mark.parametrize("search", [WindowSearch(), WindowSearch(min_similarity=0.5, block_passages=30)])
+def test_edited_quotations_are_exactly_those_that_comparing_all_windows_finds(spark, search):
+    items = [prose(size, size) for size in range(15, 60)]
+    items += [prose(1, 30) + prose(100 + size, size) for size in range(1, 30, 4)] + [prose(2, 6) * 8]
+    texts = [text(1, 30), " ".join(prose(2, 6) * 30)]
+    for seed, item in enumerate(items):
+        texts += [f"{text(200, 9)} {edited(item, 1 + turn // 4, 9 * seed + turn)} {text(201, 9)}" for turn in range(5)]
+        texts += map(" ".join, [item[:-3], item[16:], item[:9] + item[10:], [*item[:9], "x", *item[9:]]])
+    benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    docs, expected = documents(spark, texts), quotations_by_all_windows(texts, items, search.min_similarity)
+    found = {row[:2]: row[2:] for row in find_contamination(docs, benchmark, search).collect()}
+    assert len(found) == len(expected) and found == expected
+    kept = {row.doc_id for row in drop_contaminated(docs, benchmark, search).collect()}
+    assert kept == set(range(len(texts))) - {doc_id for doc_id, _ in expected}
