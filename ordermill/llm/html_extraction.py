@@ -3,14 +3,18 @@
 The pages of a host are aligned into one wrapper, whose slots record how much their text varies from page to page.
 Each page is then aligned with its host's wrapper. Its main text is the part that holds the most varying prose,
 without the host's literals, link lists and self-declared furniture.
+
+A host whose layouts outgrow one wrapper gets several. Their slots share the counts of the whole host, and each page is
+aligned with the wrapper that holds its layout.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,16 +23,29 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.columns import whole_text
 from ordermill.llm.html_tokens import BLOCK, FURNITURE, OPEN, Block, tokens
-from ordermill.llm.tasks import share_library
-from ordermill.llm.wrappers import TEXT, Slot, Term, expression, fold_repeats, from_json, generalise, to_json
-from ordermill.operators.joins import salted_lookup
+from ordermill.llm.tasks import map_texts, share_library
+from ordermill.llm.wrappers import (
+    SKETCH_VALUES,
+    TEXT,
+    Slot,
+    Term,
+    expression,
+    fold_repeats,
+    from_json,
+    generalise,
+    places_of,
+    to_json,
+    with_places,
+)
+from ordermill.operators.joins import lookup, salted_lookup
 from ordermill.sources.scratch import materialize
 
 _PAGE = "#page"
-_PATTERNS = "host string, part int, shape string, wrapper string"
+_PATTERNS = "host string, part int, shape string, wrapper string, layouts array<string>, split boolean"
+_PLACES = "array<struct<path:string,n_texts:bigint,hashes:array<bigint>,repeated:boolean,n_copies:int>>"
 # The layouts of a host are aligned in so many parts first, so that no task gets a whole host.
 _PARTS = 64
-# A layout that would grow a wrapper beyond this is left out of it. Its pages are still aligned and extracted in full.
+# A layout that would grow a wrapper beyond this starts another. One that is larger by itself has a wrapper of its own.
 _LARGEST_WRAPPER_TERMS = 4_000
 _PAGES_AT_A_TIME = 500
 # A task merges the pages of each layout as it reads, until the layouts that it holds have so many characters.
@@ -47,7 +64,8 @@ _LINK_LIST_SHARE = 0.8
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per `host` with its `wrapper` as JSON, which `wrappers.expression` can show as a regular expression.
 
-    All pages count, and their order and partitioning do not matter. Pages without a host are left out.
+    All pages count, and their order and partitioning do not matter. Pages without a host are left out. A host whose
+    layouts outgrow one wrapper has several rows, and the root label of each lists the layouts that it holds.
     """
 
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +85,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     share_library(pages.sparkSession)
     rows = pages.select(_host(), whole_text("html").alias("html")).where(F.col("host") != "")
     parts = _aligned_by_part(rows.mapInArrow(patterns, _PATTERNS))
-    return _aligned_by_part(parts.withColumn("part", F.lit(0))).select("host", "wrapper")
+    wrappers = materialize(_aligned_by_part(parts.withColumn("part", F.lit(0))).drop("part", "shape"))
+    single, split = wrappers.where(~F.col("split")).select("host", "wrapper"), wrappers.where("split")
+    return single if split.isEmpty() else single.unionByName(_with_host_counts(split))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -90,8 +110,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             yield some.select(["page_id", "url"]).append_column("text", texts)
 
     share_library(pages.sparkSession)
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = infer_wrappers(pages) if wrappers is None else materialize(wrappers.select("host", "wrapper"))
     hosted = pages.select("page_id", "url", _host(), whole_text("html").alias("html"))
+    hosted, wrappers = _with_split_hosts_apart(hosted, wrappers)
     counts = materialize(hosted.groupBy("host").count())
     rows = salted_lookup(hosted, wrappers, "host", counts, F.struct("page_id", "url"))
     return rows.drop("host").mapInArrow(extract, rows.select("page_id", "url", F.col("wrapper").alias("text")).schema)
@@ -106,6 +127,10 @@ def _part(shape: str) -> int:
     return zlib.crc32(shape.encode()) % _PARTS
 
 
+def _layout(shape: str) -> str:
+    return hashlib.blake2b(shape.encode(), digest_size=12).hexdigest()
+
+
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _PAGES_AT_A_TIME):
@@ -113,34 +138,114 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _layout_rows(patterns: dict[tuple[str, str], Term]) -> pa.RecordBatch:
-    return _pattern_rows([(host, _part(shape), shape, pattern) for (host, shape), pattern in patterns.items()])
+    return _pattern_rows(
+        [(host, _part(shape), shape, pattern, [_layout(shape)], False) for (host, shape), pattern in patterns.items()]
+    )
 
 
-def _pattern_rows(rows: list[tuple[str, int, str, Term]]) -> pa.RecordBatch:
-    hosts, parts, shapes, terms = map(list, zip(*rows))
-    wrappers = [to_json(term) for term in terms]
-    return pa.record_batch({"host": hosts, "part": pa.array(parts, pa.int32()), "shape": shapes, "wrapper": wrappers})
+def _pattern_rows(rows: list[tuple[str, int, str, Term, list[str], bool]]) -> pa.RecordBatch:
+    hosts, parts, shapes, terms, layouts, split = map(list, zip(*rows))
+    columns = [hosts, pa.array(parts, pa.int32()), shapes, [to_json(term) for term in terms], layouts, split]
+    return pa.record_batch(columns, names=["host", "part", "shape", "wrapper", "layouts", "split"])
 
 
 def _aligned_by_part(patterns: DataFrame) -> DataFrame:
     """Align the patterns of each host and part in the order of their shapes, as they stream past."""
 
+    def merged(alike: Iterable[tuple]) -> tuple[Term, set[str]]:
+        pattern, layouts = None, set()
+        for row in alike:
+            pattern = generalise([pattern, from_json(row[3])]) if pattern else from_json(row[3])
+            layouts.update(row[4])
+        return pattern, layouts
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for some in _small_batches(batches) for row in zip(*some.to_pydict().values()))
         for (host, part), own in groupby(rows, key=lambda row: row[:2]):
-            wrapper = None
-            for _, alike in groupby(own, key=lambda row: row[2]):
-                pattern = reduce(lambda one, other: generalise([one, other]), (from_json(row[3]) for row in alike))
-                wider = generalise([wrapper, pattern]) if wrapper else pattern
-                if sum(1 for _ in wider.walk()) <= _LARGEST_WRAPPER_TERMS:
-                    wrapper = wider
-            if wrapper:
-                yield _pattern_rows([(host, part, expression(wrapper, literals=False), wrapper)])
-
-    ordered = patterns.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
+            by_shape = (merged(alike) for _, alike in groupby(own, key=lambda row: row[2]))
+            for wrapper, layouts, split in _filled_wrappers(by_shape):
+                yield _pattern_rows([(host, part, expression(wrapper, literals=False), wrapper, layouts, split)])
+
+    ordered = patterns.repartition("host", "part").sortWithinPartitions("host", "part", "shape", F.col("layouts")[0])
     return ordered.mapInArrow(align, _PATTERNS)
 
 
+def _filled_wrappers(patterns: Iterator[tuple[Term, set[str]]]) -> Iterator[tuple[Term, list[str], bool]]:
+    """As many wrappers as the patterns need, each with its layouts and whether it is one of several."""
+    (wrapper, held), split = next(patterns), False
+    for pattern, layouts in patterns:
+        wider = generalise([wrapper, pattern])
+        if sum(1 for _ in wider.walk()) <= _LARGEST_WRAPPER_TERMS:
+            wrapper = wider
+            held |= layouts
+        else:
+            yield wrapper, sorted(held), True
+            wrapper, held, split = pattern, layouts, True
+    yield wrapper, sorted(held), split
+
+
+def _with_host_counts(wrappers: DataFrame) -> DataFrame:
+    """Share slots and repetitions among a host's wrappers, so that one with few pages still knows its template."""
+
+    def places(texts: pa.Array) -> list[list[tuple]]:
+        terms = map(from_json, texts.to_pylist())
+        return [[(path, slot.n_texts, slot.hashes, *rest) for path, slot, *rest in places_of(term)] for term in terms]
+
+    def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                host, wrapper, layouts, totals = (value.as_py() for value in values)
+                known = {at["path"]: (Slot(at["n_texts"], at["hashes"]), at["repeated"]) for at in totals or ()}
+                term = with_places(from_json(wrapper), known)._replace(label=" ".join([_PAGE, *layouts]))
+                yield pa.record_batch({"host": [host], "wrapper": [to_json(term)]})
+
+    named = wrappers.withColumn("name", F.col("layouts")[0])
+    own = materialize(named.select("host", "name", F.inline(map_texts(F.col("wrapper"), places, _PLACES))))
+    smallest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("hashes")))), 1, SKETCH_VALUES)
+    repeated = F.bool_or("repeated") | (F.min("n_copies") < F.max("n_copies"))
+    by_path = own.groupBy("host", "path").agg(
+        F.sum("n_texts").alias("n_texts"), smallest.alias("hashes"), repeated.alias("repeated")
+    )
+    by_wrapper = (
+        lookup(own.select("host", "name", "path"), by_path, ["host", "path"])
+        .groupBy("host", "name")
+        .agg(F.collect_list(F.struct("path", "n_texts", "hashes", "repeated")).alias("totals"))
+    )
+    rows = lookup(named, by_wrapper, ["host", "name"]).select("host", "wrapper", "layouts", "totals")
+    return rows.mapInArrow(recount, "host string, wrapper string")
+
+
+def _with_split_hosts_apart(pages: DataFrame, wrappers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pages and wrappers in which a `host` with several wrappers is extended by the name of one of them.
+
+    A page goes to the wrapper that holds its layout or, if none does, to the one that holds the most layouts.
+    """
+
+    def layouts_of(htmls: pa.Array) -> list[str]:
+        return [_layout(expression(_parse(page, _counting_slot)[0], literals=False)) for page in htmls.to_pylist()]
+
+    is_split, root = F.col("wrapper").startswith(f'["{_PAGE} '), rf'^\["{_PAGE} ([^"]*)"'
+    if wrappers.where(is_split).isEmpty():
+        return pages, wrappers
+    split = materialize(
+        wrappers.where(is_split)
+        .withColumn("layouts", F.split(F.regexp_extract("wrapper", root, 1), " "))
+        .withColumn("wrapper", F.regexp_replace("wrapper", root, f'["{_PAGE}"'))
+        .withColumn("name", F.concat_ws("/", "host", F.col("layouts")[0]))
+    )
+    holders = split.select("host", F.explode("layouts").alias("layout"), "name")
+    widest = split.groupBy("host").agg(F.max_by("name", F.struct(F.size("layouts"), "name")).alias("widest"))
+    counts = materialize(pages.groupBy("host").count())
+    marked = salted_lookup(pages, widest, "host", counts, F.struct("page_id", "url"))
+    # Only the pages of split hosts are parsed for their layout.
+    layout = map_texts(F.when(F.col("widest").isNull(), "").otherwise(F.col("html")), layouts_of, "string")
+    routed = lookup(marked.withColumn("layout", layout), holders, ["host", "layout"])
+    return (
+        routed.withColumn("host", F.coalesce("name", "widest", "host")).select(pages.columns),
+        wrappers.where(~is_split).unionByName(split.select(F.col("name").alias("host"), "wrapper")),
+    )
+
+
 def _counting_slot(_: int, block: Block) -> Slot:
     return Slot(1, [zlib.crc32(block.text.encode())])
 

@@ -7,16 +7,17 @@ among its siblings, part of a repeated group. Elements nest, so siblings are onl
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
 from functools import reduce
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 TEXT = "#text"
-_SKETCH_VALUES = 16
+SKETCH_VALUES = 16
 # Two of these side by side are already a repetition. Of other elements it takes a mismatch, or `_SURE_REPEATS` of them.
 _REPEATING_TAGS = frozenset([TEXT, "p", "li", "dt", "dd", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure"])
 _SURE_REPEATS = 6
@@ -35,9 +36,9 @@ class Slot(NamedTuple):
     @property
     def n_distinct(self) -> float:
         """The number of different texts: exact while they are few, else estimated from the 32-bit hashes."""
-        if len(self.hashes) < _SKETCH_VALUES:
+        if len(self.hashes) < SKETCH_VALUES:
             return len(self.hashes)
-        return min((_SKETCH_VALUES - 1) * 2**32 / self.hashes[-1], self.n_texts)
+        return min((SKETCH_VALUES - 1) * 2**32 / self.hashes[-1], self.n_texts)
 
     @property
     def novelty(self) -> float:
@@ -75,7 +76,7 @@ def generalise(terms: Sequence[Term]) -> Term:
     labels, children, slots, optional, repeated = zip(*terms)
     if labels[0] == TEXT:
         n_texts, hashes, blocks = zip(*slots)
-        slot = Slot(sum(n_texts), sorted(set().union(*hashes))[:_SKETCH_VALUES], list(chain(*blocks)))
+        slot = Slot(sum(n_texts), sorted(set().union(*hashes))[:SKETCH_VALUES], list(chain(*blocks)))
         return Term(TEXT, (), slot, any(optional), any(repeated))
     alike = defaultdict(list)
     for siblings in children:
@@ -119,6 +120,26 @@ def expression(term: Term, literals: bool = True) -> str:
     return f"<{term.label}>{''.join(parts)}</>"
 
 
+def places_of(term: Term, path: str = "") -> Iterator[tuple[str, Slot, bool, int]]:
+    """The path and slot of each inner term, whether it repeats, and how many siblings have its label.
+
+    A path is a digest of the labels that lead to the term, so it names the same place in any wrapper.
+    """
+    n_copies = Counter(child.label for child in term.children)
+    for child, own in _child_paths(term, path):
+        yield own, child.slot or Slot(), child.repeated, n_copies[child.label]
+        yield from places_of(child, own)
+
+
+def with_places(term: Term, known: Mapping[str, tuple[Slot, bool]], path: str = "") -> Term:
+    """The term with the slot and the repetition that are `known` for each of its paths."""
+    children = []
+    for child, own in _child_paths(term, path):
+        slot, repeated = known[own]
+        children.append(with_places(child, known, own)._replace(slot=child.slot and slot, repeated=repeated))
+    return term._replace(children=fold_repeats(children))
+
+
 def to_json(term: Term) -> str:
     """The term as nested JSON arrays."""
     return json.dumps(term, separators=(",", ":"))
@@ -133,6 +154,13 @@ def from_json(text: str) -> Term:
     return term(*json.loads(text))
 
 
+def _child_paths(term: Term, path: str) -> Iterator[tuple[Term, str]]:
+    seen = Counter()
+    for child in term.children:
+        seen[child.label] += 1
+        yield child, hashlib.blake2b(f"{path}/{seen[child.label]}/{child.label}".encode(), digest_size=12).hexdigest()
+
+
 def _repeats(copies: Sequence[Term]) -> bool:
     varying = any(copy.optional or copy.repeated for copy in copies)
     return varying or len(copies) >= _SURE_REPEATS or copies[0].tag in _REPEATING_TAGS

@@ -131,3 +131,28 @@ def test_odd_pages(spark):
 
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
+
+
+def with_own_terms(html: str, seed: int, n_elements: int) -> str:
+    """The page with a menu of elements that no other seed has."""
+    return html + "<nav>" + "".join(f"<x{seed}-{n}>link</x{seed}-{n}>" for n in range(n_elements)) + "</nav>"
+
+
+def test_every_layout_counts_on_a_host_that_outgrows_one_wrapper(shuffling_spark):
+    sizes = {"many": [150] * 30 + [0] * 10, "huge": [2100] * 6, "small": [0] * 6}
+    rows, expected = [], {}
+    for host, own in sizes.items():
+        for seed, n_elements in enumerate(own, 1):
+            html, expected[f"//{host}/{seed}"] = page("nameless", seed)
+            rows.append((seed, f"//{host}/{seed}", with_own_terms(html, seed, n_elements)))
+    pages = frame(shuffling_spark, PAGES, rows)
+    assert bag(extract_main_text(pages).select("url", "text")) == bag(expected.items())
+
+    stored = infer_wrappers(pages).collect()
+    assert bag(infer_wrappers(pages.repartition(3))) == bag(stored)
+    n_terms = [len(list(from_json(row.wrapper).walk())) for row in stored if row.host == "many"]
+    assert max(n_terms) <= 4000 < sum(n_terms)
+    html, main = page("nameless", 99)
+    unseen = frame(shuffling_spark, PAGES, [(0, f"//{host}/new", with_own_terms(html, 99, 5)) for host in sizes])
+    found = extract_main_text(unseen, frame(shuffling_spark, "host string, wrapper string", stored))
+    assert [row.text for row in found.collect()] == [main] * 3
