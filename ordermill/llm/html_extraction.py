@@ -47,6 +47,8 @@ _PLACES = "array<struct<path:string,n_texts:bigint,hashes:array<bigint>,repeated
 _PARTS = 64
 # A layout that would grow a wrapper beyond this starts another. One that is larger by itself has a wrapper of its own.
 _LARGEST_WRAPPER_TERMS = 4_000
+# Alignment recurses, so deeper elements are judged as they are parsed: furniture is dropped, and the rest moves up.
+_DEEPEST_TERM = 128
 _PAGES_AT_A_TIME = 500
 # A task merges the pages of each layout as it reads, until the layouts that it holds have so many characters.
 _HELD_SHAPE_CHARACTERS = 1 << 20
@@ -261,7 +263,8 @@ def _parse(page: str, slot_of: Callable[[int, Block], Slot]) -> tuple[Term, list
             siblings[-1].append(Term(TEXT, slot=slot_of(len(blocks), value)))
             blocks.append(value)
         elif children := siblings.pop():
-            siblings[-1].append(Term(_refined(labels.pop(), children), fold_repeats(children)))
+            term = Term(_refined(labels.pop(), children), fold_repeats(children))
+            siblings[-1] += [term] if len(labels) < _DEEPEST_TERM else _dissolved(term)
         else:
             labels.pop()
     return Term(_PAGE, fold_repeats(siblings[0])), blocks
@@ -273,11 +276,24 @@ def _refined(label: str, children: list[Term]) -> str:
         return f"{label} {children[0].label.replace(' ', ':')[:40]}"
     if label.endswith(f" {FURNITURE}"):
         for term in Term(label, children).walk():
-            if term.label != label and (term.tag == "main" or term.tag == "article" and _has_title(term)):
+            if term.label != label and _is_article(term):
                 return label.removesuffix(f" {FURNITURE}")
     return label
 
 
+def _dissolved(term: Term) -> list[Term]:
+    """What stands in for a deep element. An empty `main` still acquits the furniture around a dissolved article."""
+    if term.label.endswith(f" {FURNITURE}"):
+        return []
+    if term.tag == "h1":
+        return [term]
+    return [*term.children, Term("main")] if _is_article(term) else list(term.children)
+
+
+def _is_article(term: Term) -> bool:
+    return term.tag == "main" or term.tag == "article" and _has_title(term)
+
+
 def _main_text(page: str, wrapper: Term | None) -> str:
     pattern, blocks = _parse(page, lambda number, _: Slot(blocks=[number]))
     content = _own_content(generalise([wrapper, pattern]) if wrapper else pattern)

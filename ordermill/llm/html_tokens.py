@@ -56,6 +56,8 @@ _FURNITURE_WORDS = frozenset(
 # A name that begins with one of these tells of the element's state or topic, as `has-sidebar` does.
 _QUALIFIERS = frozenset(["has", "no", "with", "without", "is", "tag", "category"])
 _DEEPEST = 64
+# These tell an article from the furniture around it, so they are no more neutral than the furniture itself.
+_ARTICLE_TAGS = frozenset(["main", "article", "h1"])
 
 
 class Block(NamedTuple):
@@ -69,12 +71,13 @@ def tokens(page: str) -> Iterator[tuple[int, str | Block | None]]:
     """`(OPEN, label)`, `(CLOSE, None)` and `(BLOCK, block)` in page order, with every element closed.
 
     Scripts, styles, comments and the title are dropped. Inline markup is dropped from the text, character references
-    are decoded and white space is collapsed. Elements nested deeper than 64 are dissolved, and their text is kept.
+    are decoded and white space is collapsed. Neutral elements nested deeper than 64 are dissolved, and their text is
+    kept. Furniture, and the elements that mark an article, are labelled at any depth.
     """
-    open_tags, open_count = [], Counter()
+    open_tags, labelled, open_count = [], [], Counter()
 
     def close_innermost() -> Iterator[tuple[int, None]]:
-        if len(open_tags) <= _DEEPEST:
+        if labelled.pop():
             yield CLOSE, None
         open_count[open_tags.pop()] -= 1
 
@@ -91,12 +94,18 @@ def tokens(page: str) -> Iterator[tuple[int, str | Block | None]]:
                 yield from close_innermost()
             open_tags.append(tag)
             open_count[tag] += 1
-            if len(open_tags) <= _DEEPEST:
-                yield OPEN, _label(tag, attributes, open_count["article"] > 0)
+            label = _label(tag, attributes, open_count["article"] > 0)
+            labelled.append(len(open_tags) <= _DEEPEST or not _is_neutral(label))
+            if labelled[-1]:
+                yield OPEN, label
     while open_tags:
         yield from close_innermost()
 
 
+def _is_neutral(label: str) -> bool:
+    return not label.endswith(f" {FURNITURE}") and label.partition(" ")[0] not in _ARTICLE_TAGS
+
+
 def _block_tags(page: str) -> Iterator[tuple[Block | None, bool, str, str]]:
     """Each block tag with the text before it, whether it closes, and its attributes. The page's end closes `html`."""
     pieces, n_link_chars, in_link = [], 0, False

@@ -156,3 +156,14 @@ def test_every_layout_counts_on_a_host_that_outgrows_one_wrapper(shuffling_spark
     unseen = frame(shuffling_spark, PAGES, [(0, f"//{host}/new", with_own_terms(html, 99, 5)) for host in sizes])
     found = extract_main_text(unseen, frame(shuffling_spark, "host string, wrapper string", stored))
     assert [row.text for row in found.collect()] == [main] * 3
+
+
+def test_furniture_is_left_out_at_any_depth(spark):
+    furniture = "<nav>menu</nav><div class=ad><div><p>buy</div></div><form>send</form><footer>end</footer>"
+    article = f"<article><header><h1>one</h1></header>{furniture}<p>two</article>"
+    htmls = []
+    for depth in (3, 62, 63, 64, 65, 125, 126, 127, 128, 129, 3000):
+        htmls += ["<div>" * depth + inner for inner in (f"<p>one</p>{furniture}<p>two", f"<form>{article}</form>")]
+        htmls += ["<form>" * depth + article, "<form><main>" * depth + article, "<p>one two" + "<aside>no" * depth]
+    found = extract_main_text(frame(spark, PAGES, [(number, None, html) for number, html in enumerate(htmls)]))
+    assert dict(found.select("page_id", "text").collect()) == dict.fromkeys(range(len(htmls)), "one two")
