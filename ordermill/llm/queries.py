@@ -90,11 +90,10 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def mixture_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The shard and slot of every document among 16 shards of equal row counts, with its size and checksum."""
     content = whole_text().cast("binary")
-    docs = read_table(spark, corpus_dir, "documents").select(
-        "doc_id", "source", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
-    )
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+    assigned = assign_shards(read_table(spark, corpus_dir, "documents"), SHARDS)
+    return assigned.select("doc_id", size, checksum, law, "shard", "slot", grown, "source")
 
 
 def duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:

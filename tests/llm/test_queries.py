@@ -10,10 +10,11 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordermill.concurrency import run_together
-from ordermill.llm import pii, queries, secrets
+from ordermill.llm import pii, queries, secrets, sharding
 from tests.llm import test_near_duplicates, test_pii, test_quality, test_secrets, test_sharding
 from tests.support import bag
 
@@ -139,6 +140,17 @@ def test_mixture_shards(results, texts):
     test_sharding.assert_equal_and_gapless(results[queries.mixture_shards], queries.SHARDS)
 
 
+def test_shard_digests_describe_the_texts_that_leave_the_operator(spark, small_extract, texts, monkeypatch):
+    def altering(rows, n_shards):
+        # This damage to the texts is made up for the test.
+        return sharding.assign_shards(rows, n_shards).withColumn("text", F.concat_ws("", "text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", altering)
+    altered = {doc_id: f"{text}!".encode() for doc_id, text in texts.items()}
+    expected = [(doc_id, len(content) + 1, zlib.crc32(content)) for doc_id, content in altered.items()]
+    assert bag(queries.mixture_shards(spark, small_extract).select("doc_id", "size", "text_crc32")) == bag(expected)
+
+
 def test_duplicate_groups(results, texts):
     assert bag(results[queries.duplicate_groups]) == bag(test_near_duplicates.groups_by_all_pairs(texts))
 
