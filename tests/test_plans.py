@@ -13,6 +13,7 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_k
 from ordermill.queries.registry import QUERIES
 from ordermill.sources.extract import ORDERS
+from ordermill.streaming.daily_close import DailyClose
 from ordermill.streaming.kpis import CustomerKpis, ProductKpis
 from ordermill.streaming.lookups import OrderLookups
 from ordermill.streaming.orders import DailyOrders, OrderTotals
@@ -162,3 +163,11 @@ def test_a_small_micro_batch_filters_huge_lookups_as_they_are_scanned(spark, pla
     feed = Feed.shuffled(frame(spark, ORDERS.schema, [(1, 1, 1, *[datetime(2024, 1, 1)] * 3)]), pieces=1)
     replay(OnlyPlans(spark, feed.inbox, tmp_path, lookups), feed)
     assert [plan.count("BroadcastHashJoin LeftSemi") for plan in plans] == [3]
+
+
+def test_the_daily_close_sums_its_days_before_it_gathers_them_in_one_task(spark, tmp_path, plan_of, written):
+    feed = Feed.shuffled(frame(spark, ORDERS.schema, [(1, 1, 1, *[datetime(2024, 1, 1)] * 3)]), pieces=1)
+    revenue = spark.range(2).selectExpr("id AS order_id", "1.00 AS order_revenue")
+    plans = written(plan_of)
+    replay(DailyClose(spark, feed.inbox, tmp_path, revenue), feed)
+    assert "HashAggregate" in plans[-1] and not re.search(r"\) Coalesce", plans[-1])
