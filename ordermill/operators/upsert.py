@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import total
 from ordermill.operators.conform import IncompatibleSchemaError, evolve
-from ordermill.operators.frames import quoted
-from ordermill.operators.joins import having_keys, lookup
+from ordermill.operators.copies import COPIES, expanded
+from ordermill.operators.frames import none_null, quoted
+from ordermill.operators.joins import lookup, sift, without_keys
 
 
 class UpsertCounts(NamedTuple):
@@ -31,55 +32,71 @@ class UpsertCounts(NamedTuple):
 class Upsert:
     """The effect of a load on stored rows.
 
-    Columns of the load that the stored rows lack are ignored. Inside a `with` block the stored keys that the load
-    matches are cached, so that checking the load and then applying it looks for them once.
+    Columns of the load that the stored rows lack are ignored. Inside a `with` block the tally of sent and stored keys
+    is cached, so that checking the load and then applying it counts them once.
+
+    The keys alone decide what happens, and most rows pass straight from their files to the result. Only the stored
+    rows that a load may replace are shuffled, or with `is_full_export` those that it may leave. That flag says which
+    of the two are expected to be few, and never changes the result.
 
     Raises:
         IncompatibleSchemaError: The load lacks a stored column, or has it with a type that does not fit.
     """
 
-    def __init__(self, stored: DataFrame, load: DataFrame, keys: Sequence[str]):
+    def __init__(self, stored: DataFrame, load: DataFrame, keys: Sequence[str], is_full_export: bool = False):
         missing = {name.lower() for name in stored.columns} - {name.lower() for name in load.columns}
         if missing:
             raise IncompatibleSchemaError(f"the load lacks the columns {sorted(missing)}")
         self._keys = list(keys)
         self._stored = stored
         self._load = evolve(load, stored.schema).select(*map(quoted, stored.columns))
-        self._matched = having_keys(stored.select(*keys), self._load.select(*keys))
+        self._is_full_export = is_full_export
+        self._tally = self._count_keys()
 
     def __enter__(self) -> Upsert:
-        self._matched.persist()
+        self._tally.persist()
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self._matched.unpersist()
+        self._tally.unpersist()
 
     def counts(self) -> UpsertCounts:
         """Check the load and count its effect, in one Spark action."""
         sent, stored = F.col("sent_rows"), F.col("stored_rows")
-        counts = self._tally().agg(
+        counts = self._tally.where(sent > 0).agg(
             F.count_if((sent > 1) & (stored > 0)), total(stored), total(F.when(stored == 0, sent)), total(sent)
         )
         return UpsertCounts(*counts.first())
 
     def conflicts(self) -> DataFrame:
         """One row per ambiguous key: `sent_rows`, the distinct `sent_versions` among them, and `stored_rows`."""
-        ambiguous = self._tally().where((F.col("sent_rows") > 1) & (F.col("stored_rows") > 0))
+        ambiguous = self._tally.where((F.col("sent_rows") > 1) & (F.col("stored_rows") > 0))
         return with_sent_versions(ambiguous, self._load, self._keys)
 
     def written_rows(self) -> DataFrame:
         """The rows that an unambiguous load puts into the table. A key that is stored twice is written twice."""
-        updates = lookup(self._matched, self._load, self._keys, "inner")
-        return lookup(self._load, self._matched.distinct(), self._keys, "left_anti").unionByName(updates)
+        repeated = self._tally.where((F.col("sent_rows") > 0) & (F.col("stored_rows") > 1))
+        further_copies = expanded(repeated.select(*self._keys, (F.col("stored_rows") - 1).alias(COPIES)))
+        their_rows, _ = sift(self._load, repeated.select(*self._keys))
+        return self._load.unionByName(lookup(further_copies, their_rows, self._keys, "inner"))
 
     def merged_rows(self) -> DataFrame:
-        """The whole table after an unambiguous load. While its keys can be broadcast, no stored row is shuffled."""
-        sent = self._load.select(*self._keys).distinct()
-        return lookup(self._stored, sent, self._keys, "left_anti").unionByName(self.written_rows())
-
-    def _tally(self) -> DataFrame:
-        sent = self._load.select(*self._keys, F.lit(True).alias("_sent"))
-        both = sent.unionByName(self._matched.withColumn("_sent", F.lit(False)))
+        """The whole table after an unambiguous load."""
+        return self._untouched_rows().unionByName(self.written_rows())
+
+    def _untouched_rows(self) -> DataFrame:
+        if not self._is_full_export:
+            return without_keys(self._stored, self._load.select(*self._keys))
+        unsent = self._tally.where(F.col("sent_rows") == 0).select(*self._keys)
+        suspects, _ = sift(self._stored, unsent)
+        return lookup(suspects, unsent, self._keys, "left_semi").unionByName(self._stored.where(~none_null(self._keys)))
+
+    def _count_keys(self) -> DataFrame:
+        """The `sent_rows` and matching `stored_rows` of every sent key, and for a full export of every stored one."""
+        sent, stored = self._load.select(*self._keys), self._stored.select(*self._keys).where(none_null(self._keys))
+        if not self._is_full_export:
+            stored, _ = sift(stored, sent)
+        both = sent.withColumn("_sent", F.lit(True)).unionByName(stored.withColumn("_sent", F.lit(False)))
         return both.groupBy(*self._keys).agg(
             F.count_if("_sent").alias("sent_rows"), F.count_if(~F.col("_sent")).alias("stored_rows")
         )

@@ -98,7 +98,7 @@ class LoadedTable:
     def _merge(self, load: DataFrame, load_no: int, stamp: str | None) -> LoadReport:
         if not self.rows.exists():
             return self.replace(load, stamp, load_no)
-        with Upsert(self.rows.read(), load, self.keys) as upsert:
+        with Upsert(self.rows.read(), load, self.keys, is_full_export=load_no == FIRST_LOAD) as upsert:
             counts = upsert.counts()
             taken = self._taken_after(stamp, load_no, counts.rows_sent)
             if counts.ambiguous_keys:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,11 @@ class Silver:
         self, raw: DataFrame, addresses: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
     ) -> None:
         """Conform orders, enrich them from silver addresses and customers, and route them."""
-        self._store_routed(ORDERS, enrich_orders(conform_orders(raw), addresses, customers, policy), route_orders)
+        with ExitStack() as stored:
+            enriched = enrich_orders(
+                conform_orders(raw), addresses, customers, policy, lambda rows: stored.enter_context(materialized(rows))
+            )
+            self._store_routed(ORDERS, enriched, route_orders)
 
     def routing_counts(self, bronze: Bronze) -> DataFrame:
         """Per dataset, the `rows_in` bronze, the `rows_silver` and the `rows_quarantined`, counted from storage."""

@@ -18,9 +18,10 @@ from ordermill.streaming.kpis import CustomerKpis, ProductKpis
 from ordermill.streaming.lookups import OrderLookups
 from ordermill.streaming.orders import DailyOrders, OrderTotals
 from ordermill.streaming.replay import Feed, replay
+from ordermill.transforms.orders import conform_orders, enrich_orders
 from ordermill.transforms.views import SalesViews
 from tests.extracts import write_table
-from tests.support import frame, largest_task_share
+from tests.support import bag, frame, largest_task_share
 
 
 @pytest.fixture
@@ -137,6 +138,22 @@ def test_no_task_of_a_replay_gets_all_orders_of_a_hot_id(skew_sensitive_spark, t
     assert 0 < max(shares) < 0.3
 
 
+def test_the_stored_lookups_of_orders_hold_only_ids_that_make_a_difference(spark):
+    cities = [(1, "Boston"), (2, "Smallville"), (3, None), (4, "Boston"), (4, "Smallville"), *[(5, "Smallville")] * 2]
+    addresses = frame(spark, "id bigint, city string", cities)
+    customers = frame(spark, "id bigint, customer_type string", [(1, "VIP"), (2, "regular")])
+    sent = [(1, customer, address, *[datetime(2024, 1, 1)] * 3) for customer in range(3) for address in range(6)]
+    orders, lookups = conform_orders(frame(spark, ORDERS.schema, sent)), []
+
+    def store(rows):
+        lookups.append({row[0] for row in rows.collect()})
+        return rows
+
+    expected = bag(enrich_orders(orders, addresses, customers))
+    assert bag(enrich_orders(orders, addresses, customers, store=store)) == expected
+    assert lookups == [{1, 4, 5}, {1}]
+
+
 def test_streams_remove_repeats_without_python(spark, tmp_path):
     for job in (DailyOrders(spark, str(tmp_path), tmp_path), ProductKpis(spark, str(tmp_path), tmp_path, None)):
         assert not re.search("Arrow|Python|Deduplicate", job.stream()._jdf.queryExecution().analyzed().toString())

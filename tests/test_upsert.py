@@ -6,10 +6,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordermill.operators import joins
 from ordermill.operators.conform import IncompatibleSchemaError
 from ordermill.operators.loads import LoadHistory, source_state
 from ordermill.operators.reconcile import compare_counts, compare_rows
+from ordermill.operators.upsert import Upsert
 from ordermill.plans.bronze import LoadedTable, LoadReport
 from tests.support import bag, frame
 
@@ -93,3 +96,33 @@ def test_row_differences_that_equal_counts_hide(spark):
     target = frame(spark, ROWS, [(1, None), (2, "old"), (3, "x"), (3, "x"), (None, "b")])
     findings = compare_rows(source, target, ["id"])
     assert bag(findings) == bag([(2, "stale", 1, 1), (3, "copies", 1, 2), (4, "missing", 1, 0)])
+
+
+@pytest.mark.parametrize("is_full_export", [False, True])
+def test_rows_that_pass_an_overfull_filter_are_still_merged_exactly(shuffling_spark, monkeypatch, is_full_export):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    stored = [(key, "old") for key in [*range(120), 5, 5, 100, 100, None]]
+    load = [(key, "new") for key in [*range(60, 140), 130, None]]
+    with Upsert(*[frame(shuffling_spark, ROWS, rows) for rows in (stored, load)], ["id"], is_full_export) as upsert:
+        assert upsert.counts() == (0, 62, 22, 82)
+        assert bag(upsert.merged_rows()) == bag(upserted(stored, load))
+
+
+@pytest.mark.parametrize("is_full_export", [False, True])
+def test_most_rows_of_a_merge_are_not_shuffled(rigid_spark, tmp_path, is_full_export):
+    rows = rigid_spark.range(0, 2000, 1, 1).withColumn("name", F.lit("a"))
+    table = LoadedTable(rigid_spark, tmp_path, ["id"])
+    table.upsert_export(rows, "monday")
+    if is_full_export:
+        table.upsert_export(rows.where("id >= 20"), "tuesday")
+    else:
+        table.upsert(rows.where("id < 20"), 1)
+    # A shuffle would scatter the rows of the one input file over many.
+    sizes = [size for _, size in table.rows.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) >= 1950
+
+
+def test_keys_of_a_narrower_type_and_null_keys_are_filtered_out(spark):
+    rows, keys = frame(spark, ROWS, [(1, "a"), (2, "b"), (None, "c")]), frame(spark, "id int", [(1,), (1,), (None,)])
+    assert bag(joins.without_keys(rows, keys)) == bag([(2, "b"), (None, "c")])
+    assert bag(joins.without_keys(rows, keys, nulls_match=True)) == bag([(2, "b")])
