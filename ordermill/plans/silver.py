@@ -21,7 +21,7 @@ from ordermill.sources.table import Layer
 from ordermill.sources.zip_directory import read_zip_csv
 from ordermill.transforms.addresses import enrich_addresses, route_addresses, zip_lookup
 from ordermill.transforms.customers import conform_customers
-from ordermill.transforms.items import conform_items, conform_lines, consolidate_lines, with_line_ids
+from ordermill.transforms.items import conform_items, conform_lines, consolidate_by_order, with_line_ids
 from ordermill.transforms.orders import conform_orders, enrich_orders, route_orders
 
 VALIDATED_DATASETS = (ADDRESSES, ORDERS)
@@ -53,7 +53,7 @@ class Silver:
 
     def store_order_details(self, raw: DataFrame) -> None:
         """Consolidate the lines per order and item, and give each an id."""
-        self._store(ORDER_DETAILS, with_line_ids(consolidate_lines(conform_lines(raw))))
+        self._store(ORDER_DETAILS, with_line_ids(consolidate_by_order(conform_lines(raw))))
 
     def store_addresses(self, raw: DataFrame, zip_csv: str) -> None:
         """Clean addresses, attach a ZIP from the directory at `zip_csv`, and route them."""

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_k
+from ordermill.plans.silver import Silver
 from ordermill.queries.registry import QUERIES
-from ordermill.sources.extract import ORDERS
+from ordermill.sources.extract import ORDER_DETAILS, ORDERS
 from ordermill.streaming.daily_close import DailyClose
 from ordermill.streaming.kpis import CustomerKpis, ProductKpis
 from ordermill.streaming.lookups import OrderLookups
 from ordermill.streaming.orders import DailyOrders, OrderTotals
 from ordermill.streaming.replay import Feed, replay
+from ordermill.transforms import items
 from ordermill.transforms.orders import conform_orders, enrich_orders
 from ordermill.transforms.views import SalesViews
 from tests.extracts import write_table
@@ -188,3 +190,20 @@ def test_the_daily_close_sums_its_days_before_it_gathers_them_in_one_task(spark,
     plans = written(plan_of)
     replay(DailyClose(spark, feed.inbox, tmp_path, revenue), feed)
     assert "HashAggregate" in plans[-1] and not re.search(r"\) Coalesce", plans[-1])
+
+
+def test_the_silver_lines_of_an_order_are_stored_in_one_file(rigid_spark, tmp_path):
+    silver = Silver(rigid_spark, tmp_path / "silver", tmp_path / "dlq")
+    silver.store_order_details(rigid_spark.range(600).selectExpr("id % 100 OrderId", "id ItemId", "1 Quantity"))
+    places = silver.read(ORDER_DETAILS).groupBy("order_id", F.input_file_name()).count()
+    assert bag(places.select("order_id", "count")) == bag((order, 6) for order in range(100))
+
+
+@pytest.mark.parametrize("huge_order", [7, None])
+def test_the_lines_of_a_huge_order_are_consolidated_by_many_tasks(rigid_spark, monkeypatch, huge_order):
+    monkeypatch.setattr(items, "LINES_PER_TASK", 1000)
+    order = F.when(F.col("id") % 3 == 0, F.lit(huge_order)).otherwise(F.col("id") % 1000).alias("order_id")
+    lines = rigid_spark.range(12_000).select(order, (F.col("id") % 9000).alias("item_id"), F.lit(1).alias("quantity"))
+    consolidated = items.consolidate_by_order(lines)
+    assert bag(consolidated) == bag(items.consolidate_lines(lines))
+    assert largest_task_share(consolidated) < 0.1
