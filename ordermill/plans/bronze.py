@@ -16,7 +16,7 @@ from ordermill.operators.loads import FIRST_LOAD, LOAD_NO
 from ordermill.operators.profiling import key_census
 from ordermill.operators.upsert import Upsert
 from ordermill.sources import catalog
-from ordermill.sources.extract import DATASETS, Dataset, Extract
+from ordermill.sources.extract import DATASETS, FACT_DATASETS, Dataset, Extract
 from ordermill.sources.files import child
 from ordermill.sources.table import AppendTable, Table
 
@@ -55,8 +55,9 @@ class LoadedTable:
         conflicts: The ambiguous keys of refused deliveries, to be fixed at the source.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], dense: bool = False):
         self.keys = list(keys)
+        self._dense = dense
         self.rows = Table(spark, location)
         self.conflicts = AppendTable(spark, child(location, "conflicts"))
 
@@ -92,7 +93,7 @@ class LoadedTable:
         if stamp == self.export_stamp() and self.has_load(load_no):
             return None
         outcome = REPLACED if self.rows.exists() else CREATED
-        self.rows.overwrite(export, note=self._taken_after(stamp, load_no, None))
+        self.rows.overwrite(export, note=self._taken_after(stamp, load_no, None), dense=self._dense)
         return self._logged(LoadReport(load_no, outcome))
 
     def _merge(self, load: DataFrame, load_no: int, stamp: str | None) -> LoadReport:
@@ -106,7 +107,7 @@ class LoadedTable:
                 self.conflicts.append(upsert.conflicts().select(F.lit(load_no).alias(LOAD_NO), "*"), batch=refusals)
                 self.rows.annotate(taken | {"refusals": refusals + 1})
                 return self._logged(LoadReport(load_no, REFUSED, rows_inserted=0))
-            self.rows.overwrite(upsert.merged_rows(), note=taken)
+            self.rows.overwrite(upsert.merged_rows(), note=taken, dense=self._dense)
         return self._logged(LoadReport(load_no, MERGED, counts.rows_updated, counts.rows_inserted))
 
     def _taken(self) -> dict:
@@ -133,7 +134,7 @@ class Bronze:
 
     def table(self, dataset: Dataset) -> LoadedTable:
         """A dataset's table, with its conflicts."""
-        return LoadedTable(self.spark, child(self.root, dataset.name), dataset.key)
+        return LoadedTable(self.spark, child(self.root, dataset.name), dataset.key, dense=dataset in FACT_DATASETS)
 
     def read(self, dataset: Dataset) -> DataFrame:
         """A dataset's current rows."""

@@ -109,7 +109,8 @@ def build_gold(
             return
         # Pricing the orders shuffles the two largest tables, so it is done once for both.
         priced = kpis.with_revenue(orders, kpis.order_revenue(order_details, items))
-        with materialized(priced.select("id", "customer_id", "order_date", "coupon_amount", "order_revenue")) as rows:
+        needed = priced.select("id", "customer_id", "order_date", "coupon_amount", "order_revenue")
+        with materialized(needed, dense=True) as rows:
             tables = {CUSTOMER_KPIS: kpis.customer_kpis(rows, policy), MONTHLY_KPIS: kpis.monthly_kpis(rows)}
             run_together(spark, [partial(store, *table) for table in tables.items()])
 

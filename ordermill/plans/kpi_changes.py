@@ -50,18 +50,19 @@ def _current_kpis(bronze: Bronze, parts: Layer, policy: Policy) -> DataFrame:
     """The KPIs of bronze. Its two costly parts are stored, and made again only when their own inputs have changed."""
     views = SalesViews(bronze.read, policy)
 
-    def kept(name: str, rows: DataFrame, *inputs: Dataset) -> DataFrame:
+    def kept(name: str, rows: DataFrame, *inputs: Dataset, dense: bool = False) -> DataFrame:
         versions = [bronze.version(dataset) for dataset in inputs]
         if parts[name].note() != versions:
-            parts[name].overwrite(rows, note=versions)
+            parts[name].overwrite(rows, note=versions, dense=dense)
         return parts[name].read()
 
     addresses, revenue = run_together(
         bronze.spark,
         [
             partial(kept, "address_cities", views.addresses.select("id", "city"), ADDRESSES),
-            partial(kept, "order_revenue", views.order_revenue, ORDER_DETAILS, ITEMS),
+            partial(kept, "order_revenue", views.order_revenue, ORDER_DETAILS, ITEMS, dense=True),
         ],
     )
     orders = enrich_orders(views.valid_orders, addresses, views.customers, policy)
-    return customer_kpis(with_revenue(orders, revenue), policy)
+    # Revenue has a row per order, so it is not to be broadcast however small its files are.
+    return customer_kpis(with_revenue(orders, revenue.hint("merge")), policy)

@@ -14,7 +14,16 @@ from ordermill.functions.numbers import total
 from ordermill.operators.frames import union_all
 from ordermill.plans.bronze import Bronze
 from ordermill.policy import DEFAULT_POLICY, Policy
-from ordermill.sources.extract import ADDRESSES, CUSTOMERS, DATASETS, ITEMS, ORDER_DETAILS, ORDERS, Dataset
+from ordermill.sources.extract import (
+    ADDRESSES,
+    CUSTOMERS,
+    DATASETS,
+    FACT_DATASETS,
+    ITEMS,
+    ORDER_DETAILS,
+    ORDERS,
+    Dataset,
+)
 from ordermill.sources.files import stamp
 from ordermill.sources.scratch import materialized
 from ordermill.sources.table import Layer
@@ -84,15 +93,17 @@ class Silver:
         return counts.groupBy("dataset").agg(*[total(measure).alias(measure) for measure in counts.columns[1:]])
 
     def _store(self, dataset: Dataset, rows: DataFrame) -> None:
-        self.tables[dataset.name].overwrite(rows)
+        self.tables[dataset.name].overwrite(rows, dense=dataset in FACT_DATASETS)
 
     def _store_routed(
         self, dataset: Dataset, enriched: DataFrame, route: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
     ) -> None:
         """The raw rows are scanned, cleaned and joined once, and both tables are filled from that."""
-        with materialized(enriched) as rows:
+        dense = dataset in FACT_DATASETS
+        with materialized(enriched, dense) as rows:
             tables = self.tables[dataset.name], self.quarantines[dataset.name]
-            run_together(self.spark, [partial(table.overwrite, side) for table, side in zip(tables, route(rows))])
+            writes = [partial(table.overwrite, side, dense=dense) for table, side in zip(tables, route(rows))]
+            run_together(self.spark, writes)
 
 
 def build_silver(

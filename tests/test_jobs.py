@@ -215,3 +215,16 @@ def test_a_refresh_that_stops_between_layers_resumes_from_storage(spark, messy_e
     gold = build_gold(spark, warehouse.silver.tables.root, warehouse.gold.root, Policy(base_tier="Any", upper_tiers=()))
     assert bag(gold.control_totals()) == totals
     assert bag(gold["customer_kpis"].read().select("value_tier").distinct()) == bag([("Any",)])
+
+
+def test_the_lines_that_every_load_rewrites_take_half_the_space_of_their_export(spark, tmp_path):
+    lines = spark.range(0, 200_000, 1, 1).selectExpr("id div 2 AS OrderId", "abs(xxhash64(id) % 50) AS ItemId")
+    lines.write.parquet(str(tmp_path / "source" / "orderDetails"))
+    ingest(spark, str(tmp_path / "source"), tmp_path / "bronze", datasets=[ORDER_DETAILS])
+
+    def size(folder):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("part-*.parquet"))
+
+    stored = Bronze(spark, tmp_path / "bronze").read(ORDER_DETAILS)
+    assert stored.count() == 200_000 and stored.exceptAll(lines).isEmpty()
+    assert size("bronze") < size("source") / 2
