@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 
-# With this few targets in a block, checking each is cheaper than computing signatures.
+# Screening a text against this many targets is cheaper than computing and shuffling one of its signatures.
 FEW_TARGETS = 16
 # Targets up to this length are always found by deletion variants, and longer ones usually by segments.
 SHORT_TEXT = 24
@@ -20,7 +21,9 @@ def near_matches(
 ) -> DataFrame:
     """Every probe with every target of the same block that is within `max_distance` edits. No pair is missed.
 
-    Texts are joined on signatures that any such pair must share, and only pairs that share one are measured:
+    A text has up to some hundreds of signatures, so in blocks of up to a few thousand targets it is cheaper to shuffle
+    it once and screen it against each of them, by length and by the characters used. In larger blocks, texts are joined
+    on signatures that any near pair must share, and only pairs that share one are screened and measured:
 
     * Short texts become equal once up to `max_distance` characters are deleted from each. These variants stay
       selective even when all texts end in `street`.
@@ -28,7 +31,7 @@ def near_matches(
       segment intact, which the probe holds at nearly the same place (Li, Deng, Wang and Feng, VLDB 2012).
 
     Many long texts may share a segment, as the flats of one building do. Once a block has more texts of one length
-    than that length squared, they count as short. So the work per text depends on its length, not on its block's size.
+    than that length squared, they count as short. So a text's length bounds its work, whatever its block's size.
 
     Args:
         probes: Distinct rows of the `block` columns and `text`.
@@ -42,24 +45,42 @@ def near_matches(
     """
     length, texts = F.col("_length"), F.col("_texts")
     lengths = targets.groupBy(*block, F.length(text).alias("_length")).agg(F.count("*").alias("_texts"))
+    signatures_per_text = F.sum(texts * _variant_count(length, max_distance)) / F.sum(texts)
     crowding = lengths.groupBy(*block).agg(
-        (F.sum(texts) > FEW_TARGETS).alias("_crowded"),
+        (F.sum(texts) > FEW_TARGETS * signatures_per_text).alias("_crowded"),
         F.greatest(F.max(F.when(texts > length**2, length)), F.lit(SHORT_TEXT)).alias("_short"),
     )
 
     def signed(rows: DataFrame, slack: int) -> DataFrame:
         signatures = F.when(F.col("_crowded"), _signatures(F.col(text), F.col("_short"), max_distance, slack))
-        return lookup(rows, crowding, block, "inner").select(
-            *block, text, F.explode(signatures.otherwise(F.array(F.lit(0)))).alias("_signature")
-        )
+        marked = lookup(rows, crowding, block, "inner").withColumn("_used", _characters_used(F.col(text)))
+        signature = F.explode(signatures.otherwise(F.array(F.lit(0))))
+        return marked.select(*block, text, "_used", signature.alias("_signature"))
 
     # The planner does not see how much the explosion adds, so it must not choose a broadcast by its estimate.
-    index = signed(targets, slack=0).withColumnRenamed(text, "match").hint("merge")
+    index = signed(targets, slack=0).withColumnsRenamed({text: "match", "_used": "_match_used"}).hint("merge")
     candidates = lookup(signed(probes, slack=max_distance), index, ["_signature", *block], "inner")
-    measured = candidates.select(*block, text, "match", F.levenshtein(text, "match", max_distance).alias("distance"))
+    # An edit changes the length by at most one, and the use of at most two characters.
+    similar_length = F.abs(F.length(text) - F.length("match")) <= max_distance
+    similar_characters = F.bit_count(F.col("_used").bitwiseXOR(F.col("_match_used"))) <= 2 * max_distance
+    distance = F.when(similar_characters & similar_length, F.levenshtein(text, "match", max_distance))
+    measured = candidates.select(*block, text, "match", distance.alias("distance"))
     return measured.where(F.col("distance") >= 0).distinct()
 
 
+def _characters_used(text: Column) -> Column:
+    """A bit for each character that the text holds. Several characters share each of the 64 bits."""
+    one = F.lit(1).cast("long")
+    bits = F.transform(F.split(text, ""), lambda character: F.call_function("shiftleft", one, F.ascii(character) % 64))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda used, bit: used.bitwiseOR(bit))
+
+
+def _variant_count(length: Column, deletions: int) -> Column:
+    """How many deletion variants a text of this length has at most, with longer texts taken as `SHORT_TEXT` long."""
+    counts = [sum(comb(size, removed) for removed in range(deletions + 1)) for size in range(SHORT_TEXT + 1)]
+    return F.get(F.lit(counts), F.least(length, F.lit(SHORT_TEXT)))
+
+
 def _signatures(text: Column, short: Column, edits: int, slack: int) -> Column:
     """Hashes by which a text meets targets whose length and segment positions differ from its own by up to `slack`."""
     nothing = F.array().cast("array<bigint>")

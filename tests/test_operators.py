@@ -149,6 +149,27 @@ def test_near_matches_among_very_many_long_texts_that_share_their_beginning(spar
     assert bag(near_matches(texts, texts, ["block"], "text", 2)) == bag(duckdb.execute(pairs, [flats]).fetchall())
 
 
+def test_signatures_find_the_same_pairs_as_screening(spark, monkeypatch):
+    monkeypatch.setattr("ordermill.operators.similarity.FEW_TARGETS", 0)
+    for max_distance in (1, 2):
+        test_near_matches_miss_no_pair_at_any_length(spark, max_distance)
+    test_near_matches_among_very_many_long_texts_that_share_their_beginning(spark)
+
+
+@pytest.mark.parametrize(("n_texts", "is_signed"), [(300, False), (3000, True)])
+def test_only_blocks_too_large_to_screen_are_blown_up_into_signatures(spark, monkeypatch, n_texts, is_signed):
+    monkeypatch.setattr("ordermill.operators.similarity._signatures", lambda *_: F.array().cast("array<bigint>"))
+    texts = spark.range(n_texts).selectExpr("1 AS block", "left(md5(string(id)), 14) AS text")
+    assert near_matches(texts, texts, ["block"], "text", 2).count() == (0 if is_signed else n_texts)
+
+
+def test_screening_keeps_near_pairs_of_empty_and_non_ascii_texts(spark):
+    words = ["", "a", "é", "ab", "😀😁", "😀b", "straße", "strasse", "東京都", "京都"]
+    texts = frame(spark, "block int, text string", [(1, word) for word in words])
+    pairs = [(1, x, y, edit_distance(x, y)) for x in words for y in words]
+    assert bag(near_matches(texts, texts, ["block"], "text", 2)) == bag(pair for pair in pairs if pair[-1] <= 2)
+
+
 def baskets_of(spark, contents):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
     return baskets.Baskets.of(frame(spark, "basket bigint, item bigint", rows))
