@@ -48,7 +48,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id` and `source` with its `ids`, their `decoded` text and `n_tokens`. A null text has no ids."""
     keep = ("doc_id", "source")
-    decoded = bpe.decode(bpe.encode(docs, word_tokenizer(), keep), word_tokenizer(), keep)
+    # With the ids stored, no task feeds one Python worker from another or holds the tables of both directions.
+    encoded = keep_only_result(lambda: bpe.encode(docs, word_tokenizer(), keep))
+    decoded = bpe.decode(encoded, word_tokenizer(), keep)
     return decoded.withColumnRenamed("text", "decoded").withColumn("n_tokens", F.size("ids").cast("long"))
 
 

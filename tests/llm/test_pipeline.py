@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordermill.sources.scratch import materialize
-from tests.llm.corpus import DOCUMENTS, edited, prose, text, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, edited, plan_of, prose, text, with_clashing_columns
 from tests.support import bag, frame, run_ahead
 
 ITEM = text(99, 30)
@@ -77,3 +77,9 @@ def test_each_stage_copes_with_odd_and_empty_tables(stage_result, stage, table):
     else:
         assert result.dtypes == docs.dtypes
         assert bag(result.select("doc_id", "text", "source")) <= bag(ODD_ROWS)
+
+
+def test_no_task_of_the_tokenizing_stage_chains_two_python_workers(spark, corpus_dir):
+    tokens = corpus_pipeline.tokenize(spark, frame(spark, DOCUMENTS, [(1, "a", "s")]), corpus_dir)
+    assert plan_of(tokens).count("MapInArrow") == 1
+    assert bag(tokens.select("doc_id", "decoded", "n_tokens")) == bag([(1, "a</w>", 1)])
